@@ -1,0 +1,50 @@
+"""A Parquet folder that is bucketed and sorted by a key, so joins on that key need no shuffle."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+@dataclass(frozen=True)
+class BucketedTable:
+    """Spark uses buckets only through its catalog, where the folder is the table ``name``."""
+
+    name: str
+    folder: str
+    schema: StructType
+    key: str
+    buckets: int
+    partition_by: tuple[str, ...] = ()
+
+    def write(self, rows: DataFrame) -> None:
+        """Write the folder and enter it in the catalog."""
+        # Rebalancing gives about one file per bucket, but splits a bucket that is too large.
+        writer = rows.hint("rebalance", self.buckets, self.key).write
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer = writer.bucketBy(self.buckets, self.key).sortBy(self.key)
+        writer.saveAsTable(self.name, format="parquet", path=self.folder)
+
+    def read_buckets(self, spark: SparkSession) -> DataFrame:
+        """The rows, one task per bucket. Enters the folder in a catalog that does not know it."""
+        if not spark.catalog.tableExists(self.name):
+            partitions = ", ".join(self.partition_by)
+            location = self.folder.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(
+                f"CREATE TABLE {self.name} ({self.schema.toDDL()}) USING parquet"
+                + (f" PARTITIONED BY ({partitions})" if partitions else "")
+                + f" CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.buckets} BUCKETS"
+                + f" LOCATION '{location}'"
+            )
+            if partitions:
+                spark.catalog.recoverPartitions(self.name)
+        return spark.table(self.name).select(*self.schema.names)
+
+    def read_files(self, spark: SparkSession) -> DataFrame:
+        """The rows as plain Parquet, split by size however uneven the buckets are."""
+        return spark.read.schema(self.schema).parquet(self.folder).select(*self.schema.names)
+
+    def unregister(self, spark: SparkSession) -> None:
+        """Take the table out of the catalog. Its files stay."""
+        spark.sql(f"DROP TABLE IF EXISTS {self.name}")

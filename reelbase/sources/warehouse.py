@@ -1,0 +1,177 @@
+"""A folder of Parquet tables in which several tables change together or not at all.
+
+Spark writes every result to a new folder ``ROOT/TABLE/ID``. A small JSON file in ``ROOT/_commits``
+then lists the folders that make up each table. Readers follow the newest list, so they never see
+the output of a job that stopped half-way, and nothing they are reading is ever overwritten.
+"""
+
+import hashlib
+import json
+import logging
+import threading
+import uuid
+from collections.abc import Callable, Mapping
+from itertools import groupby
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from reelbase.plans.parallel import for_each
+from reelbase.plans.patch import Patch
+from reelbase.sources.files import Location
+from reelbase.sources.inputs import empty_table, with_schema
+from reelbase.sources.scratch import new_folder
+
+logger = logging.getLogger(__name__)
+
+# A table is rewritten as one folder rather than grow beyond this many pending removals.
+MAX_REMOVALS = 8
+
+
+class ConcurrentCommit(RuntimeError):
+    """Another writer committed first. Nothing was changed; run the job again."""
+
+
+class Warehouse:
+    """The tables under ``root`` as of the newest commit, or as of commit number ``version``.
+
+    Without ``root``, a new warehouse starts in the session's shared folder. An instance sees its
+    own commits and no others, so everything read through it is consistent. A warehouse takes one
+    writing job at a time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, version: int | None = None):
+        self.spark = spark
+        self.root = Location(spark, root or new_folder(spark, "warehouse"))
+        self._commits = self.root / "_commits"
+        self._lock = threading.Lock()
+        if version is None:
+            numbers = (name.removesuffix(".json") for name in self._commits.names())
+            version = max((int(number) for number in numbers if number.isdigit()), default=0)
+        self.version = version
+        self._state = {"tables": {}, "marks": {}}
+        if version:
+            self._state = json.loads(self._commit_file(version).read_text())
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._state["tables"]
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise KeyError(f"{self.root.url} holds no table {name}")
+        return self._read(self._state["tables"][name])
+
+    def table_or_empty(self, name: str, schema: StructType) -> DataFrame:
+        """The table, or no rows of ``schema`` if nothing has been committed under its name."""
+        return self[name] if name in self else empty_table(self.spark, schema)
+
+    def names(self) -> list[str]:
+        """The names of all tables."""
+        return sorted(self._state["tables"])
+
+    def folders(self, name: str) -> list[str]:
+        """The folders that make up a table, oldest first."""
+        return [self._url(part) for part in self._state["tables"][name]["parts"]]
+
+    def fingerprint(self, *names: str) -> str:
+        """A text that changes whenever one of the tables does."""
+        parts = json.dumps([self._state["tables"][name]["parts"] for name in names])
+        return hashlib.sha256(parts.encode()).hexdigest()
+
+    def mark(self, name: str) -> Any:
+        """A JSON value that a job committed with its tables, such as the input it has handled."""
+        return self._state["marks"].get(name)
+
+    def commit(
+        self,
+        changes: Mapping[str, DataFrame | Patch],
+        *,
+        marks: Mapping[str, Any] | None = None,
+        check: Callable[[dict[str, DataFrame]], None] | None = None,
+    ) -> None:
+        """Replace each named table by a DataFrame or patch it, all in one step.
+
+        ``check`` gets the changed tables as they were written, before any reader does. If it
+        raises, the warehouse stays as it was.
+        """
+        written: list[str] = []
+        try:
+            staged = for_each(
+                self.spark, changes, lambda name: self._stage(name, changes[name], written)
+            )
+            tables = dict(zip(changes, staged))
+            if check:
+                check({name: self._read(table) for name, table in tables.items()})
+        except Exception:
+            for folder in written:
+                (self.root / folder).remove()
+            raise
+        self._publish(tables, marks or {})
+
+    def refresh(self, builders: Mapping[str, Callable[[], DataFrame]], source: str) -> None:
+        """Build the tables that were not yet built from the input state named by ``source``.
+
+        Each table is committed by itself, so a restart goes on with the missing ones.
+        """
+
+        def build(name: str) -> None:
+            self.commit({name: builders[name]()}, marks={f"{name}.source": source})
+
+        stale = [name for name in builders if self.mark(f"{name}.source") != source]
+        for_each(self.spark, stale, build)
+
+    def _stage(self, name: str, change: DataFrame | Patch, written: list[str]) -> dict:
+        """Write one table's change to new folders and describe the resulting table."""
+
+        def write(rows: DataFrame, removes: list[str] | None = None) -> dict:
+            part = {"folder": f"{name}/{uuid.uuid4().hex}", "removes": removes}
+            written.append(part["folder"])
+            rows.write.parquet(self._url(part))
+            return part
+
+        def replaced_by(rows: DataFrame) -> dict:
+            return {"schema": rows.schema.jsonValue(), "parts": [write(rows)]}
+
+        if not isinstance(change, Patch):
+            return replaced_by(change)
+        if name not in self and change.add is not None:
+            return replaced_by(change.add)
+        table = self._state["tables"][name]
+        parts = list(table["parts"])
+        if change.remove is not None:
+            if sum(1 for part in parts if part["removes"]) >= MAX_REMOVALS:
+                return replaced_by(change.apply(self[name]))
+            parts.append(write(change.remove, removes=change.remove.columns))
+        if change.add is not None:
+            parts.append(write(with_schema(change.add, StructType.fromJson(table["schema"]))))
+        return {**table, "parts": parts}
+
+    def _read(self, table: dict) -> DataFrame:
+        schema = StructType.fromJson(table["schema"])
+        result = None
+        for key, parts in groupby(table["parts"], lambda part: part["removes"]):
+            rows = self.spark.read.schema(schema).parquet(*map(self._url, parts))
+            patch = Patch(remove=rows.select(*key)) if key else Patch(add=rows)
+            result = rows if result is None else patch.apply(result)
+        return result
+
+    def _publish(self, tables: dict, marks: Mapping) -> None:
+        with self._lock:
+            state = {
+                "tables": {**self._state["tables"], **tables},
+                "marks": {**self._state["marks"], **marks},
+            }
+            draft = self._commits / f"draft-{uuid.uuid4().hex}"
+            draft.write_text(json.dumps(state))
+            if not draft.rename(self._commit_file(self.version + 1)):
+                draft.remove()
+                raise ConcurrentCommit(f"{self.root.url} has moved past commit {self.version}")
+            self._state, self.version = state, self.version + 1
+            logger.info("Commit %d in %s: %s", self.version, self.root.url, ", ".join(tables))
+
+    def _commit_file(self, version: int) -> Location:
+        return self._commits / f"{version:010d}.json"
+
+    def _url(self, part: dict) -> str:
+        return f"{self.root.url}/{part['folder']}"
