@@ -1,16 +1,15 @@
 """Circles of stars who work with each other more than chance would have it.
 
-The method raises the modularity of the actor network in the manner of Blondel et al., "Fast
-unfolding of communities in large networks" (2008): nodes move to better communities, and the
-communities then become the nodes of the next level. A last level lets single stars move again.
+The method raises the modularity of the actor network with the two moves of Blondel et al., "Fast
+unfolding of communities in large networks" (2008), taken in turn: whole communities merge, and
+then single stars change community.
 
-Links are never listed. Each movie instead votes for the communities that are strongest in its
-cast, so a sweep costs a few rows per credit. Weighing the votes against chance keeps the most
+Links are never listed. Each movie instead votes for the two communities that are strongest in its
+cast, so a step costs a few rows per credit. Weighing the votes against chance keeps the most
 prolific stars from drawing everybody into one circle.
 """
 
-from collections.abc import Sequence
-from itertools import count, islice
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,14 +18,11 @@ from reelbase.operators.network import star_strengths
 from reelbase.plans.joins import lookup
 from reelbase.sources.scratch import materialise
 
-SWEEPS_PER_LEVEL = (4, 3, 3)
-FINAL_SWEEPS = 2
+# The search ends once the merges of a cycle bring less than this share of what all merges brought.
+MIN_PROGRESS = 0.05
 
-# If all nodes moved at once, neighbours would keep swapping places. A hash picks who may move.
-_MOVING_PERCENT = 65
 
-
-def communities(credits: DataFrame, sweeps_per_level: Sequence[int] = SWEEPS_PER_LEVEL) -> DataFrame:
+def communities(credits: DataFrame, min_progress: float = MIN_PROGRESS) -> DataFrame:
     """Each credited star's ``community``, named by its smallest id, and ``community_size``.
 
     ``inside_share`` is the part of the star's link weight that stays in the community, and null for
@@ -34,80 +30,94 @@ def communities(credits: DataFrame, sweeps_per_level: Sequence[int] = SWEEPS_PER
     same result.
     """
     credits = materialise(credits)
-    stars = star_strengths(credits).select(F.col("star_id").alias("node"), "strength")
-    stars = materialise(stars.withColumn("community", F.col("node")))
-    total = stars.agg(F.sum("strength")).first()[0] or 1
-    seats = credits.select("movie_id", F.col("star_id").alias("node"), F.lit(1).alias("members"))
-    sweep_numbers = count()
-
-    def settled(nodes: DataFrame, node_seats: DataFrame, sweeps: int) -> DataFrame:
-        for number in islice(sweep_numbers, sweeps):
-            nodes = materialise(_sweep(nodes, node_seats, total, number))
-        return nodes
-
-    stars = settled(stars, seats, sweeps_per_level[0])
-    for sweeps in sweeps_per_level[1:]:
-        groups = _volumes(stars).toDF("node", "strength").withColumn("community", F.col("node"))
-        group_seats = _tallies(seats, stars).toDF("movie_id", "node", "members")
-        merged = settled(materialise(groups), materialise(group_seats), sweeps)
-        renames = merged.select("node", "community").toDF("community", "merged")
-        stars = lookup(stars, renames, "community").select("node", "strength", "merged")
-        stars = materialise(stars.withColumnRenamed("merged", "community"))
-    return _described(settled(stars, seats, FINAL_SWEEPS), seats)
-
-
-def _volumes(nodes: DataFrame) -> DataFrame:
-    """The total strength of each community."""
-    return nodes.groupBy("community").agg(F.sum("strength").alias("volume"))
-
-
-def _tallies(seats: DataFrame, nodes: DataFrame) -> DataFrame:
+    stars = materialise(star_strengths(credits).select("star_id", "strength"))
+    stars = stars.withColumn("community", F.col("star_id"))
+    total_strength = stars.agg(F.sum("strength")).first()[0] or 1
+
+    gained = 0.0
+    for cycle in count():
+        merges = materialise(_merges(_seats(credits, stars), total_strength, 2 * cycle))
+        stars = materialise(_merged(stars, merges))
+        stars = materialise(_moved(_seats(credits, stars), total_strength, 2 * cycle + 1))
+        gain = merges.agg(F.sum("gain")).first()[0] or 0.0
+        gained += gain
+        if gain <= min_progress * gained:
+            return _described(credits, stars)
+
+
+def _seats(credits: DataFrame, stars: DataFrame) -> DataFrame:
+    """Each credit with its star's strength, community and that community's total ``volume``."""
+    volumes = stars.groupBy("community").agg(F.sum("strength").alias("volume"))
+    return lookup(credits, lookup(stars, volumes, "community"), "star_id")
+
+
+def _tallies(seats: DataFrame) -> DataFrame:
     """How many stars of each community are in each cast."""
-    placed = lookup(seats, nodes.select("node", "community"), "node")
-    return placed.groupBy("movie_id", "community").agg(F.sum("members").alias("tally"))
+    return seats.groupBy("movie_id", "community", "volume").agg(F.count("*").alias("tally"))
 
 
-def _sweep(nodes: DataFrame, seats: DataFrame, total: int, number: int) -> DataFrame:
-    """Move nodes to the community in which their links most exceed those expected by chance."""
-    tallies = _tallies(seats, nodes)
-    strongest = Window.partitionBy("movie_id").orderBy(
-        F.desc("tally"), F.xxhash64("community", F.lit(number)), "community"
-    )
-    # With two votes, the members of the strongest community have an alternative as well.
-    votes = tallies.withColumn("place", F.row_number().over(strongest)).where("place <= 2")
-
-    placed = lookup(seats, nodes.withColumnRenamed("community", "home"), "node")
-    at_home = F.col("community") == F.col("home")
-    staying = placed.withColumn("community", F.col("home"))
-    options = lookup(staying, tallies, ["movie_id", "community"]).unionByName(
-        lookup(placed, votes.drop("place"), "movie_id").where(~at_home & _may_move(number))
-    )
+def _merges(seats: DataFrame, total_strength: int, seed: int) -> DataFrame:
+    """The communities that join a ``target``. Only the smaller moves, so no two swap places."""
+    tallies = _tallies(seats)
+    movers = tallies.withColumns({"mover": F.col("community"), "strength": F.col("volume")})
+    choices = _best_targets(movers, tallies, total_strength, seed)
+    is_smaller = F.struct("volume", "community") < F.struct("target_volume", "target")
+    return choices.where(is_smaller).select("community", "target", "gain")
+
+
+def _merged(stars: DataFrame, merges: DataFrame) -> DataFrame:
+    """The stars after the merges. Where a target has merged as well, they follow it there."""
+    onward = merges.select(F.col("community").alias("target"), F.col("target").alias("onward"))
+    moves = lookup(merges, onward, "target", "left")
+    community = F.coalesce("onward", "target", "community").alias("community")
+    return lookup(stars, moves, "community", "left").select("star_id", "strength", community)
 
-    members, strength, own = F.col("members"), F.col("strength"), at_home.cast("int")
-    links = F.sum(members * (F.col("tally") - own * members)).alias("links")
-    pulls = options.groupBy("node", "strength", "home", "community").agg(links)
-    gain = F.col("links") - strength / total * (F.col("volume") - own * strength)
-    choices = lookup(pulls, _volumes(nodes), "community").groupBy("node", "strength")
-    best = F.max(F.struct(gain, at_home, "community"))
-    return choices.agg(best["community"].alias("community"))
 
+def _moved(seats: DataFrame, total_strength: int, seed: int) -> DataFrame:
+    """The stars, each in the community that suits it best."""
+    movers = seats.withColumns({"mover": F.col("star_id"), "tally": F.lit(1)})
+    choices = _best_targets(movers, _tallies(seats), total_strength, seed)
+    return choices.select("mover", "strength", "target").toDF("star_id", "strength", "community")
 
-def _may_move(number: int) -> Column:
-    lot = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(100))
-    return lot < (_MOVING_PERCENT if number else 100)
 
+def _best_targets(movers: DataFrame, tallies: DataFrame, total_strength: int, seed: int) -> DataFrame:
+    """Per mover, the ``target`` in which its links most exceed those expected by chance.
 
-def _described(stars: DataFrame, seats: DataFrame) -> DataFrame:
-    fellows = lookup(lookup(seats, stars, "node"), _tallies(seats, stars), ["movie_id", "community"])
-    inside = fellows.groupBy("node", "community", "strength").agg(
-        F.try_divide(F.sum(F.col("tally") - 1), "strength").alias("inside_share")
+    ``movers`` has a row for each movie of a star or community, with its ``tally`` in that cast.
+    """
+    strongest = Window.partitionBy("movie_id").orderBy(
+        F.desc("tally"), F.xxhash64("community", F.lit(seed)), "community"
     )
+    votes = tallies.withColumn("place", F.row_number().over(strongest)).where(F.col("place") <= 2)
+    votes = votes.drop("place").toDF("movie_id", "target", "target_volume", "target_tally")
+
+    at_home = F.col("target") == F.col("community")
+    tally, strength, own = F.col("tally"), F.col("strength"), at_home.cast("int")
+    mover = ["mover", "strength", "community", "volume"]
+    pulls = lookup(movers, votes, "movie_id").groupBy(*mover, "target", "target_volume")
+    pulls = pulls.agg(F.sum(tally * (F.col("target_tally") - own * tally)).alias("links"))
+
+    def option(links: Column, stays: Column, target: str, volume: str) -> Column:
+        expected = strength / total_strength * (F.col(volume) - stays.cast("int") * strength)
+        return F.struct(
+            (links - expected).alias("gain"),
+            stays.alias("stays"),
+            F.col(target).alias("target"),
+            F.col(volume).alias("target_volume"),
+        )
+
+    voted_for = F.max(option(F.col("links"), at_home, "target", "target_volume"))
+    best = F.greatest(voted_for, option(F.lit(0), F.lit(True), "community", "volume"))
+    return pulls.groupBy(*mover).agg(best.alias("best")).select(*mover, "best.*")
+
+
+def _described(credits: DataFrame, stars: DataFrame) -> DataFrame:
+    seats = lookup(credits, stars, "star_id")
+    tallies = seats.groupBy("movie_id", "community").count()
+    by_star = lookup(seats, tallies, ["movie_id", "community"]).groupBy(*stars.columns)
+    inside = by_star.agg(F.try_divide(F.sum(F.col("count") - 1), "strength").alias("inside_share"))
     circles = stars.groupBy("community").agg(
-        F.min("node").alias("name"), F.count("*").alias("community_size")
-    )
-    return lookup(inside, circles, "community").select(
-        F.col("node").alias("star_id"),
-        F.col("name").alias("community"),
-        "community_size",
-        "inside_share",
+        F.min("star_id").alias("name"), F.count("*").alias("community_size")
     )
+    named = lookup(inside, circles, "community").withColumn("community", F.col("name"))
+    return named.select("star_id", "community", "community_size", "inside_share")

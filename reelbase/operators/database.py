@@ -64,8 +64,8 @@ class Database:
     def per_movie(self, step: Callable[["Database", Join], DataFrame]) -> DataFrame:
         """Run a step that combines only rows of the same movie or film id.
 
-        The step gets the tables and the join to use on those ids. A database that is stored by
-        them passes a join that needs no shuffle.
+        The step gets the tables and the join to use on those ids, whose right side must hold each
+        id once. A database that is stored by the ids passes a join that needs no shuffle.
         """
         return step(self, lookup)
 

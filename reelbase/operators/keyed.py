@@ -2,7 +2,7 @@
 
 Tables that share a key are bucketed alike, so they join bucket by bucket without a shuffle. One
 task reads a whole bucket, though. A movie id with more rows than an average bucket is therefore
-``crowded``: its rows go to a partition of their own in every table and are joined the usual way.
+``crowded``: its rows go to a partition of their own in every table, which many tasks read.
 """
 
 import math
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from reelbase.operators.database import Database, Join
-from reelbase.plans.joins import lookup, mark_found
+from reelbase.plans.joins import mark_found
 from reelbase.plans.parallel import for_each
 from reelbase.plans.rows import union_all
 from reelbase.schemas import TABLES
@@ -61,14 +61,14 @@ class KeyedDatabase(Database):
             name: copy.read_buckets(self._spark).where(~crowded).drop("crowded")
             for name, copy in copies.items()
         }
-        rows = step(Database(buckets), lambda left, right, on, how: left.join(right, on, how))
+        rows = step(Database(buckets), _join_buckets)
         if not self._layout["has_crowded_ids"]:
             return rows
         files = {
             name: copy.read_files(self._spark).where(crowded).drop("crowded")
             for name, copy in copies.items()
         }
-        return rows.unionByName(step(Database(files), lookup))
+        return rows.unionByName(step(Database(files), _join_crowded))
 
     def drop(self) -> None:
         """Give up the copies and, if this object wrote them, remove their files.
@@ -122,6 +122,15 @@ class KeyedDatabase(Database):
         )
 
 
+def _join_buckets(rows: DataFrame, table: DataFrame, on: str, how: str) -> DataFrame:
+    return rows.join(table, on, how)
+
+
+def _join_crowded(rows: DataFrame, table: DataFrame, on: str, how: str) -> DataFrame:
+    # The table has one row per crowded id, and there are fewer than 4 * MAX_BUCKETS of those.
+    return rows.join(F.broadcast(table), on, how)
+
+
 def _bucket_count(warehouse: Warehouse) -> int:
     spark = warehouse.spark
     largest = max(

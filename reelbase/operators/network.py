@@ -56,7 +56,7 @@ def components(credits: DataFrame) -> DataFrame:
     roots = ties.select(F.col("high").alias("star_id"), "low")
     stars = credits.select("star_id").distinct().join(roots, "star_id", "left")
     members = stars.select("star_id", F.coalesce("low", "star_id").alias("component"))
-    sizes = members.groupBy("component").agg(F.count("*").alias("component_size"))
+    sizes = materialise(members.groupBy("component").agg(F.count("*").alias("component_size")))
     return lookup(members, sizes, "component").select("star_id", "component", "component_size")
 
 

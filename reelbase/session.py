@@ -8,6 +8,8 @@ SETTINGS = {
     # Adaptive execution picks broadcasts from measured sizes and splits hot join partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The rows of a hot key compress well, so its partition looks smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Keeps a few thousand sketches in a hash map rather than sorting their whole input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Iterative and many-table jobs cycle through more generated classes than the default holds.
