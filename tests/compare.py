@@ -1,15 +1,19 @@
 """Comparing DataFrames with plain Python rows and with DuckDB."""
 
-import importlib
+import importlib.util
+import io
 import math
 from collections import Counter
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelbase.registry import JOBS
 from reelbase.schemas import INPUTS
+from reelbase.sources.warehouse import Warehouse
 
 _SPARK_TYPES = {
     "varchar": "string",
@@ -48,6 +52,18 @@ def bag(frame: DataFrame, *columns: str) -> Counter:
     return Counter(rows_of(frame, *columns))
 
 
+def stored_rows(spark: SparkSession, store: str, tables: Iterable[str]) -> dict[str, Counter]:
+    warehouse = Warehouse(spark, store)
+    return {name: bag(warehouse[name]) for name in tables}
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; after the frame has been collected, the one that was run."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Assert equal bags of rows. Floats may differ in their last digits."""
 

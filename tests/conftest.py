@@ -42,6 +42,19 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def as_if_large(configure):
+    """Makes Spark treat small tables like large ones: no broadcasts, and many small tasks."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        }
+    )
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

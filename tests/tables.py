@@ -37,7 +37,10 @@ def add_file(folder: str | Path, table: str, rows: Rows) -> None:
     """Let one more file of an input table arrive."""
     path = Path(folder, f"{table}.parquet")
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(table, rows), path / f"part-{len(list(path.iterdir())):03d}.parquet")
+    name = f"part-{len(list(path.iterdir())):03d}.parquet"
+    # A running stream must not see the file before it is complete.
+    pq.write_table(_arrow(table, rows), path / f".{name}")
+    (path / f".{name}").rename(path / name)
 
 
 def write_inputs(folder: str | Path, tables: dict[str, Rows]) -> str:

@@ -1,11 +1,13 @@
-"""Every job against the plain SQL beside it: same columns, same types, same rows."""
+"""Every job against the plain SQL beside it: same columns, types and rows, in the stated order."""
 
 import inspect
+import re
 
 import pytest
 
 from reelbase.registry import JOBS
-from tests.compare import assert_matches_sql, sql_of
+from tests.compare import assert_matches_sql, plan_of, sql_of
+from tests.orders import assert_stated_order
 
 WITH_SQL = [name for name in JOBS if sql_of(name)]
 
@@ -35,7 +37,10 @@ def test_no_job_goes_untested():
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
 def test_job_matches_its_sql(spark, store, request, tables, name):
     folder = request.getfixturevalue(tables)
-    assert_matches_sql(run(name, spark, folder, store), sql_of(name), folder)
+    result = run(name, spark, folder, store)
+    assert_matches_sql(result, sql_of(name), folder)
+    assert_stated_order(name, result.collect())
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("name", ESTIMATES)
