@@ -61,7 +61,7 @@ def prepare(inputs: Inputs, warehouse: Warehouse, steps: Sequence[Step]) -> Data
     if LOG in tables and LOG not in warehouse:
         history = inputs[LOG] if LOG in inputs else empty_table(warehouse.spark, INPUTS[LOG])
         warehouse.commit({LOG: history})
-    return stored_database(inputs, warehouse, tables)
+    return stored_database(inputs, warehouse, tables - {LOG})
 
 
 def apply_feeds(inputs: Inputs, warehouse: Warehouse, steps: Sequence[Step]) -> None:

@@ -5,14 +5,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbase.jobs.stored import open_folders, require_same_input, stored_database
+from reelbase.jobs.stored import check_raw_tables, open_folders, stored_database
 from reelbase.operators import deliveries
 from reelbase.operators.constraints import require_keys
 from reelbase.operators.database import Database
 from reelbase.plans.joins import mark_found, rows_not_in
 from reelbase.plans.patch import Patch
 from reelbase.plans.rows import row_counts
-from reelbase.schemas import CATALOGUE_TABLES, MOVIE_COLUMNS, TABLES
+from reelbase.schemas import CATALOGUE_TABLES, MOVIE_COLUMNS, RAW_TABLES, TABLES
 from reelbase.sources.scratch import materialise, scratch_scope
 from reelbase.sources.warehouse import Warehouse
 
@@ -26,9 +26,7 @@ def normalise_database(
     ``rejected_entries``. Running it again completes a load that stopped and changes nothing else.
     """
     inputs, warehouse = open_folders(spark, data_dir, warehouse_dir)
-    for raw in ("movie_listings", "award_entries"):
-        inputs.verify(raw)
-        require_same_input(inputs, warehouse, raw)
+    check_raw_tables(inputs, warehouse, RAW_TABLES)
     stored_database(inputs, warehouse)
     return table_sizes(warehouse, TABLES, "row_count")
 

@@ -14,12 +14,11 @@ from reelbase.operators import linking, overview, people, search
 from reelbase.operators.filters import DEFAULT_FILTERS, Filters, rows_per_view
 from reelbase.plans.parallel import for_each
 from reelbase.plans.rows import union_all
-from reelbase.schemas import AWARD_EXPORT, LISTING_EXPORT
+from reelbase.schemas import AWARD_EXPORT, LISTING_EXPORT, RAW_TABLES
 from reelbase.sources import csv_records
 from reelbase.sources.inputs import Inputs
 from reelbase.sources.warehouse import Warehouse
 
-_RAW = ("movie_listings", "award_entries")
 _EXPORTS = {"listing_csv": LISTING_EXPORT, "award_csv": AWARD_EXPORT}
 
 
@@ -31,7 +30,7 @@ def overview_page(
     columns = (linking.TITLE, "year", "genre", "rating", "votes", "winner", "weight")
     warehouse.refresh(
         {"views/titles": lambda: linked_listings(inputs).select(*columns)},
-        source=inputs.fingerprint(*_RAW),
+        source=inputs.fingerprint(*RAW_TABLES),
     )
     linked, views = warehouse["views/titles"], inputs["saved_views"]
     kept, by = rows_per_view(linked, views), ["view_id"]
@@ -41,14 +40,14 @@ def overview_page(
         "views/winning_movies_per_year": lambda: overview.winning_movies_per_year(kept, by),
         "views/genre_success": lambda: overview.genre_success_by_view(linked, views),
     }
-    warehouse.refresh(builders, source=inputs.fingerprint(*_RAW, "saved_views"))
+    warehouse.refresh(builders, source=inputs.fingerprint(*RAW_TABLES, "saved_views"))
     return warehouse["views/headline_figures"]
 
 
 def movie_details_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved search's pick list, with each movie's details and number of awards."""
     inputs = Inputs(spark, data_dir)
-    return search.details_page(*(inputs[name] for name in (*_RAW, "saved_views")))
+    return search.details_page(*(inputs[name] for name in (*RAW_TABLES, "saved_views")))
 
 
 def directors_page(
@@ -61,7 +60,7 @@ def directors_page(
     """A summary per director, best rated first, with filmographies and top ten stored beside."""
     inputs, warehouse = open_folders(spark, data_dir, warehouse_dir)
     linked, listings = filters.apply(linked_listings(inputs)), filtered_listings(inputs, filters)
-    _store_directors(warehouse, linked, listings, f"{inputs.fingerprint(*_RAW)}|{filters}")
+    _store_directors(warehouse, linked, listings, f"{inputs.fingerprint(*RAW_TABLES)}|{filters}")
     return people.best_rated_first(warehouse["directors_page/summary"])
 
 
@@ -75,7 +74,7 @@ def actors_page(
     """A summary per actor, with filmographies and the ten most awarded stored beside."""
     inputs, warehouse = open_folders(spark, data_dir, warehouse_dir)
     linked, listings = filters.apply(linked_listings(inputs)), filtered_listings(inputs, filters)
-    _store_actors(warehouse, linked, listings, f"{inputs.fingerprint(*_RAW)}|{filters}")
+    _store_actors(warehouse, linked, listings, f"{inputs.fingerprint(*RAW_TABLES)}|{filters}")
     return warehouse["actors_page/summary"]
 
 

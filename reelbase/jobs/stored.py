@@ -55,6 +55,9 @@ def stored_database(
     run that stopped is thus completed by the next, with the same generated ids. If nothing is
     missing, the raw tables are not read.
     """
+    missing = {name for name in tables if name not in warehouse}
+    raw = {"award_entries" if name in AWARD_TABLES else "movie_listings" for name in missing}
+    marks = check_raw_tables(inputs, warehouse, raw)
     derived = DerivedDatabase(inputs)
 
     def build(name: str) -> DataFrame:
@@ -63,25 +66,29 @@ def stored_database(
         return _rejected_rows(inputs, name)
 
     def load(group: tuple[str, ...]) -> None:
-        raw = "award_entries" if group[0] in AWARD_TABLES else "movie_listings"
-        marks = require_same_input(inputs, warehouse, raw)
         warehouse.commit({name: build(name) for name in group}, marks=marks, check=require_keys)
 
-    missing = {name for name in tables if name not in warehouse}
     with scratch_scope(warehouse.spark):
         for_each(warehouse.spark, (group for group in _LOAD_GROUPS if missing & set(group)), load)
     return Database(warehouse)
 
 
-def require_same_input(inputs: Inputs, warehouse: Warehouse, raw: str) -> dict[str, str]:
-    """Refuse to mix two states of a raw table in one database. Returns the mark to commit."""
-    mark, state = f"{raw}.loaded_from", inputs.fingerprint(raw)
-    if warehouse.mark(mark) not in (None, state):
-        raise InputChanged(
-            f"{warehouse.root.url} was loaded from other {raw}. Load into a new folder, "
-            "or send later data as deliveries and changes."
-        )
-    return {mark: state}
+def check_raw_tables(inputs: Inputs, warehouse: Warehouse, raw: Collection[str]) -> dict[str, str]:
+    """Refuse raw tables with a wrong schema, or other files than the warehouse was loaded from.
+
+    Returns the marks that record the present files.
+    """
+    marks = {}
+    for name in raw:
+        inputs.verify(name)
+        mark = f"{name}.loaded_from"
+        marks[mark] = inputs.fingerprint(name)
+        if warehouse.mark(mark) not in (None, marks[mark]):
+            raise InputChanged(
+                f"{warehouse.root.url} was loaded from other {name}. Load into a new folder, "
+                "or send later data as deliveries and changes."
+            )
+    return marks
 
 
 def _rejected_rows(inputs: Inputs, name: str) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from reelbase.jobs.stored import derived_database
 from reelbase.operators.constraints import require_keys
 from reelbase.operators.normalise import CATEGORY_NAMES
-from reelbase.plans.joins import lookup
 
 
 def build_ceremonies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +63,7 @@ def build_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links between movies and genres, with each genre's name."""
-    db = derived_database(spark, data_dir)
-    named = lookup(db["movie_genres"], db["genres"], "genre_id")
-    return named.select("movie_id", "genre_id", "genre")
+    return derived_database(spark, data_dir).tags("genre_id", "genre")
 
 
 def build_imdb_movies(spark: SparkSession, data_dir: str) -> DataFrame:

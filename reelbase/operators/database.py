@@ -21,7 +21,7 @@ class Tables(Protocol):
 
 
 class Database:
-    """The twelve normalised tables, by name."""
+    """The twelve normalised tables by name, each as it was when it was first asked for."""
 
     def __init__(self, tables: Tables):
         self._tables = tables
@@ -43,6 +43,11 @@ class Database:
             nominations = lookup(nominations, self["categories"], "category_id")
         return nominations.select(*columns)
 
+    def tags(self, *columns: str) -> DataFrame:
+        """The movie id of every genre link, with ``genre_id``, ``genre`` or both."""
+        named = lookup(self["movie_genres"], self["genres"], "genre_id")
+        return named.select("movie_id", *columns)
+
     def unused_categories(self) -> DataFrame:
         """The two names of every category that no nomination refers to."""
         used = self["nominations"].select("category_id").distinct()
@@ -82,16 +87,23 @@ class Database:
 class DerivedDatabase(Database):
     """A database built, as far as it is used, from ``movie_listings`` and ``award_entries``.
 
-    Where the raw tables answer directly, it skips the work of numbering and joining categories.
+    Where the raw tables answer directly, categories and genres are neither numbered nor joined.
     """
 
     def movies(self, *columns: str) -> DataFrame:
         return normalise.build_movies(self._listings, ("movie_id", *columns))
 
     def nominations(self, *columns: str) -> DataFrame:
+        nominations = self._entries.where(normalise.is_nomination())
         if "category_id" in columns:
-            return super().nominations(*columns)
-        return self._entries.where(normalise.is_nomination()).select(*columns)
+            nominations = lookup(nominations, self["categories"], CATEGORY_NAMES)
+        return nominations.select(*columns)
+
+    def tags(self, *columns: str) -> DataFrame:
+        tags = normalise.listed_items(self._listings, "genre").distinct()
+        if "genre_id" in columns:
+            tags = lookup(tags, self["genres"], "genre")
+        return tags.select("movie_id", *columns)
 
     def unused_categories(self) -> DataFrame:
         return self._entries.where(~normalise.is_nomination()).select(*CATEGORY_NAMES).distinct()

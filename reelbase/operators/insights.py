@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelbase.functions.lists import explode_items
 from reelbase.operators.database import Database
 from reelbase.operators.linking import TITLE, keyed_listings, wins_per_title
+from reelbase.operators.normalise import ROLES
 from reelbase.plans.joins import lookup, mark_found
 from reelbase.plans.rows import union_all
 
@@ -20,10 +21,8 @@ SKETCH_BITS = 14
 def movie_profiles(db: Database) -> DataFrame:
     """One record per movie: sorted names of directors, stars and genres, nominations and wins."""
     lists = {"directors": "director", "stars": "star", "genres": "genre"}
-    names = union_all(
-        lookup(db[f"movie_{table}"], db[table], f"{name}_id").select("movie_id", name)
-        for table, name in lists.items()
-    )
+    people = (lookup(db.credits(role), db.people(role), f"{role}_id") for role in ROLES)
+    names = union_all([*people, db.tags("genre")])
     # The link tables hold each pair once, so a group is no larger than the record it becomes.
     listed = names.groupBy("movie_id").agg(
         *(F.sort_array(F.collect_list(name)).alias(table) for table, name in lists.items())

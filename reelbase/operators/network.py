@@ -91,9 +91,8 @@ def separation(credits: DataFrame) -> DataFrame:
 def influence(credits: DataFrame, tolerance: float = INFLUENCE_TOLERANCE) -> DataFrame:
     """The weighted PageRank, with mean 1, and the number of ``costars`` of every linked star.
 
-    If one more step would move no score by more than ``tolerance * (1 - DAMPING)``, every score is
-    within the share ``tolerance`` of its exact value; the iteration runs until that holds. Links
-    are symmetric, which allows Chebyshev acceleration and saves about two steps in three.
+    The iteration runs until every score is provably within the share ``tolerance`` of its exact
+    value. Links are symmetric, which allows Chebyshev acceleration: about a third of the steps.
     """
     credits = materialise(credits)
     linked = materialise(star_strengths(credits).where(F.col("strength") > 0))
@@ -104,8 +103,7 @@ def influence(credits: DataFrame, tolerance: float = INFLUENCE_TOLERANCE) -> Dat
     momentum = 1.0
     for step in count():
         stepped = materialise(_with_next_score(scores, credits))
-        moving = F.abs(F.col("next") - F.col("score")) > tolerance * (1 - DAMPING)
-        if stepped.where(moving).isEmpty():
+        if _has_settled(stepped, tolerance):
             break
         extrapolated = F.col("previous") + momentum * (F.col("next") - F.col("previous"))
         scores = stepped.withColumns({"score": extrapolated, "previous": F.col("score")})
@@ -145,3 +143,16 @@ def _with_next_score(scores: DataFrame, credits: DataFrame) -> DataFrame:
     from_others = F.col("drawn") - F.col("movies") * share
     stepped = scores.join(drawn, "star_id")
     return stepped.withColumn("next", (1 - DAMPING) + DAMPING * from_others).drop("drawn")
+
+
+def _has_settled(stepped: DataFrame, tolerance: float) -> bool:
+    """Whether the last step moved all scores so little that they are within ``tolerance``.
+
+    Moves of at most ``(1 - DAMPING) * (a + b * strength)`` leave errors of at most
+    ``a * exact score + b * strength``. Four fifths of the tolerance go to ``a``. Most of the rest
+    goes to ``b``, which spares the largest scores from settling as finely as the smallest.
+    """
+    score, strength = F.col("score"), F.col("strength")
+    lowest_yield = stepped.select(F.min(score / strength)).scalar()
+    allowed = (1 - DAMPING) * tolerance * (0.8 + 0.15 * lowest_yield * strength)
+    return stepped.where((score <= 0) | (F.abs(F.col("next") - score) > allowed)).isEmpty()

@@ -120,9 +120,8 @@ def named_credits(db: Database, role: str) -> DataFrame:
 
 def named_tags(db: Database) -> DataFrame:
     """Each link between a movie and a genre, with both names."""
-    titled = lookup(db["movie_genres"], db.movies("movie_name"), "movie_id")
-    named = lookup(titled, db["genres"], "genre_id")
-    return named.select("movie_id", "movie_name", "genre_id", "genre")
+    titled = lookup(db.tags("genre_id", "genre"), db.movies("movie_name"), "movie_id")
+    return titled.select("movie_id", "movie_name", "genre_id", "genre")
 
 
 def movie_director_credits(db: Database) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from reelbase.plans.joins import lookup
+from reelbase.sources.inputs import with_schema
 
 
 @dataclass(frozen=True)
@@ -23,4 +24,4 @@ class Patch:
         if self.remove is not None:
             kept = lookup(table, self.remove, self.remove.columns, "left_anti")
             table = kept.select(*table.columns)
-        return table if self.add is None else table.unionByName(self.add)
+        return table if self.add is None else table.union(with_schema(self.add, table.schema))

@@ -89,6 +89,7 @@ INPUTS = {
     "audit_log": _schema(_LOG_ENTRY),
     "saved_views": _schema(_SAVED_VIEW),
 }
+RAW_TABLES = ("movie_listings", "award_entries")
 
 AWARD_TABLES = {
     "ceremonies": _schema({"ceremony": _BIGINT, "year": _TEXT, "class": _TEXT}),

@@ -3,6 +3,9 @@
 Spark writes every result to a new folder ``ROOT/TABLE/ID``. A small JSON file in ``ROOT/_commits``
 then lists the folders that make up each table. Readers follow the newest list, so they never see
 the output of a job that stopped half-way, and nothing they are reading is ever overwritten.
+
+A patch adds a folder of new rows or of removed keys, so it costs what it changes and not what the
+table holds. Folders that the newest list no longer names are left for the operator to expire.
 """
 
 import hashlib
@@ -25,7 +28,8 @@ from reelbase.sources.scratch import new_folder
 
 logger = logging.getLogger(__name__)
 
-# A table is rewritten as one folder rather than grow beyond this many pending removals.
+# A patched table is rewritten as one folder rather than outgrow these limits.
+MAX_FOLDERS = 256
 MAX_REMOVALS = 8
 
 
@@ -34,25 +38,23 @@ class ConcurrentCommit(RuntimeError):
 
 
 class Warehouse:
-    """The tables under ``root`` as of the newest commit, or as of commit number ``version``.
+    """The tables under ``root`` as of the newest commit.
 
     Without ``root``, a new warehouse starts in the session's shared folder. An instance sees its
     own commits and no others, so everything read through it is consistent. A warehouse takes one
     writing job at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, version: int | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = Location(spark, root or new_folder(spark, "warehouse"))
         self._commits = self.root / "_commits"
         self._lock = threading.Lock()
-        if version is None:
-            numbers = (name.removesuffix(".json") for name in self._commits.names())
-            version = max((int(number) for number in numbers if number.isdigit()), default=0)
-        self.version = version
+        numbers = (name.removesuffix(".json") for name in self._commits.names())
+        self.version = max((int(number) for number in numbers if number.isdigit()), default=0)
         self._state = {"tables": {}, "marks": {}}
-        if version:
-            self._state = json.loads(self._commit_file(version).read_text())
+        if self.version:
+            self._state = json.loads(self._commit_file(self.version).read_text())
 
     def __contains__(self, name: str) -> bool:
         return name in self._state["tables"]
@@ -139,9 +141,10 @@ class Warehouse:
             return replaced_by(change.add)
         table = self._state["tables"][name]
         parts = list(table["parts"])
-        if change.remove is not None:
-            if sum(1 for part in parts if part["removes"]) >= MAX_REMOVALS:
-                return replaced_by(change.apply(self[name]))
+        removals = sum(1 for part in parts if part["removes"])
+        if len(parts) >= MAX_FOLDERS or removals >= MAX_REMOVALS:
+            return replaced_by(change.apply(self[name]))
+        if change.remove is not None and not change.remove.isEmpty():
             parts.append(write(change.remove, removes=change.remove.columns))
         if change.add is not None:
             parts.append(write(with_schema(change.add, StructType.fromJson(table["schema"]))))

@@ -36,11 +36,11 @@ def test_piled_up_removals_are_folded_into_the_table(spark, store, monkeypatch):
     assert len(warehouse.folders("t")) == 1
 
 
-def test_a_reader_keeps_its_state_and_old_commits_stay_readable(spark, store):
+def test_a_reader_keeps_its_state_while_a_writer_goes_on(spark, store):
     Warehouse(spark, store).commit({"t": spark.range(1)})
     reader = Warehouse(spark, store)
     Warehouse(spark, store).commit({"t": spark.range(2)})
-    assert ids(reader["t"]) == ids(Warehouse(spark, store, version=1)["t"]) == [0]
+    assert ids(reader["t"]) == [0]
     assert ids(Warehouse(spark, store)["t"]) == [0, 1]
 
 
