@@ -1,3 +1 @@
 """Film catalogue and award analytics on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -23,7 +23,7 @@ from reelbase.plans.rows import union_all
 from reelbase.schemas import CHANGE_OUTCOMES, INPUTS
 from reelbase.sources.inputs import Inputs, empty_table
 from reelbase.sources.scratch import materialise, scratch_scope
-from reelbase.sources.warehouse import Warehouse
+from reelbase.storage.warehouse import Warehouse
 
 OUTCOMES, QUARANTINE, LOG = "change_outcomes", "refused_changes", "audit_log"
 

@@ -19,7 +19,7 @@ from reelbase.schemas import AWARD_EXPORT, INPUTS, LISTING_EXPORT
 from reelbase.sources import csv_files, csv_records
 from reelbase.sources.inputs import with_schema
 from reelbase.sources.scratch import materialise, scratch_scope
-from reelbase.sources.warehouse import Warehouse
+from reelbase.storage.warehouse import Warehouse
 
 
 def ingest_listing_csv(

@@ -25,7 +25,9 @@ careers AS (
            count(star_id) AS acted, count(DISTINCT movie_id) FILTER ({_WON}) AS winning_movies
     FROM (FROM movie_directors UNION ALL BY NAME FROM movie_stars) GROUP BY person_id
 ),
-named AS (SELECT DISTINCT nomid, winner, unnest({items("nomineeids")}) AS person_id FROM nominations)
+named AS (
+    SELECT DISTINCT nomid, winner, unnest({items("nomineeids")}) AS person_id FROM nominations
+)
 SELECT careers.*, count(nomid) AS own_nominations, count(nomid) FILTER (winner) AS own_wins
 FROM careers LEFT JOIN named USING (person_id) GROUP BY ALL
 """

@@ -14,7 +14,7 @@ from reelbase.plans.patch import Patch
 from reelbase.plans.rows import row_counts
 from reelbase.schemas import CATALOGUE_TABLES, MOVIE_COLUMNS, RAW_TABLES, TABLES
 from reelbase.sources.scratch import materialise, scratch_scope
-from reelbase.sources.warehouse import Warehouse
+from reelbase.storage.warehouse import Warehouse
 
 
 def normalise_database(
@@ -69,6 +69,18 @@ def insert_ignore_movies(
     return movies.select(*MOVIE_COLUMNS, origin.alias("origin"))
 
 
+def table_scan(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    table: str = "imdb_movies",
+) -> DataFrame:
+    """All rows of a stored table. One of the twelve is loaded first if the warehouse lacks it."""
+    inputs, warehouse = open_folders(spark, data_dir, warehouse_dir)
+    return stored_database(inputs, warehouse, TABLES.keys() & {table})[table]
+
+
 def table_sizes(warehouse: Warehouse, tables: Iterable[str], count: str) -> DataFrame:
     """The number of rows of each table as it is now. Later commits do not affect the result."""
     return row_counts({name: warehouse[name] for name in tables}, "table_name", count)

@@ -10,6 +10,8 @@ WITH {DATABASE}
 {row_counts({name: f"FROM {name}" for name in TABLES}, "table_name", "row_count")}
 """
 
+TABLE_SCAN = f"WITH {CATALOGUE} FROM imdb_movies"
+
 LOAD_DELIVERIES = f"""
 SELECT table_name, rows_before, rows_after - rows_before AS rows_added, rows_after
 FROM (WITH {CATALOGUE} {row_counts(_CATALOGUE_SCANS, "table_name", "rows_before")})

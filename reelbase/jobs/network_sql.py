@@ -25,7 +25,9 @@ SELECT *, count(*) OVER (PARTITION BY component) AS component_size FROM smallest
 
 COSTAR_SEPARATION = f"""
 WITH RECURSIVE {CATALOGUE}, {_LINKS},
-centre AS (SELECT star_id FROM movie_stars GROUP BY star_id ORDER BY count(*) DESC, star_id LIMIT 1),
+centre AS (
+    SELECT star_id FROM movie_stars GROUP BY star_id ORDER BY count(*) DESC, star_id LIMIT 1
+),
 reached(star_id, separation) USING KEY (star_id) AS (
     SELECT star_id, 0 FROM centre
     UNION ALL

@@ -17,7 +17,7 @@ from reelbase.plans.rows import union_all
 from reelbase.schemas import AWARD_EXPORT, LISTING_EXPORT, RAW_TABLES
 from reelbase.sources import csv_records
 from reelbase.sources.inputs import Inputs
-from reelbase.sources.warehouse import Warehouse
+from reelbase.storage.warehouse import Warehouse
 
 _EXPORTS = {"listing_csv": LISTING_EXPORT, "award_csv": AWARD_EXPORT}
 
@@ -89,7 +89,8 @@ def dashboard_from_csv(
 
     The exports are parsed and merged once, into the table ``merged``; every page and every later
     run reads that. It holds each listing once per outcome, with a ``weight`` that counts its merged
-    rows. Award records count here even if their id is null or repeated.
+    rows; the award columns lie beside it in ``merged_awards``, under the same title key. Award
+    records count here even if their id is null or repeated.
     """
     inputs, warehouse = open_folders(spark, data_dir, warehouse_dir)
     _store_merged(inputs, warehouse)
@@ -124,6 +125,7 @@ def _store_merged(inputs: Inputs, warehouse: Warehouse) -> None:
 
     builders = {
         "merged": lambda: linking.link_by_title(listings, awards),
+        "merged_awards": lambda: linking.keyed_entries(awards),
         "unparsed_records": lambda: of_both_exports(
             lambda name: csv_records.rejected_records(parsed[name])
         ),
@@ -157,7 +159,9 @@ def _store_directors(
     warehouse.refresh({"directors_page/top_rated": lambda: top}, source)
 
 
-def _store_actors(warehouse: Warehouse, linked: DataFrame, listings: DataFrame, source: str) -> None:
+def _store_actors(
+    warehouse: Warehouse, linked: DataFrame, listings: DataFrame, source: str
+) -> None:
     builders = {
         "actors_page/summary": lambda: people.actor_summary(linked),
         "actors_page/filmographies": lambda: people.actor_filmographies(listings),

@@ -106,7 +106,8 @@ found AS (
     ON search_text <> '' AND lower(movie_name) LIKE '%' || lower(search_text) || '%'
 ),
 labels AS (
-    SELECT view_id, movie_name || ' (' || coalesce(year::TEXT, 'unknown') || ')' AS display, movie_id
+    SELECT view_id, movie_name || ' (' || coalesce(year::TEXT, 'unknown') || ')' AS display,
+           movie_id
     FROM found
     QUALIFY 1 = row_number() OVER (
         PARTITION BY view_id, display ORDER BY rating NULLS FIRST, movie_id DESC NULLS FIRST

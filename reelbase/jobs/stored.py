@@ -12,7 +12,7 @@ from reelbase.plans.parallel import for_each
 from reelbase.schemas import AWARD_TABLES, TABLES
 from reelbase.sources.inputs import Inputs, with_schema
 from reelbase.sources.scratch import scratch_scope
-from reelbase.sources.warehouse import Warehouse
+from reelbase.storage.warehouse import Warehouse
 
 # Tables that are committed together: a dictionary with the table that uses its ids, and a table
 # with the raw rows that it had to leave out.

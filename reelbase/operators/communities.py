@@ -80,7 +80,9 @@ def _moved(seats: DataFrame, total_strength: int, seed: int) -> DataFrame:
     return choices.select("mover", "strength", "target").toDF("star_id", "strength", "community")
 
 
-def _best_targets(movers: DataFrame, tallies: DataFrame, total_strength: int, seed: int) -> DataFrame:
+def _best_targets(
+    movers: DataFrame, tallies: DataFrame, total_strength: int, seed: int
+) -> DataFrame:
     """Per mover, the ``target`` in which its links most exceed those expected by chance.
 
     ``movers`` has a row for each movie of a star or community, with its ``tally`` in that cast.

@@ -69,14 +69,14 @@ def first_broken(rules: Rules) -> Column:
 def listing_violations(listings: DataFrame, table_name: str) -> DataFrame:
     """How many raw listings break each constraint."""
     rules = not_null("movie_id") | rating_in_range() | within_width(*LISTING_WIDTHS)
-    return _report(table_name, [_count_broken(listings, rules), _count_repeats(listings, "movie_id")])
+    return _report(table_name, _count_broken(listings, rules), _count_repeats(listings, "movie_id"))
 
 
 def entry_violations(entries: DataFrame, table_name: str) -> DataFrame:
     """How many raw award entries break each constraint."""
     rules = not_null("nomid") | within_width(*ENTRY_WIDTHS)
     rules["category_reference"] = ~is_nomination()
-    return _report(table_name, [_count_broken(entries, rules), _count_repeats(entries, "nomid")])
+    return _report(table_name, _count_broken(entries, rules), _count_repeats(entries, "nomid"))
 
 
 def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame | None:
@@ -106,7 +106,7 @@ def require_keys(tables: Mapping[str, DataFrame]) -> None:
     violations = key_violations(tables)
     found = [] if violations is None else sorted(violations.collect())
     if found:
-        details = (f"{table}: {rows} row(s) break {constraint}" for table, constraint, rows in found)
+        details = (f"{table}: {rows} row(s) break {rule}" for table, rule, rows in found)
         raise ConstraintViolation("; ".join(details))
 
 
@@ -120,7 +120,7 @@ def _count_repeats(rows: DataFrame, key: str) -> DataFrame:
     return rows.agg(F.lit(f"{key}_unique").alias("constraint_name"), repeats.alias("violations"))
 
 
-def _report(table_name: str, counts: Sequence[DataFrame]) -> DataFrame:
+def _report(table_name: str, *counts: DataFrame) -> DataFrame:
     return union_all(counts).select(F.lit(table_name).alias("table_name"), "*")
 
 

@@ -18,10 +18,10 @@ from reelbase.plans.joins import mark_found
 from reelbase.plans.parallel import for_each
 from reelbase.plans.rows import union_all
 from reelbase.schemas import TABLES
-from reelbase.sources.bucketed import BucketedTable
 from reelbase.sources.files import Location
 from reelbase.sources.scratch import materialise
-from reelbase.sources.warehouse import Warehouse
+from reelbase.storage.bucketed import BucketedTable
+from reelbase.storage.warehouse import Warehouse
 
 MOVIE_KEYS = {
     "films": "filmid",

@@ -15,7 +15,7 @@ from reelbase.operators.constraints import (
     within_width,
 )
 from reelbase.operators.database import Database
-from reelbase.plans.joins import mark_found
+from reelbase.plans.joins import mark_found, rows_by_key
 from reelbase.plans.ordering import with_previous
 from reelbase.plans.patch import Patch
 from reelbase.plans.rows import last_per_key
@@ -42,7 +42,7 @@ def insert_movies(db: Database, changes: DataFrame, *, audited: bool = True) ->
 
 def update_ratings(db: Database, changes: DataFrame) -> Effect:
     """Set ratings by ``movie_id``; the last valid change counts. Null is a valid new rating."""
-    movies = db[_TABLE]
+    movies = _movies_named_in(db, changes)
     rows = changes.select(*ORDER, "movie_id", rounded_rating().alias("rating"))
     judged = materialise(mark_found(rows, movies, ["movie_id"], "stored"))
     broken = first_broken(rating_in_range())
@@ -69,7 +69,7 @@ def replay(db: Database, changes: DataFrame) -> Effect:
     a delete leaves it absent, whether or not they changed anything. So the nearest earlier one of
     these, or else the stored table, tells each change whether its movie is present.
     """
-    movies = db[_TABLE]
+    movies = _movies_named_in(db, changes)
     action, present = F.col("action"), F.coalesce("left_present", "stored")
     rows = changes.select(*ORDER, "action", *MOVIE_COLUMNS).withColumn("rating", rounded_rating())
     broken = (
@@ -100,6 +100,11 @@ def replay(db: Database, changes: DataFrame) -> Effect:
     return Effect(all_outcomes, {_TABLE: _net_patch(movies, events)}, log)
 
 
+def _movies_named_in(db: Database, changes: DataFrame) -> DataFrame:
+    """The stored movies that the changes are about; for a small feed, found without a shuffle."""
+    return rows_by_key(db[_TABLE], changes.select("movie_id"))
+
+
 def _net_patch(movies: DataFrame, events: DataFrame) -> Patch:
     """The net change per movie.
 

@@ -99,7 +99,7 @@ def orphan_references(db: Database) -> DataFrame:
 
     def referring_to(target: str) -> DataFrame:
         return union_all(
-            db[table].select(F.lit(f"{table}.{column}").alias("reference"), F.col(column).alias(key))
+            db[table].select(F.lit(f"{table}.{column}"), column).toDF("reference", key)
             for (table, column), (target_table, key) in LOOSE_REFERENCES.items()
             if target_table == target
         )

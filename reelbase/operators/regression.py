@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelbase.plans.joins import lookup
 from reelbase.sources.scratch import materialise
-from reelbase.sources.warehouse import Warehouse
+from reelbase.storage.warehouse import Warehouse
 
 FOLDS = 5
 # With fewer rows to learn from, a model predicts their mean.
@@ -55,7 +55,7 @@ class Model:
         if self.design.logistic:
             score = 1 / (1 + F.exp(-score))
         known = lookup(traits, self.effects, ["trait", "value"])
-        return _with_terms(self.design, rows, known).select(*rows.columns, score.alias("prediction"))
+        return _with_terms(self.design, rows, known).withColumn("prediction", score).drop("_terms")
 
     def save(self, warehouse: Warehouse) -> None:
         """Store the model as the tables ``models/NAME/weights`` and ``models/NAME/effects``."""

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from reelbase.plans.rows import task_count
 from reelbase.sources.scratch import materialise
 
+# Up to this many matches per row, the size of a task's input is a fair measure of its work.
+MAX_LOOKUP_MATCHES = 128
 PAIRS_PER_TILE = 250_000
 
 
@@ -59,38 +61,33 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner"
     """An inner or left join in which a key may repeat on both sides.
 
     Adaptive execution looks at input bytes, so it misses a key whose few rows multiply into a
-    large result. The keys are therefore counted first. One that gives more than
-    ``PAIRS_PER_TILE`` rows is cut into a grid of tiles: a left row goes to one row of the grid, a
-    right row to one column, and every pair meets in exactly one tile.
+    large result. The keys of ``right`` are therefore counted first. If one has many rows, its pairs
+    are cut into a grid of tiles: a left row goes to one row of the grid, a right row to one column,
+    and every pair meets in exactly one tile.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A fan-out join is inner or left, not {how}.")
-    tasks = task_count(left.sparkSession)
-    grids = _grids(left, right, key, max_tiles=4 * tasks)
-    if grids.isEmpty():
+    right = right.where(F.isnotnull(key))
+    widths = right.groupBy(key).agg(F.count("*").alias("width"))
+    wide = widths.where(F.col("width") > MAX_LOOKUP_MATCHES)
+    if wide.isEmpty():
         return lookup(left, right, key, how)
 
-    grids = materialise(grids)
-    tile = [key, "_row", "_column"]
+    tasks, tile = task_count(left.sparkSession), [key, "_row", "_column"]
+    grids = materialise(_grids(left, wide, key, max_tiles=4 * tasks))
     left = _deal(left, grids, key, one="_row", every="_column").repartition(tasks, *tile)
-    right = _deal(right.dropna(subset=key), grids, key, one="_column", every="_row")
-    return left.join(right.repartition(tasks, *tile), tile, how).drop("_row", "_column")
-
-
-def _grids(left: DataFrame, right: DataFrame, key: str, max_tiles: int) -> DataFrame:
-    """The numbers of grid rows and columns of every key that is too large for one tile."""
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    sizes = sides.dropna().groupBy(key).agg(
-        F.greatest(F.count_if("is_left"), F.lit(1)).cast("double").alias("height"),
-        F.greatest(F.count_if(~F.col("is_left")), F.lit(1)).cast("double").alias("width"),
-    )
-    height, width = F.col("height"), F.col("width")
+    right = _deal(right, grids, key, one="_column", every="_row").repartition(tasks, *tile)
+    return left.join(right, tile, how).drop("_row", "_column")
+
+
+def _grids(left: DataFrame, wide: DataFrame, key: str, max_tiles: int) -> DataFrame:
+    """The numbers of grid rows and columns for the keys that are ``wide`` on the right."""
+    sizes = wide.join(left.groupBy(key).agg(F.count("*").alias("height")), key, "left")
+    height, width = F.coalesce("height", F.lit(1)).cast("double"), F.col("width")
     tiles = F.least(F.ceil(height * width / PAIRS_PER_TILE), F.lit(max_tiles))
     # Square tiles need the fewest copies of each row.
     grid_rows = F.least(F.ceil(F.sqrt(tiles * height / width)), tiles)
-    return sizes.where(tiles > 1).select(
-        key, grid_rows.alias("_rows"), F.ceil(tiles / grid_rows).alias("_columns")
-    )
+    return sizes.select(key, grid_rows.alias("_rows"), F.ceil(tiles / grid_rows).alias("_columns"))
 
 
 def _deal(side: DataFrame, grids: DataFrame, key: str, one: str, every: str) -> DataFrame:

@@ -28,6 +28,7 @@ def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -
     )
     # Slice bounds come from a sample, so they are fixed on disk before they are used twice.
     placed = materialise(placed)
+    # One row per slice, however many rows there are.
     slices = placed.groupBy("_slice").agg(F.min("_position"), F.count("*")).collect()
 
     shifts = [0] * (1 + max((index for index, _, _ in slices), default=0))

@@ -1 +1 @@
-"""Reading inputs and storing results: Parquet, CSV, the warehouse and scratch space."""
+"""Files: the input tables, CSV, and scratch space in the cluster's shared folder."""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelbase.sources.csv_records import null_if_missing, typed_fields
+from reelbase.sources.csv_records import null_if_missing, with_types
 from reelbase.sources.inputs import SchemaMismatch
 
 # Quotes inside a field are doubled, and white space around a value belongs to it.
@@ -45,9 +45,9 @@ def with_declared_types(texts: DataFrame, schema: StructType) -> DataFrame:
     missing = [name for name in schema.names if name not in found]
     if missing:
         raise SchemaMismatch(f"The header lacks {', '.join(missing)}.")
-    values, reason = typed_fields(found, schema)
-    original = F.when(reason.isNotNull(), F.to_json(F.struct("*")))
-    return texts.select(*values, reason.alias("reason"), original.alias("record_text"))
+    declared = (found[name].alias(name) for name in schema.names)
+    typed = with_types(texts.select(*declared, F.struct("*").alias("record_text")), schema)
+    return typed.withColumn("record_text", F.when(F.isnotnull("reason"), F.to_json("record_text")))
 
 
 def with_inferred_types(texts: DataFrame) -> DataFrame:

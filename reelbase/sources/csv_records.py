@@ -4,8 +4,6 @@ Spark's own CSV parser repairs broken quoting and accepts loose numbers without
 exports need each bad record set aside with its reason, so they are split by a pattern instead.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructType
@@ -26,36 +24,34 @@ def null_if_missing(text: Column) -> Column:
     return F.when(~text.isin(*MISSING), text)
 
 
-def typed_fields(texts: Mapping[str, Column], schema: StructType) -> tuple[list[Column], Column]:
-    """The fields converted to the types of ``schema``, and why a row does not fit, if so."""
-    values = {field.name: _converted(texts[field.name], field.dataType) for field in schema}
-    problems = (
-        F.when(texts[field.name].isNotNull() & values[field.name].isNull(), f"bad_{field.name}")
-        for field in schema
-        if not isinstance(field.dataType, StringType)
-    )
-    columns = [value.alias(name) for name, value in values.items()]
-    return columns, F.coalesce(*problems, F.lit(None).cast("string"))
-
+def with_types(texts: DataFrame, schema: StructType) -> DataFrame:
+    """Convert the text columns that ``schema`` declares as numbers, and add a ``reason``.
 
-def data_records(records: DataFrame) -> DataFrame:
-    """The records that are neither a header nor empty."""
-    return records.where((F.col("record_no") != 0) & (F.col("record_text") != ""))
+    The reason names the first number of a row that is malformed or too large, and is else null.
+    """
+    kinds = {f.name: f.dataType for f in schema if not isinstance(f.dataType, StringType)}
+    converted = F.struct(*(_number(F.col(name), kind).alias(name) for name, kind in kinds.items()))
+    values = {name: F.col("_numbers")[name] for name in kinds}
+    unread = (F.when(F.isnotnull(name) & values[name].isNull(), f"bad_{name}") for name in kinds)
+    reason = F.coalesce(*unread, F.lit(None).cast("string"))
+    typed = _computed_once(texts, "_numbers", converted).withColumns({**values, "reason": reason})
+    return typed.drop("_numbers")
 
 
 def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
-    """The data records with their typed fields and a ``reason``, which is null if they fit."""
-    texts = {
-        name: null_if_missing(F.get("_fields", index)) for index, name in enumerate(schema.names)
-    }
-    values, bad_number = typed_fields(texts, schema)
+    """The records with their typed fields and a ``reason``, which is null if they fit.
+
+    Headers and empty records are skipped.
+    """
+    split = _split(records.where((F.col("record_no") != 0) & (F.col("record_text") != "")))
+    texts = (F.get("_split.fields", index).alias(name) for index, name in enumerate(schema.names))
     reason = (
-        F.when(~F.col("_closed"), "unclosed_quote")
-        .when(F.size("_fields") != len(schema), "field_count")
-        .otherwise(bad_number)
+        F.when(~F.col("_split.closed"), "unclosed_quote")
+        .when(F.size("_split.fields") != len(schema), "field_count")
+        .otherwise(F.col("reason"))
     )
-    split = _with_fields(data_records(records))
-    return split.select(*records.columns, *values, reason.alias("reason"))
+    typed = with_types(split.select("*", *texts), schema)
+    return typed.select(*records.columns, *schema.names, reason.alias("reason"))
 
 
 def rejected_records(parsed: DataFrame) -> DataFrame:
@@ -66,22 +62,30 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
 
 def header_mismatches(records: DataFrame, schema: StructType) -> DataFrame:
     """The files whose header is absent or names other fields, case and padding aside."""
-    headers = _with_fields(records.where(F.col("record_no") == 0))
-    fits = F.col("_closed") & (F.transform("_fields", folded) == F.lit(schema.names))
+    headers = _split(records.where(F.col("record_no") == 0))
+    fits = F.col("_split.closed") & (F.transform("_split.fields", folded) == F.lit(schema.names))
     headers = headers.select("file_name", F.col("record_text").alias("header"), fits.alias("fits"))
     files = records.select("file_name").distinct().join(headers, "file_name", "left")
     return files.where(~F.col("fits").eqNullSafe(True)).select("file_name", "header")
 
 
-def _with_fields(records: DataFrame) -> DataFrame:
-    """Add the unquoted ``_fields``, and ``_closed``: whether they cover the whole record."""
+def _split(records: DataFrame) -> DataFrame:
+    """Add ``_split``: the ``fields``, and whether they are all ``closed`` and cover the record."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), "record_text"), F.lit(_NEXT_FIELD))
     split = F.struct(
-        F.transform("_raw", _unquoted).alias("_fields"),
-        (F.array_join("_raw", ",") == F.col("record_text")).alias("_closed"),
+        F.transform(F.transform("_raw", _unquoted), null_if_missing).alias("fields"),
+        (F.array_join("_raw", ",") == F.col("record_text")).alias("closed"),
     )
-    # A generator is evaluated once per row. A projection would be copied into every later filter.
-    return records.withColumn("_raw", raw).select(*records.columns, F.inline(F.array(split)))
+    return _computed_once(records.withColumn("_raw", raw), "_split", split).drop("_raw")
+
+
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column as a generator of one row.
+
+    Spark copies a projection into every filter that uses it. Here that would repeat the parsing
+    and make the generated code too large for the JVM to compile.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def _unquoted(field: Column) -> Column:
@@ -89,9 +93,7 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _converted(text: Column, kind: DataType) -> Column:
-    if isinstance(kind, StringType):
-        return text
+def _number(text: Column, kind: DataType) -> Column:
     if isinstance(kind, IntegralType):
         return F.when(text.rlike(WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(kind))
     return F.when(text.rlike(NUMBER), text.try_cast(kind))

@@ -20,8 +20,9 @@ def stream_genre_awards(
 ) -> DataFrame:
     """Keep ``genre_awards`` at the entries, wins and winning titles of every genre.
 
-    An entry counts for each genre listed under its title. ``winning_titles`` remembers who has won,
-    so that a batch only adds to the tallies and earlier entries are never read again.
+    An entry counts for each genre that the catalogue lists under its title when the job starts.
+    ``winning_titles`` remembers who has won, so that a batch only adds to the tallies and earlier
+    entries are never read again.
     """
     inputs, warehouse = open_folders(spark, data_dir, warehouse_dir)
 

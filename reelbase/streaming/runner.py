@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from reelbase.plans.patch import Patch
 from reelbase.schemas import STREAM_TABLES
 from reelbase.sources.scratch import materialise, scratch_scope
-from reelbase.sources.warehouse import Warehouse
+from reelbase.storage.warehouse import Warehouse
 
 Changes = Mapping[str, DataFrame | Patch]
 

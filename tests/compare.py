@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelbase.registry import JOBS
 from reelbase.schemas import INPUTS
-from reelbase.sources.warehouse import Warehouse
+from reelbase.storage.warehouse import Warehouse
 
 _SPARK_TYPES = {
     "varchar": "string",
@@ -85,6 +85,6 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str | Path) -> None:
     with connect(folder) as connection:
         expected = connection.sql(sql)
         types = [str(kind).lower() for kind in expected.types]
-        columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
+        columns = list(zip(expected.columns, (_SPARK_TYPES.get(kind, kind) for kind in types)))
         assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
         assert_same_rows(rows_of(frame), expected.fetchall())

@@ -4,7 +4,7 @@ from contextlib import contextmanager
 from itertools import count
 from unittest import mock
 
-from reelbase.sources.warehouse import Warehouse
+from reelbase.storage.warehouse import Warehouse
 
 
 class Stop(Exception):

@@ -41,7 +41,10 @@ _TITLES = [
 _MISSPELT = ["Alpah", "Alphaa", "lpha", "Beta", "y", "xy", "фильма", "x reel", "Title 100"]
 _RATINGS = [None, 1.0, 6.9, 7.0, 7.1, 7.4, 7.5, 8.0, 8.3, 9.9, 10.0]
 _NEW_RATINGS = [None, -9.95, -9.94, -0.05, 0.04, 7.25, 7.35, 9.94, 9.95, 999.99]
-_SEARCHES = [None, "", "ALPHA", "%", "_", "\\", "100%", "t_t%2", "o_l", f"{FILM_FRAMES}_r", "É", "("]
+_SEARCHES = [
+    *(None, "", "ALPHA", "%", "_", "\\", "100%"),
+    *("t_t%2", "o_l", f"{FILM_FRAMES}_r", "É", "("),
+]
 _NUMBER_TEXTS = ["12.0", "12.5", "-3", "+3", " 3", "1e3", "7,5", "99.95", "2147483648", "NA", "5."]
 _WINNER_TEXTS = [None, "True", " YES ", "y", "1.0", "untrue", "won", "t", "0", "N/A", "Winner\t"]
 

@@ -11,7 +11,7 @@ from reelbase.operators import award_changes, credit_changes, movie_changes, qua
 from reelbase.operators.changes import Effect
 from reelbase.schemas import TABLES
 from reelbase.sources.inputs import Inputs
-from reelbase.sources.warehouse import Warehouse
+from reelbase.storage.warehouse import Warehouse
 from tests.compare import assert_matches_sql, bag, rows_of, sql_of, stored_rows
 from tests.faults import Stop, stopping_at_commit
 from tests.samples import EXAMPLE
@@ -32,7 +32,8 @@ def test_a_deleted_movie_leaves_its_credit_behind(spark, db):
         return database.patched(operator(database, frame(spark, table, feed(columns, row))).patches)
 
     db = after(db, movie_changes.insert_movies, "movie_changes", "movie_id rating", ("t9", 8.5))
-    db = after(db, credit_changes.add_directors, "credit_changes", "movie_id person_id", ("t9", "d9"))
+    credit = ("t9", "d9")
+    db = after(db, credit_changes.add_directors, "credit_changes", "movie_id person_id", credit)
     db = after(db, movie_changes.update_ratings, "movie_changes", "movie_id rating", ("t9", 9.05))
     assert dict(rows_of(db.movies("rating")))["t9"] == Decimal("9.1")
 
@@ -41,8 +42,8 @@ def test_a_deleted_movie_leaves_its_credit_behind(spark, db):
 
 
 def test_an_invalid_insert_claims_no_id(spark, db):
-    rows = feed("movie_id rating", ("t9", 9.95), ("t9", 9.94), ("t9", 1.0), ("t1", 1.0), (None, 1.0))
-    changes = frame(spark, "movie_changes", rows)
+    inserts = [("t9", 9.95), ("t9", 9.94), ("t9", 1.0), ("t1", 1.0), (None, 1.0)]
+    changes = frame(spark, "movie_changes", feed("movie_id rating", *inserts))
     effect = movie_changes.insert_movies(db, changes)
     reasons = ["rating_range", None, "duplicate_key", "duplicate_key", "movie_id_not_null"]
     assert outcomes_in_order(effect, "reason") == reasons

@@ -2,7 +2,7 @@ import pytest
 
 from reelbase.cli import main
 from reelbase.registry import JOBS
-from reelbase.sources.warehouse import Warehouse
+from reelbase.storage.warehouse import Warehouse
 from tests.compare import rows_of
 
 
@@ -13,8 +13,8 @@ def test_help_lists_every_job(capsys):
 
 
 def test_filter_options_reach_the_job(spark, example_dir, tmp_path):
-    output = str(tmp_path / "out")
-    main(["overview_kpis", example_dir, "--min-rating", "8.5", "--genres", "Music", "--output", output])
+    output, filters = str(tmp_path / "out"), ["--min-rating", "8.5", "--genres", "Music"]
+    main(["overview_kpis", example_dir, *filters, "--output", output])
     assert rows_of(spark.read.parquet(output)) == [(1, 9.0, 50, 0)]
 
 

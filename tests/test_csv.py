@@ -9,7 +9,7 @@ from reelbase.schemas import AWARD_EXPORT, LISTING_EXPORT
 from reelbase.sources import csv_files
 from reelbase.sources.csv_records import header_mismatches, parse_records
 from reelbase.sources.inputs import Inputs, SchemaMismatch
-from reelbase.sources.warehouse import Warehouse
+from reelbase.storage.warehouse import Warehouse
 from tests.compare import bag, rows_of
 from tests.tables import add_file, frame, write_inputs
 

@@ -6,7 +6,7 @@ from reelbase.jobs import dashboard, pages
 from reelbase.operators import linking, overview, search
 from reelbase.operators.filters import Filters
 from reelbase.sources.inputs import Inputs
-from reelbase.sources.warehouse import Warehouse
+from reelbase.storage.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_same_rows, bag, plan_of, rows_of, sql_of
 from tests.faults import Stop, stopping_at_commit
 from tests.tables import frame
@@ -17,7 +17,8 @@ def test_figures_of_the_example(spark, example_dir):
     assert spark.sql(f"SELECT * FROM {dashboard.MERGED_VIEW} WHERE winner = 1").count() == 2
     assert rows_of(dashboard.overview_kpis(spark, example_dir)) == [(7, 7.71, 380, 2)]
     assert rows_of(dashboard.top_rated_directors(spark, example_dir)) == [("Ann", 7.5, 2)]
-    assert rows_of(dashboard.top_actors_by_wins(spark, example_dir)) == [("Sam", 2, 2), ("Tay", 2, 1)]
+    actors = dashboard.top_actors_by_wins(spark, example_dir)
+    assert rows_of(actors) == [("Sam", 2, 2), ("Tay", 2, 1)]
 
 
 def test_a_genre_filter_matches_substrings(spark, example_dir):

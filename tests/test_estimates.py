@@ -12,7 +12,7 @@ from reelbase.jobs.predictions import predict_award_win, predict_movie_rating
 from reelbase.operators import predictions
 from reelbase.operators.regression import Model
 from reelbase.sources.inputs import Inputs
-from reelbase.sources.warehouse import Warehouse
+from reelbase.storage.warehouse import Warehouse
 from tests.compare import rows_of
 
 

@@ -18,7 +18,8 @@ few_examples = settings(max_examples=5, deadline=None, database=None)
 
 
 def evaluate(spark, expression, **columns):
-    return [value for (value,) in spark.createDataFrame(pa.table(columns)).select(expression).collect()]
+    table = spark.createDataFrame(pa.table(columns))
+    return [value for (value,) in table.select(expression).collect()]
 
 
 def test_white_space_is_the_unicode_property():

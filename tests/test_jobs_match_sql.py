@@ -2,6 +2,7 @@
 
 import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -29,17 +30,41 @@ def run(name, spark, folder, store):
     return job(spark, folder, store) if stores else job(spark, folder)
 
 
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir", "empty_dir"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, tables, request, tmp_path_factory):
+    """Futures of the selected jobs' results. Jobs on tiny tables mostly wait, so they overlap."""
+
+    def finished(name, store):
+        result = run(name, spark, tables, store)
+        return result, result.collect()
+
+    selected = dict.fromkeys(
+        test.callspec.params["name"]
+        for test in request.session.items
+        if test.originalname == test_job_matches_its_sql.__name__
+    )
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            name: pool.submit(finished, name, str(tmp_path_factory.mktemp(name)))
+            for name in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 def test_no_job_goes_untested():
     assert sorted(WITH_SQL + WITH_ARGUMENTS + ESTIMATES) == sorted(JOBS)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
-def test_job_matches_its_sql(spark, store, request, tables, name):
-    folder = request.getfixturevalue(tables)
-    result = run(name, spark, folder, store)
-    assert_matches_sql(result, sql_of(name), folder)
-    assert_stated_order(name, result.collect())
+def test_job_matches_its_sql(results, tables, name):
+    result, rows = results[name].result()
+    assert_matches_sql(result, sql_of(name), tables)
+    assert_stated_order(name, rows)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 

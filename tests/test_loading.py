@@ -6,7 +6,7 @@ from reelbase.operators.constraints import ConstraintViolation, require_keys
 from reelbase.operators.database import DerivedDatabase
 from reelbase.schemas import CATALOGUE_TABLES, TABLES
 from reelbase.sources.inputs import Inputs
-from reelbase.sources.warehouse import Warehouse
+from reelbase.storage.warehouse import Warehouse
 from tests.compare import bag, rows_of, stored_rows
 from tests.faults import Stop, stopping_at_commit
 from tests.samples import EXAMPLE
@@ -22,7 +22,8 @@ def test_the_example_gives_the_tables_worked_out_by_hand(spark, example_dir, sto
     assert dict(rows_of(warehouse["imdb_movies"], "movie_id", "votes"))["t4"] == 6
     assert ("t2", "s9") in rows_of(warehouse["movie_stars"])
     assert sorted(rows_of(warehouse["stars"])) == [("s1", "Sam"), ("s2", "Tay")]
-    assert rows_of(warehouse["rejected_entries"], "nomid", "reason") == [("n4", "category_reference")]
+    rejected = warehouse["rejected_entries"]
+    assert rows_of(rejected, "nomid", "reason") == [("n4", "category_reference")]
 
 
 def test_a_stopped_load_is_completed_with_the_same_ids(spark, odd_dir, store):

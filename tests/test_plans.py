@@ -39,7 +39,8 @@ def test_lookup_refuses_keys_that_would_hash_differently(spark):
 
 def test_rows_not_in_keeps_null_keys(spark):
     batch, table = hot_rows(spark, 300), hot_rows(spark, 100)
-    assert bag(rows_not_in(batch, table, ["key"]), "id") == bag(batch.join(table, "key", "anti"), "id")
+    expected = batch.join(table, "key", "left_anti")
+    assert bag(rows_not_in(batch, table, ["key"]), "id") == bag(expected, "id")
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -47,7 +48,7 @@ def test_rows_not_in_keeps_null_keys(spark):
 def test_fan_out_join_tiles_a_key_that_is_hot_on_both_sides(spark, monkeypatch, how, identical):
     monkeypatch.setattr(joins, "PAIRS_PER_TILE", 500)
     left = hot_rows(spark, 900).select("key", (F.lit(1) if identical else F.col("id")).alias("a"))
-    right = hot_rows(spark, 300).select("key", (F.lit(1) if identical else F.col("id")).alias("b"))
+    right = hot_rows(spark, 450).select("key", (F.lit(1) if identical else F.col("id")).alias("b"))
     paired = fan_out_join(left, right, "key", how)
     assert bag(paired) == bag(left.join(right, "key", how))
     assert largest_task_share(paired) < 0.35

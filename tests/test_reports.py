@@ -12,7 +12,7 @@ from reelbase.operators.keyed import KeyedDatabase
 from reelbase.operators.routines import register_view
 from reelbase.plans.patch import Patch
 from reelbase.schemas import TABLES
-from reelbase.sources.warehouse import Warehouse
+from reelbase.storage.warehouse import Warehouse
 from tests.compare import assert_matches_sql, bag, plan_of, rows_of, sql_of, stored_rows
 from tests.faults import Stop, stopping_at_commit
 from tests.orders import assert_stated_order
@@ -108,8 +108,8 @@ def test_published_reports_are_whole_and_ordered_after_a_stop(spark, odd_dir, st
     for name in reports.PUBLISHED:
         assert_matches_sql(warehouse[f"reports/{name}"], sql_of(name), odd_dir)
         (folder,) = warehouse.folders(f"reports/{name}")
-        files = sorted(Path(folder).glob("part-*"))
-        assert_stated_order(name, [row for path in files for row in pq.read_table(path).to_pylist()])
+        files = map(pq.read_table, sorted(Path(folder).glob("part-*")))
+        assert_stated_order(name, [row for file in files for row in file.to_pylist()])
 
 
 def test_keyed_copies_join_without_a_shuffle(spark, small_dir, store, as_if_large):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelbase.registry import JOBS
 from reelbase.sources.inputs import Inputs
-from reelbase.sources.warehouse import Warehouse
+from reelbase.storage.warehouse import Warehouse
 from reelbase.streaming.audit import stream_audit_activity
 from reelbase.streaming.runner import Pace
 from tests.compare import assert_matches_sql, bag, rows_of, sql_of
@@ -89,8 +89,8 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path, store):
         pytest.fail(f"The daily table never showed {count} entries.")
 
     folder = write_inputs(tmp_path, {"audit_log": [{"log_id": 1, "log_time": at(5)}]})
-    options = {"pace": Pace(interval="200 milliseconds")}
-    job = threading.Thread(target=stream_audit_activity, args=(spark, folder, store), kwargs=options)
+    pace = Pace(interval="200 milliseconds")
+    job = threading.Thread(target=lambda: stream_audit_activity(spark, folder, store, pace=pace))
     job.start()
     try:
         wait_for_entries(1)

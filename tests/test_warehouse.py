@@ -6,11 +6,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reelbase.plans.patch import Patch
-from reelbase.sources import warehouse as warehouse_module
 from reelbase.sources.files import Location
 from reelbase.sources.inputs import Inputs, SchemaMismatch
 from reelbase.sources.scratch import materialise, scratch_scope, shared_folder
-from reelbase.sources.warehouse import ConcurrentCommit, Warehouse
+from reelbase.storage import warehouse as warehouse_module
+from reelbase.storage.warehouse import ConcurrentCommit, Warehouse
 
 
 def ids(frame):
