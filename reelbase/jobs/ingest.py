@@ -56,15 +56,21 @@ def ingest_award_csv(
 
 
 def import_csv_files(
-    spark: SparkSession, data_dir: str, *, listings_csv: str, awards_csv: str
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    listings_csv: str,
+    awards_csv: str,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Turn CSV files with header lines into the two raw tables of a new input folder.
 
-    Columns are found by name. Rows with an unreadable number go to ``NAME_rejected.parquet``.
+    Columns are found by name, and rows that do not fit go to ``NAME_rejected.parquet``. Without
+    ``multi_line``, fields may hold no line breaks, and a large file is read by many tasks.
     Returns the size of each written table, and fails rather than overwrite one.
     """
     listings, awards = (
-        csv_files.with_declared_types(csv_files.read_csv(spark, path), schema)
+        csv_files.read_declared_csv(spark, path, schema, multi_line=multi_line)
         for path, schema in ((listings_csv, LISTING_EXPORT), (awards_csv, AWARD_EXPORT))
     )
     entries = awards.withColumn("winner", win_flag(F.col("winner")) == 1)

@@ -61,37 +61,44 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner"
     """An inner or left join in which a key may repeat on both sides.
 
     Adaptive execution looks at input bytes, so it misses a key whose few rows multiply into a
-    large result. The keys of ``right`` are therefore counted first. If one has many rows, its pairs
-    are cut into a grid of tiles: a left row goes to one row of the grid, a right row to one column,
-    and every pair meets in exactly one tile.
+    large result. The keys of ``right`` are therefore counted first. If any has many rows, each
+    large key is cut into a grid of tiles: a left row goes to one row of the grid, a right row to
+    one column, and every pair meets in exactly one tile.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A fan-out join is inner or left, not {how}.")
     right = right.where(F.isnotnull(key))
     widths = right.groupBy(key).agg(F.count("*").alias("width"))
-    wide = widths.where(F.col("width") > MAX_LOOKUP_MATCHES)
-    if wide.isEmpty():
+    if widths.where(F.col("width") > MAX_LOOKUP_MATCHES).isEmpty():
         return lookup(left, right, key, how)
 
     tasks, tile = task_count(left.sparkSession), [key, "_row", "_column"]
-    grids = materialise(_grids(left, wide, key, max_tiles=4 * tasks))
+    grids = materialise(_grids(left, widths, key, max_tiles=4 * tasks))
     left = _deal(left, grids, key, one="_row", every="_column").repartition(tasks, *tile)
     right = _deal(right, grids, key, one="_column", every="_row").repartition(tasks, *tile)
-    return left.join(right, tile, how).drop("_row", "_column")
+    paired = left.join(right, tile, how)
+    # A key with several columns has matches, even if chance leaves one of its columns empty.
+    genuine = F.isnotnull("_rows") | (F.col("_columns") == 1)
+    return paired.where(genuine).drop("_row", "_column", "_rows", "_columns")
 
 
-def _grids(left: DataFrame, wide: DataFrame, key: str, max_tiles: int) -> DataFrame:
-    """The numbers of grid rows and columns for the keys that are ``wide`` on the right."""
-    sizes = wide.join(left.groupBy(key).agg(F.count("*").alias("height")), key, "left")
-    height, width = F.coalesce("height", F.lit(1)).cast("double"), F.col("width")
+def _grids(left: DataFrame, widths: DataFrame, key: str, max_tiles: int) -> DataFrame:
+    """The numbers of grid rows and columns of every key that is too large for one tile."""
+    heights = left.groupBy(key).agg(F.count("*").alias("height"))
+    sizes = heights.join(widths, key, "full").fillna({"height": 1, "width": 1})
+    height, width = F.col("height").cast("double"), F.col("width")
     tiles = F.least(F.ceil(height * width / PAIRS_PER_TILE), F.lit(max_tiles))
     # Square tiles need the fewest copies of each row.
     grid_rows = F.least(F.ceil(F.sqrt(tiles * height / width)), tiles)
-    return sizes.select(key, grid_rows.alias("_rows"), F.ceil(tiles / grid_rows).alias("_columns"))
+    large = sizes.where(tiles > 1)
+    return large.select(key, grid_rows.alias("_rows"), F.ceil(tiles / grid_rows).alias("_columns"))
 
 
 def _deal(side: DataFrame, grids: DataFrame, key: str, one: str, every: str) -> DataFrame:
-    """Give each row one place on the axis ``one`` of its grid, and all on the axis ``every``."""
+    """Give each row one place on the axis ``one`` of its grid, and all on the axis ``every``.
+
+    The length of the axis ``every`` is kept as well, in ``_rows`` or ``_columns``.
+    """
 
     def places(axis: str) -> Column:
         return F.coalesce(f"{axis}s", F.lit(1).cast("bigint"))
@@ -104,4 +111,5 @@ def _deal(side: DataFrame, grids: DataFrame, key: str, one: str, every: str) ->
     place = F.when(F.isnull(key), F.col(one)).otherwise(F.pmod(one, places(one)))
     dealt = sized.withColumn(one, ticket).withColumn(one, place)
     all_places = F.explode(F.sequence(F.lit(0).cast("bigint"), places(every) - 1))
-    return dealt.select(*side.columns, one, all_places.alias(every))
+    length = places(every).alias(f"{every}s")
+    return dealt.select(*side.columns, one, all_places.alias(every), length)

@@ -2,9 +2,9 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from reelbase.sources.csv_records import null_if_missing, with_types
+from reelbase.sources.csv_records import computed_once, null_if_missing, with_types
 from reelbase.sources.inputs import SchemaMismatch
 
 # Quotes inside a field are doubled, and white space around a value belongs to it.
@@ -22,35 +22,49 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
-    """Every column as text, with stripped names and null for missing-value tokens such as ``NA``.
+    """Files with unknown columns, typed by their content. A ragged row is an error.
 
-    Line breaks inside quotes need ``multi_line``, under which each file is read by one task. Turn
-    it off for large files that have none.
+    Names lose their padding, and tokens such as ``NA`` become null. All files must list their
+    columns in one order. Line breaks inside quotes need ``multi_line``, under which each file is
+    read by one task; turn it off for large files that have none.
     """
-    rows = strip_headers(spark.read.options(**_DIALECT, multiLine=multi_line).csv(path))
-    return rows.select(*(null_if_missing(_column(name)).alias(name) for name in rows.columns))
+    rows = strip_headers(spark.read.csv(path, **_DIALECT, multiLine=multi_line, mode="FAILFAST"))
+    texts = (null_if_missing(_column(name)).alias(name) for name in rows.columns)
+    return _with_inferred_types(rows.select(*texts))
 
 
-def strip_headers(rows: DataFrame) -> DataFrame:
-    """Remove the white space around the column names."""
-    return rows.toDF(*(name.strip() for name in rows.columns))
+def read_declared_csv(
+    spark: SparkSession, path: str, schema: StructType, *, multi_line: bool = True
+) -> DataFrame:
+    """As :func:`read_csv`, but with the columns of ``schema``, which are found by name in any case.
 
-
-def with_declared_types(texts: DataFrame, schema: StructType) -> DataFrame:
-    """The columns of ``schema``, found by name in any case, and a ``reason`` on unfit rows.
-
-    An unfit row also keeps its original values, as JSON in ``record_text``.
+    A row that does not fit gets a ``reason``, and its content in ``record_text``.
     """
-    found = {name.lower(): _column(name) for name in texts.columns}
-    missing = [name for name in schema.names if name not in found]
+    header = strip_headers(spark.read.csv(path, **_DIALECT, multiLine=multi_line)).columns
+    names = [name.lower() for name in header]
+    missing = [name for name in schema.names if name not in names]
     if missing:
-        raise SchemaMismatch(f"The header lacks {', '.join(missing)}.")
-    declared = (found[name].alias(name) for name in schema.names)
-    typed = with_types(texts.select(*declared, F.struct("*").alias("record_text")), schema)
-    return typed.withColumn("record_text", F.when(F.isnotnull("reason"), F.to_json("record_text")))
+        raise SchemaMismatch(f"The header in {path} lacks {', '.join(missing)}.")
+
+    as_text = StructType([StructField(name, StringType()) for name in (*names, "_ragged")])
+    rows = spark.read.csv(
+        path, as_text, **_DIALECT, multiLine=multi_line, columnNameOfCorruptRecord="_ragged"
+    )
+    # Spark counts a row's fields only if all of them are read.
+    rows = computed_once(rows, "_fields", F.array(*map(_column, names)))
+    texts = (null_if_missing(_column(name)).alias(name) for name in schema.names)
+    typed = with_types(rows.select(*texts, "_ragged", "_fields"), schema)
+    reason = F.when(F.isnotnull("_ragged"), "field_count").otherwise(F.col("reason"))
+    content = F.when(reason.isNotNull(), F.coalesce("_ragged", F.to_json("_fields")))
+    return typed.select(*schema.names, reason.alias("reason"), content.alias("record_text"))
+
+
+def strip_headers(rows: DataFrame) -> DataFrame:
+    """Remove the white space around the column names."""
+    return rows.toDF(*(name.strip() for name in rows.columns))
 
 
-def with_inferred_types(texts: DataFrame) -> DataFrame:
+def _with_inferred_types(texts: DataFrame) -> DataFrame:
     """Give each text column the first of bigint, double and boolean that fits all its values.
 
     Spark's own inference would take a numeric column with an ``NA`` in it for text.

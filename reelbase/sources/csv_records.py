@@ -24,6 +24,15 @@ def null_if_missing(text: Column) -> Column:
     return F.when(~text.isin(*MISSING), text)
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column as a generator of one row.
+
+    Spark copies a projection into every filter that uses it. Here that would repeat the parsing
+    and make the generated code too large for the JVM to compile.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def with_types(texts: DataFrame, schema: StructType) -> DataFrame:
     """Convert the text columns that ``schema`` declares as numbers, and add a ``reason``.
 
@@ -34,7 +43,7 @@ def with_types(texts: DataFrame, schema: StructType) -> DataFrame:
     values = {name: F.col("_numbers")[name] for name in kinds}
     unread = (F.when(F.isnotnull(name) & values[name].isNull(), f"bad_{name}") for name in kinds)
     reason = F.coalesce(*unread, F.lit(None).cast("string"))
-    typed = _computed_once(texts, "_numbers", converted).withColumns({**values, "reason": reason})
+    typed = computed_once(texts, "_numbers", converted).withColumns({**values, "reason": reason})
     return typed.drop("_numbers")
 
 
@@ -76,16 +85,7 @@ def _split(records: DataFrame) -> DataFrame:
         F.transform(F.transform("_raw", _unquoted), null_if_missing).alias("fields"),
         (F.array_join("_raw", ",") == F.col("record_text")).alias("closed"),
     )
-    return _computed_once(records.withColumn("_raw", raw), "_split", split).drop("_raw")
-
-
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column as a generator of one row.
-
-    Spark copies a projection into every filter that uses it. Here that would repeat the parsing
-    and make the generated code too large for the JVM to compile.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return computed_once(records.withColumn("_raw", raw), "_split", split).drop("_raw")
 
 
 def _unquoted(field: Column) -> Column:

@@ -7,10 +7,10 @@ class Location:
     """A file or folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, url: str):
-        self.url = str(url).rstrip("/")
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.url)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(url))
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.url: str = self._system.makeQualified(self._path).toString()
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.url}/{name}")
@@ -32,11 +32,12 @@ class Location:
         return self._system.getContentSummary(self._path).getLength()
 
     def fingerprint(self) -> str:
-        """A text that changes when files here are added, removed or rewritten."""
+        """A text that changes when files here are added or removed, or all are written anew."""
         content = self._system.getContentSummary(self._path)
-        changed = self._system.getFileStatus(self._path).getModificationTime()
-        name = self._system.makeQualified(self._path).toString()
-        return f"{name}:{content.getFileCount()}:{content.getLength()}:{changed}"
+        # Object stores keep no time for a folder, so that of its first file stands in.
+        files = self._system.listFiles(self._path, True)
+        written = files.next().getModificationTime() if files.hasNext() else None
+        return f"{self.url}:{content.getFileCount()}:{content.getLength()}:{written}"
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

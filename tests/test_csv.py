@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql.types import StructType
 
 from reelbase.jobs import ingest
 from reelbase.schemas import AWARD_EXPORT, LISTING_EXPORT
@@ -125,7 +126,7 @@ def csv_file(tmp_path):
 
 
 def test_a_file_is_read_with_stripped_headers_and_inferred_types(spark, csv_file):
-    table = csv_files.with_inferred_types(csv_files.read_csv(spark, csv_file))
+    table = csv_files.read_csv(spark, csv_file)
     types = {"Title": "string", "votes": "double", "a.b": "bigint", "won": "boolean"}
     assert dict(table.dtypes) == types
     assert rows_of(table) == [('A, "B"\nC', 12.0, 1, True), (" pad ", None, 2, None)]
@@ -133,7 +134,17 @@ def test_a_file_is_read_with_stripped_headers_and_inferred_types(spark, csv_file
 
 def test_a_file_that_lacks_declared_columns_is_refused(spark, csv_file):
     with pytest.raises(SchemaMismatch, match="movie_id"):
-        csv_files.with_declared_types(csv_files.read_csv(spark, csv_file), LISTING_EXPORT)
+        csv_files.read_declared_csv(spark, csv_file, LISTING_EXPORT)
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_unfit_rows_of_a_file_are_marked(spark, tmp_path, multi_line):
+    path = tmp_path / "votes.csv"
+    path.write_text("extra, Votes\nx,1.0\nx,2,surplus\nx\nx,many\n")
+    schema = StructType([LISTING_EXPORT["votes"]])
+    rows = csv_files.read_declared_csv(spark, str(path), schema, multi_line=multi_line)
+    assert rows_of(rows.where("reason IS NULL"), "votes") == [(1,)]
+    assert bag(rows, "reason") == {(None,): 1, ("field_count",): 2, ("bad_votes",): 1}
 
 
 def test_csv_files_round_trip_into_an_input_folder(spark, small_dir, tmp_path):

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from reelbase.plans import joins
 from reelbase.registry import JOBS
 from tests.compare import assert_matches_sql, plan_of, sql_of
 from tests.orders import assert_stated_order
@@ -22,6 +23,15 @@ ESTIMATES = [
     "predict_award_win",
     "predict_movie_rating",
 ]
+PAIR_LISTS = [
+    "ceremony_nominations",
+    "nominee_nominations",
+    "film_nomination_details",
+    "merge_by_title",
+    "movie_awards",
+    "director_star_partnerships",
+    "costar_network",
+]
 
 
 def run(name, spark, folder, store):
@@ -68,6 +78,13 @@ def test_job_matches_its_sql(results, tables, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
+@pytest.mark.parametrize("name", PAIR_LISTS)
+def test_tiling_changes_no_result(spark, odd_dir, store, as_if_large, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_LOOKUP_MATCHES", 0)
+    monkeypatch.setattr(joins, "PAIRS_PER_TILE", 2)
+    assert_matches_sql(run(name, spark, odd_dir, store), sql_of(name), odd_dir)
+
+
 @pytest.mark.parametrize("name", ESTIMATES)
 def test_estimate_of_nothing_is_empty(spark, empty_dir, store, name):
     assert run(name, spark, empty_dir, store).collect() == []

@@ -54,6 +54,26 @@ def test_fan_out_join_tiles_a_key_that_is_hot_on_both_sides(spark, monkeypatch,
     assert largest_task_share(paired) < 0.35
 
 
+@pytest.mark.parametrize("left_key", [5, -1, None])
+def test_fan_out_join_also_spreads_a_key_that_is_hot_on_the_left_only(spark, monkeypatch, left_key):
+    monkeypatch.setattr(joins, "PAIRS_PER_TILE", 500)
+    left = spark.range(20_000).select(F.lit(left_key).cast("bigint").alias("key"))
+    paired = fan_out_join(left, hot_rows(spark, 450), "key", "left")
+    assert paired.count() == 20_000
+    assert largest_task_share(paired) < 0.35
+
+
+def test_a_task_that_is_run_again_deals_its_rows_to_the_same_tiles(spark, monkeypatch):
+    monkeypatch.setattr(joins, "PAIRS_PER_TILE", 500)
+
+    def placement(ids):
+        left = ids.select(F.lit(0).cast("bigint").alias("key"), F.col("id").alias("a"))
+        paired = fan_out_join(left, hot_rows(spark, 450), "key")
+        return bag(paired.withColumn("task", F.spark_partition_id()))
+
+    assert placement(spark.range(0, 100, 1, 1)) == placement(spark.range(99, -1, -1, 1))
+
+
 def test_sorting_cuts_through_a_hot_value(spark, as_if_large):
     assert largest_task_share(sorted_by(hot_rows(spark, 30_000), "key")) < 0.25
 

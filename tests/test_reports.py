@@ -108,7 +108,7 @@ def test_published_reports_are_whole_and_ordered_after_a_stop(spark, odd_dir, st
     for name in reports.PUBLISHED:
         assert_matches_sql(warehouse[f"reports/{name}"], sql_of(name), odd_dir)
         (folder,) = warehouse.folders(f"reports/{name}")
-        files = map(pq.read_table, sorted(Path(folder).glob("part-*")))
+        files = map(pq.read_table, sorted(Path(folder.removeprefix("file:")).glob("part-*")))
         assert_stated_order(name, [row for file in files for row in file.to_pylist()])
 
 

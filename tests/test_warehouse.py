@@ -53,7 +53,7 @@ def test_one_failing_table_fails_the_whole_commit(spark, store):
 
     reopened = Warehouse(spark, store)
     assert (reopened.names(), ids(reopened["good"]), reopened.mark("done")) == (["good"], [0], None)
-    assert [str(path) for path in Path(store).glob("good/*")] == reopened.folders("good")
+    assert [f"file:{path}" for path in Path(store).glob("good/*")] == reopened.folders("good")
 
 
 def test_a_check_sees_the_new_state_and_can_refuse_it(spark, store):
