@@ -116,5 +116,6 @@ def pending_patches(feeds: Tables, warehouse: Warehouse, steps: Sequence[Step])
 def _refused(changes: DataFrame, effect: Effect) -> DataFrame:
     """The refusals of an effect, each with the whole change as JSON."""
     refusals = effect.outcomes.where(F.isnotnull("reason")).join(changes, "change_id")
-    change = F.to_json(F.struct(*changes.columns)).alias("change")
+    full_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    change = F.to_json(F.struct(*changes.columns), full_times).alias("change")
     return refusals.select("feed", "change_id", "table_name", "reason", change)

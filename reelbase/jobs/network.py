@@ -1,35 +1,41 @@
 """The network of stars who appeared together."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelbase.jobs.stored import derived_database
 from reelbase.operators import communities, network
+from reelbase.sources.scratch import keep_only_result
 
 
 def costar_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stars appeared together, and in how many movies."""
-    return network.costar_links(_credits(spark, data_dir))
+    return network.costar_links(derived_database(spark, data_dir)["movie_stars"])
 
 
 def costar_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of stars that are connected through shared movies."""
-    return network.components(_credits(spark, data_dir))
+    return _iterated(spark, data_dir, network.components)
 
 
 def costar_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every star's degrees of separation from the most credited star."""
-    return network.separation(_credits(spark, data_dir))
+    return _iterated(spark, data_dir, network.separation)
 
 
 def costar_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each star is, as a PageRank weighted by shared movies."""
-    return network.influence(_credits(spark, data_dir))
+    return _iterated(spark, data_dir, network.influence)
 
 
 def costar_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The circles of stars who mostly work with each other."""
-    return communities.communities(_credits(spark, data_dir))
+    return _iterated(spark, data_dir, communities.communities)
 
 
-def _credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return derived_database(spark, data_dir)["movie_stars"]
+def _iterated(
+    spark: SparkSession, data_dir: str, measure: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    credits = derived_database(spark, data_dir)["movie_stars"]
+    return keep_only_result(spark, lambda: measure(credits))

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -40,12 +40,14 @@ def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     removed when the enclosing :func:`scratch_scope` ends, or else with the application. The result
     belongs to ``spark``, by default the session of ``rows``.
     """
-    spark, scope = spark or rows.sparkSession, _scope.get()
-    folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    if not scope:
-        Location(spark, folder).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, spark or rows.sparkSession, _scope.get())
+
+
+def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise the result of ``compute``, and remove all that it materialised on the way."""
+    outer = _scope.get()
+    with scratch_scope(spark):
+        return _write_and_read(compute(), spark, outer)
 
 
 @contextmanager
@@ -58,3 +60,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scope.reset(token)
         Location(spark, folder).remove()
+
+
+def _write_and_read(rows: DataFrame, spark: SparkSession, scope: str | None) -> DataFrame:
+    folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
+    rows.write.parquet(folder)
+    if not scope:
+        Location(spark, folder).remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder)

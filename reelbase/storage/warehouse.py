@@ -171,7 +171,8 @@ class Warehouse:
                 draft.remove()
                 raise ConcurrentCommit(f"{self.root.url} has moved past commit {self.version}")
             self._state, self.version = state, self.version + 1
-            logger.info("Commit %d in %s: %s", self.version, self.root.url, ", ".join(tables))
+            content = ", ".join(tables or marks)
+            logger.info("Commit %d in %s: %s", self.version, self.root.url, content)
 
     def _commit_file(self, version: int) -> Location:
         return self._commits / f"{version:010d}.json"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelbase.plans.patch import Patch
 from reelbase.sources.files import Location
 from reelbase.sources.inputs import Inputs, SchemaMismatch
-from reelbase.sources.scratch import materialise, scratch_scope, shared_folder
+from reelbase.sources.scratch import keep_only_result, materialise, scratch_scope, shared_folder
 from reelbase.storage import warehouse as warehouse_module
 from reelbase.storage.warehouse import ConcurrentCommit, Warehouse
 
@@ -95,6 +95,17 @@ def test_scratch_files_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     assert ids(outside) == [0, 1, 2]
 
 
+def test_only_the_result_of_a_computation_is_kept(spark):
+    steps = []
+
+    def compute():
+        steps.append(materialise(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    assert ids(keep_only_result(spark, compute)) == [1, 2]
+    assert not Location(spark, steps[0].inputFiles()[0]).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
