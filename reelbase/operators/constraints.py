@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelbase.operators.normalise import is_nomination
 from reelbase.plans.joins import lookup
-from reelbase.plans.rows import union_all
+from reelbase.plans.rows import has_null, union_all
 
 PRIMARY_KEYS = {
     "categories": ("category_id",),
@@ -126,8 +126,7 @@ def _report(table_name: str, *counts: DataFrame) -> DataFrame:
 
 def _bad_keys(rows: DataFrame, key: Sequence[str], table: str, constraint: str) -> DataFrame:
     """Per offending key, the rows beyond its first; all of its rows if it holds a null."""
-    has_null = F.array_contains(F.array(*map(F.isnull, key)), True)
-    surplus = F.col("count") - F.when(has_null, 0).otherwise(1)
+    surplus = F.col("count") - F.when(has_null(key), 0).otherwise(1)
     return _labelled(rows.groupBy(*key).count().where(surplus > 0), table, constraint, surplus)
 
 

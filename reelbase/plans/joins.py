@@ -1,20 +1,19 @@
 """Equi-joins that spread a hot key over many tasks.
 
-No join here asks for a broadcast. Spark chooses one when it has measured a side to be small, and
-shuffles otherwise.
+No side of these joins is broadcast on request. Spark chooses a broadcast when it has measured a
+side to be small, and shuffles otherwise.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelbase.plans.rows import task_count
-from reelbase.sources.scratch import materialise
+from reelbase.plans.tiles import plan_grids, tiled_join
+from reelbase.session import splits_hot_partitions
 
 # Up to this many matches per row, the size of a task's input is a fair measure of its work.
 MAX_LOOKUP_MATCHES = 128
-PAIRS_PER_TILE = 250_000
 
 
 def lookup(
@@ -26,11 +25,17 @@ def lookup(
     the next step does not reuse their partitioning. Neither holds next to an aggregation on the
     join key, which is the usual case. Joining on one more column, derived from the key, gives the
     join shuffles of its own and changes no match. The key must have one type on both sides.
+
+    In a session that cannot split partitions, the keys are counted and the hot ones salted.
     """
     keys = [on] if isinstance(on, str) else list(on)
     for key in keys:
         if rows.schema[key].dataType != table.schema[key].dataType:
             raise TypeError(f"The two sides of the join hold {key} with different types.")
+    if not splits_hot_partitions(rows.sparkSession):
+        grids = plan_grids(_counted(rows, keys, "height").withColumn("width", F.lit(1)))
+        if not grids.isEmpty():
+            return tiled_join(rows, table, keys, how, grids)
     route = F.hash(*keys).bitwiseAND(1)
     left, right = rows.withColumn("_route", route), table.withColumn("_route", route)
     return left.join(right, [*keys, "_route"], how).drop("_route")
@@ -61,55 +66,18 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner"
     """An inner or left join in which a key may repeat on both sides.
 
     Adaptive execution looks at input bytes, so it misses a key whose few rows multiply into a
-    large result. The keys of ``right`` are therefore counted first. If any has many rows, each
-    large key is cut into a grid of tiles: a left row goes to one row of the grid, a right row to
-    one column, and every pair meets in exactly one tile.
+    large result. The keys of ``right`` are therefore counted first, and if any has many rows, the
+    large keys are cut into tiles.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A fan-out join is inner or left, not {how}.")
     right = right.where(F.isnotnull(key))
-    widths = right.groupBy(key).agg(F.count("*").alias("width"))
+    widths = _counted(right, [key], "width")
     if widths.where(F.col("width") > MAX_LOOKUP_MATCHES).isEmpty():
         return lookup(left, right, key, how)
+    sizes = _counted(left, [key], "height").join(widths, key, "full")
+    return tiled_join(left, right, [key], how, plan_grids(sizes.fillna({"height": 1, "width": 1})))
 
-    tasks, tile = task_count(left.sparkSession), [key, "_row", "_column"]
-    grids = materialise(_grids(left, widths, key, max_tiles=4 * tasks))
-    left = _deal(left, grids, key, one="_row", every="_column").repartition(tasks, *tile)
-    right = _deal(right, grids, key, one="_column", every="_row").repartition(tasks, *tile)
-    paired = left.join(right, tile, how)
-    # A key with several columns has matches, even if chance leaves one of its columns empty.
-    genuine = F.isnotnull("_rows") | (F.col("_columns") == 1)
-    return paired.where(genuine).drop("_row", "_column", "_rows", "_columns")
-
-
-def _grids(left: DataFrame, widths: DataFrame, key: str, max_tiles: int) -> DataFrame:
-    """The numbers of grid rows and columns of every key that is too large for one tile."""
-    heights = left.groupBy(key).agg(F.count("*").alias("height"))
-    sizes = heights.join(widths, key, "full").fillna({"height": 1, "width": 1})
-    height, width = F.col("height").cast("double"), F.col("width")
-    tiles = F.least(F.ceil(height * width / PAIRS_PER_TILE), F.lit(max_tiles))
-    # Square tiles need the fewest copies of each row.
-    grid_rows = F.least(F.ceil(F.sqrt(tiles * height / width)), tiles)
-    large = sizes.where(tiles > 1)
-    return large.select(key, grid_rows.alias("_rows"), F.ceil(tiles / grid_rows).alias("_columns"))
-
-
-def _deal(side: DataFrame, grids: DataFrame, key: str, one: str, every: str) -> DataFrame:
-    """Give each row one place on the axis ``one`` of its grid, and all on the axis ``every``.
-
-    The length of the axis ``every`` is kept as well, in ``_rows`` or ``_columns``.
-    """
 
-    def places(axis: str) -> Column:
-        return F.coalesce(f"{axis}s", F.lit(1).cast("bigint"))
-
-    # Dealing by position also separates identical rows. The local sort makes the positions
-    # repeatable, so a task that is run again deals the same way.
-    sized = lookup(side, grids, key, "left").sortWithinPartitions(*side.columns)
-    ticket = F.xxhash64(F.monotonically_increasing_id())
-    # A null key matches nothing, so its rows may go anywhere.
-    place = F.when(F.isnull(key), F.col(one)).otherwise(F.pmod(one, places(one)))
-    dealt = sized.withColumn(one, ticket).withColumn(one, place)
-    all_places = F.explode(F.sequence(F.lit(0).cast("bigint"), places(every) - 1))
-    length = places(every).alias(f"{every}s")
-    return dealt.select(*side.columns, one, all_places.alias(every), length)
+def _counted(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias(name))

@@ -15,6 +15,11 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def has_null(columns: Sequence[str]) -> Column:
+    """Whether any of the columns is null."""
+    return reduce(lambda a, b: a | b, map(F.isnull, columns))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a missing column is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

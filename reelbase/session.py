@@ -4,10 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Beyond this many shuffle partitions, Spark by default reports only the average size of a task's
+# output blocks, which hides a hot partition from adaptive execution.
+_EXACT_SIZES_UP_TO = 2000
+_REPORT_LARGE_BLOCKS = "spark.shuffle.accurateBlockSkewedFactor"
+
 SETTINGS = {
     # Adaptive execution picks broadcasts from measured sizes and splits hot join partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    _REPORT_LARGE_BLOCKS: "2",
     # The rows of a hot key compress well, so its partition looks smaller than it is.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Keeps a few thousand sketches in a hash map rather than sorting their whole input.
@@ -31,3 +37,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def splits_hot_partitions(spark: SparkSession) -> bool:
+    """Whether adaptive execution in this session will notice and split a hot join partition."""
+    setting = spark.conf.get
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    if any(setting(name).lower() != "true" for name in switches):
+        return False
+    initial = setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    if int(initial or setting("spark.sql.shuffle.partitions")) <= _EXACT_SIZES_UP_TO:
+        return True
+    # This setting counts only if it was given when the application started.
+    return float(spark.sparkContext.getConf().get(_REPORT_LARGE_BLOCKS, "-1")) > 0

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from reelbase.plans import joins
+from reelbase.plans import joins, tiles
 from reelbase.registry import JOBS
 from tests.compare import assert_matches_sql, plan_of, sql_of
 from tests.orders import assert_stated_order
@@ -81,7 +81,7 @@ def test_job_matches_its_sql(results, tables, name):
 @pytest.mark.parametrize("name", PAIR_LISTS)
 def test_tiling_changes_no_result(spark, odd_dir, store, as_if_large, monkeypatch, name):
     monkeypatch.setattr(joins, "MAX_LOOKUP_MATCHES", 0)
-    monkeypatch.setattr(joins, "PAIRS_PER_TILE", 2)
+    monkeypatch.setattr(tiles, "PAIRS_PER_TILE", 2)
     assert_matches_sql(run(name, spark, odd_dir, store), sql_of(name), odd_dir)
 
 

@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reelbase.plans import joins, rows
+from reelbase.plans import rows, tiles
 from reelbase.plans.joins import fan_out_join, lookup, rows_not_in
 from reelbase.plans.ordering import sorted_by, with_previous, with_row_number
 from reelbase.plans.parallel import for_each
 from reelbase.plans.rows import first_per_key, last_per_key, repeat_rows, row_counts, same_rows
+from reelbase.session import splits_hot_partitions
 from tests.compare import bag, plan_of, rows_of
 
 
@@ -32,6 +33,26 @@ def test_lookup_splits_a_hot_key_between_two_aggregations(spark, as_if_large, ho
     assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_lookup_salts_a_hot_key_where_spark_cannot_split_it(
+    spark, as_if_large, configure, monkeypatch, how
+):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    monkeypatch.setattr(tiles, "PAIRS_PER_TILE", 50)
+    facts = hot_rows(spark, 9000).withColumn("part", F.col("key") % 2)
+    table = facts.where("key < 500").groupBy("key", "part").count()
+    result = lookup(facts, table, ["key", "part"], how)
+    assert bag(result) == bag(facts.join(table, ["key", "part"], how))
+    assert largest_task_share(result) < 0.15
+
+
+def test_hot_partitions_stay_visible_among_thousands(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "20000"})
+    assert splits_hot_partitions(spark)
+    monkeypatch.setattr(spark.sparkContext, "getConf", dict)
+    assert not splits_hot_partitions(spark)
+
+
 def test_lookup_refuses_keys_that_would_hash_differently(spark):
     with pytest.raises(TypeError):
         lookup(spark.range(3), spark.range(3).select(F.col("id").cast("int")), "id")
@@ -46,7 +67,7 @@ def test_rows_not_in_keeps_null_keys(spark):
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("identical", [False, True])
 def test_fan_out_join_tiles_a_key_that_is_hot_on_both_sides(spark, monkeypatch, how, identical):
-    monkeypatch.setattr(joins, "PAIRS_PER_TILE", 500)
+    monkeypatch.setattr(tiles, "PAIRS_PER_TILE", 500)
     left = hot_rows(spark, 900).select("key", (F.lit(1) if identical else F.col("id")).alias("a"))
     right = hot_rows(spark, 450).select("key", (F.lit(1) if identical else F.col("id")).alias("b"))
     paired = fan_out_join(left, right, "key", how)
@@ -56,7 +77,7 @@ def test_fan_out_join_tiles_a_key_that_is_hot_on_both_sides(spark, monkeypatch,
 
 @pytest.mark.parametrize("left_key", [5, -1, None])
 def test_fan_out_join_also_spreads_a_key_that_is_hot_on_the_left_only(spark, monkeypatch, left_key):
-    monkeypatch.setattr(joins, "PAIRS_PER_TILE", 500)
+    monkeypatch.setattr(tiles, "PAIRS_PER_TILE", 500)
     left = spark.range(20_000).select(F.lit(left_key).cast("bigint").alias("key"))
     paired = fan_out_join(left, hot_rows(spark, 450), "key", "left")
     assert paired.count() == 20_000
@@ -64,7 +85,7 @@ def test_fan_out_join_also_spreads_a_key_that_is_hot_on_the_left_only(spark, mon
 
 
 def test_a_task_that_is_run_again_deals_its_rows_to_the_same_tiles(spark, monkeypatch):
-    monkeypatch.setattr(joins, "PAIRS_PER_TILE", 500)
+    monkeypatch.setattr(tiles, "PAIRS_PER_TILE", 500)
 
     def placement(ids):
         left = ids.select(F.lit(0).cast("bigint").alias("key"), F.col("id").alias("a"))
