@@ -49,69 +49,73 @@ def overview_kpis(
     spark: SparkSession, data_dir: str, *, filters: Filters = DEFAULT_FILTERS
 ) -> DataFrame:
     """The four headline figures for one setting of the filters."""
-    return overview.headline_figures(_filtered(spark, data_dir, filters))
+    return overview.headline_figures(kept_rows(Inputs(spark, data_dir), filters, "votes"))
 
 
 def ratings_by_win_status(
     spark: SparkSession, data_dir: str, *, filters: Filters = DEFAULT_FILTERS
 ) -> DataFrame:
     """The rated titles as winners and non-winners: the samples behind the rating curves."""
-    return overview.ratings_by_win_status(_filtered(spark, data_dir, filters))
+    return overview.ratings_by_win_status(kept_rows(Inputs(spark, data_dir), filters))
 
 
 def rating_density(
     spark: SparkSession, data_dir: str, *, filters: Filters = DEFAULT_FILTERS
 ) -> DataFrame:
     """Smooth rating curves for winning and for other titles."""
-    return overview.rating_density(_filtered(spark, data_dir, filters))
+    return overview.rating_density(kept_rows(Inputs(spark, data_dir), filters))
 
 
 def winning_movies_per_year(
     spark: SparkSession, data_dir: str, *, filters: Filters = DEFAULT_FILTERS
 ) -> DataFrame:
     """The number of winning titles per release year."""
-    return overview.winning_movies_per_year(_filtered(spark, data_dir, filters))
+    return overview.winning_movies_per_year(kept_rows(Inputs(spark, data_dir), filters))
 
 
 def genre_success_rate(
     spark: SparkSession, data_dir: str, *, filters: Filters = DEFAULT_FILTERS
 ) -> DataFrame:
     """The ten genres whose titles most often win an award."""
-    return overview.genre_success_rate(linked_listings(Inputs(spark, data_dir)), filters)
+    linked = linked_listings(Inputs(spark, data_dir), "genre", *filters.columns)
+    return overview.genre_success_rate(linked, filters)
 
 
 def genre_success_by_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Award success by genre for every saved view."""
     inputs = Inputs(spark, data_dir)
-    return overview.genre_success_by_view(linked_listings(inputs), inputs["saved_views"])
+    linked = linked_listings(inputs, "year", "genre", "rating")
+    return overview.genre_success_by_view(linked, inputs["saved_views"])
 
 
 def director_summary(
     spark: SparkSession, data_dir: str, *, filters: Filters = DEFAULT_FILTERS
 ) -> DataFrame:
     """Movies, mean rating, votes and wins per director, best rated first."""
-    return people.best_rated_first(people.director_summary(_filtered(spark, data_dir, filters)))
+    rows = kept_rows(Inputs(spark, data_dir), filters, *people.DIRECTOR_COLUMNS)
+    return people.best_rated_first(people.director_summary(rows))
 
 
 def actor_summary(
     spark: SparkSession, data_dir: str, *, filters: Filters = DEFAULT_FILTERS
 ) -> DataFrame:
     """Movies, mean rating, votes and wins per actor."""
-    return people.actor_summary(_filtered(spark, data_dir, filters))
+    return people.actor_summary(kept_rows(Inputs(spark, data_dir), filters, *people.ACTOR_COLUMNS))
 
 
 def top_rated_directors(
     spark: SparkSession, data_dir: str, *, filters: Filters = DEFAULT_FILTERS
 ) -> DataFrame:
     """The ten best-rated directors with at least two movies."""
-    return people.top_rated_directors(people.director_summary(_filtered(spark, data_dir, filters)))
+    rows = kept_rows(Inputs(spark, data_dir), filters, *people.DIRECTOR_COLUMNS)
+    return people.top_rated_directors(people.director_summary(rows))
 
 
 def top_actors_by_wins(
     spark: SparkSession, data_dir: str, *, filters: Filters = DEFAULT_FILTERS
 ) -> DataFrame:
     """The ten actors whose titles won the most awards."""
-    return people.top_actors_by_wins(people.actor_summary(_filtered(spark, data_dir, filters)))
+    return people.top_actors_by_wins(actor_summary(spark, data_dir, filters=filters))
 
 
 def search_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,16 +130,21 @@ def movie_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.pick_lists(inputs["movie_listings"], inputs["saved_views"])
 
 
-def linked_listings(inputs: Inputs) -> DataFrame:
-    """The listings of an input folder, weighted by the award entries of their titles."""
-    return linking.link_by_title(inputs["movie_listings"], inputs["award_entries"])
+def linked_listings(inputs: Inputs, *columns: str) -> DataFrame:
+    """The given columns of an input folder's listings, weighted by the entries of their titles."""
+    return linking.link_by_title(inputs["movie_listings"], inputs["award_entries"], columns)
 
 
-def filtered_listings(inputs: Inputs, filters: Filters) -> DataFrame:
-    """The listings that pass the filters. The awards are read only if winners are asked for."""
-    rows = linked_listings(inputs) if filters.only_winners else inputs["movie_listings"]
-    return filters.apply(rows)
+def kept_rows(inputs: Inputs, filters: Filters, *columns: str) -> DataFrame:
+    """The rows of :func:`linked_listings` that pass the filters."""
+    return filters.apply(linked_listings(inputs, *columns, *filters.columns))
 
 
-def _filtered(spark: SparkSession, data_dir: str, filters: Filters) -> DataFrame:
-    return filters.apply(linked_listings(Inputs(spark, data_dir)))
+def filmography_rows(inputs: Inputs, filters: Filters, role: str) -> DataFrame:
+    """The movies that pass the filters, with their ``director`` or ``star`` text.
+
+    The awards are read only if winners are asked for.
+    """
+    if filters.only_winners:
+        return kept_rows(inputs, filters, role, *people.FILM_COLUMNS)
+    return filters.apply(inputs["movie_listings"])

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbase.jobs.dashboard import filtered_listings, linked_listings
+from reelbase.jobs.dashboard import filmography_rows, kept_rows, linked_listings
 from reelbase.jobs.stored import open_folders
 from reelbase.operators import linking, overview, people, search
 from reelbase.operators.filters import DEFAULT_FILTERS, Filters, rows_per_view
@@ -27,9 +27,8 @@ def overview_page(
 ) -> DataFrame:
     """The headline figures of every saved view, with the data of its three charts stored beside."""
     inputs, warehouse = open_folders(spark, data_dir, warehouse_dir)
-    columns = (linking.TITLE, "year", "genre", "rating", "votes", "winner", "weight")
     warehouse.refresh(
-        {"views/titles": lambda: linked_listings(inputs).select(*columns)},
+        {"views/titles": lambda: linked_listings(inputs, *overview.COLUMNS)},
         source=inputs.fingerprint(*RAW_TABLES),
     )
     linked, views = warehouse["views/titles"], inputs["saved_views"]
@@ -59,7 +58,8 @@ def directors_page(
 ) -> DataFrame:
     """A summary per director, best rated first, with filmographies and top ten stored beside."""
     inputs, warehouse = open_folders(spark, data_dir, warehouse_dir)
-    linked, listings = filters.apply(linked_listings(inputs)), filtered_listings(inputs, filters)
+    linked = kept_rows(inputs, filters, *people.DIRECTOR_COLUMNS)
+    listings = filmography_rows(inputs, filters, "director")
     _store_directors(warehouse, linked, listings, f"{inputs.fingerprint(*RAW_TABLES)}|{filters}")
     return people.best_rated_first(warehouse["directors_page/summary"])
 
@@ -73,7 +73,8 @@ def actors_page(
 ) -> DataFrame:
     """A summary per actor, with filmographies and the ten most awarded stored beside."""
     inputs, warehouse = open_folders(spark, data_dir, warehouse_dir)
-    linked, listings = filters.apply(linked_listings(inputs)), filtered_listings(inputs, filters)
+    linked = kept_rows(inputs, filters, *people.ACTOR_COLUMNS)
+    listings = filmography_rows(inputs, filters, "star")
     _store_actors(warehouse, linked, listings, f"{inputs.fingerprint(*RAW_TABLES)}|{filters}")
     return warehouse["actors_page/summary"]
 
@@ -88,9 +89,9 @@ def dashboard_from_csv(
     """Build the dashboard from the two CSV exports, and return the opening page's figures.
 
     The exports are parsed and merged once, into the table ``merged``; every page and every later
-    run reads that. It holds each listing once per outcome, with a ``weight`` that counts its merged
-    rows; the award columns lie beside it in ``merged_awards``, under the same title key. Award
-    records count here even if their id is null or repeated.
+    run reads that. It holds each distinct listing once per outcome, with a ``weight`` that counts
+    its merged rows; the award columns lie beside it in ``merged_awards``, under the same title key.
+    Award records count here even if their id is null or repeated.
     """
     inputs, warehouse = open_folders(spark, data_dir, warehouse_dir)
     _store_merged(inputs, warehouse)
@@ -124,7 +125,7 @@ def _store_merged(inputs: Inputs, warehouse: Warehouse) -> None:
         return union_all(rows(name).select(F.lit(name).alias("export"), "*") for name in _EXPORTS)
 
     builders = {
-        "merged": lambda: linking.link_by_title(listings, awards),
+        "merged": lambda: linking.link_by_title(listings, awards, listings.columns),
         "merged_awards": lambda: linking.keyed_entries(awards),
         "unparsed_records": lambda: of_both_exports(
             lambda name: csv_records.rejected_records(parsed[name])

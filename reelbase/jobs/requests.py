@@ -6,7 +6,7 @@ Each ``get_`` job also leaves a SQL function of its own name in the session.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbase.jobs.dashboard import filtered_listings
+from reelbase.jobs.dashboard import filmography_rows
 from reelbase.jobs.stored import open_folders, stored_database
 from reelbase.operators import lookups, people, routines, search
 from reelbase.operators.credit_changes import REMOVE_STAR
@@ -57,7 +57,8 @@ def lookup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     removals = inputs["credit_changes"].where(F.col("action") == REMOVE_STAR)
     credit_keys = removals.select("movie_id", F.col("person_id").alias("star_id"))
     movies = rows_by_key(db.movies("movie_name"), _requested(inputs, "movie", "movie_id"))
-    nominees = rows_by_key(db["nominees"], _requested(inputs, "nominee", "nomineeids"))
+    nominee_keys = _requested(inputs, "nominee", "nomineeids")
+    nominees = rows_by_key(db["nominees"], nominee_keys, repeats=True)
     found = {
         "imdb_movies": movies.toDF("found_key", "name"),
         "nominees": nominees.select("nomineeids", "name").toDF("found_key", "name"),
@@ -86,7 +87,7 @@ def director_filmography(
     """The movies of the requested directors that pass the filters, newest first."""
     inputs = Inputs(spark, data_dir)
     wanted = _requested(inputs, "director", "director")
-    return people.director_filmographies(filtered_listings(inputs, filters), wanted)
+    return people.director_filmographies(filmography_rows(inputs, filters, "director"), wanted)
 
 
 def actor_filmography(
@@ -95,7 +96,7 @@ def actor_filmography(
     """The movies of the requested actors that pass the filters, newest first."""
     inputs = Inputs(spark, data_dir)
     wanted = _requested(inputs, "actor", "actor")
-    return people.actor_filmographies(filtered_listings(inputs, filters), wanted)
+    return people.actor_filmographies(filmography_rows(inputs, filters, "star"), wanted)
 
 
 def run_sql(

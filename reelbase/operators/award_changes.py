@@ -7,7 +7,7 @@ from reelbase.operators import audit
 from reelbase.operators.changes import ORDER, Effect, outcomes
 from reelbase.operators.constraints import first_broken, within_width
 from reelbase.operators.database import Database
-from reelbase.plans.joins import lookup, mark_found, rows_by_key
+from reelbase.plans.joins import lookup, salted_lookup
 from reelbase.plans.patch import Patch
 from reelbase.plans.rows import union_all
 from reelbase.sources.scratch import materialise
@@ -33,12 +33,12 @@ def change_nominees(db: Database, changes: DataFrame) -> Effect:
     )
     additions = changes.where((action == ADD_NOMINEE) & broken.isNull())
     additions = additions.select(*nominees.columns, position.alias("added"))
-    touched = union_all(
-        [lookup(nominees, renames, "nomineeids"), lookup(additions, renames, "nomineeids", "left")]
-    )
+    stored = salted_lookup(nominees, renames, "nomineeids")
+    touched = union_all([stored, lookup(additions, renames, "nomineeids", "left")])
     reached = F.isnull("added") | (F.col("added") < F.col("renamed"))
-    named = touched.withColumn("name", F.when(reached, F.col("new_name")).otherwise(F.col("name")))
-    patch = Patch(remove=renames.select("nomineeids"), add=named.select(*nominees.columns))
+    name = F.when(reached, F.col("new_name")).otherwise(F.col("name"))
+    named = touched.withColumn("name", name).select(*nominees.columns)
+    patch = Patch(remove=renames.select("nomineeids"), add=named, repeats=True)
 
     outcome = F.when(broken.isNull(), "applied").otherwise("invalid")
     return Effect(outcomes(changes, "nominees", "nomineeids", outcome, broken), {"nominees": patch})
@@ -52,9 +52,9 @@ def delete_films(db: Database, changes: DataFrame) -> Effect:
     """
     attempts = changes.select(*ORDER, "filmid")
     asked = attempts.groupBy("filmid").agg(F.min_by("change_id", F.struct(*ORDER)).alias("first"))
-    sizes = rows_by_key(db["films"], attempts.select("filmid")).groupBy("filmid").count()
-    nominated = rows_by_key(db.nominations("filmid"), attempts.select("filmid")).distinct()
-    films = mark_found(sizes.join(asked, "filmid"), nominated, ["filmid"], "nominated")
+    sizes = db["films"].groupBy("filmid").count()
+    nominated = db.nominations("filmid").distinct().withColumn("nominated", F.lit(True))
+    films = asked.join(sizes, "filmid").join(nominated, "filmid", "left")
 
     outcome = (
         F.when(F.col("nominated"), "blocked")
@@ -69,9 +69,10 @@ def delete_films(db: Database, changes: DataFrame) -> Effect:
 
     blocked = F.col("outcome") == "blocked"
     reason = F.when(blocked, "film_has_nominations")
+    deleted = judged.where(F.col("outcome") == "deleted").select("filmid")
     return Effect(
         outcomes(judged, "films", "filmid", F.col("outcome"), reason, F.col("film_rows")),
-        {"films": Patch(remove=judged.where(F.col("outcome") == "deleted").select("filmid"))},
+        {"films": Patch(remove=deleted, repeats=True)},
         audit.due_entries(judged.where(blocked), audit.DELETE_BLOCKED, F.col("film_rows")),
     )
 

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbase.operators.normalise import is_nomination
-from reelbase.plans.joins import lookup
 from reelbase.plans.rows import has_null, union_all
 
 PRIMARY_KEYS = {
@@ -92,9 +91,9 @@ def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame | None:
     if "genres" in tables:
         broken.append(_bad_keys(tables["genres"], ["genre"], "genres", "genre_unique"))
     if "nominations" in tables and "categories" in tables:
-        referring = tables["nominations"].select("category_id").where(F.isnotnull("category_id"))
-        dangling = lookup(referring, tables["categories"], "category_id", "left_anti")
-        broken.append(_labelled(dangling, "nominations", "category_reference", F.lit(1)))
+        referred = tables["nominations"].groupBy("category_id").count().dropna()
+        dangling = referred.join(tables["categories"], "category_id", "left_anti")
+        broken.append(_labelled(dangling, "nominations", "category_reference", F.col("count")))
     if not broken:
         return None
     by_constraint = union_all(broken).groupBy("table_name", "constraint_name")

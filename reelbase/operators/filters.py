@@ -29,6 +29,11 @@ class Filters:
     genres: Sequence[str] = ()
     only_winners: bool = False
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The listing columns that this setting tests."""
+        return ("year", "rating", "genre") if self.genres else ("year", "rating")
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """The listings or merged rows that pass. The year and rating tests reach the scan."""
         rows = rows.where(

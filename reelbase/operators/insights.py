@@ -62,7 +62,8 @@ def person_award_record(db: Database) -> DataFrame:
 def genre_year_rollup(listings: DataFrame, entries: DataFrame) -> DataFrame:
     """Distinct titles and winning titles by genre and year, by each alone, and in total."""
     dated = keyed_listings(listings.where(F.isnotnull("movie_name") & F.isnotnull("year")))
-    marked = mark_found(dated, wins_per_title(entries), [TITLE], "won")
+    distinct = dated.select(TITLE, "year", "genre").distinct()
+    marked = mark_found(distinct, wins_per_title(entries), [TITLE], "won")
     facts = explode_items(marked, "genre", ["year", TITLE, "won"])
 
     title = [TITLE, "won"]

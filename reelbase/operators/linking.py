@@ -3,6 +3,8 @@
 Years and ids play no part, so a remake shares the awards of the original.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
@@ -42,13 +44,15 @@ def merge_by_title(listings: DataFrame, entries: DataFrame) -> DataFrame:
     return merged.select(*left.columns, *right.drop(TITLE).columns)
 
 
-def link_by_title(listings: DataFrame, entries: DataFrame) -> DataFrame:
-    """The merged table in short: each listing once per outcome, with a ``weight``.
+def link_by_title(listings: DataFrame, entries: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The merged table in short: title key, the listings' ``columns``, ``winner`` and ``weight``.
 
-    ``weight`` is the number of merged rows that the listing has with that ``winner`` value. Every
-    dashboard figure follows from these rows, of which there are at most two per listing even when
-    a common title would multiply the merged table.
+    ``weight`` is the number of merged rows with those values. Both sides are counted before they
+    meet, so there are at most two rows per distinct listing, however often a listing is repeated
+    or a title nominated. Every dashboard figure follows from these rows.
     """
-    outcomes = keyed_entries(entries).groupBy(TITLE, "winner").agg(F.count("*").alias("weight"))
-    linked = lookup(keyed_listings(listings), outcomes, TITLE, "left")
-    return linked.fillna({"winner": 0, "weight": 1})
+    shown = list(dict.fromkeys([TITLE, *columns]))
+    distinct = keyed_listings(listings).groupBy(*shown).agg(F.count("*").alias("copies"))
+    outcomes = keyed_entries(entries).groupBy(TITLE, "winner").agg(F.count("*").alias("entries"))
+    linked = lookup(distinct, outcomes, TITLE, "left").fillna({"winner": 0, "entries": 1})
+    return linked.select(*shown, "winner", (F.col("copies") * F.col("entries")).alias("weight"))

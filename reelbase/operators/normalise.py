@@ -84,8 +84,8 @@ def build_genres(listings: DataFrame, stored: DataFrame | None = None) -> DataFr
 
 def build_movie_genres(listings: DataFrame, genres: DataFrame) -> DataFrame:
     """The distinct pairs of movie and genre id."""
-    tagged = lookup(listed_items(listings, "genre"), genres, "genre")
-    return tagged.select("movie_id", "genre_id").distinct()
+    tags = listed_items(listings, "genre").distinct()
+    return lookup(tags, genres, "genre").select("movie_id", "genre_id")
 
 
 def build_movies(listings: DataFrame, columns: Sequence[str] = MOVIE_COLUMNS) -> DataFrame:

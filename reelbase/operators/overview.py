@@ -15,6 +15,9 @@ from reelbase.functions.numbers import mean_rating, percentage
 from reelbase.operators.filters import DEFAULT_FILTERS, Filters, rows_per_view
 from reelbase.operators.linking import TITLE
 
+# The listing columns that the page uses.
+COLUMNS = ("year", "genre", "rating", "votes")
+
 TOP_GENRES = 10
 CURVE_POINTS = 200
 MIN_CURVE_SAMPLE = 3

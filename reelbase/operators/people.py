@@ -18,7 +18,10 @@ from reelbase.plans.ordering import sorted_by
 TOP_PEOPLE = 10
 MIN_MOVIES_TO_RANK = 2
 
-_FILM = ("movie_name", "year", "rating")
+# The listing columns that the summaries and the filmographies use.
+DIRECTOR_COLUMNS = ("director", "movie_id", "rating", "votes")
+ACTOR_COLUMNS = ("star", "movie_id", "rating", "votes")
+FILM_COLUMNS = ("movie_name", "year", "rating")
 
 
 def director_summary(linked: DataFrame) -> DataFrame:
@@ -58,7 +61,7 @@ def director_filmographies(rows: DataFrame, directors: DataFrame | None = None)
 
 def actor_filmographies(rows: DataFrame, actors: DataFrame | None = None) -> DataFrame:
     """The distinct movies of the given ``actor`` values, or of all, newest first."""
-    return _filmographies(_actors(rows, _FILM), "actor", actors)
+    return _filmographies(_actors(rows, FILM_COLUMNS), "actor", actors)
 
 
 def _actors(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -71,7 +74,7 @@ def _summary(linked: DataFrame, person: str) -> DataFrame:
 
 
 def _filmographies(rows: DataFrame, person: str, wanted: DataFrame | None) -> DataFrame:
-    films = rows.select(person, *_FILM)
+    films = rows.select(person, *FILM_COLUMNS)
     if wanted is not None:
         films = rows_by_key(films, wanted.select(person))
     return sorted_by(films.distinct(), F.asc_nulls_last(person), F.desc_nulls_last("year"))

@@ -7,6 +7,7 @@ from reelbase.operators.normalise import build_movies, listed_items
 from reelbase.operators.regression import Design
 from reelbase.plans.joins import lookup
 from reelbase.plans.rows import union_all
+from reelbase.sources.scratch import materialise
 
 MOVIE_RATING = Design(
     name="movie_rating",
@@ -60,7 +61,8 @@ def entry_rows(listings: DataFrame, entries: DataFrame) -> DataFrame:
     movies = movies.withColumnRenamed("movie_id", "filmid").join(
         entries.groupBy("filmid").agg(F.count("*").alias("film_entries")), "filmid"
     )
-    rated = lookup(entries, movies, "filmid", "left")
+    used = entries.select("nomid", "ceremony", "year", "canonicalcategory", "filmid", "winner")
+    rated = materialise(lookup(used, movies, "filmid", "left"))
     contests = rated.groupBy("ceremony", "canonicalcategory").agg(
         F.count("*").alias("rivals"), F.avg("rating").alias("rivals_rating")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelbase.functions.numbers import tenths
 from reelbase.operators.database import Database, Join
-from reelbase.plans.joins import fan_out_join, lookup
+from reelbase.plans.joins import fan_out_join, lookup, salted_lookup
 from reelbase.plans.ordering import sorted_by
 from reelbase.plans.rows import union_all
 
@@ -15,7 +15,7 @@ from reelbase.plans.rows import union_all
 def film_ratings(db: Database) -> DataFrame:
     """Every film row with the rating of its movie, or null if the catalogue has none."""
     ratings = db.movies("rating").withColumnRenamed("movie_id", "filmid")
-    return lookup(db["films"], ratings, "filmid", "left").select("film", "rating")
+    return salted_lookup(db["films"].drop("year"), ratings, "filmid", "left").drop("filmid")
 
 
 def ceremony_nominations(db: Database) -> DataFrame:

@@ -53,8 +53,11 @@ def pick_lists(listings: DataFrame, views: DataFrame) -> DataFrame:
 
 def movie_details(listings: DataFrame, movie_ids: DataFrame) -> DataFrame:
     """The detail card of each of the ``movie_id`` values, from its listing with most votes."""
-    wanted = rows_by_key(listings.select("movie_id", *_CARD, "votes"), movie_ids.select("movie_id"))
-    return first_per_key(wanted, ["movie_id"], ["votes", *_CARD], ["votes"]).drop("votes")
+    order = ["votes", *_CARD]
+    cards = first_per_key(listings.select("movie_id", *order), ["movie_id"], order, ["votes"])
+    wanted = movie_ids.select("movie_id").distinct()
+    # Spark moves this join ahead of the aggregation when the ids are few enough to broadcast.
+    return cards.drop("votes").join(wanted, "movie_id", "left_semi")
 
 
 def movie_awards(listings: DataFrame, entries: DataFrame, movie_ids: DataFrame) -> DataFrame:
@@ -62,7 +65,8 @@ def movie_awards(listings: DataFrame, entries: DataFrame, movie_ids: DataFrame)
 
     ``year`` is the release year. ``award`` is the canonical name, or else the announced one.
     """
-    wanted = rows_by_key(listings, movie_ids.select("movie_id"))
+    releases = listings.select("movie_id", "movie_name", "year")
+    wanted = materialise(rows_by_key(releases, movie_ids.select("movie_id"), repeats=True))
     titles = keyed_listings(wanted).select(TITLE, "movie_id", "year")
     wins = keyed_entries(entries).where(F.col("winner") == 1)
     won = fan_out_join(titles, wins.select(TITLE, "canonicalcategory", "category"), TITLE)
@@ -74,7 +78,7 @@ def details_page(listings: DataFrame, entries: DataFrame, views: DataFrame) -> D
     """Every label of every pick list with its movie's details and number of awards."""
     picks = materialise(pick_lists(listings, views))
     movie_ids = picks.select("movie_id")
-    copies = keyed_listings(rows_by_key(listings, movie_ids)).groupBy("movie_id", TITLE).count()
+    copies = rows_by_key(keyed_listings(listings).groupBy("movie_id", TITLE).count(), movie_ids)
     won = lookup(copies, wins_per_title(entries), TITLE)
     wins = won.groupBy("movie_id").agg(F.sum(F.col("count") * F.col("wins")).alias("oscar_wins"))
     cards = movie_details(listings, movie_ids).join(wins, "movie_id", "left")

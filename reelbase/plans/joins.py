@@ -1,5 +1,10 @@
 """Equi-joins that spread a hot key over many tasks.
 
+- :func:`lookup` lets Spark split the hot partition, which it finds by its size in bytes. That costs
+  no extra pass, but identical rows compress too well to be seen. Aggregate them away first.
+- :func:`salted_lookup` counts rows instead. It is for identical rows that the result must keep.
+- :func:`fan_out_join` counts both sides. It is for keys that repeat on both.
+
 No side of these joins is broadcast on request. Spark chooses a broadcast when it has measured a
 side to be small, and shuffles otherwise.
 """
@@ -12,33 +17,41 @@ from pyspark.sql import functions as F
 from reelbase.plans.tiles import plan_grids, tiled_join
 from reelbase.session import splits_hot_partitions
 
-# Up to this many matches per row, the size of a task's input is a fair measure of its work.
-MAX_LOOKUP_MATCHES = 128
-
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle and
-    the next step does not reuse their partitioning. Neither holds next to an aggregation on the
-    join key, which is the usual case. Joining on one more column, derived from the key, gives the
-    join shuffles of its own and changes no match. The key must have one type on both sides.
-
-    In a session that cannot split partitions, the keys are counted and the hot ones salted.
+    In a session that cannot split partitions, this is a :func:`salted_lookup`.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    for key in keys:
-        if rows.schema[key].dataType != table.schema[key].dataType:
-            raise TypeError(f"The two sides of the join hold {key} with different types.")
     if not splits_hot_partitions(rows.sparkSession):
-        grids = plan_grids(_counted(rows, keys, "height").withColumn("width", F.lit(1)))
-        if not grids.isEmpty():
-            return tiled_join(rows, table, keys, how, grids)
-    route = F.hash(*keys).bitwiseAND(1)
-    left, right = rows.withColumn("_route", route), table.withColumn("_route", route)
-    return left.join(right, [*keys, "_route"], how).drop("_route")
+        return salted_lookup(rows, table, on, how)
+    return _splittable_join(rows, table, _names(on), how)
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` with few rows per key, after counting and salting hot keys."""
+    keys = _names(on)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("height"), F.lit(1).alias("width"))
+    return _join_by_sizes(rows, table, keys, how, sizes)
+
+
+def fan_out_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join that salts every key whose rows multiply into a large result."""
+    if how not in ("inner", "left"):
+        raise ValueError(f"A fan-out join is inner or left, not {how}.")
+    is_left = F.col("is_left")
+    sides = left.select(key, F.lit(True).alias("is_left")).union(
+        right.select(key, F.lit(False)).where(F.isnotnull(key))
+    )
+    sizes = sides.groupBy(key).agg(
+        F.greatest(F.count_if(is_left), F.lit(1)).alias("height"),
+        F.greatest(F.count_if(~is_left), F.lit(1)).alias("width"),
+    )
+    return _join_by_sizes(left, right, [key], how, sizes)
 
 
 def mark_found(rows: DataFrame, table: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
@@ -47,9 +60,13 @@ def mark_found(rows: DataFrame, table: DataFrame, on: Sequence[str], flag: str)
     return joined.withColumn(flag, F.col(flag).isNotNull())
 
 
-def rows_by_key(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``table`` whose single or composite key is a row of ``keys``."""
-    return lookup(table, keys.distinct(), keys.columns, "left_semi").select(*table.columns)
+def rows_by_key(table: DataFrame, keys: DataFrame, *, repeats: bool = False) -> DataFrame:
+    """The rows of ``table`` whose single or composite key is a row of ``keys``.
+
+    ``repeats`` says that the table may hold identical rows.
+    """
+    join = salted_lookup if repeats else lookup
+    return join(table, keys.distinct(), keys.columns, "left_semi").select(*table.columns)
 
 
 def rows_not_in(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -62,22 +79,30 @@ def rows_not_in(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFr
     return lookup(rows, present, key, "left_anti").select(*rows.columns)
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner or left join in which a key may repeat on both sides.
+def _join_by_sizes(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, sizes: DataFrame
+) -> DataFrame:
+    grids = plan_grids(sizes)
+    if grids.isEmpty():
+        return _splittable_join(left, right, keys, how)
+    return tiled_join(left, right, keys, how, grids)
+
 
-    Adaptive execution looks at input bytes, so it misses a key whose few rows multiply into a
-    large result. The keys of ``right`` are therefore counted first, and if any has many rows, the
-    large keys are cut into tiles.
+def _splittable_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A join in which adaptive execution can split a hot partition.
+
+    It does so only if both sides come straight from a shuffle and the next step does not reuse
+    their partitioning. Neither holds next to an aggregation on the join key, which is the usual
+    case. Joining on one more column, derived from the key, gives the join shuffles of its own and
+    changes no match.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"A fan-out join is inner or left, not {how}.")
-    right = right.where(F.isnotnull(key))
-    widths = _counted(right, [key], "width")
-    if widths.where(F.col("width") > MAX_LOOKUP_MATCHES).isEmpty():
-        return lookup(left, right, key, how)
-    sizes = _counted(left, [key], "height").join(widths, key, "full")
-    return tiled_join(left, right, [key], how, plan_grids(sizes.fillna({"height": 1, "width": 1})))
+    for key in keys:
+        if left.schema[key].dataType != right.schema[key].dataType:
+            raise TypeError(f"The two sides of the join hold {key} with different types.")
+    route = F.hash(*keys).bitwiseAND(1)
+    left, right = left.withColumn("_route", route), right.withColumn("_route", route)
+    return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
-def _counted(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias(name))
+def _names(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from reelbase.plans.joins import lookup
+from reelbase.plans.joins import lookup, salted_lookup
 from reelbase.sources.inputs import with_schema
 
 
@@ -13,15 +13,17 @@ class Patch:
     """Takes out the rows whose key is in ``remove``, then puts in the rows of ``add``.
 
     The columns of ``remove`` name the key. An insert only adds, a delete only removes, and an
-    update does both.
+    update does both. ``repeats`` says that the table may hold identical rows.
     """
 
     add: DataFrame | None = None
     remove: DataFrame | None = None
+    repeats: bool = False
 
     def apply(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` after the change."""
         if self.remove is not None:
-            kept = lookup(table, self.remove, self.remove.columns, "left_anti")
+            join = salted_lookup if self.repeats else lookup
+            kept = join(table, self.remove, self.remove.columns, "left_anti")
             table = kept.select(*table.columns)
         return table if self.add is None else table.union(with_schema(self.add, table.schema))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelbase.plans.rows import has_null, task_count
 from reelbase.sources.scratch import materialise
 
-PAIRS_PER_TILE = 250_000
+PAIRS_PER_TILE = 100_000
 TILES_PER_TASK = 4
 
 # The grids are broadcast, so only the largest keys get one. Any further key has at most one part in

@@ -54,7 +54,7 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
 def curve(spark, ratings):
     listings = [{"movie_name": f"Title {n}", "rating": x} for n, x in enumerate(ratings)]
     linked = linking.link_by_title(
-        frame(spark, "movie_listings", listings), frame(spark, "award_entries", [])
+        frame(spark, "movie_listings", listings), frame(spark, "award_entries", []), ["rating"]
     )
     return rows_of(overview.rating_density(linked).orderBy("grid_index"), "rating", "density")
 
@@ -75,7 +75,9 @@ def test_a_common_title_is_weighed_and_not_multiplied(spark):
     many = spark.range(200_000)
     listings = many.selectExpr("'Same' AS movie_name", "7.5 AS rating", "2 AS votes")
     entries = many.selectExpr("'same ' AS film", "id % 4 = 0 AS winner")
-    figures = overview.headline_figures(linking.link_by_title(listings, entries))
+    linked = linking.link_by_title(listings, entries, ["rating", "votes"])
+    figures = overview.headline_figures(linked)
+    assert linked.count() == 2
     assert rows_of(figures) == [(4 * 10**10, 7.5, 8 * 10**10, 10**10)]
 
 

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from reelbase.plans import joins, tiles
+from reelbase.plans import tiles
 from reelbase.registry import JOBS
 from tests.compare import assert_matches_sql, plan_of, sql_of
 from tests.orders import assert_stated_order
@@ -23,7 +23,8 @@ ESTIMATES = [
     "predict_award_win",
     "predict_movie_rating",
 ]
-PAIR_LISTS = [
+TILED = [
+    "film_ratings",
     "ceremony_nominations",
     "nominee_nominations",
     "film_nomination_details",
@@ -78,9 +79,8 @@ def test_job_matches_its_sql(results, tables, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
-@pytest.mark.parametrize("name", PAIR_LISTS)
+@pytest.mark.parametrize("name", TILED)
 def test_tiling_changes_no_result(spark, odd_dir, store, as_if_large, monkeypatch, name):
-    monkeypatch.setattr(joins, "MAX_LOOKUP_MATCHES", 0)
     monkeypatch.setattr(tiles, "PAIRS_PER_TILE", 2)
     assert_matches_sql(run(name, spark, odd_dir, store), sql_of(name), odd_dir)
 
