@@ -78,8 +78,8 @@ def apply_feeds(inputs: Inputs, warehouse: Warehouse, steps: Sequence[Step]) ->
         def check(written: dict[str, DataFrame]) -> None:
             require_keys(written)
             for name, patch in patches.items():
-                if patch.add is None and not rows_by_key(written[name], patch.remove).isEmpty():
-                    raise ConstraintViolation(f"{name} still holds rows that were deleted.")
+                if patch.add is None:
+                    _require_removed(name, written[name], patch)
 
         changes = {
             name: patch if patch.remove is None else patch.apply(warehouse[name])
@@ -113,6 +113,11 @@ def pending_patches(feeds: Tables, warehouse: Warehouse, steps: Sequence[Step])
     return patches
 
 
+def _require_removed(name: str, table: DataFrame, patch: Patch) -> None:
+    if not rows_by_key(table, patch.remove, repeats=patch.repeats).isEmpty():
+        raise ConstraintViolation(f"{name} still holds rows that were deleted.")
+
+
 def _refused(changes: DataFrame, effect: Effect) -> DataFrame:
     """The refusals of an effect, each with the whole change as JSON."""
     refusals = effect.outcomes.where(F.isnotnull("reason")).join(changes, "change_id")

@@ -54,10 +54,9 @@ def pick_lists(listings: DataFrame, views: DataFrame) -> DataFrame:
 def movie_details(listings: DataFrame, movie_ids: DataFrame) -> DataFrame:
     """The detail card of each of the ``movie_id`` values, from its listing with most votes."""
     order = ["votes", *_CARD]
-    cards = first_per_key(listings.select("movie_id", *order), ["movie_id"], order, ["votes"])
-    wanted = movie_ids.select("movie_id").distinct()
-    # Spark moves this join ahead of the aggregation when the ids are few enough to broadcast.
-    return cards.drop("votes").join(wanted, "movie_id", "left_semi")
+    cards = listings.select("movie_id", *order)
+    wanted = rows_by_key(cards, movie_ids.select("movie_id"), repeats=True)
+    return first_per_key(wanted, ["movie_id"], order, ["votes"]).drop("votes")
 
 
 def movie_awards(listings: DataFrame, entries: DataFrame, movie_ids: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbase.plans.tiles import plan_grids, tiled_join
-from reelbase.session import splits_hot_partitions
+from reelbase.session import is_broadcast, splits_hot_partitions
 
 
 def lookup(
@@ -33,8 +33,13 @@ def lookup(
 def salted_lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` with few rows per key, after counting and salting hot keys."""
+    """Join ``rows`` to a ``table`` with few rows per key, after counting and salting hot keys.
+
+    Nothing is counted if Spark will broadcast the table, since the rows then stay where they are.
+    """
     keys = _names(on)
+    if is_broadcast(table):
+        return rows.join(table, keys, how)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("height"), F.lit(1).alias("width"))
     return _join_by_sizes(rows, table, keys, how, sizes)
 

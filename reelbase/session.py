@@ -1,8 +1,8 @@
-"""A Spark session with the settings that the jobs are designed for."""
+"""The session settings that the jobs are designed for, and what a given session will do."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Beyond this many shuffle partitions, Spark by default reports only the average size of a task's
 # output blocks, which hides a hot partition from adaptive execution.
@@ -50,3 +50,10 @@ def splits_hot_partitions(spark: SparkSession) -> bool:
         return True
     # This setting counts only if it was given when the application started.
     return float(spark.sparkContext.getConf().get(_REPORT_LARGE_BLOCKS, "-1")) > 0
+
+
+def is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark estimates ``table`` to be so small that it will broadcast it in a join."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(estimate)) <= limit

@@ -5,7 +5,7 @@ then lists the folders that make up each table. Readers follow the newest list,
 the output of a job that stopped half-way, and nothing they are reading is ever overwritten.
 
 A patch adds a folder of new rows or of removed keys, so it costs what it changes and not what the
-table holds. Folders that the newest list no longer names are left for the operator to expire.
+table holds. Folders that the newest list no longer names stay until somebody expires them.
 """
 
 import hashlib

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelbase.plans import rows, tiles
-from reelbase.plans.joins import fan_out_join, lookup, rows_not_in
+from reelbase.plans.joins import fan_out_join, lookup, rows_not_in, salted_lookup
 from reelbase.plans.ordering import sorted_by, with_previous, with_row_number
 from reelbase.plans.parallel import for_each
 from reelbase.plans.rows import first_per_key, last_per_key, repeat_rows, row_counts, same_rows
@@ -46,6 +46,12 @@ def test_lookup_salts_a_hot_key_where_spark_cannot_split_it(
     assert largest_task_share(result) < 0.15
 
 
+def test_salting_leaves_rows_in_place_for_a_small_table(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "PAIRS_PER_TILE", 50)
+    plan = plan_of(salted_lookup(hot_rows(spark, 9000), spark.range(5).toDF("key"), "key"))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_hot_partitions_stay_visible_among_thousands(spark, configure, monkeypatch):
     configure({"spark.sql.shuffle.partitions": "20000"})
     assert splits_hot_partitions(spark)
