@@ -9,6 +9,7 @@ from reelbase.jobs.feeds import LOG, OUTCOMES, QUARANTINE, prepare
 from reelbase.jobs.stored import derived_database, open_folders
 from reelbase.operators import award_changes, credit_changes, movie_changes, quality
 from reelbase.operators.changes import Effect
+from reelbase.operators.constraints import ConstraintViolation
 from reelbase.schemas import TABLES
 from reelbase.sources.inputs import Inputs
 from reelbase.storage.warehouse import Warehouse
@@ -162,6 +163,15 @@ def test_a_grown_feed_applies_only_its_new_changes(spark, tmp_path, store):
     assert (reason, json.loads(change)["rating"]) == ("rating_range", 10)
 
 
+def test_a_state_that_breaks_a_key_is_not_published(spark, tmp_path, store):
+    folder = write_inputs(tmp_path, EXAMPLE | {"movie_changes": feed("action", ("DELETE",))})
+    movies = loading.table_scan(spark, folder, store)
+    Warehouse(spark, store).commit({"imdb_movies": movies.union(movies)})
+    with pytest.raises(ConstraintViolation, match="imdb_movies: 4 row"):
+        maintenance.delete_movie(spark, folder, store)
+    assert OUTCOMES not in Warehouse(spark, store)
+
+
 def test_a_stored_database_needs_only_the_feed(spark, example_dir, tmp_path, store):
     loading.normalise_database(spark, example_dir, store)
     add_file(tmp_path / "feeds", "movie_changes", feed("action movie_id", ("DELETE", "t1")))

@@ -16,6 +16,8 @@ from reelbase.storage.warehouse import Warehouse
 from tests.compare import assert_matches_sql, bag, plan_of, rows_of, sql_of, stored_rows
 from tests.faults import Stop, stopping_at_commit
 from tests.orders import assert_stated_order
+from tests.samples import odd_tables
+from tests.tables import write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -127,6 +129,28 @@ def test_keyed_copies_join_without_a_shuffle(spark, small_dir, store, as_if_larg
     assert len(list(Path(store, "_keyed").iterdir())) == 1
 
 
+def test_a_crowded_film_is_kept_out_of_the_buckets(spark, tmp_path, store):
+    tables = odd_tables(seed=4)
+    for entry in tables["award_entries"][::3]:
+        entry["filmid"] = "m7"
+    folder = write_inputs(tmp_path, tables)
+    answers = publishing.keyed_layout_reports(spark, folder, store)
+    assert_matches_sql(answers, sql_of("keyed_layout_reports"), folder)
+
+    (copies,) = Path(store, "_keyed").iterdir()
+    for name, key in keyed.MOVIE_KEYS.items():
+        placed = bag(spark.read.parquet(str(copies / name)), key, "crowded")
+        assert all((movie == "m7") == (crowded == "true") for movie, crowded in placed)
+
+
+def test_answers_from_faulty_copies_are_not_published(spark, example_dir, store, monkeypatch):
+    sound = KeyedDatabase.per_movie
+    monkeypatch.setattr(KeyedDatabase, "per_movie", lambda db, step: sound(db, step).limit(1))
+    with pytest.raises(publishing.LayoutMismatch):
+        publishing.keyed_layout_reports(spark, example_dir, store)
+    assert "reports/keyed_layout" not in Warehouse(spark, store)
+
+
 def test_keyed_copies_follow_changes_and_can_be_dropped(spark, example_dir, store):
     publishing.keyed_layout_reports(spark, example_dir, store)
     warehouse = Warehouse(spark, store)
