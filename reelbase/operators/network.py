@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbase.operators.partners import costar_counts
+from reelbase.plans.components import smallest_reachable
 from reelbase.plans.joins import fan_out_join, lookup, mark_found
 from reelbase.plans.rows import union_all
 from reelbase.sources.scratch import materialise
@@ -40,20 +41,12 @@ def star_strengths(credits: DataFrame) -> DataFrame:
 def components(credits: DataFrame) -> DataFrame:
     """Each star with the smallest id it can reach, and the number of stars that reach that id.
 
-    Every star is first tied to the smallest id of each of its casts. The ties are then rewired by
-    the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014), which need a logarithmic number of passes even on a long chain.
+    Every star is tied to the smallest id of each of its casts, which stands for all their links.
     """
     credits = materialise(credits)
     smallest = credits.groupBy("movie_id").agg(F.min("star_id").alias("low"))
     ties = lookup(credits, smallest, "movie_id").select(F.col("star_id").alias("high"), "low")
-    ties = materialise(ties.where(F.col("high") != F.col("low")))
-    while True:
-        ties = materialise(_rewired(ties))
-        if ties.where("moved").isEmpty():
-            break
-
-    roots = ties.select(F.col("high").alias("star_id"), "low")
+    roots = smallest_reachable(ties).select(F.col("high").alias("star_id"), "low")
     stars = credits.select("star_id").distinct().join(roots, "star_id", "left")
     members = stars.select("star_id", F.coalesce("low", "star_id").alias("component"))
     sizes = materialise(members.groupBy("component").agg(F.count("*").alias("component_size")))
@@ -113,27 +106,6 @@ def influence(credits: DataFrame, tolerance: float = INFLUENCE_TOLERANCE) -> Dat
     return ranked.select("star_id", "costars", F.col("next").alias("influence"))
 
 
-def _rewired(ties: DataFrame) -> DataFrame:
-    """One pass over ties from a ``high`` to a ``low`` id; ``moved`` marks those that changed."""
-    high, low, lowest = F.col("high"), F.col("low"), F.col("lowest")
-
-    def lowest_ties(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(high.alias(name)).agg(F.min(low).alias("lowest"))
-
-    # A tie skips its low end and goes on to the lowest id that this end is tied to.
-    skipped = lookup(ties, lowest_ties(ties, "low"), "low", "left").select(
-        high, F.coalesce(lowest, low).alias("low"), lowest.isNotNull().alias("moved")
-    )
-    skipped = skipped.groupBy(high, low).agg(F.max("moved").alias("moved"))
-    # An id keeps only its lowest tie, and ties its other low ends to that one.
-    gathered = lookup(skipped, lowest_ties(skipped, "high"), "high").select(
-        F.when(low == lowest, high).otherwise(low).alias("high"),
-        lowest.alias("low"),
-        (F.col("moved") | (low != lowest)).alias("moved"),
-    )
-    return gathered.groupBy(high, low).agg(F.max("moved").alias("moved"))
-
-
 def _with_next_score(scores: DataFrame, credits: DataFrame) -> DataFrame:
     """One PageRank step: stars pay a share into each movie, and draw what the others paid in."""
     share = F.col("score") / F.col("strength")

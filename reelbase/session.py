@@ -1,6 +1,7 @@
 """The session settings that the jobs are designed for, and what a given session will do."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +40,19 @@ def build_session(
     return builder.getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` inside the block, and restore the earlier values after it."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def splits_hot_partitions(spark: SparkSession) -> bool:
     """Whether adaptive execution in this session will notice and split a hot join partition."""
     setting = spark.conf.get
