@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 from reelbase import schemas
 from reelbase.sources.files import Location
 
+# By default, a file stream skips files dated over a week before the newest one it has seen.
+_FOREVER = "365000d"
+
 
 class SchemaMismatch(ValueError):
     """An input lacks a declared column, or holds it with another type."""
@@ -47,8 +50,8 @@ class Inputs:
             self._verified.add(name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream, to which every new file in its folder adds rows."""
-        reader = self.spark.readStream.schema(schemas.INPUTS[name])
+        """The table as a stream, to which every new file in its folder adds rows, however old."""
+        reader = self.spark.readStream.schema(schemas.INPUTS[name]).option("maxFileAge", _FOREVER)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         path = self._path(name)

@@ -1,5 +1,7 @@
 """Building input tables from Python rows. A column that a row does not name is null."""
 
+import os
+import time
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -33,16 +35,22 @@ def frame(spark: SparkSession, table: str, rows: Rows) -> DataFrame:
     return spark.createDataFrame(_arrow(table, rows), INPUTS[table])
 
 
-def add_file(folder: str | Path, table: str, rows: Rows) -> None:
-    """Let one more file of an input table arrive."""
+def add_file(folder: str | Path, table: str, rows: Rows, days_old: int = 0) -> None:
+    """Let one more file of an input table arrive, dated so many days back."""
     path = Path(folder, f"{table}.parquet")
     path.mkdir(parents=True, exist_ok=True)
     name = f"part-{len(list(path.iterdir())):03d}.parquet"
     # A running stream must not see the file before it is complete.
     pq.write_table(_arrow(table, rows), path / f".{name}")
+    os.utime(path / f".{name}", (time.time() - days_old * 86_400,) * 2)
     (path / f".{name}").rename(path / name)
 
 
+def rewrite_file(folder: str | Path, table: str, number: int, rows: Rows) -> None:
+    """Put other rows into one file of an input table."""
+    pq.write_table(_arrow(table, rows), Path(folder, f"{table}.parquet/part-{number:03d}.parquet"))
+
+
 def write_inputs(folder: str | Path, tables: dict[str, Rows]) -> str:
     """An input folder with all tables; those not given are empty."""
     for table in INPUTS:

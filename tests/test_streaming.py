@@ -22,7 +22,10 @@ ONE_FILE = Pace(files_per_batch=1)
 
 
 def run_in_pieces(spark, tmp_path, store, name, table):
-    """Feed ``table`` in four shuffled files, stopping once before and once after a commit."""
+    """Feed ``table`` in four shuffled files, stopping once before and once after a commit.
+
+    The later files are a backfill that is dated a month before the first.
+    """
     job, tables = JOBS[name], odd_tables(seed=2)
     rows = random.Random(3).sample(tables[table], len(tables[table]))
     first, *later = (rows[start::4] for start in range(4))
@@ -30,7 +33,7 @@ def run_in_pieces(spark, tmp_path, store, name, table):
     job(spark, folder, store)
 
     for piece in later:
-        add_file(folder, table, piece)
+        add_file(folder, table, piece, days_old=30)
     for published in (False, True):
         with stopping_at_commit(1, published=published), pytest.raises(StreamingQueryException):
             job(spark, folder, store, pace=ONE_FILE)
