@@ -20,8 +20,6 @@ from reelbase.sources.scratch import materialise
 from reelbase.storage.warehouse import Warehouse
 
 FOLDS = 5
-# With fewer rows to learn from, a model predicts their mean.
-MIN_LEARNING_ROWS = 30
 RIDGE = 1e-3
 
 
@@ -78,16 +76,18 @@ def fit(design: Design, rows: DataFrame, traits: DataFrame) -> Model:
     """Learn from ``rows``, all of which have a target.
 
     A row is shown effects from the other folds only. Otherwise its own target would leak into
-    them, and the model would trust rare values far too much.
+    them, and the model would trust rare values far too much. The model is a constant only if
+    there are no rows, or if all have the same target.
     """
-    size, mean = rows.agg(F.count("*"), F.avg("target")).first()
+    varies = F.min("target") < F.max("target")
+    size, mean, has_contrast = rows.agg(F.count("*"), F.avg("target"), varies).first()
     mean = design.default_target if mean is None else mean
     fold = F.pmod(F.xxhash64("id"), F.lit(FOLDS)).alias("fold")
     tagged = materialise(lookup(traits, rows.select("id", "target", fold), "id"))
     folds = materialise(_effects_by_fold(tagged, mean, design.prior_rows))
     effects = folds.groupBy("trait", "value").agg(F.max("overall").alias("effect"))
 
-    if size < MIN_LEARNING_ROWS or (design.logistic and mean in (0, 1)):
+    if not has_contrast:
         if design.logistic:
             mean = math.log((size * mean + 1) / (size * (1 - mean) + 1))
         return Model(design, {"intercept": mean}, effects)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from reelbase.jobs import insights
 from reelbase.jobs.predictions import predict_award_win, predict_movie_rating
 from reelbase.operators import predictions
-from reelbase.operators.regression import Model
+from reelbase.operators.regression import Model, fit
 from reelbase.sources.inputs import Inputs
 from reelbase.storage.warehouse import Warehouse
 from tests.compare import rows_of
+from tests.tables import frame
 
 
 def items(text):
@@ -98,6 +99,15 @@ def test_a_stored_model_scores_other_movies(spark, small_dir, example_dir, store
     assert [0 < rating < 10 for (rating,) in rows_of(scored, "prediction")] == [True] * 4
 
 
+@pytest.mark.parametrize("size", [2, 10])
+def test_a_model_learns_from_few_rows(spark, size):
+    movies = [{"movie_id": f"t{n}", "votes": 5**n, "rating": 3 + n / 2} for n in range(size)]
+    listings = frame(spark, "movie_listings", movies)
+    rows, traits = predictions.movie_rows(listings), predictions.movie_traits(listings)
+    scored = fit(predictions.MOVIE_RATING, rows, traits).predict(rows, traits)
+    assert all(abs(row.prediction - row.target) < 0.2 for row in scored.collect())
+
+
 @pytest.mark.parametrize("from_year", [-100, 2015])
 @pytest.mark.parametrize("job, highest", [(predict_award_win, 1), (predict_movie_rating, 10)])
 def test_predictions_stay_in_range_with_odd_or_no_history(
