@@ -56,13 +56,20 @@ def as_if_large(configure):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def test_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def small_dir(test_data):
+    return str(test_data / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(test_data):
+    return str(test_data / "sf0.01")
 
 
 @pytest.fixture(scope="session")
