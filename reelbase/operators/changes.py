@@ -97,7 +97,7 @@ def insert_rows(
     broken = first_broken(rules)
     inserted = materialise(insert_ignore(stored, changes.where(broken.isNull()), key, ORDER))
 
-    judged = mark_found(changes, inserted, ["change_id"], "inserted")
+    judged = mark_found(changes, inserted, ["change_id"], "inserted", unique=True)
     outcome = (
         F.when(broken.isNotNull(), "invalid")
         .when(F.col("inserted"), "inserted")
@@ -113,7 +113,7 @@ def delete_rows(db: Database, table: str, changes: DataFrame) -> Effect:
     key = list(PRIMARY_KEYS[table])
     firsts = first_per_key(changes.select(*key, *ORDER), key, ORDER)
     deleted = materialise(firsts.join(db[table].select(*key), key))
-    judged = mark_found(changes, deleted, ["change_id"], "deleted")
+    judged = mark_found(changes, deleted, ["change_id"], "deleted", unique=True)
     outcome = F.when(F.col("deleted"), "deleted").otherwise("not_found")
     patch = Patch(remove=deleted.select(*key))
     return Effect(outcomes(judged, table, key[0], outcome), {table: patch})

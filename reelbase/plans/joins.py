@@ -59,9 +59,15 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner"
     return _join_by_sizes(left, right, [key], how, sizes)
 
 
-def mark_found(rows: DataFrame, table: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
-    """Add the boolean ``flag``: whether ``table``, which holds each key once, has the row's key."""
-    joined = lookup(rows, table.select(*on, F.lit(True).alias(flag)), on, "left")
+def mark_found(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], flag: str, *, unique: bool = False
+) -> DataFrame:
+    """Add the boolean ``flag``: whether ``table``, which holds each key once, has the row's key.
+
+    ``unique`` says that ``rows`` hold each key once too, so that none can be hot.
+    """
+    keys = table.select(*on, F.lit(True).alias(flag))
+    joined = rows.join(keys, list(on), "left") if unique else lookup(rows, keys, on, "left")
     return joined.withColumn(flag, F.col(flag).isNotNull())
 
 
@@ -88,7 +94,7 @@ def _join_by_sizes(
     left: DataFrame, right: DataFrame, keys: list[str], how: str, sizes: DataFrame
 ) -> DataFrame:
     grids = plan_grids(sizes)
-    if grids.isEmpty():
+    if grids is None:
         return _splittable_join(left, right, keys, how)
     return tiled_join(left, right, keys, how, grids)
 

@@ -47,19 +47,39 @@ def with_previous(
 
     ``order`` must tell the rows of a key apart. A hot key spans many slices.
     """
+    at_end = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
+    latest = F.last(value, ignorenulls=True)
+    sliced, in_slice = _with_carried(rows, key, order, at_end.alias(value), latest)
+    return sliced.select(*rows.columns, F.coalesce(in_slice, "_carried").alias(name))
+
+
+def with_earlier_total(
+    rows: DataFrame, key: str, order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows of the same non-null ``key``, or 0."""
+    sliced, in_slice = _with_carried(rows, key, order, F.sum(value).alias(value), F.sum(value))
+    total = F.zeroifnull(in_slice) + F.zeroifnull("_carried")
+    return sliced.select(*rows.columns, total.alias(name))
+
+
+def _with_carried(
+    rows: DataFrame, key: str, order: Sequence[str], at_end: Column, running: Column
+) -> tuple[DataFrame, Column]:
+    """Split a ``running`` aggregate of a key's earlier rows into two parts.
+
+    Returns the rows with the part of earlier slices as ``_carried``, and the part of the row's own
+    slice. ``at_end`` sums up one key in one slice, under the name that ``running`` reads.
+    """
     sliced = materialise(
         rows.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id())
     )
 
-    def latest_before(partition: Sequence[str], by: Sequence[str]) -> Column:
+    def before(partition: Sequence[str], by: Sequence[str]) -> Column:
         earlier = Window.partitionBy(*partition).orderBy(*by)
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-        return F.last(value, ignorenulls=True).over(earlier)
+        return running.over(earlier.rowsBetween(Window.unboundedPreceding, -1))
 
-    position = F.when(F.col(value).isNotNull(), F.struct(*order))
-    slice_ends = sliced.groupBy(key, "_slice").agg(F.max_by(value, position).alias(value))
-    carried = slice_ends.select(key, "_slice", latest_before([key], ["_slice"]).alias("_carried"))
+    slice_ends = sliced.groupBy(key, "_slice").agg(at_end)
+    carried = slice_ends.select(key, "_slice", before([key], ["_slice"]).alias("_carried"))
     # Only the first key of a slice can have begun earlier: at most one row per slice remains.
-    carried = F.broadcast(carried.dropna(subset="_carried"))
-    previous = F.coalesce(latest_before([key, "_slice"], order), "_carried")
-    return sliced.join(carried, [key, "_slice"], "left").select(*rows.columns, previous.alias(name))
+    carried = F.broadcast(carried.where(F.isnotnull("_carried")))
+    return sliced.join(carried, [key, "_slice"], "left"), before([key, "_slice"], order)

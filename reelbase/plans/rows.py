@@ -20,6 +20,12 @@ def has_null(columns: Sequence[str]) -> Column:
     return reduce(lambda a, b: a | b, map(F.isnull, columns))
 
 
+def one_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A table with one row of the given values."""
+    columns = (F.lit(value).alias(name) for name, value in values.items())
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a missing column is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
@@ -74,11 +80,16 @@ def repeat_rows(rows: DataFrame, copies: str, number: str) -> DataFrame:
     return pieces.withColumn(number, F.explode(F.sequence("_first", last))).drop("_first", copies)
 
 
+def row_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each distinct row whose copies differ, with the number gained or lost in ``copies``."""
+    signed = union_all([before.withColumn("_sign", F.lit(-1)), after.withColumn("_sign", F.lit(1))])
+    balances = signed.groupBy(*before.columns).agg(F.sum("_sign").alias("copies"))
+    return balances.where(F.col("copies") != 0)
+
+
 def same_rows(first: DataFrame, second: DataFrame) -> bool:
     """Whether both hold the same rows equally often."""
-    signed = union_all([first.withColumn("_sign", F.lit(1)), second.withColumn("_sign", F.lit(-1))])
-    balances = signed.groupBy(*first.columns).agg(F.sum("_sign").alias("_balance"))
-    return balances.where(F.col("_balance") != 0).isEmpty()
+    return row_differences(first, second).isEmpty()
 
 
 def row_counts(tables: Mapping[str, DataFrame], name: str, count: str) -> DataFrame:

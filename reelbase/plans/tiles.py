@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbase.plans.rows import has_null, task_count
-from reelbase.sources.scratch import materialise
 
 PAIRS_PER_TILE = 100_000
 TILES_PER_TASK = 4
@@ -20,8 +19,8 @@ TILES_PER_TASK = 4
 MAX_GRIDS = 50_000
 
 
-def plan_grids(sizes: DataFrame) -> DataFrame:
-    """The grid of each key that is too large for one tile.
+def plan_grids(sizes: DataFrame) -> DataFrame | None:
+    """The grid of each key that is too large for one tile, computed once; ``None`` without any.
 
     ``sizes`` holds each key's number of left rows as ``height``, and of right rows as ``width``.
     """
@@ -32,7 +31,9 @@ def plan_grids(sizes: DataFrame) -> DataFrame:
     grid_rows = F.least(F.ceil(F.sqrt(tiles * height / width)), tiles)
     large = sizes.where(tiles > 1).orderBy((height * width).desc()).limit(MAX_GRIDS)
     grids = large.withColumns({"_rows": grid_rows, "_columns": F.ceil(tiles / grid_rows)})
-    return grids.drop("height", "width")
+    grids = grids.drop("height", "width")
+    found = grids.toArrow()
+    return sizes.sparkSession.createDataFrame(found, grids.schema) if len(found) else None
 
 
 def tiled_join(
@@ -40,7 +41,7 @@ def tiled_join(
 ) -> DataFrame:
     """Join tile by tile. A semi or anti join needs grids of a single column."""
     tasks, tile = task_count(left.sparkSession), [*keys, "_row", "_column"]
-    grids = F.broadcast(materialise(grids))
+    grids = F.broadcast(grids)
     left = _deal(left, grids, keys, one="_row", every="_column")
     right = _deal(right.where(~has_null(keys)), grids, keys, one="_column", every="_row")
     paired = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile), tile, how)
@@ -61,12 +62,14 @@ def _deal(
     def length(axis: str) -> Column:
         return F.coalesce(f"{axis}s", F.lit(1)).alias(f"{axis}s")
 
+    sized = side.join(grids, list(keys), "left")
+    is_spread = F.isnotnull("_rows") | has_null(keys)
     # Dealing by position also separates identical rows. The local sort makes the positions
     # repeatable, so a task that is run again deals the same way.
-    ticket = F.xxhash64(F.monotonically_increasing_id())
-    ticketed = side.sortWithinPartitions(*side.columns).withColumn("_ticket", ticket)
+    spread = sized.where(is_spread).sortWithinPartitions(*side.columns)
+    spread = spread.withColumn("_ticket", F.xxhash64(F.monotonically_increasing_id()))
+    ticketed = spread.union(sized.where(~is_spread).withColumn("_ticket", F.lit(0)))
     # A null key matches nothing, so its rows may go anywhere.
     place = F.when(has_null(keys), F.col("_ticket")).otherwise(F.pmod("_ticket", length(one)))
     all_places = F.explode(F.sequence(F.lit(0), length(every) - 1))
-    sized = ticketed.join(grids, list(keys), "left")
-    return sized.select(*side.columns, place.alias(one), all_places.alias(every), length(every))
+    return ticketed.select(*side.columns, place.alias(one), all_places.alias(every), length(every))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from reelbase.plans import rows, tiles
 from reelbase.plans.joins import fan_out_join, lookup, rows_not_in, salted_lookup
-from reelbase.plans.ordering import sorted_by, with_previous, with_row_number
+from reelbase.plans.ordering import sorted_by, with_earlier_total, with_previous, with_row_number
 from reelbase.plans.parallel import for_each
 from reelbase.plans.rows import first_per_key, last_per_key, repeat_rows, row_counts, same_rows
 from reelbase.session import splits_hot_partitions
@@ -122,6 +122,13 @@ def test_previous_value_is_carried_across_slices(spark, as_if_large, gap):
     assert bag(with_previous(table, "key", ["id"], "value", "before")) == bag(expected)
 
 
+def test_earlier_total_is_carried_across_slices(spark, as_if_large):
+    table = hot_rows(spark, 30_000).dropna().withColumn("value", F.nullifzero(F.col("id") % 4))
+    earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    expected = table.withColumn("before", F.zeroifnull(F.sum("value").over(earlier)))
+    assert bag(with_earlier_total(table, "key", ["id"], "value", "before")) == bag(expected)
+
+
 def test_picked_rows_are_whole_and_sort_nulls_last(spark):
     table = spark.sql("VALUES (1, 5, 'b'), (1, 5, NULL), (1, 4, 'a'), (1, NULL, 'a') t(k, n, text)")
     assert rows_of(first_per_key(table, ["k"], ["n", "text"], ["n"])) == [(1, 5, "b")]
