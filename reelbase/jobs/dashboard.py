@@ -1,11 +1,13 @@
 """The single tables and charts of the dashboard, computed straight from the raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelbase.operators import filters as filtering
 from reelbase.operators import linking, overview, people, search
 from reelbase.operators.filters import DEFAULT_FILTERS, Filters
 from reelbase.operators.routines import register_view
+from reelbase.plans.rows import one_row
 from reelbase.sources.inputs import Inputs
 
 MERGED_VIEW = "merged_movies"
@@ -38,7 +40,7 @@ def filter_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     shown = ["movie_id", "movie_name", "year", "genre", "rating", "votes"]
     merged = linking.merge_by_title(
-        inputs["movie_listings"].select(*shown),
+        filtering.within_any_view(inputs["movie_listings"].select(*shown), inputs["saved_views"]),
         inputs["award_entries"].select("film", "nomid", "winner"),
     )
     kept = filtering.rows_per_view(merged, inputs["saved_views"])
@@ -118,16 +120,23 @@ def top_actors_by_wins(
     return people.top_actors_by_wins(actor_summary(spark, data_dir, filters=filters))
 
 
-def search_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The results of every saved title search."""
+def search_movies(spark: SparkSession, data_dir: str, *, text: str | None = None) -> DataFrame:
+    """The results of every saved title search, or of the one search ``text``."""
     inputs = Inputs(spark, data_dir)
-    return search.search_movies(inputs["movie_listings"], inputs["saved_views"])
+    return search.search_movies(inputs["movie_listings"], title_searches(inputs, text))
 
 
-def movie_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pick list of every saved title search: its labels and the movies they open."""
+def movie_labels(spark: SparkSession, data_dir: str, *, text: str | None = None) -> DataFrame:
+    """The pick list of every saved title search or of ``text``: labels and the movies they open."""
     inputs = Inputs(spark, data_dir)
-    return search.pick_lists(inputs["movie_listings"], inputs["saved_views"])
+    return search.pick_lists(inputs["movie_listings"], title_searches(inputs, text))
+
+
+def title_searches(inputs: Inputs, text: str | None) -> DataFrame:
+    """The saved views, or else a view 0 that searches for ``text``."""
+    if text is None:
+        return inputs["saved_views"]
+    return one_row(inputs.spark, view_id=F.lit(0).cast("bigint"), search_text=text)
 
 
 def linked_listings(inputs: Inputs, *columns: str) -> DataFrame:

@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelbase.plans.joins import lookup
 from reelbase.plans.ordering import sorted_by
 
 DEFAULT_YEAR_FROM = 2000
@@ -79,10 +80,20 @@ def rows_per_view(rows: DataFrame, views: DataFrame, *, winners_see_all: bool =
         & (~F.col("only_winners") | (F.col("winner") == 1))
         & ((F.size(selected) == 0) | _has_any_genre(selected))
     )
-    paired = rows.withColumn("_decade", _decade(F.col("year"))).join(spans, "_decade")
+    paired = lookup(rows.withColumn("_decade", _decade(F.col("year"))), spans, "_decade")
     return paired.where(sees_all | passes).select("view_id", *rows.columns, selected)
 
 
+def within_any_view(listings: DataFrame, views: DataFrame) -> DataFrame:
+    """The listings that reach the earliest year and the lowest rating that a saved view allows."""
+    loosest = F.struct(
+        F.min(F.coalesce("year_from", F.lit(DEFAULT_YEAR_FROM))).alias("year"),
+        F.min(F.coalesce("min_rating", F.lit(DEFAULT_MIN_RATING))).alias("rating"),
+    )
+    least = views.select(loosest).scalar()
+    return listings.where((F.col("year") >= least["year"]) & (F.col("rating") >= least["rating"]))
+
+
 def year_bounds(listings: DataFrame) -> DataFrame:
     """One row with the first and last release year; null if no listing has a year."""
     return listings.agg(F.min("year").alias("year_min"), F.max("year").alias("year_max"))

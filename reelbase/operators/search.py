@@ -7,11 +7,11 @@ from reelbase.functions.text import matches_search, movie_label
 from reelbase.operators.linking import TITLE, keyed_entries, keyed_listings, wins_per_title
 from reelbase.plans.joins import fan_out_join, lookup, rows_by_key
 from reelbase.plans.ordering import sorted_by
-from reelbase.plans.rows import first_per_key, last_per_key
+from reelbase.plans.rows import first_per_key, last_per_key, union_all
 from reelbase.sources.scratch import materialise
 
-# Up to this many searches are compiled into the scan. More are joined to the titles.
-MAX_INLINE_SEARCHES = 64
+# The searches that one pass over the titles answers. Every task holds them in memory.
+SEARCHES_PER_PASS = 10_000
 
 _CARD = ("movie_name", "year", "rating", "genre", "director", "star")
 
@@ -19,18 +19,23 @@ _CARD = ("movie_name", "year", "rating", "genre", "director", "star")
 def matching_listings(listings: DataFrame, views: DataFrame) -> DataFrame:
     """Each listing once per saved view whose ``search_text`` its name contains, ignoring case.
 
-    ``%`` and ``_`` are wildcards. A null or empty text runs no search.
+    ``%`` and ``_`` are wildcards. A null or empty text runs no search. The searches go to the
+    titles in blocks, so the titles are never shuffled.
     """
     searches = views.where(F.col("search_text") != "")
-    searches = searches.select("view_id", F.lower("search_text").alias("_text"))
-    titled = listings.withColumn("_title", F.lower("movie_name"))
-    few = searches.limit(MAX_INLINE_SEARCHES + 1).collect()
-    if len(few) > MAX_INLINE_SEARCHES:
-        return _joined_on_fragments(titled, searches).select("view_id", *listings.columns)
+    passes = 1 + searches.count() // SEARCHES_PER_PASS
+    text = F.lower("search_text")
+    plain_part = F.regexp_extract(text, "[^%_]+", 0)
+    search = F.struct("view_id", text.alias("_text"), plain_part.alias("_part"))
+    titled, title = listings.withColumn("_title", F.lower("movie_name")), F.col("_title")
+    matches = title.contains(F.col("_part")) & matches_search(title, F.col("_text"))
 
-    hits = (F.when(matches_search(F.col("_title"), F.lit(text)), view) for view, text in few)
-    found = F.explode(F.array(*hits).cast("array<bigint>")).alias("view_id")
-    return titled.select(found, *listings.columns).where(F.isnotnull("view_id"))
+    def one_pass(number: int) -> DataFrame:
+        block = searches.where(F.pmod(F.hash("view_id"), F.lit(passes)) == number)
+        offered = titled.withColumn("_block", block.select(F.collect_list(search)).scalar())
+        return offered.select(*titled.columns, F.inline("_block")).where(matches)
+
+    return union_all(map(one_pass, range(passes))).select("view_id", *listings.columns)
 
 
 def search_movies(listings: DataFrame, views: DataFrame) -> DataFrame:
@@ -83,20 +88,3 @@ def details_page(listings: DataFrame, entries: DataFrame, views: DataFrame) -> D
     cards = movie_details(listings, movie_ids).join(wins, "movie_id", "left")
     page = lookup(picks, cards, "movie_id", "left").fillna({"oscar_wins": 0})
     return page.select(*picks.columns, "rating", "genre", "director", "star", "oscar_wins")
-
-
-def _joined_on_fragments(titled: DataFrame, searches: DataFrame) -> DataFrame:
-    """Match many searches by an equi-join on a fragment that every match must contain.
-
-    A search names three plain characters in a row, failing that one, and failing that the empty
-    text. A title offers all its fragments of these lengths.
-    """
-    triple, single = (F.regexp_extract("_text", plain, 0) for plain in ("[^%_]{3}", "[^%_]"))
-    needed = searches.withColumn("_fragment", F.coalesce(F.nullif(triple, F.lit("")), single))
-    fragments = F.concat(
-        F.regexp_extract_all("_title", F.lit("(?s)(?=(.{3})).")),
-        F.split("_title", ""),
-        F.array(F.lit("")),
-    )
-    offered = titled.withColumn("_fragment", F.explode(F.array_distinct(fragments)))
-    return offered.join(needed, "_fragment").where(matches_search(F.col("_title"), F.col("_text")))
