@@ -4,8 +4,9 @@ The method raises the modularity of the actor network with the two moves of Blon
 unfolding of communities in large networks" (2008), taken in turn: whole communities merge, and
 then single stars change community.
 
-Links are never listed. Each movie instead votes for the two communities that are strongest in its
-cast, so a step costs a few rows per credit. Weighing the votes against chance keeps the most
+Links are never listed. Each cast instead nominates its strongest communities, and each mover
+shortlists the most promising of its nominees. These and its own community are then weighed by all
+their links, so a step costs a few rows per credit. Weighing the links against chance keeps the most
 prolific stars from drawing everybody into one circle.
 """
 
@@ -18,8 +19,12 @@ from reelbase.operators.network import star_strengths
 from reelbase.plans.joins import lookup
 from reelbase.sources.scratch import materialise
 
-# The search ends once the merges of a cycle bring less than this share of what all merges brought.
-MIN_PROGRESS = 0.05
+# The search ends once a cycle raises the modularity by less than this share of it.
+MIN_PROGRESS = 0.03
+NOMINEES_PER_CAST = 4
+SHORTLIST = 2
+
+_MOVER = ("mover", "strength", "community", "volume")
 
 
 def communities(credits: DataFrame, min_progress: float = MIN_PROGRESS) -> DataFrame:
@@ -34,15 +39,16 @@ def communities(credits: DataFrame, min_progress: float = MIN_PROGRESS) -> DataF
     stars = stars.withColumn("community", F.col("star_id"))
     total_strength = stars.agg(F.sum("strength")).first()[0] or 1
 
-    gained = 0.0
+    best, best_score = stars, -1.0
     for cycle in count():
-        merges = materialise(_merges(_seats(credits, stars), total_strength, 2 * cycle))
-        stars = materialise(_merged(stars, merges))
-        stars = materialise(_moved(_seats(credits, stars), total_strength, 2 * cycle + 1))
-        gain = merges.agg(F.sum("gain")).first()[0] or 0.0
-        gained += gain
-        if gain <= min_progress * gained:
-            return _described(credits, stars)
+        tallies = materialise(_tallies(_seats(credits, stars)))
+        score = _modularity(tallies, total_strength)
+        if score - best_score <= min_progress * abs(score):
+            return _described(credits, stars if score > best_score else best)
+        best, best_score = stars, score
+        merges = materialise(_merges(tallies, total_strength, 2 * cycle))
+        seats = materialise(_seats(credits, materialise(_merged(stars, merges))))
+        stars = materialise(_moved(seats, total_strength, 2 * cycle + 1))
 
 
 def _seats(credits: DataFrame, stars: DataFrame) -> DataFrame:
@@ -56,13 +62,20 @@ def _tallies(seats: DataFrame) -> DataFrame:
     return seats.groupBy("movie_id", "community", "volume").agg(F.count("*").alias("tally"))
 
 
-def _merges(seats: DataFrame, total_strength: int, seed: int) -> DataFrame:
+def _modularity(tallies: DataFrame, total_strength: int) -> float:
+    """The share of link weight within communities, less the share that chance would put there."""
+    tally, volume = F.col("tally"), F.col("volume").cast("decimal(19, 0)")
+    circles = tallies.groupBy("community", "volume").agg(F.sum(tally * (tally - 1)).alias("inside"))
+    inside, squares = circles.agg(F.sum("inside"), F.sum(volume * volume)).first()
+    return (inside or 0) / total_strength - int(squares or 0) / total_strength**2
+
+
+def _merges(tallies: DataFrame, total_strength: int, seed: int) -> DataFrame:
     """The communities that join a ``target``. Only the smaller moves, so no two swap places."""
-    tallies = _tallies(seats)
     movers = tallies.withColumns({"mover": F.col("community"), "strength": F.col("volume")})
     choices = _best_targets(movers, tallies, total_strength, seed)
     is_smaller = F.struct("volume", "community") < F.struct("target_volume", "target")
-    return choices.where(is_smaller).select("community", "target", "gain")
+    return choices.where(is_smaller).select("community", "target")
 
 
 def _merged(stars: DataFrame, merges: DataFrame) -> DataFrame:
@@ -76,7 +89,7 @@ def _merged(stars: DataFrame, merges: DataFrame) -> DataFrame:
 def _moved(seats: DataFrame, total_strength: int, seed: int) -> DataFrame:
     """The stars, each in the community that suits it best."""
     movers = seats.withColumns({"mover": F.col("star_id"), "tally": F.lit(1)})
-    choices = _best_targets(movers, _tallies(seats), total_strength, seed)
+    choices = _best_targets(movers, materialise(_tallies(seats)), total_strength, seed)
     return choices.select("mover", "strength", "target").toDF("star_id", "strength", "community")
 
 
@@ -87,30 +100,32 @@ def _best_targets(
 
     ``movers`` has a row for each movie of a star or community, with its ``tally`` in that cast.
     """
-    strongest = Window.partitionBy("movie_id").orderBy(
-        F.desc("tally"), F.xxhash64("community", F.lit(seed)), "community"
-    )
-    votes = tallies.withColumn("place", F.row_number().over(strongest)).where(F.col("place") <= 2)
-    votes = votes.drop("place").toDF("movie_id", "target", "target_volume", "target_tally")
-
-    at_home = F.col("target") == F.col("community")
-    tally, strength, own = F.col("tally"), F.col("strength"), at_home.cast("int")
-    mover = ["mover", "strength", "community", "volume"]
-    pulls = lookup(movers, votes, "movie_id").groupBy(*mover, "target", "target_volume")
-    pulls = pulls.agg(F.sum(tally * (F.col("target_tally") - own * tally)).alias("links"))
-
-    def option(links: Column, stays: Column, target: str, volume: str) -> Column:
-        expected = strength / total_strength * (F.col(volume) - stays.cast("int") * strength)
-        return F.struct(
-            (links - expected).alias("gain"),
-            stays.alias("stays"),
-            F.col(target).alias("target"),
-            F.col(volume).alias("target_volume"),
-        )
-
-    voted_for = F.max(option(F.col("links"), at_home, "target", "target_volume"))
-    best = F.greatest(voted_for, option(F.lit(0), F.lit(True), "community", "volume"))
-    return pulls.groupBy(*mover).agg(best.alias("best")).select(*mover, "best.*")
+    present = tallies.toDF("movie_id", "target", "target_volume", "target_tally")
+    stays = F.col("target") == F.col("community")
+    tally, strength, own = F.col("tally"), F.col("strength"), stays.cast("int")
+
+    def gains(meetings: DataFrame) -> DataFrame:
+        links = F.sum(tally * (F.col("target_tally") - own * tally))
+        expected = strength / total_strength * (F.col("target_volume") - own * strength)
+        by_target = meetings.groupBy(*_MOVER, "target", "target_volume")
+        return by_target.agg((links - expected).alias("gain"))
+
+    lot = F.xxhash64("target", F.lit(seed))
+    nominees = _top(present, "movie_id", NOMINEES_PER_CAST, F.desc("target_tally"), lot)
+    rough = gains(lookup(movers, nominees, "movie_id").where(~stays))
+    shortlists = _top(rough, "mover", SHORTLIST, F.desc("gain"), lot).groupBy("mover")
+    listed = lookup(movers, shortlists.agg(F.collect_list("target").alias("away")), "mover", "left")
+    options = F.array_append(F.coalesce("away", F.array()), F.col("community"))
+    asked = listed.withColumn("target", F.explode(options))
+    exact = gains(lookup(asked, present, ["movie_id", "target"]))
+    best = F.max(F.struct("gain", stays.alias("stays"), "target", "target_volume"))
+    return exact.groupBy(*_MOVER).agg(best.alias("best")).select(*_MOVER, "best.*")
+
+
+def _top(rows: DataFrame, key: str, size: int, *order: Column) -> DataFrame:
+    """The first rows of each key. Every task sends only its own first ones, however hot the key."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order, "target"))
+    return rows.withColumn("place", place).where(F.col("place") <= size).drop("place")
 
 
 def _described(credits: DataFrame, stars: DataFrame) -> DataFrame:

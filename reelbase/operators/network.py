@@ -1,7 +1,7 @@
 """The actor network, in which two stars are linked by every movie they share.
 
-All functions take the distinct credits ``(movie_id, star_id)``. Only :func:`costar_links` lists the
-links, because they are its result. The others pass values from stars to movies and back, so a
+All functions take the distinct credits ``(movie_id, star_id)``. Only :func:`costar_links` lists all
+links, because they are its result. The iterations pass values from stars to movies and back, so a
 step costs one row per credit however large a cast is. Each step's state is written to the shared
 folder, which keeps plans short and lets a job outlive its executors.
 """
@@ -56,26 +56,24 @@ def components(credits: DataFrame) -> DataFrame:
 def separation(credits: DataFrame) -> DataFrame:
     """Each star's fewest links to the most credited star; null where no path exists.
 
-    The search goes breadth first until nobody new is reached. The credits of a reached movie are
-    dropped, so each level works on less than the one before.
+    The search goes breadth first until nobody new is reached. A level's co-stars lie in the level
+    before it, in itself or in the next, so each step writes only the stars that it reaches.
     """
     credits = materialise(credits)
     stars = materialise(credits.groupBy("star_id").count())
-    centre = stars.orderBy(F.desc("count"), "star_id").limit(1).select("star_id")
+    centre = materialise(stars.orderBy(F.desc("count"), "star_id").limit(1).select("star_id"))
 
-    unexplored, frontier, levels = credits, centre, []
+    previous, frontier, levels = centre, centre, []
     for distance in count():
         levels.append(frontier.withColumn("separation", F.lit(distance)))
-        if len(levels) > _LEVELS_PER_TABLE:
-            levels = [materialise(union_all(levels))]
-        marked = mark_found(unexplored, frontier, ["star_id"], "in_frontier")
-        movies = marked.where("in_frontier").select("movie_id").distinct()
-        marked = mark_found(marked.where(~F.col("in_frontier")), movies, ["movie_id"], "reached")
-        marked = materialise(marked.select("movie_id", "star_id", "reached"))
-        if marked.where("reached").isEmpty():
+        if (distance + 1) % _LEVELS_PER_TABLE == 0:
+            levels[-_LEVELS_PER_TABLE:] = [materialise(union_all(levels[-_LEVELS_PER_TABLE:]))]
+        movies = materialise(rows_by_key(credits, frontier).select("movie_id").distinct())
+        costars = rows_by_key(credits, movies).select("star_id").distinct()
+        reached = materialise(costars.join(frontier.union(previous), "star_id", "left_anti"))
+        if reached.isEmpty():
             break
-        frontier = marked.where("reached").select("star_id").distinct()
-        unexplored = marked.where(~F.col("reached")).drop("reached")
+        previous, frontier = frontier, reached
 
     distances = stars.join(union_all(levels), "star_id", "left")
     return distances.select("star_id", centre.scalar().alias("centre_id"), "separation")

@@ -1,8 +1,6 @@
-"""Who worked with whom, without pairing up everybody in a person's largest cast.
+"""Who worked with whom, without pairing up everybody in a very large cast.
 
 One movie id can gather a cast of any size, and pairing up its members costs the square of that.
-So each person's largest movie is set aside. Partners are listed from the person's other movies,
-and the largest one is only probed for those partners.
 """
 
 from pyspark.sql import DataFrame
@@ -15,9 +13,15 @@ from reelbase.sources.scratch import materialise
 
 MIN_SHARED_MOVIES = 2
 
+# Co-stars are listed one by one in casts up to this size, and counted by groups in larger ones.
+SMALL_CAST = 128
+
 
 def director_star_partnerships(db: Database) -> DataFrame:
-    """Directors and stars who share at least two movies, with those movies' ratings and wins."""
+    """Directors and stars who share at least two movies, with those movies' ratings and wins.
+
+    Partners are listed from all but a director's largest movie, which is only probed for them.
+    """
     casts = materialise(db["movie_stars"])
     directed = db["movie_directors"].withColumnRenamed("director_id", "person_id")
     # Of two shared movies, at least one is not the director's largest.
@@ -36,17 +40,30 @@ def director_star_partnerships(db: Database) -> DataFrame:
 
 
 def costar_counts(casts: DataFrame) -> DataFrame:
-    """The exact number of distinct ``costars`` of every star in the distinct credits ``casts``."""
-    credits = _with_largest_movie(casts.withColumnRenamed("star_id", "person_id"), casts)
-    largest = credits.where(F.col("movie_id") == F.col("largest.movie_id"))
-    further = _to_probe(_partners_elsewhere(credits, casts)).join(
-        casts, ["movie_id", "star_id"], "left_anti"
-    )
-    counts = largest.select("person_id", (F.col("largest.cast_size") - 1).alias("costars")).union(
-        further.select("person_id", F.lit(1))
-    )
-    by_star = counts.groupBy(F.col("person_id").alias("star_id"))
-    return by_star.agg(F.sum("costars").alias("costars"))
+    """The exact number of distinct ``costars`` of every star in the distinct credits ``casts``.
+
+    Stars with the same set of large movies form a *troupe*. Troupes that share a movie know each
+    other whole, so they are paired up instead of their stars. Small casts add the other co-stars.
+    """
+    sizes = casts.groupBy("movie_id").agg((F.count("*") > SMALL_CAST).alias("large"))
+    sized = materialise(lookup(casts, sizes, "movie_id"))
+    digest = (F.bit_xor(F.xxhash64(F.lit(half), "movie_id")).alias(half) for half in "ab")
+    troupes = sized.where("large").groupBy("star_id").agg(F.struct(*digest).alias("troupe"))
+    seats = materialise(lookup(sized, troupes, "star_id", "left"))
+
+    parts = seats.where("large").groupBy("movie_id", "troupe").agg(F.count("*").alias("stars"))
+    others = parts.withColumnRenamed("troupe", "other_troupe")
+    known = fan_out_join(parts.drop("stars"), others, "movie_id").drop("movie_id").distinct()
+    known = materialise(known)
+    through_large = lookup(troupes, known.groupBy("troupe").agg(F.sum("stars")), "troupe")
+
+    small = seats.where(~F.col("large")).drop("large")
+    others = small.withColumnsRenamed({"star_id": "other", "troupe": "other_troupe"})
+    pairs = fan_out_join(small, others, "movie_id").drop("movie_id").distinct()
+    through_small = lookup(pairs, known, ["troupe", "other_troupe"], "left_anti")
+
+    met = through_small.select("star_id", F.lit(1).alias("met")).union(through_large.drop("troupe"))
+    return met.groupBy("star_id").agg((F.sum("met") - 1).alias("costars"))
 
 
 def _with_largest_movie(credits: DataFrame, casts: DataFrame) -> DataFrame:

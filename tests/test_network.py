@@ -94,6 +94,39 @@ def test_a_giant_cast_is_never_paired_up(spark):
     assert pairs == [(d, s, 2, 7.55, 1) for d in ("ds1", "ds2") for s in ("s1", "s2")]
 
 
+def test_two_overlapping_giant_casts_are_never_paired_up(spark):
+    first, second = (
+        spark.range(start, start + 200_000).selectExpr(f"'g{start}' AS movie_id", "'s' || id")
+        for start in (0, 50_000)
+    )
+    casts = credits_of(spark, [["s1", "s2", "s249999", "outsider"]]).union(first).union(second)
+    counts = dict(rows_of(partners.costar_counts(casts).groupBy("costars").count()))
+    assert counts == {249_999: 150_000, 199_999: 99_997, 200_001: 2, 200_002: 1, 3: 1}
+
+
+def test_costars_are_exact_with_many_large_casts(spark, monkeypatch):
+    monkeypatch.setattr(partners, "SMALL_CAST", 4)
+    draw, stars = random.Random(6), [f"s{number}" for number in range(150)]
+    credits = credits_of(spark, [draw.sample(stars, draw.randint(2, 9)) for _ in range(60)])
+    expected = Counter(star for star, _ in link_weights(credits))
+    assert dict(rows_of(partners.costar_counts(credits))) == expected
+
+
+@pytest.mark.parametrize("rivals, home", [(2, "alone"), (6, "steady")])
+def test_a_star_ends_in_a_community_that_leads_in_none_of_its_casts(spark, rivals, home):
+    casts = [
+        ["star", "steady-1", "steady-2"]
+        + [f"c{movie}.{rival}-{member}" for rival in range(rivals) for member in range(3)]
+        for movie in range(8)
+    ]
+    credits = credits_of(spark, [*casts, [f"far-{number}" for number in range(100)]])
+    circle = F.expr(f"if(star_id = 'star', '{home}', substring_index(star_id, '-', 1))")
+    stars = network.star_strengths(credits).select("star_id", "strength", circle.alias("community"))
+    total = sum(link_weights(credits).values())
+    moved = communities._moved(communities._seats(credits, stars), total, seed=0)
+    assert dict(rows_of(moved, "star_id", "community"))["star"] == "steady"
+
+
 def test_communities_recover_troupes_that_a_celebrity_connects(spark):
     draw, casts = random.Random(5), []
     troupes = [[f"t{troupe}-{member}" for member in range(15)] for troupe in range(12)]
