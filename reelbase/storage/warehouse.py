@@ -4,8 +4,9 @@ Spark writes every result to a new folder ``ROOT/TABLE/ID``. A small JSON file i
 then lists the folders that make up each table. Readers follow the newest list, so they never see
 the output of a job that stopped half-way, and nothing they are reading is ever overwritten.
 
-A patch adds a folder of new rows or of removed keys, so it costs what it changes and not what the
-table holds. Folders that the newest list no longer names stay until somebody expires them.
+A table is nothing but the plain Parquet rows of its folders. New rows add a folder. A table that
+loses rows by key is partitioned by a hash of that key, and only the touched partitions are written
+anew. Folders that the newest list no longer names stay until somebody expires them.
 """
 
 import hashlib
@@ -14,10 +15,12 @@ import logging
 import threading
 import uuid
 from collections.abc import Callable, Mapping
-from itertools import groupby
+from dataclasses import dataclass
 from typing import Any
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelbase.plans.parallel import for_each
@@ -28,9 +31,25 @@ from reelbase.sources.scratch import new_folder
 
 logger = logging.getLogger(__name__)
 
-# A patched table is rewritten as one folder rather than outgrow these limits.
+# A table is written anew as one folder rather than be appended to beyond this many.
 MAX_FOLDERS = 256
-MAX_REMOVALS = 8
+PARTITION_BYTES = 64 * 2**20
+
+_PART = "part"
+
+
+@dataclass(frozen=True)
+class NewFolders:
+    """Rows to append to a table, which :meth:`Warehouse.write_split` has written already."""
+
+    schema: StructType
+    folders: list[str]
+
+
+Change = DataFrame | Patch | NewFolders
+Watcher = Callable[["Warehouse", list[str]], None]
+
+_watchers: WeakKeyDictionary[SparkSession, tuple[str, Watcher]] = WeakKeyDictionary()
 
 
 class ConcurrentCommit(RuntimeError):
@@ -74,28 +93,42 @@ class Warehouse:
 
     def folders(self, name: str) -> list[str]:
         """The folders that make up a table, oldest first."""
-        return [self._url(part) for part in self._state["tables"][name]["parts"]]
+        return [self._url(folder) for folder in self._state["tables"][name]["folders"]]
+
+    def newest_rows(self, name: str) -> DataFrame:
+        """The rows that were last appended to a table, or all if none were."""
+        table = self._state["tables"][name]
+        return self._read({**table, "folders": table["folders"][-1:]})
 
     def fingerprint(self, *names: str) -> str:
         """A text that changes whenever one of the tables does."""
-        parts = json.dumps([self._state["tables"][name]["parts"] for name in names])
-        return hashlib.sha256(parts.encode()).hexdigest()
+        folders = json.dumps([self._state["tables"][name]["folders"] for name in names])
+        return hashlib.sha256(folders.encode()).hexdigest()
 
     def mark(self, name: str) -> Any:
         """A JSON value that a job committed with its tables, such as the input it has handled."""
         return self._state["marks"].get(name)
 
+    def watch(self, watcher: Watcher) -> None:
+        """Call ``watcher`` with the new state and the changed tables after every commit here.
+
+        It sees the commits of this Spark session, and replaces the session's earlier watcher.
+        """
+        _watchers[self.spark] = self.root.url, watcher
+
     def commit(
         self,
-        changes: Mapping[str, DataFrame | Patch],
+        changes: Mapping[str, Change],
         *,
         marks: Mapping[str, Any] | None = None,
         check: Callable[[dict[str, DataFrame]], None] | None = None,
+        keep_as: Mapping[str, str] | None = None,
     ) -> None:
         """Replace each named table by a DataFrame or patch it, all in one step.
 
         ``check`` gets the changed tables as they were written, before any reader does. If it
-        raises, the warehouse stays as it was.
+        raises, the warehouse stays as it was. ``keep_as`` maps tables to the names under which
+        their rows from before the commit stay readable.
         """
         written: list[str] = []
         try:
@@ -109,7 +142,24 @@ class Warehouse:
             for folder in written:
                 (self.root / folder).remove()
             raise
-        self._publish(tables, marks or {})
+        kept = {new: self._state["tables"][old] for old, new in (keep_as or {}).items()}
+        self._publish(tables | kept, marks or {})
+        url, watcher = _watchers.get(self.spark, (None, None))
+        if url == self.root.url:
+            watcher(self, list(tables))
+
+    def write_split(
+        self, prefix: str, rows: DataFrame, side: Column, columns: Mapping[str, list[str]]
+    ) -> dict[str, NewFolders]:
+        """Write each row for the table ``prefix/side``, all in one pass, ready to be committed."""
+        parent = f"{prefix}/{uuid.uuid4().hex}"
+        folders = self._write_partitions(rows.withColumn(_PART, side), parent)
+        return {
+            f"{prefix}/{name}": NewFolders(
+                rows.select(*own).schema, [one for one in folders if _partition(one) == name]
+            )
+            for name, own in columns.items()
+        }
 
     def refresh(self, builders: Mapping[str, Callable[[], DataFrame]], source: str) -> None:
         """Build the tables that were not yet built from the input state named by ``source``.
@@ -123,41 +173,66 @@ class Warehouse:
         stale = [name for name in builders if self.mark(f"{name}.source") != source]
         for_each(self.spark, stale, build)
 
-    def _stage(self, name: str, change: DataFrame | Patch, written: list[str]) -> dict:
-        """Write one table's change to new folders and describe the resulting table."""
-
-        def write(rows: DataFrame, removes: list[str] | None = None) -> dict:
-            part = {"folder": f"{name}/{uuid.uuid4().hex}", "removes": removes}
-            written.append(part["folder"])
-            rows.write.parquet(self._url(part))
-            return part
-
-        def replaced_by(rows: DataFrame) -> dict:
-            return {"schema": rows.schema.jsonValue(), "parts": [write(rows)]}
-
-        if not isinstance(change, Patch):
-            return replaced_by(change)
-        if name not in self and change.add is not None:
-            return replaced_by(change.add)
-        table = self._state["tables"][name]
-        parts = list(table["parts"])
-        removals = sum(1 for part in parts if part["removes"])
-        if len(parts) >= MAX_FOLDERS or removals >= MAX_REMOVALS:
-            return replaced_by(change.apply(self[name]))
-        if change.remove is not None and not change.remove.isEmpty():
-            parts.append(write(change.remove, removes=change.remove.columns))
-        if change.add is not None:
-            parts.append(write(with_schema(change.add, StructType.fromJson(table["schema"]))))
-        return {**table, "parts": parts}
+    def _stage(self, name: str, change: Change, written: list[str]) -> dict:
+        """Write one table's change to a new folder and describe the resulting table."""
+        folder = f"{name}/{uuid.uuid4().hex}"
+        written.append(folder)
+        if isinstance(change, DataFrame):
+            change.write.parquet(self._url(folder))
+            return {"schema": change.schema.jsonValue(), "folders": [folder]}
+
+        added = change.add if isinstance(change, Patch) else change
+        table = self._state["tables"].get(name)
+        table = table or {"schema": added.schema.jsonValue(), "folders": []}
+        if isinstance(change, NewFolders):
+            new = change.folders
+        elif change.remove is not None:
+            return self._with_partitions_replaced(table, change, folder)
+        else:
+            rows = with_schema(added, StructType.fromJson(table["schema"]))
+            new = self._write_partitions(rows.withColumn(_PART, F.lit("all")), folder)
+        grown = {"schema": table["schema"], "folders": table["folders"] + new} if new else table
+        if new and len(grown["folders"]) > MAX_FOLDERS:
+            return self._stage(name, self._read(grown), written)
+        return grown
+
+    def _with_partitions_replaced(self, table: dict, patch: Patch, folder: str) -> dict:
+        """Write anew the partitions that a patch touches.
+
+        All are written if the table is not partitioned by the patch's key or has outgrown them.
+        """
+        key, folders = patch.remove.columns, table["folders"]
+        wanted = 1 + sum((self.root / one).size() for one in folders) // PARTITION_BYTES
+        fits = table.get("key") == key and wanted <= 2 * table["partitions"]
+        partitions = table["partitions"] if fits else wanted
+        partition = F.pmod(F.xxhash64(*key), F.lit(partitions)).cast("string")
+
+        keys = patch.remove if patch.add is None else patch.remove.union(patch.add.select(*key))
+        touched = {number for (number,) in keys.select(partition).distinct().collect()}
+        if not touched:
+            return table
+        kept = [one for one in folders if fits and _partition(one) not in touched]
+        rows = patch.apply(self._read({**table, "folders": sorted({*folders} - {*kept})}))
+        rows = rows.withColumn(_PART, partition).hint("rebalance", _PART)
+        new = self._write_partitions(rows, folder)
+        return {**table, "key": key, "partitions": partitions, "folders": kept + new}
+
+    def _write_partitions(self, rows: DataFrame, parent: str) -> list[str]:
+        """Write a folder for each partition that has rows."""
+        location = self.root / parent
+        rows.write.partitionBy(_PART).parquet(location.url)
+        names = sorted(name for name in location.names() if name.startswith(f"{_PART}="))
+        if not names:
+            location.remove()
+        return [f"{parent}/{name}" for name in names]
 
     def _read(self, table: dict) -> DataFrame:
         schema = StructType.fromJson(table["schema"])
-        result = None
-        for key, parts in groupby(table["parts"], lambda part: part["removes"]):
-            rows = self.spark.read.schema(schema).parquet(*map(self._url, parts))
-            patch = Patch(remove=rows.select(*key)) if key else Patch(add=rows)
-            result = rows if result is None else patch.apply(result)
-        return result
+        if not table["folders"]:
+            return empty_table(self.spark, schema)
+        # This option keeps Spark from reading the folders' names as a column.
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(self._url, table["folders"]))
 
     def _publish(self, tables: dict, marks: Mapping) -> None:
         with self._lock:
@@ -177,5 +252,9 @@ class Warehouse:
     def _commit_file(self, version: int) -> Location:
         return self._commits / f"{version:010d}.json"
 
-    def _url(self, part: dict) -> str:
-        return f"{self.root.url}/{part['folder']}"
+    def _url(self, folder: str) -> str:
+        return f"{self.root.url}/{folder}"
+
+
+def _partition(folder: str) -> str:
+    return folder.rpartition("=")[2]

@@ -26,13 +26,30 @@ def test_patches_apply_in_order(spark, store):
     assert ids(Warehouse(spark, store)["t"]) == [0, 2, 8]
 
 
-def test_piled_up_removals_are_folded_into_the_table(spark, store, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_REMOVALS", 2)
+def test_a_removal_rewrites_only_the_partitions_it_touches(spark, store, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "PARTITION_BYTES", 10_000)
     warehouse = Warehouse(spark, store)
-    warehouse.commit({"t": spark.range(5)})
-    for gone in range(3):
-        warehouse.commit({"t": Patch(remove=spark.range(gone, gone + 1))})
-    assert ids(warehouse["t"]) == [3, 4]
+    warehouse.commit({"t": spark.range(20_000)})
+    warehouse.commit({"t": Patch(remove=spark.range(1))})
+    before = warehouse.folders("t")
+    warehouse.commit({"t": Patch(remove=spark.range(1, 2))})
+    assert ids(warehouse["t"]) == list(range(2, 20_000))
+    assert len(before) > 4 and len(set(before) - set(warehouse.folders("t"))) == 1
+
+
+def test_no_rows_add_no_folder(spark, store):
+    warehouse, nothing = Warehouse(spark, store), spark.range(3).where("id > 5")
+    warehouse.commit({"t": Patch(add=nothing)})
+    warehouse.commit({"t": Patch(add=nothing, remove=nothing)})
+    assert ids(warehouse["t"]) == warehouse.folders("t") == list(Path(store).glob("t/*")) == []
+
+
+def test_piled_up_folders_are_gathered_into_one(spark, store, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 2)
+    warehouse = Warehouse(spark, store)
+    for number in range(3):
+        warehouse.commit({"t": Patch(add=spark.range(number, number + 1))})
+    assert ids(warehouse["t"]) == [0, 1, 2]
     assert len(warehouse.folders("t")) == 1
 
 
