@@ -3,14 +3,20 @@
 The table ``change_outcomes`` records what became of every change. It is committed together with
 the changed tables, the audit log and the quarantine ``refused_changes``. So a change is either
 applied, logged and recorded, or none of these, and a recorded change is never taken again.
+
+A change that arrives after later ones were applied is put in its place by
+:mod:`reelbase.jobs.history`. Tables, outcomes and quarantine then equal those of a single run, and
+the outcomes that were replaced move to ``superseded_outcomes``. The audit log is never rewritten:
+it gains the entries still owed, and keeps that of an insert which a late change has undone.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelbase.jobs.history import History, Operator
 from reelbase.jobs.stored import stored_database
 from reelbase.operators import audit
 from reelbase.operators.changes import Effect
@@ -26,19 +32,22 @@ from reelbase.sources.scratch import materialise, scratch_scope
 from reelbase.storage.warehouse import Warehouse
 
 OUTCOMES, QUARANTINE, LOG = "change_outcomes", "refused_changes", "audit_log"
+SUPERSEDED = "superseded_outcomes"
 
 
 @dataclass(frozen=True)
 class Step:
     """Hands the changes of ``feed`` with one of ``actions`` to ``operator``, which uses ``tables``.
 
-    With ``other_actions``, it hands over those with none of ``actions`` instead.
+    With ``other_actions``, it hands over those with none of ``actions`` instead. A step whose
+    changes give the same result in any order needs no ``history``.
     """
 
     feed: str
     actions: tuple[str, ...]
-    operator: Callable[[Database, DataFrame], Effect]
+    operator: Operator
     tables: tuple[str, ...] = ()
+    history: History | None = None
     other_actions: bool = False
 
     def changes(self, feeds: Tables) -> DataFrame:
@@ -58,10 +67,15 @@ def prepare(inputs: Inputs, warehouse: Warehouse, steps: Sequence[Step]) -> Data
     A new audit log starts from the input folder's ``audit_log`` if there is one.
     """
     tables = {table for step in steps for table in step.tables}
-    if LOG in tables and LOG not in warehouse:
-        history = inputs[LOG] if LOG in inputs else empty_table(warehouse.spark, INPUTS[LOG])
-        warehouse.commit({LOG: history})
-    return stored_database(inputs, warehouse, tables - {LOG})
+
+    def start_log() -> None:
+        if LOG in tables and LOG not in warehouse:
+            entries = inputs[LOG] if LOG in inputs else empty_table(warehouse.spark, INPUTS[LOG])
+            warehouse.commit({LOG: entries}, check=require_keys)
+
+    loads = start_log, lambda: stored_database(inputs, warehouse, tables - {LOG})
+    for_each(warehouse.spark, loads, lambda load: load())
+    return Database(warehouse)
 
 
 def apply_feeds(inputs: Inputs, warehouse: Warehouse, steps: Sequence[Step]) -> None:
@@ -71,46 +85,90 @@ def apply_feeds(inputs: Inputs, warehouse: Warehouse, steps: Sequence[Step]) ->
     """
     prepare(inputs, warehouse, steps)
     with scratch_scope(warehouse.spark):
-        patches = pending_patches(inputs, warehouse, steps)
-        if not patches:
+        changes = pending_changes(inputs, warehouse, steps)
+        if not changes:
             return
+        removing = {
+            name: change
+            for name, change in changes.items()
+            if isinstance(change, Patch) and change.remove is not None
+        }
 
         def check(written: dict[str, DataFrame]) -> None:
+            if LOG in written:
+                highest = audit.highest_id(warehouse.newest_rows(LOG))
+                written[LOG] = written[LOG].where(F.col("log_id") > highest)
             require_keys(written)
-            for name, patch in patches.items():
+            for name, patch in removing.items():
                 if patch.add is None:
                     _require_removed(name, written[name], patch)
 
-        changes = {
-            name: patch if patch.remove is None else patch.apply(warehouse[name])
-            for name, patch in patches.items()
-        }
-        warehouse.commit(changes, check=check)
+        rewritten = {name: patch.apply(warehouse[name]) for name, patch in removing.items()}
+        warehouse.commit(changes | rewritten, check=check)
 
 
-def pending_patches(feeds: Tables, warehouse: Warehouse, steps: Sequence[Step]) -> dict[str, Patch]:
+def pending_changes(
+    feeds: Tables, warehouse: Warehouse, steps: Sequence[Step]
+) -> dict[str, DataFrame | Patch]:
     """What the unrecorded changes do to each table. No two steps may change the same table."""
-    db = Database(warehouse)
-
-    def run(step: Step) -> Effect | None:
-        changes = step.changes(feeds)
-        if OUTCOMES in warehouse:
-            changes = materialise(rows_not_in(changes, step.outcomes(warehouse), ["change_id"]))
-            if changes.isEmpty():
-                return None
-        effect = step.operator(db, changes)
-        return replace(effect, outcomes=effect.outcomes.select(F.lit(step.feed).alias("feed"), "*"))
-
-    results = zip(steps, for_each(warehouse.spark, steps, run))
-    effects = {step: effect for step, effect in results if effect}
-    if not effects:
+    runs = for_each(warehouse.spark, steps, lambda step: _run(step, feeds, warehouse))
+    runs = [run for run in runs if run]
+    if not runs:
         return {}
-    joint = Effect.together(list(effects.values()))
-    refused = union_all(_refused(step.changes(feeds), effect) for step, effect in effects.items())
-    patches = joint.patches | {OUTCOMES: Patch(add=joint.outcomes), QUARANTINE: Patch(add=refused)}
+    joint = Effect.together([run.effect for run in runs])
+    changes = joint.patches | {name: more for run in runs for name, more in run.tables.items()}
+
+    replaced = None
+    if superseded := [run.superseded for run in runs if run.superseded is not None]:
+        changes[SUPERSEDED] = Patch(add=union_all(superseded))
+        replaced = union_all(superseded).select("feed", "change_id")
+    changes[OUTCOMES] = Patch(add=joint.outcomes, remove=replaced)
+    refused = union_all(_refused(run.changes, run.effect) for run in runs)
+    changes[QUARANTINE] = Patch(add=refused, remove=replaced)
     if joint.log is not None:
-        patches[LOG] = Patch(add=audit.numbered_entries(joint.log, warehouse[LOG]))
-    return patches
+        changes[LOG] = Patch(add=audit.numbered_entries(joint.log, warehouse.newest_rows(LOG)))
+    return changes
+
+
+@dataclass(frozen=True)
+class _Run:
+    """The ``changes`` that a step applied, their ``effect``, and what else it must commit."""
+
+    changes: DataFrame
+    effect: Effect
+    tables: dict[str, DataFrame | Patch]
+    superseded: DataFrame | None = None
+
+
+def _run(step: Step, feeds: Tables, warehouse: Warehouse) -> _Run | None:
+    def of_feed(outcomes: DataFrame) -> DataFrame:
+        return outcomes.select(F.lit(step.feed).alias("feed"), "*")
+
+    changes, history = step.changes(feeds), step.history
+    if OUTCOMES in warehouse:
+        changes = rows_not_in(changes, step.outcomes(warehouse), ["change_id"])
+    changes = materialise(changes)
+    if OUTCOMES in warehouse and changes.isEmpty():
+        return None
+    records = history.records(warehouse, changes) if history else {}
+    again = history.overtaken(warehouse, changes) if history else None
+    if again is None:
+        effect = step.operator(Database(warehouse), changes)
+        return _Run(changes, replace(effect, outcomes=of_feed(effect.outcomes)), records)
+
+    db, changes = history.rewound(warehouse, again), changes.unionByName(again)
+    effect = history.replay(db, changes)
+    replayed = {name: patch.apply(db[name]) for name, patch in effect.patches.items()}
+    ids = of_feed(again.select("change_id"))
+    superseded = materialise(rows_by_key(warehouse[OUTCOMES], ids))
+    log = None
+    if effect.log is not None and LOG in warehouse:
+        # A change that had its present outcome at any earlier time was logged then.
+        past = rows_by_key(warehouse.table_or_empty(SUPERSEDED, CHANGE_OUTCOMES), ids)
+        logged = effect.outcomes.join(past.union(superseded), ["change_id", "outcome"], "left_semi")
+        log = effect.log.join(logged, "change_id", "left_anti")
+    effect = replace(effect, outcomes=of_feed(effect.outcomes), log=log)
+    return _Run(changes, effect, records | replayed, superseded)
 
 
 def _require_removed(name: str, table: DataFrame, patch: Patch) -> None:

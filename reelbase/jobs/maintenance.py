@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbase.jobs.feeds import LOG, Step, apply_feeds, prepare
+from reelbase.jobs.history import History
 from reelbase.jobs.loading import table_sizes
 from reelbase.jobs.stored import open_folders
 from reelbase.operators import audit, award_changes, credit_changes, movie_changes
@@ -18,26 +19,47 @@ from reelbase.operators.changes import refuse_unknown_actions
 from reelbase.operators.credit_changes import ADD_DIRECTOR, REMOVE_STAR
 from reelbase.operators.movie_changes import DELETE, INSERT, UPDATE_RATING
 
-INSERT_MOVIES = Step("movie_changes", (INSERT,), movie_changes.insert_movies, ("imdb_movies", LOG))
+MOVIES = History(
+    "movies", "movie_id", movie_changes.replay, {"imdb_movies": {"movie_id": "movie_id"}}
+)
+DIRECTORS = History(
+    "directors",
+    "person_id",
+    credit_changes.add_directors,
+    {
+        "directors": {"director_id": "person_id"},
+        "movie_directors": {"movie_id": "movie_id", "director_id": "person_id"},
+    },
+)
+NOMINEES = History(
+    "nominees",
+    "nomineeids",
+    award_changes.change_nominees,
+    {"nominees": {"nomineeids": "nomineeids"}},
+)
+FILMS = History("films", "filmid", award_changes.delete_films, {"films": {"filmid": "filmid"}})
+
+INSERT_MOVIES = Step(
+    "movie_changes", (INSERT,), movie_changes.insert_movies, ("imdb_movies", LOG), MOVIES
+)
 UPDATE_RATINGS = Step(
-    "movie_changes", (UPDATE_RATING,), movie_changes.update_ratings, ("imdb_movies",)
+    "movie_changes", (UPDATE_RATING,), movie_changes.update_ratings, ("imdb_movies",), MOVIES
+)
+DELETE_MOVIES = Step(
+    "movie_changes", (DELETE,), movie_changes.delete_movies, ("imdb_movies",), MOVIES
 )
-DELETE_MOVIES = Step("movie_changes", (DELETE,), movie_changes.delete_movies, ("imdb_movies",))
 REPLAY_MOVIES = Step(
-    "movie_changes", (), movie_changes.replay, ("imdb_movies", LOG), other_actions=True
+    "movie_changes", (), movie_changes.replay, ("imdb_movies", LOG), MOVIES, other_actions=True
 )
 ADD_DIRECTORS = Step(
-    "credit_changes",
-    (ADD_DIRECTOR,),
-    credit_changes.add_directors,
-    ("directors", "movie_directors"),
+    "credit_changes", (ADD_DIRECTOR,), DIRECTORS.replay, tuple(DIRECTORS.keys), DIRECTORS
 )
 REMOVE_STARS = Step("credit_changes", (REMOVE_STAR,), credit_changes.remove_stars, ("movie_stars",))
 CHANGE_NOMINEES = Step(
-    "award_changes", (ADD_NOMINEE, RENAME_NOMINEE), award_changes.change_nominees, ("nominees",)
+    "award_changes", (ADD_NOMINEE, RENAME_NOMINEE), NOMINEES.replay, ("nominees",), NOMINEES
 )
 DELETE_FILMS = Step(
-    "award_changes", (DELETE_FILM,), award_changes.delete_films, ("films", "nominations", LOG)
+    "award_changes", (DELETE_FILM,), FILMS.replay, ("films", "nominations", LOG), FILMS
 )
 ALL_STEPS = (
     REPLAY_MOVIES,

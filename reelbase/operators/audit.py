@@ -36,8 +36,12 @@ def numbered_entries(due: DataFrame, log: DataFrame) -> DataFrame:
     """The rows to append to ``log``: their ids go on from its highest, by time and action."""
     entries = repeat_rows(due, "copies", "copy")
     numbered = with_row_number(entries, ["log_time", "action", "change_id", "copy"], "log_id")
-    highest = log.select(F.coalesce(F.max("log_id"), F.lit(0))).scalar()
-    return numbered.withColumn("log_id", F.col("log_id") + highest).select(*log.columns)
+    return numbered.withColumn("log_id", F.col("log_id") + highest_id(log)).select(*log.columns)
+
+
+def highest_id(log: DataFrame) -> Column:
+    """The highest id of the entries, or 0. Ids only grow, so the newest entries suffice."""
+    return log.select(F.coalesce(F.max("log_id"), F.lit(0))).scalar()
 
 
 def newest_first(log: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from reelbase.operators import audit
 from reelbase.operators.changes import ORDER, Effect, outcomes
 from reelbase.operators.constraints import first_broken, within_width
 from reelbase.operators.database import Database
-from reelbase.plans.joins import lookup, salted_lookup
+from reelbase.plans.joins import lookup, rows_by_key, salted_lookup
 from reelbase.plans.patch import Patch
 from reelbase.plans.rows import union_all
 from reelbase.sources.scratch import materialise
@@ -15,6 +15,11 @@ from reelbase.sources.scratch import materialise
 ADD_NOMINEE, RENAME_NOMINEE, DELETE_FILM = "ADD_NOMINEE", "RENAME_NOMINEE", "DELETE_FILM"
 
 
+def unfit_nominee() -> Column:
+    """Why a nominee cannot be added; null if it can."""
+    return first_broken(within_width("nomineeids", "nominee_type"))
+
+
 def change_nominees(db: Database, changes: DataFrame) -> Effect:
     """Add nominees, repeats included, and rename all rows then present under a ``nomineeids``.
 
@@ -22,7 +27,7 @@ def change_nominees(db: Database, changes: DataFrame) -> Effect:
     """
     nominees = db["nominees"]
     action, position = F.col("action"), F.struct(*ORDER)
-    broken = F.when(action == ADD_NOMINEE, first_broken(within_width("nomineeids", "nominee_type")))
+    broken = F.when(action == ADD_NOMINEE, unfit_nominee())
     broken = broken.when(action != RENAME_NOMINEE, "unknown_action")
 
     renames = changes.where((action == RENAME_NOMINEE) & F.isnotnull("nomineeids"))
@@ -48,12 +53,17 @@ def delete_films(db: Database, changes: DataFrame) -> Effect:
     """Delete the film rows of a ``filmid`` unless a nomination refers to it.
 
     Every attempt on a nominated film is ``blocked`` and logs one entry per film row. The first
-    attempt on another film is ``deleted`` and logs nothing. All else is ``not_found``.
+    attempt on another film is ``deleted`` and logs nothing. All else is ``not_found``. Only the
+    rows of the ids in ``changes`` are grouped, so a small batch shuffles neither table.
     """
     attempts = changes.select(*ORDER, "filmid")
     asked = attempts.groupBy("filmid").agg(F.min_by("change_id", F.struct(*ORDER)).alias("first"))
-    sizes = db["films"].groupBy("filmid").count()
-    nominated = db.nominations("filmid").distinct().withColumn("nominated", F.lit(True))
+
+    def named_in(table: str) -> DataFrame:
+        return rows_by_key(db[table].select("filmid"), changes.select("filmid"), repeats=True)
+
+    sizes = named_in("films").groupBy("filmid").count()
+    nominated = named_in("nominations").distinct().withColumn("nominated", F.lit(True))
     films = asked.join(sizes, "filmid").join(nominated, "filmid", "left")
 
     outcome = (

@@ -63,24 +63,31 @@ def delete_movies(db: Database, changes: DataFrame) -> Effect:
 
 
 def replay(db: Database, changes: DataFrame) -> Effect:
-    """Apply a mix of inserts, rating updates and deletes in order, logging each accepted insert.
+    """Apply a mix of inserts, rating updates and deletes in order, logging each accepted insert."""
+    movies = _movies_named_in(db, changes)
+    events = judged_changes(movies, changes)
+    broken = _broken_rule()
+    duplicate = F.when(F.col("outcome") == "duplicate", "duplicate_key")
+    rest = changes.withColumn("rating", rounded_rating()).where(~_is_usable())
+    unusable = F.when(broken.isNull(), "not_found").otherwise("invalid")
+    all_outcomes = outcomes(events, _TABLE, "movie_id", F.col("outcome"), duplicate).union(
+        outcomes(rest, _TABLE, "movie_id", unusable, broken)
+    )
+    log = _insert_entries(events.where(F.col("outcome") == "inserted"))
+    return Effect(all_outcomes, {_TABLE: _net_patch(movies, events)}, log)
+
+
+def judged_changes(movies: DataFrame, changes: DataFrame) -> DataFrame:
+    """The valid changes, each with the ``outcome`` that it has in its turn.
 
     No movie's changes are walked through one by one. A valid insert leaves its movie present and
     a delete leaves it absent, whether or not they changed anything. So the nearest earlier one of
-    these, or else the stored table, tells each change whether its movie is present.
+    these, or else ``movies``, tells each change whether its movie is present.
     """
-    movies = _movies_named_in(db, changes)
     action, present = F.col("action"), F.coalesce("left_present", "stored")
     rows = changes.select(*ORDER, "action", *MOVIE_COLUMNS).withColumn("rating", rounded_rating())
-    broken = (
-        F.when(action == INSERT, first_broken(_insert_rules()))
-        .when(action == UPDATE_RATING, first_broken(rating_in_range()))
-        .when(action != DELETE, "unknown_action")
-    )
-    usable = broken.isNull() & F.isnotnull("movie_id")
-
     leaves_present = F.when(action == INSERT, True).when(action == DELETE, False)
-    events = rows.where(usable).withColumn("leaves_present", leaves_present)
+    events = rows.where(_is_usable()).withColumn("leaves_present", leaves_present)
     events = with_previous(events, "movie_id", ORDER, "leaves_present", "left_present")
     outcome = (
         F.when(action == INSERT, F.when(present, "duplicate").otherwise("inserted"))
@@ -89,15 +96,20 @@ def replay(db: Database, changes: DataFrame) -> Effect:
         .otherwise("updated")
     )
     events = mark_found(events, movies, ["movie_id"], "stored")
-    events = materialise(events.select(*ORDER, *MOVIE_COLUMNS, outcome.alias("outcome")))
+    return materialise(events.select(*ORDER, *MOVIE_COLUMNS, outcome.alias("outcome")))
 
-    duplicate = F.when(F.col("outcome") == "duplicate", "duplicate_key")
-    unusable = F.when(broken.isNull(), "not_found").otherwise("invalid")
-    all_outcomes = outcomes(events, _TABLE, "movie_id", F.col("outcome"), duplicate).union(
-        outcomes(rows.where(~usable), _TABLE, "movie_id", unusable, broken)
+
+def _broken_rule() -> Column:
+    action = F.col("action")
+    return (
+        F.when(action == INSERT, first_broken(_insert_rules()))
+        .when(action == UPDATE_RATING, first_broken(rating_in_range()))
+        .when(action != DELETE, "unknown_action")
     )
-    log = _insert_entries(events.where(F.col("outcome") == "inserted"))
-    return Effect(all_outcomes, {_TABLE: _net_patch(movies, events)}, log)
+
+
+def _is_usable() -> Column:
+    return _broken_rule().isNull() & F.isnotnull("movie_id")
 
 
 def _movies_named_in(db: Database, changes: DataFrame) -> DataFrame:

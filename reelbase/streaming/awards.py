@@ -1,10 +1,12 @@
 """Streams of award entries and film deletes."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbase.functions.lists import explode_items
-from reelbase.jobs.feeds import pending_patches, prepare
+from reelbase.jobs.feeds import pending_changes, prepare
 from reelbase.jobs.maintenance import DELETE_FILMS
 from reelbase.jobs.stored import open_folders
 from reelbase.operators.award_changes import delete_attempts
@@ -63,10 +65,12 @@ def stream_guarded_deletes(
     counts once however late it is sent again.
     """
     inputs, warehouse = open_folders(spark, data_dir, warehouse_dir)
-    prepare(inputs, warehouse, [DELETE_FILMS])
+    # Order decides only which of several attempts is said to have deleted a film.
+    step = replace(DELETE_FILMS, history=None)
+    prepare(inputs, warehouse, [step])
 
     def delete(batch: DataFrame) -> Changes:
-        return pending_patches({DELETE_FILMS.feed: batch}, warehouse, [DELETE_FILMS])
+        return pending_changes({step.feed: batch}, warehouse, [step])
 
     changes = inputs.stream(DELETE_FILMS.feed, pace.files_per_batch)
     deletes = changes.where(F.col("action").isin(*DELETE_FILMS.actions))

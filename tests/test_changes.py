@@ -1,5 +1,6 @@
 import json
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -13,9 +14,9 @@ from reelbase.operators.constraints import ConstraintViolation
 from reelbase.schemas import TABLES
 from reelbase.sources.inputs import Inputs
 from reelbase.storage.warehouse import Warehouse
-from tests.compare import assert_matches_sql, bag, rows_of, sql_of, stored_rows
+from tests.compare import assert_matches_sql, bag, plan_of, rows_of, sql_of, stored_rows
 from tests.faults import Stop, stopping_at_commit
-from tests.samples import EXAMPLE
+from tests.samples import EXAMPLE, odd_tables
 from tests.tables import add_file, feed, frame, write_inputs
 
 
@@ -163,6 +164,67 @@ def test_a_grown_feed_applies_only_its_new_changes(spark, tmp_path, store):
     assert (reason, json.loads(change)["rating"]) == ("rating_range", 10)
 
 
+def test_shuffled_pieces_over_several_runs_end_like_one_run(spark, tmp_path, store):
+    tables, feeds = odd_tables(seed=5), ("movie_changes", "credit_changes", "award_changes")
+    folder = write_inputs(tmp_path, tables | dict.fromkeys(feeds, []))
+    for piece in range(3):
+        for name in feeds:
+            add_file(folder, name, tables[name][piece::3])
+        maintenance.run_maintenance(spark, folder, store)
+    at_once = str(tmp_path / "at_once")
+    maintenance.run_maintenance(spark, folder, at_once)
+
+    changed = set(maintenance.CHANGEABLE_TABLES) - {LOG}
+    assert stored_rows(spark, store, changed) == stored_rows(spark, at_once, changed)
+    pieced, whole = Warehouse(spark, store), Warehouse(spark, at_once)
+    assert bag(pieced[QUARANTINE]) == bag(whole[QUARANTINE])
+    ordered = "NOT table_name <=> 'movie_stars'"
+    assert bag(pieced[OUTCOMES].where(ordered)) == bag(whole[OUTCOMES].where(ordered))
+    entries, due = (bag(one[LOG], "status", "log_time") for one in (pieced, whole))
+    assert entries >= due and {status for status, _ in entries - due} <= {"SUCCESS"}
+
+
+def test_late_changes_land_in_their_place_and_nothing_is_logged_twice(spark, tmp_path, store):
+    rows = feed(
+        "action movie_id rating",
+        ("UPDATE_RATING", "t1", 2.0),
+        ("INSERT", "t8", 1.0),
+        ("INSERT", "t9", 3.0),
+        ("DELETE", "t9", None),
+        ("INSERT", "t9", 4.0),
+        ("UPDATE_RATING", "t1", 9.0),
+        ("DELETE", "t8", None),
+    )
+    loading.table_scan(spark, write_inputs(tmp_path, EXAMPLE), store)
+    for run, arrived in enumerate([rows[4:], rows[:3], rows[3:4]]):
+        add_file(tmp_path / f"run{run}", "movie_changes", arrived)
+        movies = maintenance.replay_movie_changes(spark, str(tmp_path / f"run{run}"), store)
+    ratings = dict(rows_of(movies, "movie_id", "rating"))
+    assert (ratings["t1"], ratings["t9"], "t8" in ratings) == (9, 4, False)
+    log = sorted(rows_of(Warehouse(spark, store)[LOG], "log_id", "log_time"))
+    assert [(log_id, time.minute) for log_id, time in log] == [(1, 5), (2, 2), (3, 3)]
+
+
+def test_a_late_rating_does_not_undo_an_insert_by_another_job(spark, tmp_path, store):
+    rows = feed("action rating", ("INSERT", 5.0), ("UPDATE_RATING", 2.0), ("UPDATE_RATING", 9.0))
+    insert, early, late = ({"movie_id": "t9"} | row for row in rows)
+    folder = write_inputs(tmp_path, EXAMPLE | {"movie_changes": [insert, late]})
+    maintenance.add_imdb_movie(spark, folder, store)
+    maintenance.update_movie_rating(spark, folder, store)
+    add_file(folder, "movie_changes", [early])
+    assert ("t9", 9, 9, 2) in rows_of(maintenance.update_movie_rating(spark, folder, store))
+
+
+def test_film_deletes_narrow_both_tables_before_grouping(spark, example_dir, store, monkeypatch):
+    db = prepare(*open_folders(spark, example_dir, store), [maintenance.DELETE_FILMS])
+    monkeypatch.setattr(award_changes, "materialise", lambda rows: rows)
+    effect = award_changes.delete_films(db, frame(spark, "award_changes", feed("filmid", ("t1",))))
+    tree = plan_of(effect.outcomes).split("\n\n")[0]
+    steps = re.findall("Aggregate|LeftSemi|Scan parquet", tree)
+    above_scans = [steps[i - 1] for i, step in enumerate(steps) if step == "Scan parquet"]
+    assert above_scans == ["LeftSemi", "LeftSemi"]
+
+
 def test_a_state_that_breaks_a_key_is_not_published(spark, tmp_path, store):
     folder = write_inputs(tmp_path, EXAMPLE | {"movie_changes": feed("action", ("DELETE",))})
     movies = loading.table_scan(spark, folder, store)
