@@ -57,6 +57,10 @@ class Database:
         """The ``directors`` or the ``stars``."""
         return self[f"{role}s"]
 
+    def with_names(self, credits: DataFrame, role: str) -> DataFrame:
+        """The ``credits`` of known directors or stars, with their names in the column ``role``."""
+        return lookup(credits, self.people(role), f"{role}_id")
+
     def credits(self, role: str) -> DataFrame:
         """The ``movie_directors`` or the ``movie_stars``."""
         return self[f"movie_{role}s"]

@@ -2,14 +2,15 @@
 
 Tables that share a key are bucketed alike, so they join bucket by bucket without a shuffle. One
 task reads a whole bucket, though. A movie id with more rows than an average bucket is therefore
-``crowded``: its rows go to a partition of their own in every table, which many tasks read.
+``crowded``: its rows go to a partition of their own in every table, which many tasks read. A
+person with that many credits is kept in a small table beside the copies, which is broadcast.
 """
 
 import math
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -70,6 +71,19 @@ class KeyedDatabase(Database):
         }
         return rows.unionByName(step(Database(files), _join_crowded))
 
+    def with_names(self, credits: DataFrame, role: str) -> DataFrame:
+        key = f"{role}_id"
+        schema = f"{key} string, _crowded struct<known: boolean, name: string>"
+        # There are fewer crowded people than buckets.
+        crowded = F.broadcast(self._spark.read.schema(schema).parquet(self._crowded_people(role)))
+        marked = credits.join(crowded, key, "left")
+        # A crowded person needs no bucket, so those credits are spread by their movies.
+        routed = marked.withColumn("_key", F.nvl2("_crowded", "movie_id", key))
+        people = self.people(role).select(F.col(key).alias("_key"), _person(role).alias("_stored"))
+        person = F.coalesce("_crowded", "_stored")
+        named = routed.join(people, "_key", "left").where(person["known"])
+        return named.select(*credits.columns, person["name"].alias(role))
+
     def drop(self) -> None:
         """Give up the copies and, if this object wrote them, remove their files.
 
@@ -89,24 +103,42 @@ class KeyedDatabase(Database):
     def _write_copies(self) -> None:
         warehouse, copy_id = self._warehouse, uuid.uuid4().hex
         buckets = _bucket_count(warehouse)
-        crowded = materialise(_crowded_ids(warehouse, buckets))
+        repeating = (name for name in MOVIE_KEYS if name != "imdb_movies")
+        crowded = (_crowded_ids(warehouse[name], MOVIE_KEYS[name], buckets) for name in repeating)
+        crowded = materialise(union_all(crowded).distinct())
+        all_ids, known_ids = crowded.agg(F.count("*"), F.count("id")).first()
         self._own_folder = warehouse.root / f"_keyed/{copy_id}"
         self._layout = {
             "id": copy_id,
             "source": warehouse.fingerprint(*KEYS),
             "buckets": buckets,
-            "has_crowded_ids": not crowded.isEmpty(),
+            "has_crowded_ids": all_ids > 0,
         }
 
         def write(name: str) -> None:
             rows = warehouse[name]
             if name in MOVIE_KEYS:
                 rows = mark_found(rows, crowded.toDF(KEYS[name]), [KEYS[name]], "crowded")
+                crowded_null = F.isnull(KEYS[name]) & F.lit(known_ids < all_ids)
+                rows = rows.withColumn("crowded", F.col("crowded") | crowded_null)
+            else:
+                write_crowded_people(name.removesuffix("s"))
             self._copy(name).write(rows)
 
+        def write_crowded_people(role: str) -> None:
+            key = f"{role}_id"
+            ids = _crowded_ids(warehouse[f"movie_{role}s"], key, buckets).toDF(key)
+            people = warehouse[f"{role}s"].select(key, _person(role).alias("person"))
+            person = F.struct(F.isnotnull("person").alias("known"), "person.name")
+            found = ids.join(people, key, "left").select(key, person.alias("_crowded"))
+            found.write.parquet(self._crowded_people(role))
+
         for_each(self._spark, KEYS, write)
         warehouse.commit({}, marks={_MARK: self._layout})
 
+    def _crowded_people(self, role: str) -> str:
+        return f"{self._warehouse.root.url}/_keyed/{self._layout['id']}/crowded_{role}s"
+
     def _copy(self, name: str) -> BucketedTable:
         copy_id, fields, partition_by = self._layout["id"], TABLES[name].fields, ()
         if name in MOVIE_KEYS:
@@ -122,6 +154,10 @@ class KeyedDatabase(Database):
         )
 
 
+def _person(role: str) -> Column:
+    return F.struct(F.lit(True).alias("known"), F.col(role).alias("name"))
+
+
 def _join_buckets(rows: DataFrame, table: DataFrame, on: str, how: str) -> DataFrame:
     return rows.join(table, on, how)
 
@@ -140,13 +176,8 @@ def _bucket_count(warehouse: Warehouse) -> int:
     return min(wanted, MAX_BUCKETS)
 
 
-def _crowded_ids(warehouse: Warehouse, buckets: int) -> DataFrame:
-    """The ids that fill more than an average bucket of some table: under ``buckets`` per table."""
-
-    def crowded_in(name: str) -> DataFrame:
-        ids = warehouse[name].select(F.col(MOVIE_KEYS[name]).alias("id"))
-        total = ids.select(F.count("*")).scalar()
-        return ids.dropna().groupBy("id").count().where(F.col("count") * buckets > total)
-
-    repeating = (name for name in MOVIE_KEYS if name != "imdb_movies")
-    return union_all(map(crowded_in, repeating)).select("id").distinct()
+def _crowded_ids(table: DataFrame, key: str, buckets: int) -> DataFrame:
+    """The ids, null included, that fill more than an average bucket: fewer than ``buckets``."""
+    ids = table.select(F.col(key).alias("id"))
+    total = ids.select(F.count("*")).scalar()
+    return ids.groupBy("id").count().where(F.col("count") * buckets > total).select("id")

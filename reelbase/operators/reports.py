@@ -114,8 +114,7 @@ def named_credits(db: Database, role: str) -> DataFrame:
     titled = db.per_movie(
         lambda part, join: join(part.credits(role), part.movies("movie_name"), "movie_id", "inner")
     )
-    named = lookup(titled, db.people(role), f"{role}_id")
-    return named.select("movie_id", "movie_name", f"{role}_id", role)
+    return db.with_names(titled, role).select("movie_id", "movie_name", f"{role}_id", role)
 
 
 def named_tags(db: Database) -> DataFrame:
