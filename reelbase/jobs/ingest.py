@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelbase.functions.text import win_flag
-from reelbase.jobs.stored import open_folders
-from reelbase.plans.joins import mark_found, rows_not_in
+from reelbase.jobs.stored import InputChanged, check_raw_tables, load_tables, open_folders
+from reelbase.plans.joins import lookup, mark_found, rows_not_in
 from reelbase.plans.parallel import for_each
-from reelbase.plans.patch import Patch
-from reelbase.plans.rows import row_counts
-from reelbase.schemas import AWARD_EXPORT, INPUTS, LISTING_EXPORT
-from reelbase.sources import csv_files, csv_records
+from reelbase.plans.rows import row_counts, union_all
+from reelbase.schemas import AWARD_EXPORT, INPUTS, LISTING_EXPORT, RAW_TABLES, TABLES
+from reelbase.sources import csv_files, csv_records, csv_types
 from reelbase.sources.inputs import with_schema
 from reelbase.sources.scratch import materialise, scratch_scope
 from reelbase.storage.warehouse import Warehouse
 
+EXPORTS = ("listing_csv", "award_csv")
+
 
 def ingest_listing_csv(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
@@ -41,18 +42,68 @@ def ingest_award_csv(
     inputs, warehouse = open_folders(spark, data_dir, warehouse_dir)
     export = _Export(warehouse, "award_csv", inputs["award_csv"], AWARD_EXPORT)
     columns = ["nomid", "record_id", *(name for name in AWARD_EXPORT.names if name != "nomid")]
-    unfit = F.coalesce("reason", F.when(F.isnull("nomid"), "nomid_not_null"))
     with scratch_scope(spark):
-        parsed = materialise(
-            export.new_records().withColumns({"winner": win_flag(F.col("winner")), "reason": unfit})
-        )
-        by_id = parsed.where(F.isnull("reason")).groupBy("nomid")
-        firsts = by_id.agg(F.min("record_id").alias("record_id"))
-        if export.accepted in warehouse:
-            firsts = rows_not_in(firsts, warehouse[export.accepted], ["nomid"])
-        judged = mark_found(parsed, firsts, ["record_id"], "first")
-        reason = F.coalesce("reason", F.when(~F.col("first"), "nomid_unique"))
-        return export.store(judged.withColumn("reason", reason), columns)
+        known = warehouse[export.accepted] if export.accepted in warehouse else None
+        return export.store(_judged_awards(export.new_records(), known), columns)
+
+
+def database_from_csv(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Build the stored database from both CSV exports, and count the rows of every table.
+
+    Fields are found by name in each file's header. Records that would break a type or the key
+    ``nomid`` go to ``exports/rejected_listings`` and ``exports/rejected_awards``, and the others to
+    the two raw tables. Running it again completes a load that stopped and changes nothing else.
+    """
+    inputs, warehouse = open_folders(spark, data_dir, warehouse_dir)
+    marks = check_raw_tables(inputs, warehouse, EXPORTS)
+    rejects = dict(zip(RAW_TABLES, ("rejected_listings", "rejected_awards")))
+    if "movie_listings" not in warehouse:
+        if TABLES.keys() & warehouse.names():
+            raise InputChanged(f"{warehouse.root.url} was not loaded from CSV exports.")
+        with scratch_scope(spark):
+            judged = _judged_exports(
+                csv_records.parse_by_header(inputs["listing_csv"], LISTING_EXPORT),
+                csv_records.parse_by_header(inputs["award_csv"], AWARD_EXPORT),
+            )
+            tables = {name: _accepted(rows, name) for name, rows in judged.items()}
+            for name, rows in judged.items():
+                tables[f"exports/{rejects[name]}"] = csv_records.rejected_records(rows)
+            warehouse.commit(tables, marks=marks)
+    load_tables(warehouse, warehouse, TABLES.keys() - warehouse.names())
+
+    written = {name: warehouse[name] for name in (*TABLES, *RAW_TABLES)}
+    written |= {name: warehouse[f"exports/{name}"] for name in rejects.values()}
+    return row_counts(written, "table_name", "row_count")
+
+
+def infer_csv_types(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load both exports without a schema, and show which values decide each column's type.
+
+    For an export ``NAME``, the typed rows go to the table ``inferred/NAME/rows``, and records with
+    broken quoting, no usable header or another number of fields to ``inferred/NAME/rejected``.
+    """
+    inputs, warehouse = open_folders(spark, data_dir, warehouse_dir)
+
+    def load(name: str) -> DataFrame:
+        headers = materialise(csv_records.file_headers(inputs[name]))
+        headed = lookup(inputs[name], headers, "file_name", "left")
+        split = materialise(csv_records.split_records(headed, F.size("names")))
+        accepted = split.where(F.isnull("reason"))
+        profile = csv_types.column_profile(headers, accepted)
+        tables = {
+            "rows": csv_types.typed_table(accepted, profile),
+            "rejected": csv_records.rejected_records(split),
+            "columns": profile.select(F.lit(name).alias("source"), "*"),
+        }
+        warehouse.commit({f"inferred/{name}/{table}": rows for table, rows in tables.items()})
+        return warehouse[f"inferred/{name}/columns"]
+
+    with scratch_scope(spark):
+        return union_all(for_each(spark, EXPORTS, load))
 
 
 def import_csv_files(
@@ -65,26 +116,58 @@ def import_csv_files(
 ) -> DataFrame:
     """Turn CSV files with header lines into the two raw tables of a new input folder.
 
-    Columns are found by name, and rows that do not fit go to ``NAME_rejected.parquet``. Without
-    ``multi_line``, fields may hold no line breaks, and a large file is read by many tasks.
+    Columns are found by name in each file. Rows that do not fit, and nominations whose id is
+    missing or came before, go to ``NAME_rejected.parquet``. With ``multi_line``, each file is read
+    by one task. Without it, fields may hold no line breaks, and a large file is read by many.
     Returns the size of each written table, and fails rather than overwrite one.
     """
-    listings, awards = (
+    parsed = (
         csv_files.read_declared_csv(spark, path, schema, multi_line=multi_line)
         for path, schema in ((listings_csv, LISTING_EXPORT), (awards_csv, AWARD_EXPORT))
     )
-    entries = awards.withColumn("winner", win_flag(F.col("winner")) == 1)
-    tables = {}
-    for name, rows in (("movie_listings", listings), ("award_entries", entries)):
-        tables[name] = with_schema(rows.where(F.isnull("reason")), INPUTS[name])
-        tables[f"{name}_rejected"] = rows.dropna(subset="reason").select("record_text", "reason")
+    with scratch_scope(spark):
+        tables = {}
+        for name, rows in _judged_exports(*parsed).items():
+            unfit = rows.select("record_id.file_path", "record_text", "reason")
+            tables[name] = _accepted(rows, name)
+            tables[f"{name}_rejected"] = unfit.where(F.isnotnull("reason"))
+        written = for_each(spark, tables, lambda name: _write_input(tables[name], data_dir, name))
+    return row_counts(dict(zip(tables, written)), "table_name", "row_count")
+
+
+def import_csv_table(
+    spark: SparkSession, data_dir: str, *, csv: str, table: str, multi_line: bool = True
+) -> DataFrame:
+    """Store any CSV files as the new table ``table``, with types inferred from their content."""
+    return _write_input(csv_files.read_csv(spark, csv, multi_line=multi_line), data_dir, table)
+
+
+def _judged_exports(listings: DataFrame, awards: DataFrame) -> dict[str, DataFrame]:
+    """The parsed rows for each raw table, parsed once however often they are read."""
+    return {"movie_listings": materialise(listings), "award_entries": _judged_awards(awards)}
+
+
+def _judged_awards(parsed: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Read the winner flags, and reject each record whose ``nomid`` is null, ``known`` or taken."""
+    unfit = F.coalesce("reason", F.when(F.isnull("nomid"), "nomid_not_null"))
+    parsed = materialise(parsed.withColumns({"winner": win_flag(F.col("winner")), "reason": unfit}))
+    by_id = parsed.where(F.isnull("reason")).groupBy("nomid")
+    firsts = by_id.agg(F.min("record_id").alias("record_id"))
+    if known is not None:
+        firsts = rows_not_in(firsts, known, ["nomid"])
+    judged = mark_found(parsed, firsts, ["record_id"], "first", unique=True)
+    reason = F.coalesce("reason", F.when(~F.col("first"), "nomid_unique"))
+    return judged.withColumn("reason", reason).drop("first")
+
+
+def _accepted(judged: DataFrame, table: str) -> DataFrame:
+    return with_schema(judged.where(F.isnull("reason")), INPUTS[table])
 
-    def write(name: str) -> DataFrame:
-        path = f"{data_dir}/{name}.parquet"
-        tables[name].write.parquet(path)
-        return spark.read.schema(tables[name].schema).parquet(path)
 
-    return row_counts(dict(zip(tables, for_each(spark, tables, write))), "table_name", "row_count")
+def _write_input(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    path = f"{data_dir}/{name}.parquet"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 class _Export:
@@ -92,8 +175,7 @@ class _Export:
 
     def __init__(self, warehouse: Warehouse, name: str, records: DataFrame, schema: StructType):
         self.accepted, self.rejected = f"{name}/accepted", f"{name}/rejected"
-        self._headers = f"{name}/unexpected_headers"
-        self._warehouse, self._records, self._schema = warehouse, records, schema
+        self._warehouse, self._name, self._records, self._schema = warehouse, name, records, schema
 
     def new_records(self) -> DataFrame:
         """The parsed records that no earlier run has accepted or rejected."""
@@ -104,12 +186,15 @@ class _Export:
         return csv_records.parse_records(records, self._schema)
 
     def store(self, judged: DataFrame, columns: list[str]) -> DataFrame:
-        """Commit the records by their ``reason``, and return everything accepted so far."""
-        self._warehouse.commit(
-            {
-                self.accepted: Patch(add=judged.where(F.isnull("reason")).select(*columns)),
-                self.rejected: Patch(add=csv_records.rejected_records(judged)),
-                self._headers: csv_records.header_mismatches(self._records, self._schema),
-            }
+        """Write the records by their ``reason`` in one pass, and return all accepted so far."""
+        fits = F.isnull("reason")
+        rows = judged.withColumn("record_text", F.when(~fits, F.col("record_text")))
+        sides = {"accepted": columns, "rejected": csv_records.rejected_records(judged).columns}
+        side = F.when(fits, "accepted").otherwise("rejected")
+        headers = csv_records.header_mismatches(self._records, self._schema)
+        stores = (
+            lambda: self._warehouse.write_split(self._name, rows, side, sides),
+            lambda: {f"{self._name}/unexpected_headers": headers},
         )
+        for_each(self._warehouse.spark, stores, lambda tables: self._warehouse.commit(tables()))
         return self._warehouse[self.accepted]

@@ -2,19 +2,41 @@
 
 from pyspark.sql.types import StructType
 
-from reelbase.jobs.shared_sql import folded
-from reelbase.schemas import AWARD_EXPORT, LISTING_EXPORT
+from reelbase.jobs.shared_sql import DATABASE, folded, row_counts, stripped
+from reelbase.schemas import AWARD_EXPORT, LISTING_EXPORT, RAW_TABLES, TABLES
 
 _FIELD = '"(?:[^"]|"")*"|[^",][^,]*|'
+_KINDS = ("nulls", "integers", "decimals", "booleans", "texts")
 
 WIN_FLAG = f"if(regexp_matches({folded('winner')}, '^(yes|y)$|true|win|1'), 1, 0)"
 
 
-def _parsed(records: str, schema: StructType) -> str:
+def _split(records: str) -> str:
+    """The well-quoted records, with their ``texts``, and as ``fields`` with nulls."""
+    return f"""(
+    SELECT *, regexp_extract_all(record_text || ',', '({_FIELD}),', 1) AS raw,
+           [if(f[1] = '"', replace(f[2:-2], '""', '"'), f) FOR f IN raw] AS texts,
+           [if(t IN ('', 'NA', 'N/A', 'NaN', 'nan', 'NULL', 'null', 'None'), NULL, t)
+            FOR t IN texts] AS fields
+    FROM {records}
+    WHERE record_text <> '' AND regexp_full_match(record_text || ',', '(?:(?:{_FIELD}),)+')
+)"""
+
+
+def _headers(records: str) -> str:
+    return f"""(
+    SELECT file_name, [{stripped("t")} FOR t IN texts] AS names FROM {_split(records)}
+    WHERE record_id IN (SELECT min(record_id) FROM {records} WHERE record_no = 0 GROUP BY file_name)
+)"""
+
+
+def _parsed(records: str, schema: StructType, by_header: bool = False) -> str:
     """The records that fit ``schema``, with their typed fields."""
-    values, fits = [], [f"len(fields) = {len(schema)}"]
-    for place, field in enumerate(schema, start=1):
-        text, kind = f"fields[{place}]", field.dataType.simpleString()
+    values, fits = [], ["record_no <> 0", f"len(fields) = {len(schema)}"]
+    names = "[lower(n) FOR n IN names]" if by_header else str(schema.names)
+    for field in schema:
+        text = f"fields[list_position({names}, '{field.name}')]"
+        kind = field.dataType.simpleString()
         values.append(f'try_cast({text} AS {kind}) AS "{field.name}"')
         if kind != "string":
             fraction = "[0-9]" if kind.startswith("decimal") else "0"
@@ -24,24 +46,69 @@ def _parsed(records: str, schema: StructType) -> str:
             )
     return f"""
 SELECT record_id, {", ".join(values)}
-FROM (
-    SELECT record_id,
-           regexp_extract_all(record_text || ',', '({_FIELD}),', 1) AS raw,
-           [if(f[1] = '"', replace(f[2:-2], '""', '"'), f) FOR f IN raw] AS texts,
-           [if(t IN ('', 'NA', 'N/A', 'NaN', 'nan', 'NULL', 'null', 'None'), NULL, t)
-            FOR t IN texts] AS fields
-    FROM {records}
-    WHERE record_no <> 0 AND regexp_full_match(record_text || ',', '(?:(?:{_FIELD}),)+')
-)
-WHERE {" AND ".join(fits)}
+FROM {_split(records)} LEFT JOIN {_headers(records)} USING (file_name)
+WHERE list_sort({names}) = {sorted(schema.names)} AND {" AND ".join(fits)}
 """
 
 
+def _profile(records: str) -> str:
+    def type_of(total: str) -> str:
+        decimals, booleans, texts = (total.format(kind) for kind in _KINDS[2:])
+        numbers = f"{total.format('integers')} + {decimals}"
+        return f"""CASE WHEN {texts} > 0 OR ({booleans} > 0) = ({numbers} > 0) THEN 'string'
+            WHEN {booleans} > 0 THEN 'boolean'
+            WHEN {decimals} > 0 THEN 'double' ELSE 'bigint' END"""
+
+    return f"""
+SELECT '{records}' AS source, *, {type_of("{}")} AS file_type,
+       {type_of("sum({}) OVER (PARTITION BY column_name)")} AS export_type
+FROM (
+    SELECT file_name, "position", column_name,
+           {", ".join(f"count(*) FILTER (kind = '{kind}') AS {kind}" for kind in _KINDS)}
+    FROM (
+        SELECT h.file_name, place::INT AS "position", names[place] AS column_name,
+               fields[place] AS v,
+               CASE WHEN record_id IS NULL THEN NULL
+                    WHEN v IS NULL THEN 'nulls'
+                    WHEN regexp_full_match(v, '[+-]?[0-9]+') AND try_cast(v AS BIGINT) IS NOT NULL
+                    THEN 'integers'
+                    WHEN regexp_full_match(v, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                    THEN 'decimals'
+                    WHEN lower(v) IN ('true', 'false') THEN 'booleans'
+                    ELSE 'texts' END AS kind
+        FROM (SELECT *, unnest(generate_series(1, len(names))) AS place FROM {_headers(records)}) h
+        LEFT JOIN (FROM {_split(records)} WHERE record_no <> 0) r
+        ON r.file_name = h.file_name AND len(fields) = len(names)
+    )
+    GROUP BY ALL
+)"""
+
+
 INGEST_LISTING_CSV = _parsed("listing_csv", LISTING_EXPORT)
 
+LISTINGS_BY_HEADER = _parsed("listing_csv", LISTING_EXPORT, by_header=True)
+
 AWARD_RECORDS = _parsed("award_csv", AWARD_EXPORT)
 
 INGEST_AWARD_CSV = f"""
 SELECT nomid, * EXCLUDE (nomid, winner), {WIN_FLAG} AS winner FROM ({AWARD_RECORDS})
 WHERE nomid IS NOT NULL QUALIFY record_id = min(record_id) OVER (PARTITION BY nomid)
 """
+
+_REJECTED = "FROM {} ANTI JOIN {} USING (record_id) WHERE record_no <> 0 AND record_text <> ''"
+_STORED = {name: f"FROM {name}" for name in (*TABLES, *RAW_TABLES)} | {
+    "rejected_listings": _REJECTED.format("listing_csv", "movie_listings"),
+    "rejected_awards": _REJECTED.format("award_csv", "award_entries"),
+}
+
+DATABASE_FROM_CSV = f"""
+WITH movie_listings AS ({LISTINGS_BY_HEADER}),
+award_entries AS (
+    FROM ({_parsed("award_csv", AWARD_EXPORT, by_header=True)})
+    WHERE nomid IS NOT NULL QUALIFY record_id = min(record_id) OVER (PARTITION BY nomid)
+),
+{DATABASE}
+{row_counts(_STORED, "table_name", "row_count")}
+"""
+
+INFER_CSV_TYPES = f"{_profile('listing_csv')} UNION ALL {_profile('award_csv')}"

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbase.jobs.dashboard import filmography_rows, kept_rows, linked_listings
+from reelbase.jobs.dashboard import filmography_rows, kept_rows, linked_listings, title_searches
 from reelbase.jobs.stored import open_folders
 from reelbase.operators import linking, overview, people, search
 from reelbase.operators.filters import DEFAULT_FILTERS, Filters, rows_per_view
@@ -17,6 +17,7 @@ from reelbase.plans.rows import union_all
 from reelbase.schemas import AWARD_EXPORT, LISTING_EXPORT, RAW_TABLES
 from reelbase.sources import csv_records
 from reelbase.sources.inputs import Inputs
+from reelbase.sources.scratch import materialise, scratch_scope
 from reelbase.storage.warehouse import Warehouse
 
 _EXPORTS = {"listing_csv": LISTING_EXPORT, "award_csv": AWARD_EXPORT}
@@ -43,10 +44,10 @@ def overview_page(
     return warehouse["views/headline_figures"]
 
 
-def movie_details_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every saved search's pick list, with each movie's details and number of awards."""
+def movie_details_page(spark: SparkSession, data_dir: str, *, text: str | None = None) -> DataFrame:
+    """The pick list of every saved search or of ``text``, with each movie's details and awards."""
     inputs = Inputs(spark, data_dir)
-    return search.details_page(*(inputs[name] for name in (*RAW_TABLES, "saved_views")))
+    return search.details_page(*(inputs[name] for name in RAW_TABLES), title_searches(inputs, text))
 
 
 def directors_page(
@@ -115,26 +116,33 @@ def dashboard_from_csv(
 
 
 def _store_merged(inputs: Inputs, warehouse: Warehouse) -> None:
-    parsed = {name: csv_records.parse_records(inputs[name], _EXPORTS[name]) for name in _EXPORTS}
-    listings, awards = (
-        parsed[name].where(F.isnull("reason")).select(*schema.names)
-        for name, schema in _EXPORTS.items()
-    )
+    source = inputs.fingerprint(*_EXPORTS)
+    if warehouse.mark("merged.source") == source:
+        return
+
+    def parse(name: str) -> DataFrame:
+        return materialise(csv_records.parse_records(inputs[name], _EXPORTS[name]))
 
     def of_both_exports(rows: Callable[[str], DataFrame]) -> DataFrame:
         return union_all(rows(name).select(F.lit(name).alias("export"), "*") for name in _EXPORTS)
 
-    builders = {
-        "merged": lambda: linking.link_by_title(listings, awards, listings.columns),
-        "merged_awards": lambda: linking.keyed_entries(awards),
-        "unparsed_records": lambda: of_both_exports(
-            lambda name: csv_records.rejected_records(parsed[name])
-        ),
-        "unexpected_headers": lambda: of_both_exports(
-            lambda name: csv_records.header_mismatches(inputs[name], _EXPORTS[name])
-        ),
-    }
-    warehouse.refresh(builders, source=inputs.fingerprint(*_EXPORTS))
+    with scratch_scope(warehouse.spark):
+        parsed = dict(zip(_EXPORTS, for_each(warehouse.spark, _EXPORTS, parse)))
+        listings, awards = (
+            parsed[name].where(F.isnull("reason")).select(*schema.names)
+            for name, schema in _EXPORTS.items()
+        )
+        tables = {
+            "merged": linking.link_by_title(listings, awards, listings.columns),
+            "merged_awards": linking.keyed_entries(awards),
+            "unparsed_records": of_both_exports(
+                lambda name: csv_records.rejected_records(parsed[name])
+            ),
+            "unexpected_headers": of_both_exports(
+                lambda name: csv_records.header_mismatches(inputs[name], _EXPORTS[name])
+            ),
+        }
+        warehouse.commit(tables, marks={"merged.source": source})
 
 
 def _store_overview(warehouse: Warehouse, linked: DataFrame, filters: Filters, source: str) -> None:

@@ -7,8 +7,12 @@ recursion, so that it checks the shortcuts which the Spark code takes.
 _SPACE = r"[\t-\r\x{85}\p{Z}]+"
 
 
+def stripped(text: str) -> str:
+    return f"regexp_replace({text}, '^{_SPACE}|{_SPACE}$', '', 'g')"
+
+
 def folded(text: str) -> str:
-    return f"lower(regexp_replace({text}, '^{_SPACE}|{_SPACE}$', '', 'g'))"
+    return f"lower({stripped(text)})"
 
 
 def items(column: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbase.operators.constraints import require_keys
-from reelbase.operators.database import Database, DerivedDatabase
+from reelbase.operators.database import Database, DerivedDatabase, Tables
 from reelbase.operators.normalise import is_nomination
 from reelbase.plans.parallel import for_each
 from reelbase.schemas import AWARD_TABLES, TABLES
@@ -39,6 +39,13 @@ def derived_database(spark: SparkSession, data_dir: str) -> Database:
     return DerivedDatabase(Inputs(spark, data_dir))
 
 
+def open_database(spark: SparkSession, data_dir: str, database: str | None) -> Database:
+    """The present state of the warehouse ``database``, or else the database of the raw tables."""
+    if database is None:
+        return derived_database(spark, data_dir)
+    return stored_database(*open_folders(spark, data_dir, database))
+
+
 def open_folders(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None
 ) -> tuple[Inputs, Warehouse]:
@@ -57,20 +64,26 @@ def stored_database(
     """
     missing = {name for name in tables if name not in warehouse}
     raw = {"award_entries" if name in AWARD_TABLES else "movie_listings" for name in missing}
-    marks = check_raw_tables(inputs, warehouse, raw)
-    derived = DerivedDatabase(inputs)
+    load_tables(inputs, warehouse, missing, check_raw_tables(inputs, warehouse, raw))
+    return Database(warehouse)
+
+
+def load_tables(
+    raw: Tables, warehouse: Warehouse, tables: set[str], marks: dict[str, str] | None = None
+) -> None:
+    """Build ``tables`` from the two ``raw`` tables, and validate and commit them with ``marks``."""
+    derived = DerivedDatabase(raw)
 
     def build(name: str) -> DataFrame:
         if name in TABLES:
             return with_schema(derived[name], TABLES[name])
-        return _rejected_rows(inputs, name)
+        return _rejected_rows(raw, name)
 
     def load(group: tuple[str, ...]) -> None:
         warehouse.commit({name: build(name) for name in group}, marks=marks, check=require_keys)
 
     with scratch_scope(warehouse.spark):
-        for_each(warehouse.spark, (group for group in _LOAD_GROUPS if missing & set(group)), load)
-    return Database(warehouse)
+        for_each(warehouse.spark, (group for group in _LOAD_GROUPS if tables & set(group)), load)
 
 
 def check_raw_tables(inputs: Inputs, warehouse: Warehouse, raw: Collection[str]) -> dict[str, str]:
@@ -91,9 +104,9 @@ def check_raw_tables(inputs: Inputs, warehouse: Warehouse, raw: Collection[str])
     return marks
 
 
-def _rejected_rows(inputs: Inputs, name: str) -> DataFrame:
+def _rejected_rows(raw: Tables, name: str) -> DataFrame:
     if name == "rejected_listings":
-        rows, reason = inputs["movie_listings"].where(F.isnull("movie_id")), "movie_id_not_null"
+        rows, reason = raw["movie_listings"].where(F.isnull("movie_id")), "movie_id_not_null"
     else:
-        rows, reason = inputs["award_entries"].where(~is_nomination()), "category_reference"
+        rows, reason = raw["award_entries"].where(~is_nomination()), "category_reference"
     return rows.withColumn("reason", F.lit(reason))

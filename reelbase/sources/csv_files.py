@@ -1,10 +1,15 @@
 """Reading and writing CSV files with a header line."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from reelbase.plans.rows import union_all
 from reelbase.sources.csv_records import computed_once, null_if_missing, with_types
+from reelbase.sources.csv_types import kind_of, narrowest_type
 from reelbase.sources.inputs import SchemaMismatch
 
 # Quotes inside a field are doubled, and white space around a value belongs to it.
@@ -24,11 +29,15 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
     """Files with unknown columns, typed by their content. A ragged row is an error.
 
-    Names lose their padding, and tokens such as ``NA`` become null. All files must list their
-    columns in one order. Line breaks inside quotes need ``multi_line``, under which each file is
-    read by one task; turn it off for large files that have none.
+    Names lose their padding, and tokens such as ``NA`` become null. Files are combined by column
+    name, with null for a column that one lacks. Line breaks inside quotes need ``multi_line``,
+    under which each file is read by one task; turn it off for large files that have none.
     """
-    rows = strip_headers(spark.read.csv(path, **_DIALECT, multiLine=multi_line, mode="FAILFAST"))
+    tables = []
+    for sample, has_header in _header_groups(spark, path):
+        reader = spark.read.options(**_DIALECT, multiLine=multi_line, mode="FAILFAST")
+        tables.append(strip_headers(reader.csv(path, reader.csv(sample).schema).where(has_header)))
+    rows = union_all(tables)
     texts = (null_if_missing(_column(name)).alias(name) for name in rows.columns)
     return _with_inferred_types(rows.select(*texts))
 
@@ -38,25 +47,29 @@ def read_declared_csv(
 ) -> DataFrame:
     """As :func:`read_csv`, but with the columns of ``schema``, which are found by name in any case.
 
-    A row that does not fit gets a ``reason``, and its content in ``record_text``.
+    A row that does not fit gets a ``reason``. Every row has its content in ``record_text``, and a
+    ``record_id`` that sorts by file and place.
     """
-    header = strip_headers(spark.read.csv(path, **_DIALECT, multiLine=multi_line)).columns
-    names = [name.lower() for name in header]
-    missing = [name for name in schema.names if name not in names]
-    if missing:
-        raise SchemaMismatch(f"The header in {path} lacks {', '.join(missing)}.")
-
-    as_text = StructType([StructField(name, StringType()) for name in (*names, "_ragged")])
-    rows = spark.read.csv(
-        path, as_text, **_DIALECT, multiLine=multi_line, columnNameOfCorruptRecord="_ragged"
-    )
-    # Spark counts a row's fields only if all of them are read.
-    rows = computed_once(rows, "_fields", F.array(*map(_column, names)))
-    texts = (null_if_missing(_column(name)).alias(name) for name in schema.names)
-    typed = with_types(rows.select(*texts, "_ragged", "_fields"), schema)
+    tables = []
+    for sample, has_header in _header_groups(spark, path):
+        reader = spark.read.options(**_DIALECT, multiLine=multi_line)
+        names = [name.lower() for name in strip_headers(reader.csv(sample)).columns]
+        missing = [name for name in schema.names if name not in names]
+        if missing:
+            raise SchemaMismatch(f"The header of {sample} lacks {', '.join(missing)}.")
+
+        fields = [f"_{place}" for place in range(len(names))]
+        as_text = StructType([StructField(name, StringType()) for name in (*fields, "_ragged")])
+        rows = reader.csv(path, as_text, columnNameOfCorruptRecord="_ragged").where(has_header)
+        # Spark counts a row's fields only if all of them are read.
+        rows = computed_once(rows.withColumn("record_id", _place()), "_fields", F.array(*fields))
+        texts = (null_if_missing(F.col(fields[names.index(n)])).alias(n) for n in schema.names)
+        tables.append(rows.select(*texts, "record_id", "_ragged", "_fields"))
+
     reason = F.when(F.isnotnull("_ragged"), "field_count").otherwise(F.col("reason"))
-    content = F.when(reason.isNotNull(), F.coalesce("_ragged", F.to_json("_fields")))
-    return typed.select(*schema.names, reason.alias("reason"), content.alias("record_text"))
+    content = F.coalesce("_ragged", F.to_json("_fields")).alias("record_text")
+    typed = with_types(union_all(tables), schema)
+    return typed.select(*schema.names, reason.alias("reason"), "record_id", content)
 
 
 def strip_headers(rows: DataFrame) -> DataFrame:
@@ -64,24 +77,37 @@ def strip_headers(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(name.strip() for name in rows.columns))
 
 
+def _header_groups(spark: SparkSession, path: str) -> list[tuple[str, Column]]:
+    """For each distinct header line, one file that has it and a filter for all that do.
+
+    Spark would apply the header of one file to all, by position.
+    """
+    file = F.col("_metadata.file_path")
+    openings = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) <> ''")
+    by_file = openings.select(file.alias("file"), "value", _place().alias("place")).groupBy("file")
+    headers = by_file.agg(F.min_by("value", "place").alias("header"))
+    # One name per file, which Spark's own listing holds in memory as well.
+    groups = headers.groupBy("header").agg(F.collect_list("file")).collect()
+    if not groups:
+        raise SchemaMismatch(f"No file in {path} has a header.")
+    return [
+        (re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(min(files))), file.isin(files))
+        for _, files in sorted(groups)
+    ]
+
+
+def _place() -> Column:
+    row = F.monotonically_increasing_id().alias("row")
+    return F.struct("_metadata.file_path", "_metadata.file_block_start", row)
+
+
 def _with_inferred_types(texts: DataFrame) -> DataFrame:
     """Give each text column the first of bigint, double and boolean that fits all its values.
 
     Spark's own inference would take a numeric column with an ``NA`` in it for text.
     """
-
-    def narrowest_type(text: Column) -> Column:
-        values = F.count(text)
-        return (
-            F.when(values == 0, "string")
-            .when(F.count(text.try_cast("bigint")) == values, "bigint")
-            .when(F.count(text.try_cast("double")) == values, "double")
-            .when(F.count_if(F.lower(text).isin("true", "false")) == values, "boolean")
-            .otherwise("string")
-        )
-
     columns = [_column(name) for name in texts.columns]
-    types = texts.agg(*map(narrowest_type, columns)).first()
+    types = texts.agg(*(narrowest_type(kind_of(text)) for text in columns)).first()
     return texts.select(*(text.cast(kind) for text, kind in zip(columns, types)))
 
 

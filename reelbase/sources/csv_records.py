@@ -4,11 +4,14 @@ Spark's own CSV parser repairs broken quoting and accepts loose numbers without
 exports need each bad record set aside with its reason, so they are split by a pattern instead.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
-from reelbase.functions.text import folded
+from reelbase.functions.text import WHITE_SPACE, folded
+from reelbase.plans.joins import lookup
 
 # The field texts that stand for a missing value.
 MISSING = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
@@ -50,17 +53,47 @@ def with_types(texts: DataFrame, schema: StructType) -> DataFrame:
 def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     """The records with their typed fields and a ``reason``, which is null if they fit.
 
-    Headers and empty records are skipped.
+    Fields come in the order of ``schema``. Headers and empty records are skipped.
+    """
+    split = split_records(records, F.lit(len(schema)))
+    return _typed(split, records.columns, schema, map(F.lit, range(len(schema))))
+
+
+def parse_by_header(records: DataFrame, schema: StructType) -> DataFrame:
+    """As :func:`parse_records`, but fields are found by name in the header of their own file.
+
+    Case and padding of the names do not matter. If a file's header is absent or does not hold
+    exactly the names of ``schema``, all its records have the reason ``unexpected_header``.
+    """
+    names = F.transform("names", folded)
+    places = F.transform(F.lit(schema.names), lambda name: F.array_position(names, name) - 1)
+    expected = file_headers(records).where(F.sort_array(names) == F.lit(sorted(schema.names)))
+    layouts = expected.select("file_name", places.cast("array<int>").alias("places"))
+    split = split_records(lookup(records, layouts, "file_name", "left"), F.size("places"))
+    return _typed(split, records.columns, schema, (F.col("places")[i] for i in range(len(schema))))
+
+
+def split_records(records: DataFrame, width: Column) -> DataFrame:
+    """All but headers and empty records, with their text ``fields`` and a ``reason`` if unfit.
+
+    ``width`` is the number of fields that a record must have, or null if its header is unusable.
     """
     split = _split(records.where((F.col("record_no") != 0) & (F.col("record_text") != "")))
-    texts = (F.get("_split.fields", index).alias(name) for index, name in enumerate(schema.names))
     reason = (
-        F.when(~F.col("_split.closed"), "unclosed_quote")
-        .when(F.size("_split.fields") != len(schema), "field_count")
-        .otherwise(F.col("reason"))
+        F.when(width.isNull(), "unexpected_header")
+        .when(~F.col("_split.closed"), "unclosed_quote")
+        .when(F.size("_split.fields") != width, "field_count")
     )
-    typed = with_types(split.select("*", *texts), schema)
-    return typed.select(*records.columns, *schema.names, reason.alias("reason"))
+    return split.select(*records.columns, "_split.fields", reason.alias("reason"))
+
+
+def file_headers(records: DataFrame) -> DataFrame:
+    """The unpadded ``names`` of each file whose first header is well quoted and not empty."""
+    headers = records.where(F.col("record_no") == 0).groupBy("file_name")
+    firsts = _split(headers.agg(F.min_by("record_text", "record_id").alias("record_text")))
+    names = F.transform("_split.fields", lambda name: F.btrim(name, F.lit(WHITE_SPACE)))
+    usable = firsts.where(F.col("_split.closed") & (F.col("record_text") != ""))
+    return usable.select("file_name", names.alias("names"))
 
 
 def rejected_records(parsed: DataFrame) -> DataFrame:
@@ -78,11 +111,20 @@ def header_mismatches(records: DataFrame, schema: StructType) -> DataFrame:
     return files.where(~F.col("fits").eqNullSafe(True)).select("file_name", "header")
 
 
+def _typed(
+    split: DataFrame, kept: list[str], schema: StructType, places: Iterable[Column]
+) -> DataFrame:
+    texts = (null_if_missing(F.get("fields", place)) for place in places)
+    named = split.withColumnRenamed("reason", "_unfit").withColumns(dict(zip(schema.names, texts)))
+    reason = F.coalesce("_unfit", "reason").alias("reason")
+    return with_types(named, schema).select(*kept, *schema.names, reason)
+
+
 def _split(records: DataFrame) -> DataFrame:
     """Add ``_split``: the ``fields``, and whether they are all ``closed`` and cover the record."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), "record_text"), F.lit(_NEXT_FIELD))
     split = F.struct(
-        F.transform(F.transform("_raw", _unquoted), null_if_missing).alias("fields"),
+        F.transform("_raw", _unquoted).alias("fields"),
         (F.array_join("_raw", ",") == F.col("record_text")).alias("closed"),
     )
     return computed_once(records.withColumn("_raw", raw), "_split", split).drop("_raw")

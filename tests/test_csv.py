@@ -5,13 +5,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql.types import StructType
 
-from reelbase.jobs import ingest
+from reelbase.jobs import ingest, loading
 from reelbase.schemas import AWARD_EXPORT, LISTING_EXPORT
 from reelbase.sources import csv_files
 from reelbase.sources.csv_records import header_mismatches, parse_records
 from reelbase.sources.inputs import Inputs, SchemaMismatch
 from reelbase.storage.warehouse import Warehouse
-from tests.compare import bag, rows_of
+from tests.compare import assert_matches_sql, bag, rows_of, sql_of
+from tests.faults import Stop, stopping_at_commit
 from tests.tables import add_file, frame, write_inputs
 
 LISTING_HEADER = ",".join(LISTING_EXPORT.names)
@@ -161,3 +162,72 @@ def test_csv_files_round_trip_into_an_input_folder(spark, small_dir, tmp_path):
         # CSV cannot tell the empty text from null, and a missing winner is a loss.
         expected = inputs[name].replace("", None).fillna(False)
         assert bag(Inputs(spark, str(tmp_path / "in"), verify=True)[name]) == bag(expected)
+
+
+def test_files_in_other_column_orders_load_by_name_into_a_sound_database(spark, tmp_path, store):
+    def backwards(text):
+        return ",".join(text.split(",")[::-1])
+
+    listings = tmp_path / "all listings"
+    listings.mkdir()
+    first, second = (line(LISTING_EXPORT, movie_id=f"m{n}", movie_name=f"Title {n}") for n in "12")
+    (listings / "a.csv").write_text(f"{LISTING_HEADER}\n{first}\n")
+    (listings / "b.csv").write_text(f"{backwards(LISTING_HEADER)}\n{backwards(second)}\n")
+    entries = (
+        line(AWARD_EXPORT, nomid=nomid, film=film, category="A", canonicalcategory="A")
+        for nomid, film in (("n1", "First"), ("n1", "Again"), ("", "None at all"))
+    )
+    (tmp_path / "awards.csv").write_text("\n".join([",".join(AWARD_EXPORT.names), *entries]))
+
+    folder, awards = str(tmp_path / "in"), str(tmp_path / "awards.csv")
+    ingest.import_csv_files(spark, folder, listings_csv=str(listings), awards_csv=awards)
+    assert dict(rows_of(loading.normalise_database(spark, folder, store)))["nominations"] == 1
+    titles = {("m1", "Title 1"): 1, ("m2", "Title 2"): 1}
+    assert bag(Warehouse(spark, store)["imdb_movies"], "movie_id", "movie_name") == titles
+    assert rows_of(Inputs(spark, folder)["award_entries"], "film") == [("First",)]
+    rejected = spark.read.parquet(f"{folder}/award_entries_rejected.parquet")
+    assert sorted(rows_of(rejected, "reason")) == [("nomid_not_null",), ("nomid_unique",)]
+    inferred = ingest.import_csv_table(spark, folder, csv=str(listings), table="any")
+    assert bag(inferred, "movie_id", "movie_name") == titles
+
+
+def test_records_are_read_by_their_own_header_through_a_stop(spark, tmp_path, store):
+    turned = ",".join(LISTING_EXPORT.names[::-1]).upper()
+    records = [
+        *export(LISTING_HEADER, line(LISTING_EXPORT, movie_id="m1")),
+        *export(turned, "," * 12 + "m2", file_name="turned", first_id=10),
+        *export(LISTING_HEADER, file_name="turned", first_id=15),
+        *export(f"{LISTING_HEADER},year", "m3" + "," * 13, "", file_name="wide", first_id=20),
+        *export("", line(LISTING_EXPORT, movie_id="m4"), file_name="headless", first_id=30)[1:],
+    ]
+    folder = write_inputs(tmp_path, {"listing_csv": records})
+    with stopping_at_commit(4), pytest.raises(Stop):
+        ingest.database_from_csv(spark, folder, store)
+    sizes = ingest.database_from_csv(spark, folder, store)
+    assert_matches_sql(sizes, sql_of("database_from_csv"), folder)
+    warehouse = Warehouse(spark, store)
+    assert sorted(rows_of(warehouse["imdb_movies"], "movie_id")) == [("m1",), ("m2",)]
+    assert bag(warehouse["exports/rejected_listings"], "reason") == {("unexpected_header",): 2}
+
+
+def test_types_are_inferred_per_file_and_for_the_whole_export(spark, tmp_path, store):
+    records = [
+        *export(" n ,NA,N,,n", "+1,TRUE,x,,2", "NA,false,5.,,3", "too,few"),
+        *export("NA,n", "True,1E-3", f"null,{2**63}", file_name="b.csv", first_id=10),
+        *export("unused", file_name="c.csv", first_id=20),
+        *export('"open', "1", file_name="d.csv", first_id=30),
+    ]
+    folder = write_inputs(tmp_path, {"listing_csv": records})
+    profile = ingest.infer_csv_types(spark, folder, store)
+    assert_matches_sql(profile, sql_of("infer_csv_types"), folder)
+    warehouse = Warehouse(spark, store)
+    rows = warehouse["inferred/listing_csv/rows"]
+    assert rows.columns == ["record_id", "NA", "n", "n_", "unused", "N__", "_"]
+    assert sorted(rows_of(rows.drop("unused", "_"))) == [
+        (1, True, 1.0, 2.0, "x"),
+        (2, False, None, 3.0, "5."),
+        (11, True, 0.001, None, None),
+        (12, None, 2.0**63, None, None),
+    ]
+    rejected = sorted(rows_of(warehouse["inferred/listing_csv/rejected"], "record_id", "reason"))
+    assert rejected == [(3, "field_count"), (31, "unexpected_header")]

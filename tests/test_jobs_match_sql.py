@@ -14,7 +14,7 @@ from tests.orders import assert_stated_order
 WITH_SQL = [name for name in JOBS if sql_of(name)]
 
 # Jobs that take further arguments, and jobs whose results are estimates. They have their own tests.
-WITH_ARGUMENTS = ["import_csv_files", "run_sql"]
+WITH_ARGUMENTS = ["import_csv_files", "import_csv_table", "run_sql"]
 ESTIMATES = [
     "approx_genre_reach",
     "approx_vote_quantiles",
