@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -32,12 +34,14 @@ class Location:
         return self._system.getContentSummary(self._path).getLength()
 
     def fingerprint(self) -> str:
-        """A text that changes when files here are added or removed, or all are written anew."""
-        content = self._system.getContentSummary(self._path)
-        # Object stores keep no time for a folder, so that of its first file stands in.
-        files = self._system.listFiles(self._path, True)
-        written = files.next().getModificationTime() if files.hasNext() else None
-        return f"{self.url}:{content.getFileCount()}:{content.getLength()}:{written}"
+        """A text that changes with the path, size or modification time of any file here."""
+        files, total = self._system.listFiles(self._path, True), 0
+        while files.hasNext():
+            file = files.next()
+            state = f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}"
+            # A sum does not depend on the order of the listing.
+            total += int.from_bytes(hashlib.sha256(state.encode()).digest()[:16], "big")
+        return f"{self.url}:{total:x}"
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

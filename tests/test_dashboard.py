@@ -2,14 +2,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelbase.jobs import dashboard, pages
+from reelbase.jobs import dashboard, loading, pages
+from reelbase.jobs.stored import InputChanged
 from reelbase.operators import linking, overview, search
 from reelbase.operators.filters import Filters
 from reelbase.sources.inputs import Inputs
 from reelbase.storage.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_same_rows, bag, plan_of, rows_of, sql_of
 from tests.faults import Stop, stopping_at_commit
-from tests.tables import frame
+from tests.tables import add_file, frame, rewrite_file, write_inputs
 
 
 def test_figures_of_the_example(spark, example_dir):
@@ -82,14 +83,33 @@ def test_a_common_title_is_weighed_and_not_multiplied(spark):
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
-def test_many_searches_find_the_same_as_few(spark, monkeypatch, request, tables):
-    monkeypatch.setattr(search, "MAX_INLINE_SEARCHES", 2)
+def test_searches_find_the_same_in_several_passes(spark, monkeypatch, request, tables):
+    monkeypatch.setattr(search, "SEARCHES_PER_PASS", 5)
     folder = request.getfixturevalue(tables)
     results = dashboard.search_movies(spark, folder)
-    assert "_fragment" in plan_of(results)
+    assert "Union" in plan_of(results) and "Join" not in plan_of(results)
     assert_matches_sql(results, sql_of("search_movies"), folder)
 
 
+def test_one_text_is_searched_without_a_saved_view(spark, example_dir):
+    found = dashboard.search_movies(spark, example_dir, text="A_PH")
+    assert rows_of(found, "movie_id") == [("t1",), ("t2",)]
+
+
+@pytest.mark.parametrize("number", [0, 1])
+def test_a_page_follows_any_one_file_that_is_rewritten(spark, tmp_path, store, number):
+    movie = {"movie_id": "t1", "year": 2001, "director": "Ann", "rating": 8.0}
+    folder = write_inputs(tmp_path, {"movie_listings": [movie]})
+    add_file(folder, "movie_listings", [movie])
+    pages.directors_page(spark, folder, store)
+    loading.table_scan(spark, folder, store)
+
+    rewrite_file(folder, "movie_listings", number, [movie | {"rating": 9.0}])
+    assert rows_of(pages.directors_page(spark, folder, store), "avg_rating") == [(8.5,)]
+    with pytest.raises(InputChanged):
+        loading.normalise_database(spark, folder, store)
+
+
 def test_stored_charts_of_a_view_equal_those_of_its_filters(spark, small_dir, store):
     pages.overview_page(spark, small_dir, store)
     warehouse = Warehouse(spark, store)
