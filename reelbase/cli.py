@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
@@ -74,7 +75,8 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, action=argparse.BooleanOptionalAction)
     else:
         required = parameter.default is inspect.Parameter.empty
-        command.add_argument(flag, type=parameter.annotation, required=required)
+        kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+        command.add_argument(flag, type=kind, required=required)
 
 
 def _arguments(job: Callable[..., DataFrame], options: dict) -> dict:

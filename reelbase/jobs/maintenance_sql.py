@@ -1,6 +1,7 @@
 """The results of :mod:`reelbase.jobs.maintenance` on a new warehouse, in DuckDB SQL."""
 
 from reelbase.jobs.shared_sql import AWARDS, CATALOGUE, DATABASE, row_counts
+from reelbase.schemas import TABLES
 
 MOVIE_FEED = """
 feed AS (
@@ -13,7 +14,7 @@ feed AS (
 )"""
 
 # Walks through each movie's changes one at a time; ``movie`` is null while the movie is absent.
-_REPLAY = f"""
+MOVIE_WALK = f"""
 {MOVIE_FEED},
 turns AS (
     SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY changed_at, change_id) AS turn
@@ -40,7 +41,7 @@ walk AS (
 )"""
 
 REPLAY_MOVIE_CHANGES = f"""
-WITH RECURSIVE {CATALOGUE}, {_REPLAY}
+WITH RECURSIVE {CATALOGUE}, {MOVIE_WALK}
 SELECT movie_id, movie.* FROM (FROM walk QUALIFY turn = max(turn) OVER (PARTITION BY movie_id))
 WHERE movie IS NOT NULL
 """
@@ -140,7 +141,7 @@ FROM attempts
 """
 
 AUDIT_HISTORY = f"""
-WITH RECURSIVE {DATABASE}, {_REPLAY},
+WITH RECURSIVE {DATABASE}, {MOVIE_WALK},
 due AS (
     SELECT 'INSERT MOVIE' AS action, 'SUCCESS' AS status, NULL::TEXT AS message, changed_at
     FROM walk JOIN turns USING (movie_id, turn) WHERE logged
@@ -160,11 +161,12 @@ FROM due
 _TABLES_AFTER = {
     "imdb_movies": REPLAY_MOVIE_CHANGES,
     "directors": f"""
-        SELECT 1 FROM (WITH {CATALOGUE} FROM directors)
-        UNION ALL SELECT 1 FROM ({ADD_DIRECTOR_CREDIT}) WHERE director_added""",
+        FROM (WITH {CATALOGUE} FROM directors)
+        UNION ALL SELECT DISTINCT person_id, person_name FROM credit_changes
+        SEMI JOIN (FROM ({ADD_DIRECTOR_CREDIT}) WHERE director_added) USING (change_id)""",
     "movie_directors": f"""
-        SELECT 1 FROM (WITH {CATALOGUE} FROM movie_directors)
-        UNION ALL SELECT 1 FROM ({ADD_DIRECTOR_CREDIT}) WHERE credit_added""",
+        FROM (WITH {CATALOGUE} FROM movie_directors)
+        UNION ALL SELECT movie_id, person_id FROM ({ADD_DIRECTOR_CREDIT}) WHERE credit_added""",
     "movie_stars": REMOVE_STAR_FROM_MOVIE,
     "nominees": APPLY_NOMINEE_CHANGES,
     "films": f"""
@@ -180,3 +182,13 @@ FROM (
 )
 JOIN ({row_counts(_TABLES_AFTER, "table_name", "rows_after")}) USING (table_name)
 """
+
+
+def after_maintenance(query: str) -> str:
+    """A query over the twelve tables, which sees them as all three feeds leave them."""
+    states = (
+        f"new_{name} AS MATERIALIZED ({_TABLES_AFTER.get(name, f'WITH {DATABASE} FROM {name}')})"
+        for name in TABLES
+    )
+    names = (f"{name} AS (FROM new_{name})" for name in TABLES)
+    return f"WITH {', '.join(states)} FROM (WITH {', '.join(names)} {query})"

@@ -3,11 +3,16 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelbase.jobs.feeds import apply_feeds
+from reelbase.jobs.maintenance import ALL_STEPS
 from reelbase.jobs.stored import open_folders, stored_database
 from reelbase.operators import reports
+from reelbase.operators.database import Database
 from reelbase.operators.keyed import KEYS, KeyedDatabase
-from reelbase.plans.rows import row_counts, same_rows
+from reelbase.plans.parallel import for_each
+from reelbase.plans.rows import row_counts, row_differences, same_rows, union_all
 from reelbase.schemas import TABLES
 
 
@@ -31,6 +36,49 @@ def publish_reports(
     return row_counts(written, "report_name", "row_count")
 
 
+def refresh_reports(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Apply the change feeds, bring the published reports up to date, and count what changed.
+
+    A replaced report stays readable as ``previous_reports/NAME``. ``report_changes/NAME`` holds
+    each row that came or went, with the ``copies`` that it gained or lost. Each table is committed
+    by itself, so a run that stopped goes on to the same differences.
+    """
+    inputs, warehouse = open_folders(spark, data_dir, warehouse_dir)
+    db = stored_database(inputs, warehouse)
+    builders = {f"reports/{name}": partial(build, db) for name, build in reports.PUBLISHED.items()}
+    unpublished = {name: build for name, build in builders.items() if name not in warehouse}
+    warehouse.refresh(unpublished, source=warehouse.fingerprint(*TABLES))
+    apply_feeds(inputs, warehouse, ALL_STEPS)
+    maintained, source = Database(warehouse), warehouse.fingerprint(*TABLES)
+
+    def update(name: str) -> DataFrame:
+        report, previous = f"reports/{name}", f"previous_reports/{name}"
+        if warehouse.mark(f"{previous}.replaced_for") != source:
+            marks = {f"{report}.source": source, f"{previous}.replaced_for": source}
+            rows = reports.PUBLISHED[name](maintained)
+            warehouse.commit({report: rows}, marks=marks, keep_as={report: previous})
+        differences = partial(row_differences, warehouse[previous], warehouse[report])
+        warehouse.refresh({f"report_changes/{name}": differences}, source)
+        copies = F.col("copies")
+        return warehouse[f"report_changes/{name}"].select(
+            F.lit(name).alias("report_name"),
+            F.when(copies > 0, copies).alias("rows_added"),
+            F.when(copies < 0, -copies).alias("rows_removed"),
+        )
+
+    def sizes(folder: str, count: str) -> DataFrame:
+        stored = {name: warehouse[f"{folder}/{name}"] for name in reports.PUBLISHED}
+        return row_counts(stored, "report_name", count)
+
+    changes = for_each(spark, reports.PUBLISHED, update)
+    before, after = sizes("previous_reports", "rows_before"), sizes("reports", "rows_after")
+    figures = union_all([before, *changes, after])
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in figures.columns[1:])
+    return figures.groupBy("report_name").agg(*totals)
+
+
 def keyed_layout_reports(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, keep: bool = True
 ) -> DataFrame:

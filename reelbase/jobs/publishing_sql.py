@@ -1,13 +1,40 @@
 """The results of :mod:`reelbase.jobs.publishing` in DuckDB SQL."""
 
 from reelbase.jobs import reports_sql
-from reelbase.jobs.shared_sql import row_counts
+from reelbase.jobs.maintenance_sql import after_maintenance
+from reelbase.jobs.shared_sql import AWARDS, CATALOGUE, DATABASE, row_counts
 from reelbase.operators.reports import PUBLISHED
 
 PUBLISH_REPORTS = row_counts(
     {name: getattr(reports_sql, name.upper()) for name in PUBLISHED}, "report_name", "row_count"
 )
 
+
+def _rows_as_text(name: str) -> str:
+    """The rows of a report, over whichever twelve tables the enclosing query defines."""
+    query = getattr(reports_sql, name.upper())
+    for tables in (DATABASE, AWARDS, CATALOGUE):
+        query = query.replace(f"WITH {tables}", "")
+    return f"SELECT '{name}' AS report_name, to_json(r)::TEXT AS content FROM ({query}) r"
+
+
+_ALL_ROWS = " UNION ALL ".join(map(_rows_as_text, PUBLISHED))
+
+REFRESH_REPORTS = f"""
+SELECT report_name, sum(earlier)::BIGINT AS rows_before,
+       sum(greatest(later - earlier, 0))::BIGINT AS rows_added,
+       sum(greatest(earlier - later, 0))::BIGINT AS rows_removed, sum(later)::BIGINT AS rows_after
+FROM (
+    SELECT report_name, sum(was) AS earlier, sum(now) AS later FROM (
+        SELECT *, 1 AS was, 0 AS now FROM (WITH {DATABASE} {_ALL_ROWS})
+        UNION ALL SELECT *, 0, 1 FROM ({after_maintenance(_ALL_ROWS)})
+        UNION ALL SELECT unnest({list(PUBLISHED)}), NULL, 0, 0
+    )
+    GROUP BY report_name, content
+)
+GROUP BY report_name
+"""
+
 KEYED_LAYOUT_REPORTS = f"""
 SELECT 'nominations_per_film' AS report, film AS name, NULL::TEXT AS director,
        total_nominations AS total

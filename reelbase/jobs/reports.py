@@ -1,122 +1,164 @@
-"""The reports of the normalised database, computed straight from the raw tables."""
+"""The reports of the normalised database.
+
+Each is computed straight from the raw tables or, with ``database``, from the present state of that
+warehouse, in which every applied change shows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelbase.jobs.stored import derived_database
+from reelbase.jobs.stored import open_database
 from reelbase.operators import reports
 from reelbase.operators.routines import register_view
 
 
-def film_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def film_ratings(spark: SparkSession, data_dir: str, *, database: str | None = None) -> DataFrame:
     """The catalogue rating beside every nominated film."""
-    return reports.film_ratings(derived_database(spark, data_dir))
+    return reports.film_ratings(open_database(spark, data_dir, database))
 
 
-def ceremony_nominations(spark: SparkSession, data_dir: str) -> DataFrame:
+def ceremony_nominations(
+    spark: SparkSession, data_dir: str, *, database: str | None = None
+) -> DataFrame:
     """Every ceremony row with all nominations of that ceremony."""
-    return reports.ceremony_nominations(derived_database(spark, data_dir))
+    return reports.ceremony_nominations(open_database(spark, data_dir, database))
 
 
-def category_nominations(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_nominations(
+    spark: SparkSession, data_dir: str, *, database: str | None = None
+) -> DataFrame:
     """Every award category with its nominations, if it has any."""
-    return reports.category_nominations(derived_database(spark, data_dir))
+    return reports.category_nominations(open_database(spark, data_dir, database))
 
 
-def nominee_nominations(spark: SparkSession, data_dir: str) -> DataFrame:
+def nominee_nominations(
+    spark: SparkSession, data_dir: str, *, database: str | None = None
+) -> DataFrame:
     """Every nominee row with all nominations under the same nominee ids."""
-    return reports.nominee_nominations(derived_database(spark, data_dir))
+    return reports.nominee_nominations(open_database(spark, data_dir, database))
 
 
-def film_nomination_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def film_nomination_details(
+    spark: SparkSession, data_dir: str, *, database: str | None = None
+) -> DataFrame:
     """Each film with its nominations and their categories, if it has any."""
-    return reports.film_nomination_details(derived_database(spark, data_dir))
+    return reports.film_nomination_details(open_database(spark, data_dir, database))
 
 
-def film_nominations(spark: SparkSession, data_dir: str) -> DataFrame:
+def film_nominations(
+    spark: SparkSession, data_dir: str, *, database: str | None = None
+) -> DataFrame:
     """The categories in which each film won or lost."""
-    return reports.film_nominations(derived_database(spark, data_dir))
+    return reports.film_nominations(open_database(spark, data_dir, database))
 
 
-def nominations_per_film(spark: SparkSession, data_dir: str) -> DataFrame:
+def nominations_per_film(
+    spark: SparkSession, data_dir: str, *, database: str | None = None
+) -> DataFrame:
     """Nominations per title, counted once per film row and once in all."""
-    return reports.nominations_per_film(derived_database(spark, data_dir))
+    return reports.nominations_per_film(open_database(spark, data_dir, database))
 
 
-def wins_per_ceremony_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def wins_per_ceremony_year(
+    spark: SparkSession, data_dir: str, *, database: str | None = None
+) -> DataFrame:
     """Wins per award year, counted once per ceremony row and once in all."""
-    return reports.wins_per_ceremony_year(derived_database(spark, data_dir))
+    return reports.wins_per_ceremony_year(open_database(spark, data_dir, database))
 
 
-def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_counts(
+    spark: SparkSession, data_dir: str, *, database: str | None = None
+) -> DataFrame:
     """The award categories by their number of nominations."""
-    return reports.category_counts(derived_database(spark, data_dir))
+    return reports.category_counts(open_database(spark, data_dir, database))
 
 
-def top_rated_nominated(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_rated_nominated(
+    spark: SparkSession, data_dir: str, *, database: str | None = None
+) -> DataFrame:
     """All nominated movies of the catalogue, by rating."""
-    return reports.top_rated_nominated(derived_database(spark, data_dir))
+    return reports.top_rated_nominated(open_database(spark, data_dir, database))
 
 
-def movie_director_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+def movie_director_credits(
+    spark: SparkSession, data_dir: str, *, database: str | None = None
+) -> DataFrame:
     """Who directed what, by movie.
 
     The same rows by director are left in the SQL view ``director_movie_credits``.
     """
-    db = derived_database(spark, data_dir)
+    db = open_database(spark, data_dir, database)
     register_view("director_movie_credits", reports.director_movie_credits(db))
     return reports.movie_director_credits(db)
 
 
-def director_movie_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+def director_movie_credits(
+    spark: SparkSession, data_dir: str, *, database: str | None = None
+) -> DataFrame:
     """Who directed what, by director."""
-    return reports.director_movie_credits(derived_database(spark, data_dir))
+    return reports.director_movie_credits(open_database(spark, data_dir, database))
 
 
-def movies_with_directors(spark: SparkSession, data_dir: str) -> DataFrame:
+def movies_with_directors(
+    spark: SparkSession, data_dir: str, *, database: str | None = None
+) -> DataFrame:
     """The names of movie and director for every credit, without ids."""
-    return reports.movies_with_directors(derived_database(spark, data_dir))
+    return reports.movies_with_directors(open_database(spark, data_dir, database))
 
 
-def movie_star_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+def movie_star_credits(
+    spark: SparkSession, data_dir: str, *, database: str | None = None
+) -> DataFrame:
     """Who acted in what, by movie.
 
     The same rows by star are left in the SQL view ``star_movie_credits``.
     """
-    db = derived_database(spark, data_dir)
+    db = open_database(spark, data_dir, database)
     register_view("star_movie_credits", reports.star_movie_credits(db))
     return reports.movie_star_credits(db)
 
 
-def star_movie_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_movie_credits(
+    spark: SparkSession, data_dir: str, *, database: str | None = None
+) -> DataFrame:
     """Who acted in what, by star."""
-    return reports.star_movie_credits(derived_database(spark, data_dir))
+    return reports.star_movie_credits(open_database(spark, data_dir, database))
 
 
-def movie_genre_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def movie_genre_tags(
+    spark: SparkSession, data_dir: str, *, database: str | None = None
+) -> DataFrame:
     """Movies with their genres, by movie.
 
     The same rows by genre are left in the SQL view ``genre_movie_tags``.
     """
-    db = derived_database(spark, data_dir)
+    db = open_database(spark, data_dir, database)
     register_view("genre_movie_tags", reports.genre_movie_tags(db))
     return reports.movie_genre_tags(db)
 
 
-def genre_movie_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_movie_tags(
+    spark: SparkSession, data_dir: str, *, database: str | None = None
+) -> DataFrame:
     """Movies with their genres, by genre."""
-    return reports.genre_movie_tags(derived_database(spark, data_dir))
+    return reports.genre_movie_tags(open_database(spark, data_dir, database))
 
 
-def multi_director_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_director_movies(
+    spark: SparkSession, data_dir: str, *, database: str | None = None
+) -> DataFrame:
     """The titles that carry more than one director credit."""
-    return reports.multi_director_movies(derived_database(spark, data_dir))
+    return reports.multi_director_movies(open_database(spark, data_dir, database))
 
 
-def stars_in_winning_films(spark: SparkSession, data_dir: str) -> DataFrame:
+def stars_in_winning_films(
+    spark: SparkSession, data_dir: str, *, database: str | None = None
+) -> DataFrame:
     """The names of the stars of award-winning films."""
-    return reports.stars_in_winning_films(derived_database(spark, data_dir))
+    return reports.stars_in_winning_films(open_database(spark, data_dir, database))
 
 
-def above_average_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def above_average_movies(
+    spark: SparkSession, data_dir: str, *, database: str | None = None
+) -> DataFrame:
     """The movies rated above the mean of the catalogue."""
-    return reports.above_average_movies(derived_database(spark, data_dir))
+    return reports.above_average_movies(open_database(spark, data_dir, database))

@@ -1,101 +1,177 @@
-"""Answers to the keys that users asked for in ``lookup_requests``.
+"""Answers to the keys that users asked for in ``lookup_requests``, or to one ``key``.
 
+With ``database``, a job answers from the present state of that warehouse instead of the raw tables.
 Each ``get_`` job also leaves a SQL function of its own name in the session.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbase.jobs.dashboard import filmography_rows
-from reelbase.jobs.stored import open_folders, stored_database
-from reelbase.operators import lookups, people, routines, search
+from reelbase.jobs.dashboard import filmography_rows, title_searches
+from reelbase.jobs.feeds import apply_feeds
+from reelbase.jobs.maintenance import ALL_STEPS
+from reelbase.jobs.stored import derived_database, open_database, open_folders, stored_database
+from reelbase.operators import as_of, lookups, people, routines, search
 from reelbase.operators.credit_changes import REMOVE_STAR
-from reelbase.operators.database import DerivedDatabase
 from reelbase.operators.filters import DEFAULT_FILTERS, Filters
 from reelbase.plans.joins import rows_by_key
-from reelbase.plans.rows import union_all
-from reelbase.sources.inputs import Inputs
+from reelbase.plans.rows import one_row, union_all
+from reelbase.schemas import INPUTS
+from reelbase.sources.inputs import Inputs, with_schema
 
 
-def get_nomination_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def get_nomination_count(
+    spark: SparkSession, data_dir: str, *, key: str | None = None, database: str | None = None
+) -> DataFrame:
     """The number of nominations for every movie request."""
-    inputs = Inputs(spark, data_dir)
-    db = DerivedDatabase(inputs)
+    db = open_database(spark, data_dir, database)
     routines.register_nomination_count(db)
-    requests = inputs["lookup_requests"].where(F.col("kind") == "movie")
+    requests = _requests(Inputs(spark, data_dir), "movie", key).where(F.col("kind") == "movie")
     asked = requests.select("request_id", F.col("lookup_key").alias("filmid")).distinct()
     return lookups.nomination_counts(db, asked)
 
 
-def get_movies_by_director(spark: SparkSession, data_dir: str) -> DataFrame:
+def get_movies_by_director(
+    spark: SparkSession, data_dir: str, *, key: str | None = None, database: str | None = None
+) -> DataFrame:
     """All movies of the requested director ids."""
-    inputs = Inputs(spark, data_dir)
-    db = DerivedDatabase(inputs)
+    db = open_database(spark, data_dir, database)
     routines.register_movies_by_director(db)
-    return lookups.movies_by_director(db, _requested(inputs, "director_id", "director_id"))
+    wanted = _requested(Inputs(spark, data_dir), "director_id", "director_id", key)
+    return lookups.movies_by_director(db, wanted)
 
 
-def get_movie_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+def get_movie_stars(
+    spark: SparkSession, data_dir: str, *, key: str | None = None, database: str | None = None
+) -> DataFrame:
     """The casts of the requested movies."""
-    inputs = Inputs(spark, data_dir)
-    db = DerivedDatabase(inputs)
+    db = open_database(spark, data_dir, database)
     routines.register_movie_stars(db)
-    return lookups.movie_stars(db, _requested(inputs, "movie", "movie_id"))
+    return lookups.movie_stars(db, _requested(Inputs(spark, data_dir), "movie", "movie_id", key))
 
 
-def get_oscar_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+def get_oscar_winners(
+    spark: SparkSession, data_dir: str, *, database: str | None = None
+) -> DataFrame:
     """The winning films with the categories they won."""
-    db = DerivedDatabase(Inputs(spark, data_dir))
+    db = open_database(spark, data_dir, database)
     routines.register_oscar_winners(db)
     return lookups.oscar_winners(db)
 
 
-def lookup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requested movies and nominees, and the cast credits that changes ask to remove."""
-    inputs = Inputs(spark, data_dir)
-    db = DerivedDatabase(inputs)
-    removals = inputs["credit_changes"].where(F.col("action") == REMOVE_STAR)
-    credit_keys = removals.select("movie_id", F.col("person_id").alias("star_id"))
-    movies = rows_by_key(db.movies("movie_name"), _requested(inputs, "movie", "movie_id"))
-    nominee_keys = _requested(inputs, "nominee", "nomineeids")
-    nominees = rows_by_key(db["nominees"], nominee_keys, repeats=True)
+def lookup_by_key(
+    spark: SparkSession, data_dir: str, *, key: str | None = None, database: str | None = None
+) -> DataFrame:
+    """The requested movies and nominees, and the cast credits that changes ask to remove.
+
+    For one ``key``, it gives the whole movie with all its cast credits, or the nominees.
+    """
+    inputs, db = Inputs(spark, data_dir), open_database(spark, data_dir, database)
+    movie_keys = _requested(inputs, "movie", "movie_id", key)
+    movies, credit_keys = db["imdb_movies"], movie_keys
+    if key is None:
+        removals = inputs["credit_changes"].where(F.col("action") == REMOVE_STAR)
+        credit_keys = removals.select("movie_id", F.col("person_id").alias("star_id"))
+        movies = db.movies("movie_name")
+    nominee_keys = _requested(inputs, "nominee", "nomineeids", key)
     found = {
-        "imdb_movies": movies.toDF("found_key", "name"),
-        "nominees": nominees.select("nomineeids", "name").toDF("found_key", "name"),
-        "movie_stars": rows_by_key(db["movie_stars"], credit_keys).toDF("found_key", "star_id"),
+        "movie_stars": rows_by_key(db["movie_stars"], credit_keys),
+        "nominees": rows_by_key(db["nominees"].drop("nominee_type"), nominee_keys, repeats=True),
+        "imdb_movies": rows_by_key(movies, movie_keys),
     }
-    tagged = union_all(rows.withColumn("table_name", F.lit(name)) for name, rows in found.items())
-    return tagged.select("table_name", "found_key", "star_id", "name")
-
-
-def movie_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared = {"movie_id": "found_key", "nomineeids": "found_key", "movie_name": "name"}
+    return union_all(
+        rows.select(F.lit(name).alias("table_name"), "*").withColumnsRenamed(shared)
+        for name, rows in found.items()
+    )
+
+
+def lookup_at_request_time(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    key: str | None = None,
+    kind: str = "movie",
+    at: str = "9999-12-31",
+) -> DataFrame:
+    """Each requested movie or nominee as it stood at the time of the request.
+
+    A request sees the changes made at or before its time, however late they arrived. One ``key``
+    of the ``kind`` movie or nominee can be looked up directly, as of the time ``at``.
+    """
+    inputs, db = Inputs(spark, data_dir), derived_database(spark, data_dir)
+    requests = _requests(inputs, kind, key, at)
+    return as_of.answers(db, inputs["movie_changes"], inputs["award_changes"], requests)
+
+
+def answer_after_maintenance(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    movie_id: str | None = None,
+    director_id: str | None = None,
+    title: str | None = None,
+) -> DataFrame:
+    """Apply the pending changes, then answer all requests through the four SQL functions.
+
+    The functions stay in the session and follow its later commits to this warehouse. With a
+    ``movie_id``, ``director_id`` or ``title`` to search for, only that is answered, from the
+    database as it is stored.
+    """
+    inputs, warehouse = open_folders(spark, data_dir, warehouse_dir)
+    db = stored_database(inputs, warehouse)
+    if (movie_id, director_id, title) == (None, None, None):
+        apply_feeds(inputs, warehouse, ALL_STEPS)
+        return routines.call_all(warehouse, inputs["lookup_requests"])
+
+    asked = {"movie": movie_id, "director_id": director_id}
+    requests = union_all(_one_request(spark, kind, key) for kind, key in asked.items())
+    answers = [routines.call_all(warehouse, requests).where(F.isnotnull("argument"))]
+    if title is not None:
+        found = search.matching_listings(db.movies("movie_name"), title_searches(inputs, title))
+        found = found.select(F.lit("search_titles"), F.lit(title), "movie_id", "movie_name")
+        answers.append(found.toDF("routine", "argument", "item", "name"))
+    return union_all(answers)
+
+
+def movie_detail(spark: SparkSession, data_dir: str, *, key: str | None = None) -> DataFrame:
     """The detail cards of the requested movies."""
     inputs = Inputs(spark, data_dir)
-    return search.movie_details(inputs["movie_listings"], _requested(inputs, "movie", "movie_id"))
+    wanted = _requested(inputs, "movie", "movie_id", key)
+    return search.movie_details(inputs["movie_listings"], wanted)
 
 
-def movie_awards(spark: SparkSession, data_dir: str) -> DataFrame:
+def movie_awards(spark: SparkSession, data_dir: str, *, key: str | None = None) -> DataFrame:
     """The awards won under the titles of the requested movies."""
     inputs = Inputs(spark, data_dir)
-    wanted = _requested(inputs, "movie", "movie_id")
+    wanted = _requested(inputs, "movie", "movie_id", key)
     return search.movie_awards(inputs["movie_listings"], inputs["award_entries"], wanted)
 
 
 def director_filmography(
-    spark: SparkSession, data_dir: str, *, filters: Filters = DEFAULT_FILTERS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    key: str | None = None,
+    filters: Filters = DEFAULT_FILTERS,
 ) -> DataFrame:
     """The movies of the requested directors that pass the filters, newest first."""
     inputs = Inputs(spark, data_dir)
-    wanted = _requested(inputs, "director", "director")
+    wanted = _requested(inputs, "director", "director", key)
     return people.director_filmographies(filmography_rows(inputs, filters, "director"), wanted)
 
 
 def actor_filmography(
-    spark: SparkSession, data_dir: str, *, filters: Filters = DEFAULT_FILTERS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    key: str | None = None,
+    filters: Filters = DEFAULT_FILTERS,
 ) -> DataFrame:
     """The movies of the requested actors that pass the filters, newest first."""
     inputs = Inputs(spark, data_dir)
-    wanted = _requested(inputs, "actor", "actor")
+    wanted = _requested(inputs, "actor", "actor", key)
     return people.actor_filmographies(filmography_rows(inputs, filters, "star"), wanted)
 
 
@@ -103,9 +179,21 @@ def run_sql(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, query: str
 ) -> DataFrame:
     """Answer a SQL query over the twelve stored tables and the four ``get_`` functions."""
-    routines.register_database(stored_database(*open_folders(spark, data_dir, warehouse_dir)))
-    return spark.sql(query)
+    inputs, warehouse = open_folders(spark, data_dir, warehouse_dir)
+    stored_database(inputs, warehouse)
+    return routines.run_sql(warehouse, query)
+
+
+def _requests(inputs: Inputs, kind: str, key: str | None, at: str | None = None) -> DataFrame:
+    return inputs["lookup_requests"] if key is None else _one_request(inputs.spark, kind, key, at)
+
+
+def _one_request(
+    spark: SparkSession, kind: str, key: str | None, at: str | None = None
+) -> DataFrame:
+    request = one_row(spark, request_id=0, requested_at=at, kind=kind, lookup_key=key)
+    return with_schema(request, INPUTS["lookup_requests"])
 
 
-def _requested(inputs: Inputs, kind: str, name: str) -> DataFrame:
-    return lookups.requested_keys(inputs["lookup_requests"], kind, name)
+def _requested(inputs: Inputs, kind: str, name: str, key: str | None) -> DataFrame:
+    return lookups.requested_keys(_requests(inputs, kind, key), kind, name)

@@ -10,12 +10,53 @@ The functions have SQL bodies, so Spark inlines them and turns a call per row in
 Everything lives in the session, and registering again replaces it.
 """
 
+import threading
+from contextvars import Context
+
 from pyspark.sql import DataFrame
 
 from reelbase.operators import lookups
 from reelbase.operators.database import Database
 from reelbase.plans.joins import lookup
 from reelbase.schemas import TABLES
+from reelbase.storage.warehouse import Warehouse
+
+_ALL_CALLS = """
+WITH asked AS (
+    SELECT DISTINCT kind, lookup_key AS argument FROM {requests} WHERE lookup_key IS NOT NULL
+)
+SELECT 'get_nomination_count' AS routine, argument, NULL AS item, NULL AS name,
+       get_nomination_count(argument) AS total
+FROM asked WHERE kind = 'movie'
+UNION ALL
+SELECT 'get_movie_stars', argument, star_id, star_name, NULL
+FROM asked, LATERAL get_movie_stars(argument) WHERE kind = 'movie'
+UNION ALL
+SELECT 'get_movies_by_director', argument, movie_id, movie_name, NULL
+FROM asked, LATERAL get_movies_by_director(argument) WHERE kind = 'director_id'
+UNION ALL
+SELECT 'get_oscar_winners', NULL, category, film, count(*)
+FROM get_oscar_winners() GROUP BY category, film
+"""
+
+# Keeps another thread from redefining a name between its definition and the query that uses it.
+_names_in_use = threading.RLock()
+
+
+def run_sql(warehouse: Warehouse, query: str, **tables: DataFrame) -> DataFrame:
+    """Answer a query from a warehouse, whose tables and functions then stay in the session.
+
+    They are defined anew whenever this session commits a change to one of the tables.
+    """
+    with _names_in_use:
+        _follow(warehouse, list(TABLES))
+        warehouse.watch(_follow)
+        return warehouse.spark.sql(query, **tables)
+
+
+def call_all(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """Call the four functions from SQL, with each distinct key of ``requests`` that they take."""
+    return run_sql(warehouse, _ALL_CALLS, requests=requests)
 
 
 def register_view(name: str, rows: DataFrame, *, cache: bool = False) -> DataFrame:
@@ -77,9 +118,14 @@ def register_oscar_winners(db: Database) -> None:
     )
 
 
+def _follow(warehouse: Warehouse, changed: list[str]) -> None:
+    if TABLES.keys() & changed:
+        # The definitions outlive the scratch scope of the job that committed.
+        Context().run(register_database, Database(warehouse))
+
+
 def _define(name: str, signature: str, body: str, rows: DataFrame) -> None:
-    view = f"{name}_rows"
-    rows.createOrReplaceTempView(view)
-    rows.sparkSession.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{signature} RETURN {body.format(rows=view)}"
-    )
+    view, create = f"{name}_rows", f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{signature}"
+    with _names_in_use:
+        rows.createOrReplaceTempView(view)
+        rows.sparkSession.sql(f"{create} RETURN {body.format(rows=view)}")

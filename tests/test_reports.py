@@ -129,6 +129,25 @@ def test_keyed_copies_join_without_a_shuffle(spark, small_dir, store, as_if_larg
     assert len(list(Path(store, "_keyed").iterdir())) == 1
 
 
+def test_keyed_people_are_joined_where_they_lie(spark, small_dir, store, as_if_large):
+    loading.normalise_database(spark, small_dir, store)
+    credits = reports.named_credits(KeyedDatabase(Warehouse(spark, store)), "director")
+    assert plan_of(credits).count("hashpartitioning") == 1
+    assert_matches_sql(credits, sql_of("movie_director_credits"), small_dir)
+
+
+def test_refreshed_reports_show_the_same_differences_after_a_stop(spark, odd_dir, store):
+    publishing.publish_reports(spark, odd_dir, store)
+    with stopping_at_commit(12), pytest.raises(Stop):
+        publishing.refresh_reports(spark, odd_dir, store)
+    figures = publishing.refresh_reports(spark, odd_dir, store)
+    assert_matches_sql(figures, sql_of("refresh_reports"), odd_dir)
+    assert bag(publishing.refresh_reports(spark, odd_dir, store)) == bag(figures)
+    current = report_jobs.film_ratings(spark, odd_dir, database=store)
+    assert bag(Warehouse(spark, store)["reports/film_ratings"]) == bag(current)
+    assert bag(current) != bag(report_jobs.film_ratings(spark, odd_dir))
+
+
 def test_a_crowded_film_is_kept_out_of_the_buckets(spark, tmp_path, store):
     tables = odd_tables(seed=4)
     for entry in tables["award_entries"][::3]:
