@@ -19,11 +19,18 @@ BUCKET_BITS = 21
 PADDING = 500
 
 _SPACE = ord(" ")
+_WORDS_AT_ONCE = 4096
 
 
 def subwords(text: str) -> np.ndarray:
     """The bucket of every n-gram of the text's words, in lower case and with their boundaries."""
-    padded = f" {' '.join(text.lower().split())} "
+    words = text.lower().split()
+    firsts = range(0, len(words) + 1, _WORDS_AT_ONCE)
+    return np.concatenate([_buckets(words[first : first + _WORDS_AT_ONCE]) for first in firsts])
+
+
+def _buckets(words: list[str]) -> np.ndarray:
+    padded = f" {' '.join(words)} "
     characters = np.frombuffer(padded.encode("utf-32-le"), "<u4").astype(np.uint64)
     state, in_one_word, found = characters * MULTIPLIER, np.ones(len(characters), bool), []
     for size in range(2, GRAM_SIZES.stop):
@@ -62,7 +69,7 @@ class Training:
         dimensions: the length of an embedding.
         max_subwords: how many buckets may get one, which bounds the size of the model.
         min_evidence: the G statistic by which a bucket's frequency must differ between the labels
-            to get an embedding, by default p < 0.001. The rest would only memorise rare words.
+            to get an embedding, by default p < 0.01. The rest would only memorise rare words.
         steps: the passes of Adam over the examples.
         learning_rate: the size of its first step.
         decay: the weight of the squared parameters in the loss.
@@ -70,7 +77,7 @@ class Training:
 
     dimensions: int = 8
     max_subwords: int = 1024
-    min_evidence: float = 10.83
+    min_evidence: float = 6.63
     steps: int = 300
     learning_rate: float = 0.05
     decay: float = 5e-3
