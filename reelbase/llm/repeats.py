@@ -52,8 +52,11 @@ def remove_repeats(
     are judged on the input, and compared by 128-bit hashes.
 
     Null and empty texts have no words and stay as they are. Rows with the same ``doc_id`` take
-    nothing from each other, and a null id counts as the largest. No rows give no rows. A task
-    holds about ``block_bytes`` of text at a time, or one longer text.
+    nothing from each other, and a null id counts as the largest. No rows give no rows.
+
+    A task holds about ``block_bytes`` of text at a time, or one longer text, and needs some thirty
+    times that in memory. Every block writes to every shard, so on terabytes of text the messages
+    get short. Larger blocks keep them compact: 8 MB for 1 TB, and 64 MB for 100 TB.
     """
     if min(min_words, seed_words) < 1:
         raise ValueError("A window has at least one word.")
