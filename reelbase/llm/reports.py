@@ -38,15 +38,15 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id")))
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """The place of each piece in sequences of 2,048 tokens, with a checksum for its ids."""
-    pieces = cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
-    return pack(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"))
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of up to 2,048 tokens, with their ``ids`` and a checksum of them."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return cut_into_pieces(docs).select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How all documents are packed into training sequences."""
-    return packing_layout(read_table(spark, data_dir, "documents"))
+    """Where each piece of every document lies in the training sequences."""
+    return pack(checksummed_pieces(read_table(spark, data_dir, "documents")).drop("ids"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

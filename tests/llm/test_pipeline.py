@@ -39,11 +39,11 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, corpus_dir):
     assert masked == distinct
     changed = bag(results[3], "doc_id", "text") - bag(results[2], "doc_id", "text")
     assert changed == Counter((i, f"{text(i, 80)} [SECRET]") for i in range(1, 200, 5))
-    assert results[3].where("NOT n_chars <=> length(text)").isEmpty()
+    assert bag(results[3].where("n_chars = length(text)"), "doc_id", "text") == changed
     assert set(mixed) < set(masked) and max(mixed.values()) > 1
     assert bag(results[-1].where("start = 0"), "doc_id") == mixed
 
-    pieces = ("doc_id", "start", "length", "ids_crc32")
+    pieces = ("doc_id", "start", "length", "ids")
     assert bag(corpus_pipeline.run(spark, corpus_dir), *pieces) == bag(results[-1], *pieces)
 
 

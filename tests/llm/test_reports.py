@@ -1,11 +1,23 @@
+import hashlib
+import os
 import re
+import zlib
+from collections import Counter
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from reelbase.llm import reports, reports_sql
+from reelbase.llm.tokens import TOKENIZER_FILE
 from tests.compare import assert_same_rows, bag, plan_of, rows_of
+from tests.llm import test_personal_data, test_secret_scan
+
+
+def texts_of(spark, folder):
+    return dict(rows_of(reports.read_table(spark, folder, "documents"), "doc_id", "text"))
 
 
 @pytest.mark.parametrize("name", ["repeated_passages", "near_duplicates", "url_verdicts"])
@@ -19,12 +31,40 @@ def test_a_report_matches_its_sql(spark, medium_dir, name):
         assert_same_rows(rows_of(report), expected.fetchall())
 
 
-@pytest.mark.parametrize("report", [reports.personal_data, reports.secrets])
-def test_a_span_report_is_one_scan_without_python(spark, medium_dir, report):
-    result = report(spark, medium_dir)
+@pytest.mark.parametrize(
+    "report, plain",
+    [(reports.personal_data, test_personal_data), (reports.secrets, test_secret_scan)],
+)
+def test_a_span_report_matches_brute_force_in_one_native_scan(spark, medium_dir, report, plain):
+    result, texts = report(spark, medium_dir), texts_of(spark, medium_dir)
     assert not re.search("Exchange|Python|Arrow", plan_of(result))
     rows = result.collect()
-    assert 0 < sum(bool(row.spans) for row in rows) < len(rows) / 4
+    assert 0 < sum(bool(row.spans) for row in rows) < len(texts) / 4
+    for row in rows:
+        found = plain.brute_force(texts[row.doc_id])
+        written = [f"{kind}:{start}:{end}" for kind, start, end in found]
+        assert row.base_sha256 == hashlib.sha256(",".join(written).encode()).hexdigest()
+        assert set(written) <= set(row.spans.split(",")) and bool(written) == bool(row.spans)
+        counts = Counter(kind for kind, _, _ in found)
+        assert all(row[f"n_{kind}"] == counts[kind] for kind in plain.PLAIN_FORMS)
+
+
+def test_packed_pieces_carry_the_checksums_of_their_ids(spark, small_dir):
+    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)))
+    ids = {
+        doc_id: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4")
+        for doc_id, text in texts_of(spark, small_dir).items()
+    }
+    pieces, total = reports.packed_pieces(spark, small_dir).collect(), sum(map(len, ids.values()))
+    for piece in pieces:
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
+    assert sum(piece.length for piece in pieces) == total
+    assert total > 0.98 * 2048 * len({piece.sequence_id for piece in pieces})
+
+
+def test_small_sources_come_within_a_percent_of_their_targets(spark, medium_dir):
+    sources = reports.source_mixture(spark, medium_dir).groupBy("source", "target").sum("taken")
+    assert all(taken == pytest.approx(target, rel=0.01) for _, target, taken in sources.collect())
 
 
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, medium_dir):
