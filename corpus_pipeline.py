@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from reelbase.llm.mixing import cyclic_weights, mix, plan_mixture
 from reelbase.llm.near_duplicates import drop_near_duplicates
-from reelbase.llm.reports import packing_layout, read_table, training_labels
+from reelbase.llm.packing import pack
+from reelbase.llm.reports import checksummed_pieces, read_table, training_labels
 from reelbase.llm.secret_scan import redact_secrets
+from reelbase.llm.steps import unused_name
 from reelbase.llm.toxicity import drop_toxic, train_toxicity
 from reelbase.sources.scratch import materialise
 
@@ -32,20 +34,22 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by ``[SECRET]`` and count ``n_chars`` anew.
+    """Replace each secret by ``[SECRET]``, and count ``n_chars`` anew where there was one.
 
-    Every row stays. A null text remains null, and then so is its length.
+    Every row stays. Those without a secret, null and empty texts among them, are unchanged.
     """
-    return docs.withColumn("text", redact_secrets("text")).withColumn(
-        "n_chars", F.length("text").cast("bigint")
-    )
+    name = unused_name(docs, "masked")
+    masked = F.col(name)
+    length = F.when(masked != F.col("text"), F.length(masked)).otherwise(F.col("n_chars"))
+    scanned = docs.withColumn(name, redact_secrets("text"))
+    return scanned.withColumns({"text": masked, "n_chars": length}).drop(name)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat documents until the sources weigh 1, 2 and 3 in turn.
 
-    The total of words stays. A document comes at most three times, each with its own ``doc_id``
-    unchanged. Null is a source like any other, and documents without words go.
+    The total of words stays. A document comes at most three times, always with the same
+    ``doc_id``. Null is a source like any other, and documents without words go.
     """
     return mix(docs, plan_mixture(docs, cyclic_weights(docs)))
 
@@ -53,9 +57,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise every row, repeated ones too, and place its pieces in sequences of 2,048 tokens.
 
-    A null or empty text is the end-of-document token alone.
+    Each piece comes with its token ``ids``. A null or empty text is the end-of-document id alone.
     """
-    return packing_layout(docs)
+    return pack(checksummed_pieces(docs))
 
 
 STAGES = [
