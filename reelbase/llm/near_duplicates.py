@@ -6,13 +6,15 @@
 3. Each member of a list is compared with the list's leader: first by the estimate from their union
    sketch, then on the full sets. This connects a group of copies with a few links per member.
 4. Where a list still spans several components, its members are indexed again on their full sets.
-   Exact bounds rule out most pairs, and the rest are compared until every list is settled.
+   Exact bounds rule out most of them. The rest are compared in blocks, by one matrix product for
+   two blocks, until every list is settled. Only links that join components leave a task.
 
 Nothing is capped. A pair goes uncompared only if it is already connected or cannot be linked.
 """
 
 from collections.abc import Callable
 from itertools import count
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +26,8 @@ from reelbase.plans.joins import fan_out_join, lookup
 from reelbase.sources.scratch import materialise
 
 # Each pass over the unsettled lists compares this many times more members than the one before.
-_GROWTH = 16
+_GROWTH = 512
+_BLOCK_VALUES = 1 << 16
 
 
 def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -76,31 +79,32 @@ def _groups(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _connect(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """Ties from each linked node to the smallest node of its component."""
-    overlap = likeness.least_overlap(F.col("size"))
-    sketch_overlap = F.least(overlap, F.lit(likeness.least_agreement))
-    lists = materialise(_inverted_lists(nodes, F.count("*"), sketch_overlap))
+    overlap = F.least(likeness.least_overlap(F.col("size")), F.lit(likeness.least_agreement))
+    lists = materialise(_inverted_lists(nodes, F.count("*"), overlap))
     sets = materialise(_full_sets(texts, nodes.join(lists, "node", "left_semi"), likeness))
 
-    def links(pairs: DataFrame) -> DataFrame:
-        high, low = F.greatest("node", "other"), F.least("node", "other")
-        pairs = pairs.select(high.alias("high"), low.alias("low")).distinct()
-        sketches = sets.withColumn("values", F.slice("values", 1, likeness.sketch_size))
-        return _passing(_passing(pairs, sketches, likeness.is_likely), sets, likeness.is_linked)
-
     followers = materialise(_with_leader(lists, likeness).where(F.col("node") != F.col("other")))
-    ties = smallest_reachable(links(followers))
+    high, low = F.greatest("node", "other"), F.least("node", "other")
+    pairs = followers.select(high.alias("high"), low.alias("low")).distinct()
+    sketches = sets.withColumn("values", F.slice("values", 1, likeness.sketch_size))
+    likely = _passing(pairs, sketches, likeness.is_likely)
+    ties = smallest_reachable(_passing(likely, sets, likeness.is_linked))
 
     undecided = _unsettled(_with_component(followers, ties)).select("node", "component").distinct()
-    lists = _inverted_lists(
-        materialise(sets.join(undecided, "node")), F.count_distinct("component"), overlap
-    )
-    lists = _within_reach(materialise(lists), likeness)
+    return _settle(materialise(sets.join(undecided, "node")), ties, likeness)
+
+
+def _settle(sets: DataFrame, ties: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ``ties`` with every further link among ``sets``, each of which names its component."""
+    overlap = likeness.least_overlap(F.col("size"))
+    lists = materialise(_inverted_lists(sets, F.count_distinct("component"), overlap))
+    lists, sets = _within_reach(lists, likeness), sets.select("node", "values")
     for power in count(1):
         members = materialise(_unsettled(_with_component(lists, ties)))
         if members.isEmpty():
             return ties
         members = materialise(_with_visitors(members, _GROWTH**power))
-        found = materialise(links(_visits(members, likeness)))
+        found = materialise(_links_of_visitors(members, sets, likeness))
         if not found.isEmpty():
             ties = smallest_reachable(ties.union(found))
         lists = members.where(~F.col("visits")).select(*lists.columns)
@@ -181,14 +185,28 @@ def _with_visitors(members: DataFrame, visitors: int) -> DataFrame:
     return lookup(members, mains, "list").select(*members.columns, visits.alias("visits"))
 
 
-def _visits(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each visitor with the members of other components in its lists that it could be linked to."""
-    others = members.select(
-        "list",
-        F.col("node").alias("other"),
-        *(F.col(name).alias(f"other_{name}") for name in ("component", "size", "reach")),
-    )
-    most_shared = F.least("reach", "other_reach")
-    possible = likeness.suffices(most_shared, F.col("size"), F.col("other_size"))
-    pairs = fan_out_join(members.where("visits"), others, "list")
-    return pairs.where((F.col("component") != F.col("other_component")) & possible)
+def _links_of_visitors(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """Ties between the components that the visitors link, found block against block."""
+    host_lists, hosts = _blocks(members, sets, "host")
+    guest_lists, guests = _blocks(members.where("visits"), sets, "guest")
+    meetings = fan_out_join(guest_lists, host_lists, "list").select("guest", "host").distinct()
+    met = lookup(lookup(meetings, hosts, "host"), guests, "guest")
+    return met.select(F.inline(likeness.ties_between("guest_sets", "host_sets"))).distinct()
+
+
+def _blocks(members: DataFrame, sets: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Put each node into one block of bounded size, beside others from its longest list.
+
+    Returns the blocks that have a member in each list, and the sets in each block.
+    """
+    ranked = lookup(members, members.groupBy("list").count(), "list")
+    home = F.max_by("list", F.struct("count", "list")).alias("home")
+    nodes = ranked.groupBy("node", "component", "size").agg(home)
+    # Counting each set as a little larger bounds the number of sets in a block as well.
+    needed = F.ceil(F.sum(F.col("size") + isqrt(_BLOCK_VALUES)) / _BLOCK_VALUES).alias("blocks")
+    block = F.struct("home", F.pmod(F.xxhash64("node"), "blocks").alias("number")).alias(name)
+    placed = lookup(nodes, nodes.groupBy("home").agg(needed), "home")
+    placed = materialise(placed.select("node", "component", block))
+    content = F.collect_list(F.struct("component", "values")).alias(f"{name}_sets")
+    listed = lookup(members.select("list", "node"), placed, "node").select("list", name).distinct()
+    return materialise(listed), placed.join(sets, "node").groupBy(name).agg(content)

@@ -105,3 +105,54 @@ class Likeness:
         """Whether two full sets reach the similarity."""
         sets = F.array_intersect(values, other), values, other
         return self.suffices(*(F.size(one).cast("bigint") for one in sets))
+
+    def ties_between(self, block: Column | str, other: Column | str) -> Column:
+        """As few ties as join all components that have linked sets in the two blocks.
+
+        A block is an array of full sets, each with its ``component`` and its ``values``.
+        """
+
+        def ties(blocks: pa.Array, others: pa.Array) -> pa.Array:
+            found = [self._ties(one.values, two.values) for one, two in zip(blocks, others)]
+            return pa.array(found, pa.list_(pa.struct({"high": pa.int64(), "low": pa.int64()})))
+
+        return F.arrow_udf(ties, "array<struct<high: bigint, low: bigint>>")(block, other)
+
+    def _ties(self, block: pa.StructArray, other: pa.StructArray) -> list[tuple[int, int]]:
+        sets = block.field("values"), other.field("values")
+        sizes, other_sizes = (one.value_lengths().to_numpy() for one in sets)
+        rows, columns = np.nonzero(self.suffices(_overlaps(*sets), sizes[:, None], other_sizes))
+        ours, theirs = (one.field("component").to_numpy() for one in (block, other))
+        return _spanning_ties(zip(ours[rows].tolist(), theirs[columns].tolist()))
+
+
+def _overlaps(sets: pa.ListArray, others: pa.ListArray) -> np.ndarray:
+    """How many values each of ``sets`` shares with each of ``others``."""
+    common = pa.array(np.intersect1d(sets.flatten(), others.flatten()))
+
+    def incidence(own: pa.ListArray) -> np.ndarray:
+        rows = np.repeat(np.arange(len(own)), own.value_lengths())
+        matrix = np.zeros((len(own), len(common) + 1))
+        matrix[rows, pc.index_in(own.flatten(), common).fill_null(-1).to_numpy()] = 1
+        return matrix[:, :-1]
+
+    return incidence(sets) @ incidence(others).T
+
+
+def _spanning_ties(links: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Ties from higher to lower ids that connect the same ids as ``links``, without a cycle."""
+    lower = {}
+
+    def root(node: int) -> int:
+        path = []
+        while node in lower:
+            path.append(node)
+            node = lower[node]
+        lower.update(dict.fromkeys(path, node))
+        return node
+
+    for link in set(links):
+        low, high = sorted(map(root, link))
+        if low != high:
+            lower[high] = low
+    return list(lower.items())

@@ -46,6 +46,8 @@ def corpus():
     # Copies on both sides of the threshold, and short texts that are mostly one common passage.
     texts = [edited(prose(2, 300), draw.randint(0, 10), draw) for _ in range(80)]
     texts += [passage + prose(100 + i, draw.randint(4, 40)) for i in range(80)]
+    # Copies without an original, which are linked only where their edits happen to overlap.
+    texts += [edited(prose(8, 150), 3, draw) for _ in range(120)]
     # Chains whose ends have nothing in common, and texts made of three common parts.
     texts += [prose(3, 900)[start : start + 200] for start in range(0, 700, 20)]
     texts += [prose(4, 900)[start : start + 200] for start in draw.sample(range(700), 40)]
@@ -58,9 +60,11 @@ def corpus():
     return rows + odd_rows() + [(9100, "one two THREE"), (9101, "É"), (9102, "é"), (None, "one")]
 
 
-@pytest.mark.parametrize("growth", [16, 2])
-def test_groups_match_brute_force(spark, monkeypatch, growth):
-    monkeypatch.setattr(near_duplicates, "_GROWTH", growth)
+@pytest.mark.parametrize("small_steps", [False, True])
+def test_groups_match_brute_force(spark, monkeypatch, small_steps):
+    if small_steps:
+        monkeypatch.setattr(near_duplicates, "_GROWTH", 12)
+        monkeypatch.setattr(near_duplicates, "_BLOCK_VALUES", 2000)
     rows = corpus()
     docs = with_clashes(documents(spark, rows), "node", "size", "kept", "set")
     assert bag(near_duplicate_groups(docs, Likeness(4)), *COLUMNS) == brute_force(rows, 4)
