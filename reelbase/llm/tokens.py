@@ -3,11 +3,13 @@
 import json
 import os
 from collections.abc import Iterator
+from functools import cached_property, partial
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,8 +19,8 @@ from reelbase.llm.words import slices, utf8_of
 ID_BYTES = 4
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-# The larger a batch, the more often its words repeat.
-_BATCH_BYTES = 12 << 20
+_BATCH_BYTES = 6 << 20
+_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
@@ -42,14 +44,13 @@ def cut_into_pieces(
     ``doc_id`` is null or repeated. Other columns are ignored.
     """
     path = tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    definition = docs.sparkSession.sparkContext.broadcast(_read_byte_level_tokenizer(path))
+    # A worker keeps a broadcast value, and so the words it has seen, from one task to the next.
+    encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(_read_byte_level_tokenizer(path)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or _Encoder(definition.value)
             for part in slices(batch["text"], _BATCH_BYTES):
-                ids, ends = encoder.encode(batch["text"][part])
+                ids, ends = encoder.value.encode(batch["text"][part])
                 sizes = np.diff(ends, prepend=0) + 1
                 yield _pieces(batch["doc_id"][part], np.insert(ids, ends, end_id), sizes, window)
 
@@ -68,54 +69,83 @@ def _read_byte_level_tokenizer(path: str | Path) -> str:
 
 
 class _Encoder:
-    """Gives the tokenizer's own ids, but asks it only once for each distinct word of a batch.
+    """Gives the tokenizer's own ids, but asks it only for words that it has not seen.
 
-    No token reaches from a visible character over the space after it, so texts can be cut there.
+    No token reaches from a visible character over the space after it, or from a letter over a
+    comma or full stop, so texts can be cut into words there. The words that came first, which are
+    the common ones, are remembered up to a fixed size.
     """
 
     def __init__(self, definition: str):
-        # Spark gives a task one core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
-            self._token_bytes[token_id] = len(token.content.encode())
+        self._definition = definition
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the position after each text's last id."""
         encoded = utf8_of(texts)
         data = np.frombuffer(b"".join(encoded), np.uint8)
         text_ends = np.cumsum([len(text) for text in encoded], dtype=np.int64)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = ((data == ord(" ")) | (data == ord("\n")))[1:] & ~_MAY_END_SPACE[data[:-1]]
+        is_cut = _word_edges(data)
         is_cut[0] = is_cut[text_ends] = True
         cuts = np.flatnonzero(is_cut)
 
         words = _byte_strings(data, cuts).dictionary_encode()
         _, offsets, ids = self._ids_of(words.dictionary).take(words.indices).buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(cuts)) // ID_BYTES
-        return np.frombuffer(ids, "<u4", bounds[-1]), bounds[np.searchsorted(cuts, text_ends)]
+        ends = np.frombuffer(offsets, np.int64, len(cuts))[np.searchsorted(cuts, text_ends)]
+        return np.frombuffer(ids, "<u4", ends[-1] // ID_BYTES), ends // ID_BYTES
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        """The packed ids of each word. The tokens' lengths tell where a word ends."""
-        strings = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        calls = (
-            self._tokenizer.encode_batch_fast(
-                [strings[first : first + _WORDS_PER_CALL]],
-                is_pretokenized=True,
-                add_special_tokens=False,
-            )[0].ids
-            for first in range(0, len(strings), _WORDS_PER_CALL)
-        )
-        ids = np.fromiter(chain.from_iterable(calls), "<u4")
+        """The packed ids of each of these distinct words."""
+        found = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._tokenised(new)])
+        if self._known_words.nbytes + self._known_ids.nbytes < _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(places)
+
+    def _tokenised(self, words: pa.Array) -> pa.Array:
+        """Tokenise runs of words as one text. The tokens' lengths tell where each word ends."""
         word_bounds = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1)
+        data = np.frombuffer(words.buffers()[2], np.uint8, word_bounds[-1])
+        ends_run = ~_word_edges(data)[word_bounds]
+        ends_run[::_WORDS_PER_CALL] = True
+        runs = _byte_strings(data, word_bounds[ends_run]).cast(pa.large_string()).to_pylist()
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encode([run])[0].ids for run in runs), "<u4")
         bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_bounds, side="right")
         return _byte_strings(ids, bounds)
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark gives a task one core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        vocabulary = self._tokenizer.get_vocab()
+        lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
+            lengths[token_id] = len(token.content.encode())
+        return lengths
+
+
+def _word_edges(data: np.ndarray) -> np.ndarray:
+    """For each position in some bytes, both ends included, whether it parts two words."""
+    before, after = data[:-1], data[1:]
+    at_space = ((after == ord(" ")) | (after == ord("\n"))) & ~_MAY_END_SPACE[before]
+    at_stop = ((after == ord(",")) | (after == ord("."))) & (before - ord("a") < 26)
+    edges = np.zeros(len(data) + 1, bool)
+    edges[1:-1] = at_space | at_stop
+    return edges
+
 
 def _byte_strings(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes of ``values`` between each two neighbouring ``bounds``."""

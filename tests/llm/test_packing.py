@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from reelbase.llm import tokens
 from reelbase.llm.packing import assemble, pack
 from reelbase.llm.packing_plan import exact_fills, fit_repeats, plan_sequences
 from reelbase.llm.tokens import TOKENIZER_FILE, cut_into_pieces
@@ -26,9 +27,12 @@ def first_fit_decreasing(lengths):
     return len(spaces)
 
 
-def test_pieces_hold_the_tokenizers_own_ids(spark):
+@pytest.mark.parametrize("remembered_bytes", [500, 10**7])
+def test_pieces_hold_the_tokenizers_own_ids(spark, monkeypatch, remembered_bytes):
+    monkeypatch.setattr(tokens, "_BATCH_BYTES", 300)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", remembered_bytes)
     draw = random.Random(1)
-    parts = [*" \n\t\u00a0\u2009à1.'", "  ", "'s", "'ll", "word", "😀", "<|endoftext|>"]
+    parts = [*" \n\t\u00a0\u2009à1.,'", "  ", "'s", "'ll", "word", "😀", "<|endoftext|>"]
     rows = odd_rows() + [(i, "".join(draw.choices(parts, k=30))) for i in range(300)]
     tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)))
     expected = Counter()
