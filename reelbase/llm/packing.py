@@ -3,13 +3,15 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelbase.llm.packing_plan import Combination, plan_sequences
-from reelbase.llm.steps import in_passes, unused_name
+from reelbase.llm.steps import PASS_SETTINGS, in_passes, unused_name
 from reelbase.llm.tokens import ID_BYTES
 from reelbase.plans.ordering import with_row_number
+from reelbase.session import session_settings
 from reelbase.sources.scratch import materialise
 
 
@@ -27,7 +29,8 @@ def pack(pieces: DataFrame, window: int = 2048, depth: int = 3, bins: int = 256)
     """
     pieces = pieces.drop("sequence_id", "offset")
     key = unused_name(pieces, "piece")
-    stored = materialise(pieces.withColumn(key, F.monotonically_increasing_id()))
+    with session_settings(pieces.sparkSession, PASS_SETTINGS):
+        stored = materialise(pieces.withColumn(key, F.monotonically_increasing_id()))
     lengths = stored.select(F.col(key).alias("piece"), "doc_id", "start", "length")
     places = in_passes(stored.sparkSession, lambda: _places(lengths, window, depth, bins))
     return stored.join(places.withColumnRenamed("piece", key), key).drop(key)
@@ -53,9 +56,7 @@ def _places(pieces: DataFrame, window: int, depth: int, bins: int) -> DataFrame:
         raise ValueError(f"{counts[None]} piece(s) do not have a length from 1 to {window}.")
     plan = plan_sequences(np.array([counts.get(size, 0) for size in range(bins + 1)]), depth)
     # The number of slots depends on the bins only: a few for each.
-    slots = pieces.sparkSession.createDataFrame(
-        _slots(plan), "size bigint, first bigint, last bigint, first_sequence bigint"
-    )
+    slots = pieces.sparkSession.createDataFrame(_slots(plan))
 
     # Range slices cut through a common size, so no task numbers all of its pieces.
     ranked = with_row_number(sized, ["size", "doc_id", "start", "length", "piece"], "rank")
@@ -67,7 +68,7 @@ def _places(pieces: DataFrame, window: int, depth: int, bins: int) -> DataFrame:
     return placed.select("piece", "sequence_id", (end - length).alias("offset"))
 
 
-def _slots(plan: list[tuple[Combination, int]]) -> list[tuple[int, int, int, int]]:
+def _slots(plan: list[tuple[Combination, int]]) -> pa.Table:
     """The plan as runs of pieces, ranked by size, that go to consecutive sequences."""
     runs, first_sequence = defaultdict(list), 0
     for combination, repeats in plan:
@@ -79,4 +80,5 @@ def _slots(plan: list[tuple[Combination, int]]) -> list[tuple[int, int, int, int
         for first_sequence, repeats in runs[size]:
             slots.append((size, rank, rank + repeats - 1, first_sequence))
             rank += repeats
-    return slots
+    columns = np.array(slots, np.int64).reshape(-1, 4).T
+    return pa.table(list(columns), ["size", "first", "last", "first_sequence"])

@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from reelbase.session import session_settings
 from reelbase.sources.scratch import keep_only_result
 
-# Spark otherwise keeps shuffle files until the garbage collector happens to find their plan.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+PASS_SETTINGS = {
+    # Spark otherwise keeps shuffle files until the garbage collector happens to find their plan.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the executor and its Python workers hold several copies of a batch of texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+}
 
 
 def in_passes(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store the result of ``compute`` in the shared folder, and free the disk of each pass."""
-    with session_settings(spark, _FREE_SHUFFLES):
+    with session_settings(spark, PASS_SETTINGS):
         return keep_only_result(spark, compute)
 
 

@@ -19,8 +19,8 @@ from reelbase.llm.words import slices, utf8_of
 ID_BYTES = 4
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-_BATCH_BYTES = 6 << 20
-_REMEMBERED_BYTES = 32 << 20
+_BATCH_BYTES = 4 << 20
+_REMEMBERED_BYTES = 20 << 20
 _WORDS_PER_CALL = 256
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
@@ -53,6 +53,7 @@ def cut_into_pieces(
                 ids, ends = encoder.value.encode(batch["text"][part])
                 sizes = np.diff(ends, prepend=0) + 1
                 yield _pieces(batch["doc_id"][part], np.insert(ids, ends, end_id), sizes, window)
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(cut, _PIECES)
