@@ -50,7 +50,7 @@ def train_toxicity(
             totals = accumulate(row["bytes"] for row in drawn)
             chosen |= {row.lot: label for row, size in zip(drawn, totals) if size <= max_bytes // 2}
 
-    wanted = docs.sparkSession.createDataFrame([(lot,) for lot in chosen], "lot bigint")
+    wanted = docs.sparkSession.createDataFrame(pa.table({"lot": pa.array(chosen, pa.int64())}))
     sample = texts.join(F.broadcast(wanted), "lot", "left_semi").groupBy("lot").agg(F.min("text"))
     examples = sorted(sample.collect())
     known = np.array([chosen[lot] for lot, _ in examples], int)
