@@ -27,7 +27,7 @@ from reelbase.sources.scratch import materialise
 
 # Each pass over the unsettled lists compares this many times more members than the one before.
 _GROWTH = 512
-_BLOCK_VALUES = 1 << 16
+_BLOCK_VALUES = 1 << 15
 
 
 def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
