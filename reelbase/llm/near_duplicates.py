@@ -9,7 +9,8 @@
    Exact bounds rule out most of them. The rest are compared in blocks, by one matrix product for
    two blocks, until every list is settled. Only links that join components leave a task.
 
-Nothing is capped. A pair goes uncompared only if it is already connected or cannot be linked.
+Nothing is capped. A pair goes uncompared only if it is already connected, or if a bound rules it
+out. The bounds on sketches err with the ``miss_rate`` of :class:`Likeness`, and the others never.
 """
 
 from collections.abc import Callable
