@@ -15,7 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,11 +27,11 @@ _RESULT = "n_words bigint, n_removed bigint, removed array<struct<start: bigint,
 
 # A message from a block to a shard holds hashes, and its answer holds bits. A negative shard marks
 # the note in which a block passes the positions of its candidates on to its own next step.
-_MESSAGE = "block bigint, shard bigint, entries bigint, content binary, first_ids binary"
+_MESSAGE = "block int, shard int, entries bigint, content binary, first_ids binary"
 _ARROW_MESSAGE = pa.schema(
     {
-        "block": pa.int64(),
-        "shard": pa.int64(),
+        "block": pa.int32(),
+        "shard": pa.int32(),
         "entries": pa.int64(),
         "content": pa.binary(),
         "first_ids": pa.binary(),
@@ -67,14 +67,20 @@ def remove_repeats(
     added = StructType.fromDDL(_RESULT)
     docs = docs.drop(*added.names)
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(task_count(docs.sparkSession), size // block_bytes)
-    shards = max(task_count(docs.sparkSession), blocks // _BLOCKS_PER_SHARD)
+    tasks = task_count(docs.sparkSession)
+    blocks = tasks * (1 + size // (tasks * block_bytes))
+    shards = tasks * (1 + size // (tasks * block_bytes * _BLOCKS_PER_SHARD))
+
+    def dealt(rows: DataFrame, number: str) -> GroupedData:
+        # Hashing a few large groups would give some tasks several times the share of others.
+        return rows.repartitionById(tasks, number).groupBy(number)
+
     key = unused_name(docs, "block")
-    texts = docs.withColumn(key, F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).groupBy(key)
+    texts = dealt(docs.withColumn(key, F.pmod(F.hash("doc_id", "text"), F.lit(blocks))), key)
 
     def answered(questions: DataFrame):
-        answers = questions.groupBy("shard").applyInArrow(_answer, _MESSAGE)
-        return texts.cogroup(answers.groupBy("block"))
+        answers = dealt(questions, "shard").applyInArrow(_answer, _MESSAGE)
+        return texts.cogroup(dealt(answers, "block"))
 
     def seed(block: tuple, rows: pa.Table) -> pa.Table:
         own = _Block(rows, shards)

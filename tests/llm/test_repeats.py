@@ -1,6 +1,5 @@
 import math
 import random
-import re
 from collections import Counter
 
 import pytest
@@ -62,7 +61,8 @@ def test_layout_stays_and_texts_are_shuffled_once(spark):
         (4, "", []),
     ]
     final = plan_of(cleaned).split("== Initial Plan ==")[0]
-    assert len(re.findall("Scan ExistingRDD", final)) == 1
+    assert final.count("Scan ExistingRDD") == 1
+    assert "ENSURE_REQUIREMENTS" not in plan_of(cleaned)
 
 
 def test_no_documents_give_no_rows(spark):
