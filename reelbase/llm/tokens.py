@@ -44,13 +44,14 @@ def cut_into_pieces(
     ``doc_id`` is null or repeated. Other columns are ignored.
     """
     path = tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    # A worker keeps a broadcast value, and so the words it has seen, from one task to the next.
-    encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(_read_byte_level_tokenizer(path)))
+    shared = docs.sparkSession.sparkContext.broadcast({"json": _read_byte_level_tokenizer(path)})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker keeps a broadcast value, and so the words it has seen, from task to task.
+        encoder = shared.value.setdefault("encoder", _Encoder(shared.value["json"]))
         for batch in batches:
             for part in slices(batch["text"], _BATCH_BYTES):
-                ids, ends = encoder.value.encode(batch["text"][part])
+                ids, ends = encoder.encode(batch["text"][part])
                 sizes = np.diff(ends, prepend=0) + 1
                 yield _pieces(batch["doc_id"][part], np.insert(ids, ends, end_id), sizes, window)
             pa.default_memory_pool().release_unused()

@@ -1,7 +1,9 @@
 import os
+import pickle
 import random
 from collections import Counter, defaultdict
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -45,6 +47,13 @@ def test_pieces_hold_the_tokenizers_own_ids(spark, monkeypatch, remembered_bytes
     assert bag(cut_into_pieces(docs, 512)) == expected
 
 
+def test_executors_need_no_installed_package_to_read_the_tokenizer(spark):
+    context = spark.sparkContext
+    with mock.patch.object(context, "broadcast", wraps=context.broadcast) as broadcast:
+        cut_into_pieces(documents(spark, []))
+    assert b"reelbase" not in pickle.dumps(broadcast.call_args.args)
+
+
 def test_a_tokenizer_that_changes_its_text_is_refused(spark):
     path = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with pytest.raises(ValueError, match="byte-level"):
