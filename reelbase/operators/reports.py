@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from reelbase.functions.numbers import tenths
 from reelbase.operators.database import Database, Join
 from reelbase.plans.joins import fan_out_join, lookup, salted_lookup
-from reelbase.plans.ordering import sorted_by
-from reelbase.plans.rows import union_all
+from reelbase.plans.ordering import sorted_by, sorted_runs
+from reelbase.plans.rows import in_runs, union_all
+
+# Equal ceremony rows pass through the join and the sort as runs of up to this many.
+CEREMONY_RUN = 256
 
 
 def film_ratings(db: Database) -> DataFrame:
@@ -24,8 +27,10 @@ def ceremony_nominations(db: Database) -> DataFrame:
     A ceremony has one row per entry, so ``class`` need not be that of the nomination beside it.
     """
     nominations = db.nominations("ceremony", "nomid", "winner")
-    paired = fan_out_join(db["ceremonies"], nominations, "ceremony", "left")
-    return sorted_by(paired, F.asc_nulls_last("ceremony"), "nomid")
+    ceremonies = db["ceremonies"]
+    runs = in_runs(ceremonies.groupBy(*ceremonies.columns).count(), "count", CEREMONY_RUN)
+    paired = fan_out_join(runs, nominations, "ceremony", "left")
+    return sorted_runs(paired, "count", F.asc_nulls_last("ceremony"), "nomid")
 
 
 def category_nominations(db: Database) -> DataFrame:

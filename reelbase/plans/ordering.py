@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelbase.plans.rows import task_count
 from reelbase.sources.scratch import materialise
 
 
@@ -21,6 +22,16 @@ def sorted_by(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.orderBy(*order, *rows.columns)
 
 
+def sorted_runs(runs: DataFrame, copies: str, *order: Column | str) -> DataFrame:
+    """Sort the result of :func:`reelbase.plans.rows.in_runs`, and only then make its ``copies``.
+
+    The number of tasks is fixed, since the size of the runs says little about that of the result.
+    """
+    by = (*order, *runs.columns)
+    placed = runs.repartitionByRange(task_count(runs.sparkSession), *by).sortWithinPartitions(*by)
+    return placed.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies, "_run")
+
+
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows from 1 without gaps. ``order`` should tell all rows apart."""
     placed = rows.orderBy(*order).withColumns(

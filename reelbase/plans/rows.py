@@ -68,6 +68,13 @@ def _extreme_per_key(
     return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
 
 
+def in_runs(rows: DataFrame, copies: str, most: int) -> DataFrame:
+    """Cut each row's positive count ``copies`` into runs of at most ``most``, named by ``_run``."""
+    count = F.col(copies)
+    runs = rows.withColumn("_run", F.explode(F.sequence(F.lit(0), count - 1, F.lit(most))))
+    return runs.withColumn(copies, F.least(count - F.col("_run"), F.lit(most)))
+
+
 def repeat_rows(rows: DataFrame, copies: str, number: str) -> DataFrame:
     """Each row as many times as its column ``copies`` says, numbered from 1 in ``number``.
 

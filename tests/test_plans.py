@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 
 from reelbase.plans import rows, tiles
 from reelbase.plans.joins import fan_out_join, lookup, rows_not_in, salted_lookup
-from reelbase.plans.ordering import sorted_by, with_earlier_total, with_previous, with_row_number
+from reelbase.plans.ordering import (
+    sorted_by,
+    sorted_runs,
+    with_earlier_total,
+    with_previous,
+    with_row_number,
+)
 from reelbase.plans.parallel import for_each
 from reelbase.plans.rows import first_per_key, last_per_key, repeat_rows, row_counts, same_rows
 from reelbase.session import splits_hot_partitions
@@ -52,6 +58,15 @@ def test_salting_leaves_rows_in_place_for_a_small_table(spark, monkeypatch):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_runs_are_sorted_before_many_tasks_expand_them(spark):
+    keys = hot_rows(spark, 9000).select((F.col("key") % 3).alias("key"))
+    result = sorted_runs(rows.in_runs(keys.groupBy("key").count(), "count", 70), "count", "key")
+    assert result.collect() == keys.orderBy("key").collect()
+    assert largest_task_share(result) < 0.25
+    plan = plan_of(result)
+    assert plan.index("Generate") < plan.index("Sort")
+
+
 def test_hot_partitions_stay_visible_among_thousands(spark, configure, monkeypatch):
     configure({"spark.sql.shuffle.partitions": "20000"})
     assert splits_hot_partitions(spark)
