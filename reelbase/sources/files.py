@@ -62,6 +62,9 @@ class Location:
         """Move this file to ``target`` unless that exists, and tell whether it moved."""
         return not target.exists() and self._system.rename(self._path, target._path)
 
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def remove(self) -> None:
         self._system.delete(self._path, True)
 

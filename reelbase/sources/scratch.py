@@ -33,6 +33,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/reelbase-{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder in the shared folder, which is removed with the application."""
+    folder = Location(spark, new_folder(spark, purpose))
+    folder.make_folder()
+    folder.remove_at_exit()
+    return folder.url
+
+
 def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, write them to the shared folder and read them from there.
 

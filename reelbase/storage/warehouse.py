@@ -27,7 +27,7 @@ from reelbase.plans.parallel import for_each
 from reelbase.plans.patch import Patch
 from reelbase.sources.files import Location
 from reelbase.sources.inputs import empty_table, with_schema
-from reelbase.sources.scratch import new_folder
+from reelbase.sources.scratch import temporary_folder
 
 logger = logging.getLogger(__name__)
 
@@ -59,14 +59,14 @@ class ConcurrentCommit(RuntimeError):
 class Warehouse:
     """The tables under ``root`` as of the newest commit.
 
-    Without ``root``, a new warehouse starts in the session's shared folder. An instance sees its
-    own commits and no others, so everything read through it is consistent. A warehouse takes one
-    writing job at a time.
+    Without ``root``, a new warehouse starts in the session's shared folder and is removed with the
+    application. An instance sees its own commits and no others, so everything read through it is
+    consistent. A warehouse takes one writing job at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = Location(spark, root or new_folder(spark, "warehouse"))
+        self.root = Location(spark, root or temporary_folder(spark, "warehouse"))
         self._commits = self.root / "_commits"
         self._lock = threading.Lock()
         numbers = (name.removesuffix(".json") for name in self._commits.names())

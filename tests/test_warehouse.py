@@ -1,3 +1,5 @@
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -17,6 +19,26 @@ def ids(frame):
     return sorted(row.id for row in frame.collect())
 
 
+def test_only_an_unnamed_warehouse_ends_with_its_application(tmp_path):
+    application = f"""
+from reelbase.session import build_session
+from reelbase.storage.warehouse import Warehouse
+
+spark = build_session(master="local[1]", settings={{"spark.checkpoint.dir": "{tmp_path}"}})
+for root in (None, "{tmp_path}/named"):
+    Warehouse(spark, root).commit({{"t": spark.range(3)}})
+"""
+    # The JVM inherits the captured output, so this also waits for its exit.
+    subprocess.run(
+        [sys.executable, "-c", application],
+        cwd=Path(__file__).parents[1],
+        capture_output=True,
+        check=True,
+        timeout=120,
+    )
+    assert [commits.parent.name for commits in tmp_path.rglob("_commits")] == ["named"]
+
+
 def test_patches_apply_in_order(spark, store):
     warehouse = Warehouse(spark, store)
     warehouse.commit({"t": spark.range(4)})
