@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbase.plans.tiles import plan_grids, tiled_join
-from reelbase.session import is_broadcast, splits_hot_partitions
+from reelbase.session import splits_hot_partitions
 
 
 def lookup(
@@ -38,7 +38,7 @@ def salted_lookup(
     Nothing is counted if Spark will broadcast the table, since the rows then stay where they are.
     """
     keys = _names(on)
-    if is_broadcast(table):
+    if _broadcasts_right_side(rows.select(*keys).join(table, keys, how)):
         return rows.join(table, keys, how)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("height"), F.lit(1).alias("width"))
     return _join_by_sizes(rows, table, keys, how, sizes)
@@ -90,6 +90,13 @@ def rows_not_in(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFr
     return lookup(rows, present, key, "left_anti").select(*rows.columns)
 
 
+def _broadcasts_right_side(joined: DataFrame) -> bool:
+    """Whether Spark estimates the right side of this join to be small enough for a broadcast."""
+    plan = joined.sparkSession.sql("EXPLAIN SELECT * FROM {joined}", joined=joined).first()[0]
+    outermost = next((step for step in plan.splitlines() if "Join " in step), "")
+    return "BroadcastHashJoin" in outermost and "BuildRight" in outermost
+
+
 def _join_by_sizes(
     left: DataFrame, right: DataFrame, keys: list[str], how: str, sizes: DataFrame
 ) -> DataFrame:
