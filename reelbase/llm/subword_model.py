@@ -7,6 +7,7 @@ n-grams, so it scores much like the word that was seen in training.
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 
@@ -23,8 +24,11 @@ _WORDS_AT_ONCE = 4096
 
 
 def subwords(text: str) -> np.ndarray:
-    """The bucket of every n-gram of the text's words, in lower case and with their boundaries."""
-    words = text.lower().split()
+    """The bucket of every n-gram of the text's words, in lower case and with their boundaries.
+
+    A word that comes several times in a row counts once, so a stutter cannot outweigh the text.
+    """
+    words = [word for word, _ in groupby(text.lower().split())]
     firsts = range(0, len(words) + 1, _WORDS_AT_ONCE)
     return np.concatenate([_buckets(words[first : first + _WORDS_AT_ONCE]) for first in firsts])
 
@@ -68,8 +72,9 @@ class Training:
     Attributes:
         dimensions: the length of an embedding.
         max_subwords: how many buckets may get one, which bounds the size of the model.
-        min_evidence: the G statistic by which a bucket's frequency must differ between the labels
-            to get an embedding, by default p < 0.01. The rest would only memorise rare words.
+        min_evidence: the G statistic by which a bucket must be more frequent under label 1 to get
+            an embedding, by default p < 0.01. The rest would only memorise rare words, or let
+            harmless words make up for offensive ones.
         steps: the passes of Adam over the examples.
         learning_rate: the size of its first step.
         decay: the weight of the squared parameters in the loss.
@@ -116,12 +121,13 @@ def fit(texts: Sequence[str], labels: np.ndarray, training: Training = Training(
 
 
 def _telling_buckets(texts: Sequence[str], labels: np.ndarray, training: Training) -> np.ndarray:
-    """The buckets that occur in most clearly different shares of the two labels' texts."""
+    """The buckets that most clearly occur in a larger share of the texts with label 1."""
     present = np.zeros((2, 1 << BUCKET_BITS), np.int32)
     for text, label in zip(texts, labels):
         present[label, subwords(text)] += 1
-    seen = np.flatnonzero(present.sum(axis=0) > 1)
     sizes = np.bincount(labels, minlength=2)[:, None]
+    seen = np.flatnonzero(present[1] > 1)
+    seen = seen[present[1, seen] * sizes[0] > present[0, seen] * sizes[1]]
     evidence = np.zeros(len(seen))
     for counts in (present[:, seen], sizes - present[:, seen]):
         expected = counts.sum(axis=0) * sizes / max(len(labels), 1)

@@ -60,6 +60,12 @@ def test_subwords_stay_within_words():
     assert len(subwords("longer")) == sum(9 - size for size in GRAM_SIZES)
 
 
+def test_a_stutter_scores_like_the_single_word(model):
+    clean = " ".join(prose(1, 60))
+    once, stuttered = model.scores([f"{clean} block", f"{clean} {'block ' * 50}"])
+    assert once == stuttered < 0.7
+
+
 def test_odd_rows_get_a_low_score(spark, model):
     docs = with_clashes(documents(spark, odd_rows()), "score", "predicted")
     scores = [row.score for row in score_toxicity(docs, model).collect()]
