@@ -3,7 +3,8 @@
 A k-mer is a run of ``k`` words. It is a closed syncmer if, of the runs of ``s`` words inside it,
 the one with the smallest hash is its first or its last. That depends on the k-mer alone, so a
 passage has the same anchors wherever it stands. About ``2 / (k - s + 1)`` of all k-mers are chosen,
-and any ``2k - s - 1`` consecutive words hold at least one.
+and any ``2k - s - 1`` consecutive words hold at least one. In scripts that are written without
+spaces, each character counts as a word.
 """
 
 from collections.abc import Mapping
@@ -11,7 +12,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelbase.llm.expressions import indices, let, words_of
+from reelbase.llm.expressions import indices, let, or_empty
+
+# The Unicode blocks of Thai and Lao, Myanmar, Khmer, and the Chinese and Japanese characters.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3000-\u9FFF\x{20000}-\x{3FFFF}"
+_WORD = rf"[^\x20\x09-\x0D{_UNSPACED}]+|[{_UNSPACED}]"
 
 
 def anchors(text: Column | str, k: int = 8, s: int = 2) -> Column:
@@ -46,7 +51,7 @@ def anchors(text: Column | str, k: int = 8, s: int = 2) -> Column:
         )
         return let(let(inner, closed), or_whole)
 
-    return let(words_of(text), of_words)
+    return let(F.regexp_extract_all(or_empty(text), F.lit(_WORD), 0), of_words)
 
 
 def fingerprint(found: Column) -> Column:

@@ -1,3 +1,5 @@
+import random
+import unicodedata
 from itertools import pairwise
 
 import pytest
@@ -13,7 +15,11 @@ def brute_force(value, k=8):
         seed = xxhash.xxh64_intdigest(first.encode(), 42)
         return (xxhash.xxh64_intdigest(second.encode(), seed) + 2**63) % 2**64
 
-    inner = [pair_hash(*pair) for pair in pairwise(words(value))]
+    def spaced(character):
+        alone = unicodedata.name(character, "").startswith(("CJK", "HIRAGANA", "THAI"))
+        return f" {character} " if alone else character
+
+    inner = [pair_hash(*pair) for pair in pairwise(words("".join(map(spaced, value or ""))))]
     mers = [inner[i : i + k - 1] for i in range(len(inner) - k + 2)]
     return [i for i, mer in enumerate(mers) if min(mer) in (mer[0], mer[-1])] or [0]
 
@@ -41,6 +47,15 @@ def test_likeness_follows_the_shared_part(spark):
     assert found == [1, pytest.approx(1 / 3, abs=0.05), 0, 1, 0]
 
 
+@pytest.mark.parametrize("first_character", ["一", "ぁ", "ก", "𠀀"])
+def test_a_text_without_spaces_is_anchored_by_its_characters(spark, first_character):
+    alphabet = [chr(ord(first_character) + step) for step in range(40)]
+    one, two, three = ("".join(random.Random(seed).choices(alphabet, k=500)) for seed in range(3))
+    row = compared(spark, [(one + two, one + three)]).first()
+    assert [anchor.position for anchor in row.anchors] == brute_force(one + two)
+    assert row.near_other == pytest.approx(1 / 3, abs=0.05)
+
+
 def test_a_moved_passage_is_matched_at_its_new_place(spark):
     passage = text(1, 60)
     pair = f"{text(2, 10)} {passage} {passage}", f"{text(3, 47)} {passage} {text(4, 9)} {passage}"
