@@ -16,14 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbase.llm.expressions import let, words_of
-from reelbase.llm.steps import in_passes, unused_name
+from reelbase.llm.steps import in_passes
 from reelbase.plans.joins import lookup
 from reelbase.plans.ordering import with_row_number
-from reelbase.plans.rows import union_all
+from reelbase.plans.rows import in_runs, repeat_rows, task_count, union_all
 from reelbase.sources.scratch import materialise
 
 TOLERANCE = 0.005
 REDRAWS = 3
+COPIES_PER_RUN = 1000
 
 
 def cyclic_weights(docs: DataFrame, cycle: tuple[float, ...] = (1.0, 2.0, 3.0)) -> DataFrame:
@@ -69,8 +70,8 @@ def plan_mixture(
         units = materialise(units)
         raised = _rounded_up(units, seed, fan_in).withColumn("extra", F.lit(1))
         total = F.floor("expected") + F.coalesce("extra", F.lit(0))
-        rows = units.join(raised, "key", "left")
-        rows = rows.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+        rows = units.join(raised, "key", "left").withColumn("repeats", F.col("rows"))
+        rows = repeat_rows(rows, "repeats", "row")
         copies = F.floor((total + F.col("row") - 1) / F.col("rows"))
         return rows.select("key.*", "size", "source_size", "target", copies.alias("copies"))
 
@@ -78,12 +79,22 @@ def plan_mixture(
 
 
 def mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as the ``plan`` from :func:`plan_mixture` says."""
-    key, copies = unused_name(docs, "key"), unused_name(docs, "copies")
-    wanted = plan.groupBy(F.struct("doc_id", "source", "text_hash").alias(key))
-    wanted = wanted.agg(F.sum("copies").alias(copies)).where(F.col(copies) > 0)
-    chosen = docs.withColumn(key, _row_key()).dropDuplicates([key]).join(wanted, key)
-    return chosen.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)
+    """The rows of ``docs``, each as often as the ``plan`` from :func:`plan_mixture` says.
+
+    One of the rows that are equal in id, source and text stands for all of them. If they have many
+    copies, these are made in runs that are spread over the cluster.
+    """
+    copies = F.col("copies")
+    wanted = plan.groupBy(F.struct("doc_id", "source", "text_hash").alias("key"))
+    wanted = wanted.agg(F.sum(copies).alias("copies"))
+    rows = docs.select(_row_key().alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+    chosen = rows.join(wanted.where(copies.between(1, COPIES_PER_RUN)), "key")
+    many = wanted.where(copies > COPIES_PER_RUN)
+    if not many.isEmpty():
+        runs = rows.join(in_runs(many, "copies", COPIES_PER_RUN), "key")
+        runs = runs.repartition(task_count(docs.sparkSession), "key", "_run")
+        chosen = chosen.unionByName(runs.drop("_run"))
+    return chosen.select("row", F.explode(F.sequence(F.lit(1), copies))).select("row.*")
 
 
 def _row_key() -> Column:

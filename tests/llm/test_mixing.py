@@ -2,7 +2,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from reelbase.llm import mixing
 from reelbase.llm.mixing import cyclic_weights, mix, plan_mixture
 from tests.compare import bag
 from tests.llm.corpora import odd_rows, with_clashes, words
@@ -68,6 +70,16 @@ def test_long_and_short_documents_have_the_same_chance(spark):
     assert [rate for _, rate in rates] == pytest.approx([0.3] * 3, abs=0.06)
 
 
+def test_the_copies_of_one_repeated_row_are_made_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "COPIES_PER_RUN", 70)
+    docs = sourced(spark, [(None, "a b", "x")] * 3000 + [(1, "c d", "x")])
+    docs = with_clashes(docs, "row", "_run").withColumn("tags", F.create_map(F.lit(1), "text"))
+    mixed = mix(docs, plan_mixture(docs, cyclic_weights(docs), share=2.0))
+    assert mixed.dtypes == docs.dtypes
+    assert bag(mixed, "doc_id", "text") == {(None, "a b"): 6000, (1, "c d"): 2}
+    assert max(bag(mixed.select(F.spark_partition_id())).values()) < 2000
+
+
 def test_a_source_without_a_weight_gets_nothing(spark):
     docs = sourced(spark, [(1, "a b", "x"), (2, "c d", "y")])
     weights = spark.createDataFrame([("x", 1.0)], "source string, weight double")
