@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from reelbase.llm.steps import unused_name
 from reelbase.llm.words import Words, distinct_rows
 from reelbase.plans.rows import task_count
+from reelbase.sources.scratch import materialise
 
 _RESULT = "n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>"
 
@@ -38,6 +39,8 @@ _ARROW_MESSAGE = pa.schema(
     }
 )
 _BLOCKS_PER_SHARD = 3
+# Every row counts as at least so many bytes, which also bounds a block of empty texts.
+_LEAST_ROW_BYTES = 32
 _LAST_ID = np.iinfo(np.int64).max
 
 
@@ -66,7 +69,7 @@ def remove_repeats(
 
     added = StructType.fromDDL(_RESULT)
     docs = docs.drop(*added.names)
-    size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    size, most_repeated = _sizes(docs)
     tasks = task_count(docs.sparkSession)
     blocks = tasks * (1 + size // (tasks * block_bytes))
     shards = tasks * (1 + size // (tasks * block_bytes * _BLOCKS_PER_SHARD))
@@ -76,7 +79,13 @@ def remove_repeats(
         return rows.repartitionById(tasks, number).groupBy(number)
 
     key = unused_name(docs, "block")
-    texts = dealt(docs.withColumn(key, F.pmod(F.hash("doc_id", "text"), F.lit(blocks))), key)
+    if most_repeated <= block_bytes:
+        placed = docs.withColumn(key, F.pmod(F.hash("doc_id", "text"), F.lit(blocks)))
+    else:
+        # Only their positions tell equal rows apart. Stored, they stay the same in every attempt.
+        position = F.hash(F.monotonically_increasing_id())
+        placed = materialise(docs.withColumn(key, F.pmod(position, F.lit(blocks))))
+    texts = dealt(placed, key)
 
     def answered(questions: DataFrame):
         answers = dealt(questions, "shard").applyInArrow(_answer, _MESSAGE)
@@ -106,6 +115,14 @@ def remove_repeats(
     return answered(questions).applyInArrow(cut, StructType([*docs.schema, *added]))
 
 
+def _sizes(docs: DataFrame) -> tuple[int, int]:
+    """The bytes of all texts, and the most bytes in repetitions of one id and text."""
+    size = F.greatest(F.octet_length("text"), F.lit(_LEAST_ROW_BYTES)).alias("size")
+    equal = docs.groupBy(F.xxhash64("doc_id", "text"), size).count()
+    total = F.col("size") * F.col("count")
+    return equal.select(*map(F.zeroifnull, (F.sum(total), F.max(total - F.col("size"))))).first()
+
+
 class _Block:
     """The documents of one block, in the same order at every level and in every attempt."""
 

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelbase.llm.repeats import remove_repeats
 from tests.compare import plan_of
@@ -65,5 +66,14 @@ def test_layout_stays_and_texts_are_shuffled_once(spark):
     assert "ENSURE_REQUIREMENTS" not in plan_of(cleaned)
 
 
+def test_one_repeated_row_is_spread_over_many_blocks(spark):
+    rows = [(None, text(1, 30))] * 900 + [(5, text(2, 30))] * 900 + [(7, text(1, 20))]
+    cleaned = remove_repeats(documents(spark, rows), block_bytes=16_000)
+    result = cleaned.withColumn("task", F.spark_partition_id()).collect()
+    found = Counter((r.doc_id, r.n_words, r.n_removed, tuple(words(r.text))) for r in result)
+    assert found == brute_force(rows, 13)
+    assert max(Counter(row.task for row in result).values()) < len(rows) / 4
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
