@@ -3,16 +3,18 @@
 Prose compresses within a narrow band. Text below it is repetitive, and text above it is noise such
 as encoded data. The band depends on the length, since a short text gives the compressor little to
 learn from. Fixed chunks are judged too, because good and bad parts can average out in the whole.
+
+The default bands are wide enough for most prose. :func:`fit_bands` narrows them to one corpus.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +26,12 @@ SYMBOLS = b"#*$%&|<>"
 _MEASURES = """n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,
     n_repeat_words bigint, ratio double, outlying_share double, reason string"""
 
+# Bands are fitted at lengths of half an octave apart, up to the 2 GB that a text can have.
+_FITTED_LENGTHS = 2 ** (np.arange(63) / 2)
+
+# The standard deviations between the two quartiles of a normal distribution.
+_QUARTILES_APART = 1.349
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -40,7 +48,7 @@ class QualityRules:
         max_repeat_percent: the percentage of words that may lie in repeated windows.
     """
 
-    bands: tuple[tuple[int, float, float], ...] = (
+    bands: tuple[tuple[float, float, float], ...] = (
         (1, 0.0, 100.0),
         (64, 0.45, 1.25),
         (256, 0.38, 1.05),
@@ -58,6 +66,31 @@ class QualityRules:
     max_repeat_percent: int = 30
 
 
+def fit_bands(
+    docs: DataFrame, rules: QualityRules = QualityRules(), deviations: float = 3.0
+) -> QualityRules:
+    """The ``rules`` with each length's lowest ratio raised to what is usual in all of ``docs``.
+
+    The limit lies so many standard ``deviations`` below the median, estimated from the quartiles,
+    and further down the fewer texts support it. Each length in bytes has one vote, which its texts
+    divide, so a large group of copies cannot set the norm. The highest ratios stay, since noise
+    compresses alike in every corpus. Scripts do not: fit Latin and Cyrillic texts apart.
+
+    Null and empty texts and other columns are ignored. Without texts, the limits stay as they are.
+    """
+    histogram = _ratio_histogram(docs, rules.level).toPandas()
+    lowest, highest = _limits(np.array(rules.bands), _FITTED_LENGTHS)
+    for step, cells in histogram.sort_values("ratio").groupby("step"):
+        votes = cells["votes"].cumsum().to_numpy()
+        total = round(votes[-1])
+        places = np.searchsorted(votes.round(6), total * np.array([0.25, 0.5, 0.75]))
+        low, median, high = cells["ratio"].to_numpy()[places]
+        spread = (high - low) / _QUARTILES_APART * (1 + 1 / np.sqrt(total))
+        lowest[step] = max(lowest[step], median - deviations * spread - median / total)
+    bands = np.column_stack([_FITTED_LENGTHS, lowest, highest])
+    return replace(rules, bands=tuple(map(tuple, bands.tolist())))
+
+
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add measures of each ``text``, and whether it is ``kept``.
 
@@ -85,6 +118,34 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     return measured.withColumns({"base_failed": failed, "kept": ~failed & F.isnull("reason")})
 
 
+def _ratio_histogram(docs: DataFrame, level: int) -> DataFrame:
+    """The ``votes`` for each ``ratio`` in thousandths, at each ``step`` of the fitted lengths.
+
+    That is at most some 60,000 rows, however many texts there are.
+    """
+
+    def compressed_sizes(texts: pa.Array) -> pa.Array:
+        compress = zstandard.ZstdCompressor(level).compress
+        return pa.array((len(compress(text.as_buffer())) for text in texts), pa.int64())
+
+    length = F.octet_length("text")
+    compressed = F.arrow_udf(compressed_sizes, "bigint")("text").alias("compressed")
+    sizes = docs.where(length > 0).select(length.alias("length"), compressed)
+    counted = sizes.groupBy("length", "compressed").count()
+    shares = counted.select(
+        F.round(2 * F.log2("length")).cast("int").alias("step"),
+        F.round(F.col("compressed") / F.col("length"), 3).alias("ratio"),
+        (F.col("count") / F.sum("count").over(Window.partitionBy("length"))).alias("votes"),
+    )
+    return shares.groupBy("step", "ratio").agg(F.sum("votes").alias("votes"))
+
+
+def _limits(bands: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The lowest and the highest ratios that the bands allow at these sizes."""
+    lengths, *sides = bands.T
+    return tuple(np.interp(np.log(sizes), np.log(lengths), side) for side in sides)
+
+
 def _counts(texts: pa.Array, rules: QualityRules) -> dict:
     words, encoded = Words(texts), utf8_of(texts)
     starts = words.window_starts(rules.repeat_words)
@@ -105,7 +166,7 @@ def _counts(texts: pa.Array, rules: QualityRules) -> dict:
 
 def _compression(texts: pa.Array, rules: QualityRules) -> dict:
     compress = zstandard.ZstdCompressor(rules.level).compress
-    lengths, lowest, highest = np.array(rules.bands).T
+    bands = np.array(rules.bands)
 
     def judge(text: bytes) -> tuple[float | None, float, str | None]:
         if not text:
@@ -114,8 +175,8 @@ def _compression(texts: pa.Array, rules: QualityRules) -> dict:
         parts = [text, *(text[first : first + step] for first in range(0, len(text), step))]
         sizes = np.array([len(part) for part in parts])
         ratios = np.array([len(compress(part)) for part in parts]) / sizes
-        below = ratios < np.interp(np.log(sizes), np.log(lengths), lowest)
-        above = ratios > np.interp(np.log(sizes), np.log(lengths), highest)
+        lowest, highest = _limits(bands, sizes)
+        below, above = ratios < lowest, ratios > highest
         outlying = sizes[1:][(below | above)[1:]].sum() / len(text)
         faults = {
             "repetitive": below[0],

@@ -3,7 +3,10 @@ import random
 import textwrap
 from collections import Counter
 
-from reelbase.llm.compression import judge_quality
+import numpy as np
+import pytest
+
+from reelbase.llm.compression import QualityRules, fit_bands, judge_quality
 from tests.llm.corpora import documents, odd_rows, text, with_clashes, words
 
 
@@ -51,5 +54,34 @@ def test_the_bands_reject_what_the_word_rules_let_through(spark):
     assert not any(row.base_failed or row.kept for row in result)
 
 
+def prose_rows():
+    return [(seed, text(seed, 200 + seed)) for seed in range(600)]
+
+
+def test_fitted_bands_reject_decorated_text_and_keep_the_prose(spark):
+    # Junk made up for the test.
+    junk = [(-seed, text(seed, 300).replace(" ", "!!! ")) for seed in range(1, 20)]
+    docs = with_clashes(documents(spark, prose_rows() + junk), "length", "compressed", "count")
+    assert all(row.kept for row in judge_quality(docs).collect())
+    judged = judge_quality(docs, fit_bands(docs)).collect()
+    assert all(row.kept == (row.doc_id >= 0) for row in judged)
+
+
+def test_a_large_group_of_copies_does_not_set_the_norm(spark):
+    # Noise made up for the test.
+    noise = base64.b64encode(random.Random(15).randbytes(1500)).decode()
+    copies = [(-1 - i, f"{noise} {i % 50}") for i in range(3000)]
+    docs = documents(spark, prose_rows() + copies + odd_rows())
+    rules = fit_bands(docs)
+    assert rules == fit_bands(docs.repartition(3))
+    assert all(row.kept for row in judge_quality(documents(spark, prose_rows()), rules).collect())
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, text(3, 200))]])
+def test_too_few_texts_leave_the_bands_as_they_are(spark, rows):
+    fitted = {length: limits for length, *limits in fit_bands(documents(spark, rows)).bands}
+    assert all(np.allclose(fitted[length], limits) for length, *limits in QualityRules().bands)
+
+
 def test_no_documents_give_no_rows(spark):
     assert judge_quality(documents(spark, [])).collect() == []
