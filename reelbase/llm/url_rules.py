@@ -1,36 +1,58 @@
 """Allowing and blocking pages by host and path, without joining or shuffling the pages."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelbase.llm.bloom_cascade import build_cascade
+from reelbase.llm.bloom_cascade import MAX_BYTES, CascadeTooLarge, build_cascade
 from reelbase.llm.expressions import ascii_lower, indices, let, or_empty
+from reelbase.plans.joins import lookup
 
 VERDICTS = ("allow", "block")
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_HOST_WORD = "[a-z]+"
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+def judge_urls(
+    pages: DataFrame,
+    rules: DataFrame,
+    blocked_words: DataFrame | None = None,
+    default: str = "allow",
+    max_bytes: int = MAX_BYTES,
+) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the deciding ``rule`` and the ``verdict``.
 
     ``rules`` has the columns ``verdict`` (allow or block), ``host`` and ``path``. A rule fits its
     host and all subdomains if the page's path starts with its own. The longest rule wins; among
     equally long ones a block, and then the last in code point order. A page that no rule fits gets
-    a null ``rule`` and the verdict ``default``.
+    a null ``rule``. It is blocked if a whole run of letters in its host is a ``word`` of
+    ``blocked_words``, and else gets the verdict ``default``.
 
-    Every page spells out the rules that could fit it. All of these together are the universe of a
-    Bloom filter cascade, which then tells exactly which of them are listed.
+    Every page spells out the rules and words that could fit it. All of these together are the
+    universe of a Bloom filter cascade, which then tells exactly which of them are listed. Lists
+    whose cascade would exceed ``max_bytes`` are joined instead, with the same result.
 
     A null url or one without ``://`` has an empty host and path. A rule without a host or a known
-    verdict is ignored, and one without a path fits every path. Repeated pages and rules change
-    nothing. New columns replace those of the same name, and no pages give no rows.
+    verdict is ignored, like a null or empty word, and one without a path fits every path. Repeated
+    pages, rules and words change nothing. New columns replace those of the same name, and no pages
+    give no rows.
     """
     rules = rules.where(F.col("verdict").isin(*VERDICTS) & (F.col("host") != ""))
     rules = rules.withColumns({"host": ascii_lower("host"), "path": or_empty("path")})
     labels, lengths = rules.select(
         F.max(F.size(F.split("host", r"\."))), F.sort_array(F.collect_set(F.length("path")))
     ).first()
+    listed = rules.select(_rule(F.col("verdict"), F.col("host"), F.col("path")).alias("key"))
+    if blocked_words is not None:
+        blocked_words = blocked_words.where(F.col("word") != "")
+        listed = listed.union(blocked_words.select(_word_rule(ascii_lower("word"))))
+
+    def keys_of(host: Column, path: Column) -> Column:
+        words = F.array_distinct(F.regexp_extract_all(host, F.lit(_HOST_WORD), 0))
+        possible = _possible_rules(host, path, labels or 0, lengths)
+        return F.concat(possible, F.transform(words, _word_rule))
 
     url = or_empty("url")
     pages = pages.withColumns(
@@ -39,19 +61,40 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
             "path": F.regexp_extract(url, _HOST_AND_PATH, 2),
         }
     )
-    possible = _possible_rules(F.col("host"), F.col("path"), labels or 0, lengths)
-    cascade = build_cascade(
-        rules.select(_rule(F.col("verdict"), F.col("host"), F.col("path")).alias("key")),
-        pages.select(F.explode(possible).alias("key")),
-    )
-    ruled = pages.withColumn("rule", F.array_max(F.filter(possible, cascade.contains)))
-    verdict = F.coalesce("rule.verdict", F.lit(default))
-    return ruled.withColumns({"rule": F.concat("rule.host", "rule.path"), "verdict": verdict})
-
-
-def _rule(verdict: Column, host: Column, path: Column) -> Column:
+    keys = keys_of(F.col("host"), F.col("path"))
+    try:
+        cascade = build_cascade(listed, pages.select(F.explode(keys).alias("key")), max_bytes)
+    except CascadeTooLarge:
+        ruled = _ruled_by_join(pages, listed, keys_of, max(lengths, default=0))
+    else:
+        ruled = pages.withColumn("rule", F.array_max(F.filter(keys, cascade.contains)))
+    rule = F.when(F.col("rule.length") > 0, F.concat("rule.host", "rule.path"))
+    return ruled.withColumns({"rule": rule, "verdict": F.coalesce("rule.verdict", F.lit(default))})
+
+
+def _ruled_by_join(
+    pages: DataFrame, listed: DataFrame, keys_of: Callable[[Column, Column], Column], reach: int
+) -> DataFrame:
+    """Add each page's best listed key as ``rule``. No key has over ``reach`` characters of path."""
+    place = ["host", "prefix"]
+    prefix = F.substring("path", 1, reach).alias("prefix")
+    placed = pages.select(F.struct("*").alias("page"), "host", prefix)
+    keys = F.explode(keys_of(*map(F.col, place))).alias("key")
+    asked = placed.select(place).distinct().select(*place, keys)
+    listed = listed.distinct().select(F.to_json("key").alias("name"))
+    found = lookup(asked.withColumn("name", F.to_json("key")), listed, "name", "left_semi")
+    ruled = lookup(placed, found.groupBy(place).agg(F.max("key").alias("key")), place, "left")
+    return ruled.select(F.col("page").withField("rule", F.col("key")).alias("row")).select("row.*")
+
+
+def _word_rule(word: Column) -> Column:
+    """A blocked word as a key. Its length of 0 lets every rule go before it."""
+    return _rule(F.lit("block"), word, F.lit(""), F.lit(0))
+
+
+def _rule(verdict: Column, host: Column, path: Column, length: Column | None = None) -> Column:
     """A rule as a key. Keys sort by precedence."""
-    length = (F.length(host) + F.length(path)).alias("length")
+    length = (F.length(host) + F.length(path) if length is None else length).alias("length")
     return F.struct(length, verdict.alias("verdict"), host.alias("host"), path.alias("path"))
 
 

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from reelbase.llm.bloom_cascade import CascadeTooLarge, build_cascade
+from reelbase.llm.bloom_cascade import MAX_BYTES, CascadeTooLarge, build_cascade
 from reelbase.llm.reports import URL_RULES
 from reelbase.llm.url_rules import VERDICTS, judge_urls
 from tests.compare import bag, plan_of
@@ -43,23 +43,41 @@ def brute_force(url, rules):
     return url, host, path, site + prefix, verdict
 
 
-def judged(spark, urls, rules):
+def judged(spark, urls, rules, **options):
     pages = spark.createDataFrame([(url,) for url in urls], "url string")
     listed = spark.createDataFrame(list(rules), "verdict string, host string, path string")
-    result = judge_urls(with_clashes(pages, "key", "host", "rule"), listed)
+    result = judge_urls(with_clashes(pages, "key", "host", "rule", "page"), listed, **options)
     return result.select("url", "host", "path", "rule", "verdict")
 
 
-def test_verdicts_match_brute_force_without_a_join(spark):
+@pytest.mark.parametrize("max_bytes", [MAX_BYTES, 100])
+def test_verdicts_match_brute_force_and_need_no_join_if_the_cascade_fits(spark, max_bytes):
     draw = random.Random(7)
     hosts = [f"h{i}.example.{end}" for i in range(150) for end in ("org", "com", "net")]
     paths = ["", "/", "/en/", "/en/1", "/en/12", "/es/", "/fr/x", "/de/"]
     more = [(draw.choice(VERDICTS), draw.choice(hosts), draw.choice(paths)) for _ in hosts]
     urls = [f"https://m.{draw.choice(hosts)}{draw.choice(paths)}" for _ in range(2000)] + ODD_URLS
     ignored = [(None, "net", "/"), ("block", None, "/"), ("block", "", ""), ("maybe", "net", "/")]
-    result = judged(spark, urls, [*URL_RULES, *URL_RULES, *more, *ignored])
+    result = judged(spark, urls, [*URL_RULES, *URL_RULES, *more, *ignored], max_bytes=max_bytes)
     assert bag(result) == Counter(brute_force(url, [*URL_RULES, *more]) for url in urls)
-    assert not re.search("Join|Exchange|Python", plan_of(result).split("\n\n")[0])
+    steps = set(re.findall("Join|Exchange|Python", plan_of(result).split("\n\n")[0]))
+    assert steps == (set() if max_bytes == MAX_BYTES else {"Join", "Exchange"})
+
+
+@pytest.mark.parametrize("max_bytes", [MAX_BYTES, 0])
+def test_a_whole_word_of_the_host_blocks_what_no_rule_decides(spark, max_bytes):
+    # Addresses made up for the test.
+    expected = {
+        ("http://best-CASINO24.example.net/", None, "block"),
+        ("http://casino.example.org/", "org/", "allow"),
+        ("http://roads.example.net/casino", None, "allow"),
+        ("http://ads.example.com", None, "block"),
+        (None, None, "allow"),
+    }
+    words = spark.createDataFrame([("Casino",), ("ads",), ("ads",), ("",), (None,)], "word string")
+    urls = [url for url, _, _ in expected]
+    result = judged(spark, urls, URL_RULES, blocked_words=words, max_bytes=max_bytes)
+    assert bag(result, "url", "rule", "verdict") == Counter(expected)
 
 
 def test_no_pages_or_no_rules(spark):
