@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbase.llm import spans
-from reelbase.llm.compression import judge_quality
+from reelbase.llm.compression import fit_bands, judge_quality
 from reelbase.llm.mixing import cyclic_weights, plan_mixture
 from reelbase.llm.near_duplicates import near_duplicate_groups
 from reelbase.llm.packing import pack
@@ -28,6 +28,11 @@ URL_RULES = (
     ("block", "com", "/de/"),
 )
 
+# Words in the host names of adult, advertising, gambling, pharmacy and spam sites.
+BLOCKED_HOST_WORDS = tuple(
+    "ads adserver adult bets betting casino gambling pills poker porn spam viagra xxx".split()
+)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
@@ -71,11 +76,13 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed by :data:`URL_RULES`."""
+    """Whether each page is allowed by :data:`URL_RULES`, or else by :data:`BLOCKED_HOST_WORDS`."""
     fields = ("verdict", "host", "path")
     rows = (F.struct(*map(F.lit, rule)) for rule in URL_RULES)
-    rules = spark.range(1, numPartitions=1).select(F.inline(F.array(*rows))).toDF(*fields)
-    judged = judge_urls(read_table(spark, data_dir, "pages"), rules)
+    start = spark.range(1, numPartitions=1)
+    rules = start.select(F.inline(F.array(*rows))).toDF(*fields)
+    words = start.select(F.explode(F.lit(list(BLOCKED_HOST_WORDS))).alias("word"))
+    judged = judge_urls(read_table(spark, data_dir, "pages"), rules, words)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
@@ -91,9 +98,10 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality measures of each document, and whether it is kept."""
+    """The quality measures of each document, and whether bands fitted to all of them keep it."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = judge_quality(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
+    judged = judge_quality(docs, fit_bands(docs))
     return judged.select("doc_id", *counts, "base_failed", "kept", "ratio", "reason")
 
 

@@ -1,5 +1,7 @@
 """DuckDB SQL that states the reports whose results are fixed, in the plainest way."""
 
+from reelbase.llm.reports import BLOCKED_HOST_WORDS
+
 _WORDS = r"regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+')"
 _LOWER = "translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
@@ -70,7 +72,10 @@ parts AS (
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
 )
-SELECT page_id, host, path, site || prefix AS rule, coalesce(verdict, 'allow') AS verdict
+SELECT page_id, host, path, site || prefix AS rule, coalesce(verdict, CASE
+    WHEN list_has_any(regexp_extract_all(host, '[a-z]+'), {list(BLOCKED_HOST_WORDS)}) THEN 'block'
+    ELSE 'allow'
+END) AS verdict
 FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(site || prefix) DESC) = 1
 """
