@@ -3,6 +3,9 @@
 Titles are never compared pair by pair. Each is turned into signatures that two titles share
 exactly when one edit separates them, so the join on signatures yields the matches and next to
 nothing else, however many titles look alike.
+
+Spark estimates exploded rows by the size of their source, and would broadcast them at many times
+that size. The joins on halves and on signatures therefore ask for a shuffle.
 """
 
 from collections.abc import Callable
@@ -29,13 +32,19 @@ def near_title_matches(listings: DataFrame, entries: DataFrame) -> DataFrame:
     films = films.groupBy("film_key").agg(F.count("*").alias("entries"))
     films = materialise(films.join(titles, F.col("film_key") == F.col("listing_key"), "left_anti"))
 
-    wanted = films.withColumn("signature", F.explode(_film_signatures(F.col("film_key"))))
-    offered = _sharing_a_half(titles, films).withColumn(
-        "signature", F.explode(_listing_signatures(F.col("listing_key")))
+    film_key, listing_key = F.col("film_key"), F.col("listing_key")
+    # A title has a signature per character, so these carry its hash rather than its text.
+    film, listing = F.xxhash64(film_key).alias("film"), F.xxhash64(listing_key).alias("listing")
+    wanted = films.select(film, F.explode(_film_signatures(film_key)).alias("signature"))
+    offered = _sharing_a_half(titles, films).select(
+        listing, F.explode(_listing_signatures(listing_key)).alias("signature")
     )
-    pairs = offered.join(wanted, "signature").select("film_key", "listing_key", "entries", "movies")
-    # Signatures are hashed, so the distance is confirmed on the texts.
-    return pairs.distinct().where(F.levenshtein("film_key", "listing_key", 1) == 1)
+    pairs = offered.join(wanted.hint("merge"), "signature").select("film", "listing").distinct()
+    pairs = lookup(pairs, films.select("*", film), "film")
+    pairs = lookup(pairs, titles.select("*", listing), "listing")
+    # Titles and signatures are hashed, so the distance is confirmed on the texts.
+    matches = pairs.where(F.levenshtein(film_key, listing_key, 1) == 1)
+    return matches.select("film_key", "listing_key", "entries", "movies")
 
 
 def _sharing_a_half(titles: DataFrame, films: DataFrame) -> DataFrame:
@@ -52,7 +61,7 @@ def _sharing_a_half(titles: DataFrame, films: DataFrame) -> DataFrame:
             hashes.append(F.xxhash64(shorter, F.lit("last"), F.right(key, half)))
         return F.explode(F.array(*hashes)).alias("half")
 
-    wanted = films.select(halves(F.col("film_key"))).distinct()
+    wanted = films.select(halves(F.col("film_key"))).distinct().hint("merge")
     offered = titles.select("*", halves(F.col("listing_key")))
     return lookup(offered, wanted, "half", "left_semi").drop("half").distinct()
 

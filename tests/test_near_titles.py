@@ -1,7 +1,8 @@
+import re
 from itertools import product
 
 from reelbase.operators.near_titles import near_title_matches
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.samples import FILM_FRAMES
 from tests.tables import frame
 
@@ -33,3 +34,11 @@ def test_long_titles_are_compared_whole(spark):
     start = "the long road " * 150
     listed = [start + "home", start + "west"]
     assert matches(spark, listed, [start + "hom"]) == [(start + "hom", start + "home")]
+
+
+def test_exploded_titles_are_not_broadcast(spark):
+    listings = frame(spark, "movie_listings", [{"movie_name": "Alpha", "movie_id": "m1"}])
+    found = near_title_matches(listings, frame(spark, "award_entries", [{"film": "Alpho"}]))
+    assert rows_of(found) == [("alpho", "alpha", 1, 1)]
+    joins = re.findall(r"(\w+Join).*\nLeft keys \[\d+\]: \[(signature|half)#", plan_of(found))
+    assert set(joins) == {("SortMergeJoin", "signature"), ("SortMergeJoin", "half")}
