@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelbase.jobs.tables import build_movie_stars
 from reelbase.operators import communities, network, partners
 from reelbase.operators.database import Database
-from tests.compare import bag, rows_of
+from tests.compare import bag, plan_of, rows_of
 from tests.tables import frame
 
 
@@ -156,3 +156,22 @@ def test_communities_describe_every_star_and_ignore_partitioning(spark, odd_dir,
 
     configure({"spark.sql.shuffle.partitions": "3"})
     assert sorted(rows_of(communities.communities(credits.repartition(5)))) == found
+
+
+def test_a_move_shuffles_once_to_the_casts_and_once_to_the_movers(spark, as_if_large):
+    credits = credits_of(spark, [["a", "b"], ["a", "b"], ["x", "y"]])
+    stars = network.star_strengths(credits).withColumn("community", F.col("star_id"))
+    seats = communities._seats(credits, stars).localCheckpoint()
+    moved = communities._moved(seats, 6, seed=0)
+    assert plan_of(moved).count(") Exchange") == 2
+    assert dict(rows_of(moved, "star_id", "community")) == {"a": "b", "b": "a", "x": "y", "y": "x"}
+
+
+def test_communities_are_the_same_whichever_casts_are_crowded(spark, monkeypatch):
+    draw, stars = random.Random(8), [f"s{number}" for number in range(80)]
+    credits = credits_of(spark, [draw.sample(stars, draw.randint(1, 9)) for _ in range(40)])
+    monkeypatch.setattr(communities, "PAIRS_PER_BLOCK", 5000)
+    in_blocks = bag(communities.communities(credits, min_progress=0.5))
+    monkeypatch.setattr(communities, "SMALL_CAST", 6)
+    assert bag(communities.communities(credits, min_progress=0.5)) == in_blocks
+    assert 1 < len({community for _, community, _, _ in in_blocks}) < len(in_blocks)
