@@ -155,7 +155,8 @@ def _judged_awards(parsed: DataFrame, known: DataFrame | None = None) -> DataFra
     firsts = by_id.agg(F.min("record_id").alias("record_id"))
     if known is not None:
         firsts = rows_not_in(firsts, known, ["nomid"])
-    judged = mark_found(parsed, firsts, ["record_id"], "first", unique=True)
+    # Ids that hold a file's path compress so well that Spark would take them for a small table.
+    judged = mark_found(parsed, firsts.hint("merge"), ["record_id"], "first", unique=True)
     reason = F.coalesce("reason", F.when(~F.col("first"), "nomid_unique"))
     return judged.withColumn("reason", reason).drop("first")
 

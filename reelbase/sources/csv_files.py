@@ -34,9 +34,9 @@ def read_csv(spark: SparkSession, path: str, *, multi_line: bool = True) -> Data
     under which each file is read by one task; turn it off for large files that have none.
     """
     tables = []
-    for sample, has_header in _header_groups(spark, path):
+    for sample, paths, has_header in _header_groups(spark, path):
         reader = spark.read.options(**_DIALECT, multiLine=multi_line, mode="FAILFAST")
-        tables.append(strip_headers(reader.csv(path, reader.csv(sample).schema).where(has_header)))
+        tables.append(strip_headers(reader.csv(paths, reader.csv(sample).schema).where(has_header)))
     rows = union_all(tables)
     texts = (null_if_missing(_column(name)).alias(name) for name in rows.columns)
     return _with_inferred_types(rows.select(*texts))
@@ -51,7 +51,7 @@ def read_declared_csv(
     ``record_id`` that sorts by file and place.
     """
     tables = []
-    for sample, has_header in _header_groups(spark, path):
+    for sample, paths, has_header in _header_groups(spark, path):
         reader = spark.read.options(**_DIALECT, multiLine=multi_line)
         names = [name.lower() for name in strip_headers(reader.csv(sample)).columns]
         missing = [name for name in schema.names if name not in names]
@@ -60,7 +60,7 @@ def read_declared_csv(
 
         fields = [f"_{place}" for place in range(len(names))]
         as_text = StructType([StructField(name, StringType()) for name in (*fields, "_ragged")])
-        rows = reader.csv(path, as_text, columnNameOfCorruptRecord="_ragged").where(has_header)
+        rows = reader.csv(paths, as_text, columnNameOfCorruptRecord="_ragged").where(has_header)
         # Spark counts a row's fields only if all of them are read.
         rows = computed_once(rows.withColumn("record_id", _place()), "_fields", F.array(*fields))
         texts = (null_if_missing(F.col(fields[names.index(n)])).alias(n) for n in schema.names)
@@ -77,23 +77,40 @@ def strip_headers(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(name.strip() for name in rows.columns))
 
 
-def _header_groups(spark: SparkSession, path: str) -> list[tuple[str, Column]]:
-    """For each distinct header line, one file that has it and a filter for all that do.
+def _header_groups(spark: SparkSession, path: str) -> list[tuple[str, list[str], Column]]:
+    """For each distinct header, one file that has it, and the paths and filter for all that do.
 
-    Spark would apply the header of one file to all, by position.
+    Spark would apply the header of one file to all, by position. Headers that differ only in their
+    padding count as one, and a group lists only its own files.
     """
-    file = F.col("_metadata.file_path")
-    openings = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) <> ''")
+    file, lines = F.col("_metadata.file_path"), spark.read.text(path)
+    openings = lines.where("_metadata.file_block_start = 0 AND trim(value) <> ''")
     by_file = openings.select(file.alias("file"), "value", _place().alias("place")).groupBy("file")
     headers = by_file.agg(F.min_by("value", "place").alias("header"))
     # One name per file, which Spark's own listing holds in memory as well.
-    groups = headers.groupBy("header").agg(F.collect_list("file")).collect()
+    groups = headers.groupBy(_unpadded(F.col("header"))).agg(F.collect_list("file")).collect()
     if not groups:
         raise SchemaMismatch(f"No file in {path} has a header.")
-    return [
-        (re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(min(files))), file.isin(files))
-        for _, files in sorted(groups)
-    ]
+
+    def group(files: list[str]) -> tuple[str, list[str], Column]:
+        paths = [re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(name)) for name in sorted(files)]
+        if len(lines.columns) > 1:
+            # Columns that are named by folders are found only from the path above these.
+            return paths[0], [path], file.isin(files)
+        return paths[0], paths, F.lit(True)
+
+    return [group(files) for _, files in sorted(groups)]
+
+
+def _unpadded(header: Column) -> Column:
+    """The header line without the padding of its names, unless that may matter.
+
+    It may beside quotes, and for empty or repeated names, which Spark renames.
+    """
+    bare = F.regexp_replace(header, r"(?<![^,])[ \t]++|[ \t]++(?![^,])", "")
+    names = F.split(F.lower(bare), ",")
+    is_plain = F.size(F.array_except(names, F.array(F.lit("")))) == F.size(names)
+    return F.when(is_plain & ~header.contains('"'), bare).otherwise(header)
 
 
 def _place() -> Column:

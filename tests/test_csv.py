@@ -11,9 +11,10 @@ from reelbase.sources import csv_files
 from reelbase.sources.csv_records import header_mismatches, parse_records
 from reelbase.sources.inputs import Inputs, SchemaMismatch
 from reelbase.storage.warehouse import Warehouse
-from tests.compare import assert_matches_sql, bag, rows_of, sql_of
+from tests.compare import assert_matches_sql, bag, plan_of, rows_of, sql_of
 from tests.faults import Stop, stopping_at_commit
 from tests.tables import add_file, frame, write_inputs
+from tests.work import tasks_of
 
 LISTING_HEADER = ",".join(LISTING_EXPORT.names)
 
@@ -148,6 +149,34 @@ def test_unfit_rows_of_a_file_are_marked(spark, tmp_path, multi_line):
     assert bag(rows, "reason") == {(None,): 1, ("field_count",): 2, ("bad_votes",): 1}
 
 
+def test_headers_that_differ_in_padding_share_one_scan(spark, tmp_path):
+    for number in range(5):
+        header = f"{' ' * number}movie_id\t, votes{' ' * number}"
+        path = tmp_path / f"{number} a+b{'[x]' * number}.csv"
+        path.write_text(f"{header}\nm{number},{number}\n")
+    schema = StructType([LISTING_EXPORT["movie_id"], LISTING_EXPORT["votes"]])
+    rows = csv_files.read_declared_csv(spark, str(tmp_path), schema)
+    assert plan_of(rows).count("ReadSchema") == 1
+    assert sorted(rows_of(rows, "movie_id", "votes")) == [(f"m{n}", n) for n in range(5)]
+
+
+def test_files_are_not_listed_again_for_every_header(spark, tmp_path):
+    files, schema = 100, StructType([LISTING_EXPORT["votes"]])
+    for number in range(files):
+        (tmp_path / f"{number}.csv").write_text(f"extra{number % 6},votes\nx,{number}\n")
+    pattern = f"{tmp_path}/*.csv"
+    tasks = tasks_of(spark, lambda: csv_files.read_declared_csv(spark, pattern, schema))
+    assert 0 < tasks < 3 * files
+
+
+def test_columns_named_by_folders_are_kept(spark, tmp_path):
+    for site, text in (("east", "title,votes\nA,1\n"), ("west", "votes,title\n2,B\n")):
+        (tmp_path / f"site={site}").mkdir()
+        (tmp_path / f"site={site}" / "part.csv").write_text(text)
+    rows = rows_of(csv_files.read_csv(spark, str(tmp_path)), "title", "votes", "site")
+    assert sorted(rows) == [("A", 1, "east"), ("B", 2, "west")]
+
+
 def test_csv_files_round_trip_into_an_input_folder(spark, small_dir, tmp_path):
     inputs, paths = Inputs(spark, small_dir), {}
     for option, name in (("listings_csv", "movie_listings"), ("awards_csv", "award_entries")):
