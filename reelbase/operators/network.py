@@ -6,12 +6,14 @@ step costs one row per credit however large a cast is. Each step's state is writ
 folder, which keeps plans short and lets a job outlive its executors.
 """
 
+from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbase.operators.partners import costar_counts
+from reelbase.operators.star_blocks import StarBlocks, star_blocks
 from reelbase.plans.components import smallest_reachable
 from reelbase.plans.joins import fan_out_join, lookup, rows_by_key
 from reelbase.plans.rows import union_all
@@ -86,43 +88,62 @@ def influence(credits: DataFrame, tolerance: float = INFLUENCE_TOLERANCE) -> Dat
     value. Links are symmetric, which allows Chebyshev acceleration: about a third of the steps.
     """
     credits = materialise(credits)
-    linked = materialise(star_strengths(credits).where(F.col("strength") > 0))
-    relative_strength = F.col("strength") / linked.select(F.avg("strength")).scalar()
-    guess = (1 - DAMPING) + DAMPING * relative_strength
-    scores = linked.withColumns({"score": guess, "previous": guess})
+    with star_blocks(credits) as blocks:
+        scores = blocks.placed(_settled_scores(blocks, tolerance)).join(blocks.ids, "block")
+    scores = scores.select(F.inline(F.arrays_zip("star_id", "influence")))
+    linked = costar_counts(credits).where(F.col("costars") > 0)
+    return linked.join(scores.hint("merge"), "star_id").select("star_id", "costars", "influence")
 
-    momentum = 1.0
-    for step in count():
-        stepped = materialise(_with_next_score(scores, credits))
-        if _has_settled(stepped, tolerance):
-            break
-        extrapolated = F.col("previous") + momentum * (F.col("next") - F.col("previous"))
-        scores = stepped.withColumns({"score": extrapolated, "previous": F.col("score")})
-        momentum = 1 / (1 - DAMPING**2 * (momentum / 4 if step else 1 / 2))
 
-    ranked = stepped.join(costar_counts(credits), "star_id")
-    return ranked.select("star_id", "costars", F.col("next").alias("influence"))
+def _settled_scores(blocks: StarBlocks, tolerance: float) -> DataFrame:
+    """The array ``influence`` of each block. In a step, stars share their score among co-stars."""
+    ones = F.transform("star_id", lambda _: F.lit(1.0))
+    strengths = materialise(blocks.costar_sums(blocks.ids, ones, "strength"))
+    linked = strengths.select(F.explode("strength").alias("strength")).where("strength > 0")
+    mean, largest = linked.agg(F.avg("strength"), F.max("strength")).first()
+    mean, largest = mean or 1.0, largest or 1.0
 
+    def damped(value: Column | float) -> Column | float:
+        return (1 - DAMPING) + DAMPING * value
 
-def _with_next_score(scores: DataFrame, credits: DataFrame) -> DataFrame:
-    """One PageRank step: stars pay a share into each movie, and draw what the others paid in."""
-    share = F.col("score") / F.col("strength")
-    paid = lookup(credits, scores.select("star_id", share.alias("share")), "star_id")
-    pots = paid.groupBy("movie_id").agg(F.sum("share").alias("pot"))
-    drawn = lookup(credits, pots, "movie_id").groupBy("star_id").agg(F.sum("pot").alias("drawn"))
-    from_others = F.col("drawn") - F.col("movies") * share
-    stepped = scores.join(drawn, "star_id")
-    return stepped.withColumn("next", (1 - DAMPING) + DAMPING * from_others).drop("drawn")
+    def beside(rows: DataFrame, *others: DataFrame) -> DataFrame:
+        return reduce(lambda a, b: a.join(b, "block"), map(blocks.placed, (rows, *others)))
 
+    guess = F.transform("strength", lambda strength: damped(strength / mean))
+    scores = previous = materialise(strengths.select("block", guess.alias("score")))
+    shares = F.zip_with("score", "strength", lambda score, strength: F.try_divide(score, strength))
+    paid = F.transform(shares, lambda share: F.coalesce(share, F.lit(0.0)))
 
-def _has_settled(stepped: DataFrame, tolerance: float) -> bool:
-    """Whether the last step moved all scores so little that they are within ``tolerance``.
+    momentum, lowest_yield = 1.0, damped(largest / mean) / largest
+    for step in count():
+        drawn = blocks.costar_sums(beside(scores, strengths), paid, "drawn")
+        stepped = beside(drawn, scores, strengths, previous.toDF("block", "previous"))
+        stepped = stepped.withColumn("next", F.transform("drawn", damped))
+        ahead = F.zip_with("previous", "next", lambda old, new: old + momentum * (new - old))
+        settled = _has_settled(lowest_yield, tolerance)
+        stepped = stepped.withColumns({"settled": settled, "score": ahead})
+        result, lowest = F.when(F.col("settled"), F.col("next")), F.array_min(shares)
+        stepped = stepped.withColumns({"influence": result, "lowest": lowest})
+        stepped = materialise(stepped.select("block", "score", "settled", "influence", "lowest"))
+        moving, lowest_yield = stepped.agg(F.count_if(~F.col("settled")), F.min("lowest")).first()
+        if not moving:
+            return stepped.select("block", "influence")
+        previous, scores = scores, stepped.select("block", "score")
+        momentum = 1 / (1 - DAMPING**2 * (momentum / 4 if step else 1 / 2))
+
+
+def _has_settled(lowest_yield: float, tolerance: float) -> Column:
+    """Whether the last step moved a block's scores so little that they are within ``tolerance``.
 
     Moves of at most ``(1 - DAMPING) * (a + b * strength)`` leave errors of at most
     ``a * exact score + b * strength``. Four fifths of the tolerance go to ``a``. Most of the rest
     goes to ``b``, which spares the largest scores from settling as finely as the smallest.
+    ``lowest_yield`` is the smallest score per strength in all blocks.
     """
-    score, strength = F.col("score"), F.col("strength")
-    lowest_yield = stepped.select(F.min(score / strength)).scalar()
-    allowed = (1 - DAMPING) * tolerance * (0.8 + 0.15 * lowest_yield * strength)
-    return stepped.where((score <= 0) | (F.abs(F.col("next") - score) > allowed)).isEmpty()
+
+    def is_moving(star: Column) -> Column:
+        allowed = (1 - DAMPING) * tolerance * (0.8 + 0.15 * lowest_yield * star["strength"])
+        moved = (star["score"] <= 0) | (F.abs(star["next"] - star["score"]) > allowed)
+        return (star["strength"] > 0) & moved
+
+    return ~F.exists(F.arrays_zip("score", "next", "strength"), is_moving)

@@ -55,15 +55,19 @@ def costar_counts(casts: DataFrame) -> DataFrame:
     others = parts.withColumnRenamed("troupe", "other_troupe")
     known = fan_out_join(parts.drop("stars"), others, "movie_id").drop("movie_id").distinct()
     known = materialise(known)
-    through_large = lookup(troupes, known.groupBy("troupe").agg(F.sum("stars")), "troupe")
+    through_large = lookup(troupes, known.groupBy("troupe").agg(F.sum("stars") - 1), "troupe")
 
     small = seats.where(~F.col("large")).drop("large")
     others = small.withColumnsRenamed({"star_id": "other", "troupe": "other_troupe"})
-    pairs = fan_out_join(small, others, "movie_id").drop("movie_id").distinct()
-    through_small = lookup(pairs, known, ["troupe", "other_troupe"], "left_anti")
-
-    met = through_small.select("star_id", F.lit(1).alias("met")).union(through_large.drop("troupe"))
-    return met.groupBy("star_id").agg((F.sum("met") - 1).alias("costars"))
+    pairs = fan_out_join(small, others, "movie_id").where(F.col("star_id") < F.col("other"))
+    pairs = pairs.drop("movie_id").distinct()
+    pairs = lookup(pairs, known, ["troupe", "other_troupe"], "left_anti")
+    # Each pair is listed once and counts for both of its stars.
+    through_small = pairs.select(F.explode(F.array("star_id", "other")), F.lit(1))
+
+    met = small.select("star_id", F.lit(0).alias("met")).union(through_small)
+    met = met.union(through_large.drop("troupe"))
+    return met.groupBy("star_id").agg(F.sum("met").alias("costars"))
 
 
 def _with_largest_movie(credits: DataFrame, casts: DataFrame) -> DataFrame:

@@ -75,6 +75,20 @@ def test_influence_is_within_one_percent_of_the_solved_equations(spark, request,
     np.testing.assert_allclose(scores, exact, rtol=0.01)
 
 
+def test_influence_steps_leave_the_credits_in_place(spark, as_if_large, monkeypatch):
+    plans, materialise = [], network.materialise
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return materialise(rows)
+
+    monkeypatch.setattr(network, "materialise", recorded)
+    found = network.influence(credits_of(spark, [["a", "b", "c"], ["alone"]]))
+    assert sorted(rows_of(found)) == [(star, 2, pytest.approx(1)) for star in "abc"]
+    assert len(plans) > 1
+    assert not any("ENSURE_REQUIREMENTS" in plan or "partitioning(movie" in plan for plan in plans)
+
+
 def test_a_giant_cast_is_never_paired_up(spark):
     size = 200_000
     giant = spark.range(size).selectExpr("'giant' AS movie_id", "concat('s', id) AS star_id")
