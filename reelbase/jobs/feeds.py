@@ -172,7 +172,7 @@ def _run(step: Step, feeds: Tables, warehouse: Warehouse) -> _Run | None:
 
 
 def _require_removed(name: str, table: DataFrame, patch: Patch) -> None:
-    if not rows_by_key(table, patch.remove, repeats=patch.repeats).isEmpty():
+    if not rows_by_key(table, patch.remove, repeats=patch.repeats, sparse=True).isEmpty():
         raise ConstraintViolation(f"{name} still holds rows that were deleted.")
 
 

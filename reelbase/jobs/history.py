@@ -59,11 +59,11 @@ class History:
         """What must be committed along with the effect of new ``changes``."""
         patches = {self._table: Patch(add=changes)}
         for table in self.keys:
-            keys = self._keys_in(table, changes)
+            keys, repeats = self._keys_in(table, changes), table not in PRIMARY_KEYS
             if self._table in warehouse:
                 known = warehouse[self._table].select(*self.keys[table].values())
                 keys = rows_not_in(keys, known.toDF(*keys.columns), keys.columns)
-            originals = rows_by_key(warehouse[table], keys, repeats=table not in PRIMARY_KEYS)
+            originals = rows_by_key(warehouse[table], keys, repeats=repeats, sparse=True)
             patches[f"originals/{table}"] = Patch(add=originals)
         return patches
 

@@ -12,6 +12,7 @@ from reelbase.operators import reports
 from reelbase.operators.database import Database
 from reelbase.operators.keyed import KEYS, KeyedDatabase
 from reelbase.plans.parallel import for_each
+from reelbase.plans.ranges import sorted_differences
 from reelbase.plans.rows import row_counts, row_differences, same_rows, union_all
 from reelbase.schemas import TABLES
 
@@ -59,7 +60,9 @@ def refresh_reports(
             marks = {f"{report}.source": source, f"{previous}.replaced_for": source}
             rows = reports.PUBLISHED[name](maintained)
             warehouse.commit({report: rows}, marks=marks, keep_as={report: previous})
-        differences = partial(row_differences, warehouse[previous], warehouse[report])
+        key = reports.SORT_COLUMNS.get(name)
+        compare = partial(sorted_differences, key=key) if key else row_differences
+        differences = partial(compare, warehouse[previous], warehouse[report])
         warehouse.refresh({f"report_changes/{name}": differences}, source)
         copies = F.col("copies")
         return warehouse[f"report_changes/{name}"].select(

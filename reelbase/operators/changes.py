@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelbase.operators.constraints import PRIMARY_KEYS, Rules, first_broken
 from reelbase.operators.database import Database
-from reelbase.plans.joins import mark_found, rows_not_in
+from reelbase.plans.joins import mark_found, rows_not_in, split_by_keys
 from reelbase.plans.patch import Patch
 from reelbase.plans.rows import first_per_key, union_all
 from reelbase.sources.inputs import with_schema
@@ -112,7 +112,8 @@ def delete_rows(db: Database, table: str, changes: DataFrame) -> Effect:
     """Delete by primary key. A null or unknown key, or a second delete, is ``not_found``."""
     key = list(PRIMARY_KEYS[table])
     firsts = first_per_key(changes.select(*key, *ORDER), key, ORDER)
-    deleted = materialise(firsts.join(db[table].select(*key), key))
+    candidates, _ = split_by_keys(db[table].select(*key), changes.select(*key))
+    deleted = materialise(firsts.join(candidates, key))
     judged = mark_found(changes, deleted, ["change_id"], "deleted", unique=True)
     outcome = F.when(F.col("deleted"), "deleted").otherwise("not_found")
     patch = Patch(remove=deleted.select(*key))

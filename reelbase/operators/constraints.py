@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbase.operators.normalise import is_nomination
+from reelbase.plans.joins import fits_broadcast
 from reelbase.plans.rows import has_null, union_all
 
 PRIMARY_KEYS = {
@@ -40,6 +41,10 @@ ENTRY_WIDTHS = {"year": 20, "nomid": 20, "film": 200, "filmid": 20, "nomineeids"
 WIDTHS = LISTING_WIDTHS | ENTRY_WIDTHS | {"nominee_type": 20}
 MAX_RATING = Decimal("9.9")
 
+# The keys of a large table are screened for repeats in buckets, whose numbers may all be broadcast.
+KEYS_PER_BUCKET = 4096
+MAX_BUCKETS = 2**19
+
 Rules = dict[str, Column]
 """Constraint names, each with the condition under which a row breaks it."""
 
@@ -126,7 +131,22 @@ def _report(table_name: str, *counts: DataFrame) -> DataFrame:
 def _bad_keys(rows: DataFrame, key: Sequence[str], table: str, constraint: str) -> DataFrame:
     """Per offending key, the rows beyond its first; all of its rows if it holds a null."""
     surplus = F.col("count") - F.when(has_null(key), 0).otherwise(1)
-    return _labelled(rows.groupBy(*key).count().where(surplus > 0), table, constraint, surplus)
+    counts = _suspects(rows.select(*key)).groupBy(*key).count()
+    return _labelled(counts.where(surplus > 0), table, constraint, surplus)
+
+
+def _suspects(keys: DataFrame) -> DataFrame:
+    """At least all keys that repeat or hold a null, found by shuffling four bytes of each key.
+
+    A bucket whose hashes all differ holds no key twice. The other buckets are returned whole.
+    """
+    if fits_broadcast(keys):
+        return keys
+    buckets = min(1 + keys.count() // KEYS_PER_BUCKET, MAX_BUCKETS)
+    placed = keys.withColumn("_bucket", F.pmod(F.xxhash64(*keys.columns), F.lit(buckets)))
+    hashes = F.collect_set(F.when(~has_null(keys.columns), F.hash(*keys.columns)))
+    screened = placed.groupBy("_bucket").agg((F.size(hashes) < F.count("*")).alias("_suspect"))
+    return placed.join(F.broadcast(screened.where("_suspect")), "_bucket", "left_semi")
 
 
 def _labelled(rows: DataFrame, table: str, constraint: str, violations: Column) -> DataFrame:

@@ -114,7 +114,7 @@ def _is_usable() -> Column:
 
 def _movies_named_in(db: Database, changes: DataFrame) -> DataFrame:
     """The stored movies that the changes are about; for a small feed, found without a shuffle."""
-    return rows_by_key(db[_TABLE], changes.select("movie_id"))
+    return rows_by_key(db[_TABLE], changes.select("movie_id"), sparse=True)
 
 
 def _net_patch(movies: DataFrame, events: DataFrame) -> Patch:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from reelbase.functions.numbers import tenths
 from reelbase.operators.database import Database, Join
-from reelbase.plans.joins import fan_out_join, lookup, salted_lookup
-from reelbase.plans.ordering import sorted_by, sorted_runs
+from reelbase.plans.blocks import Blocks
+from reelbase.plans.joins import fan_out_join, join_distinct, lookup, salted_lookup
+from reelbase.plans.ordering import sorted_by, sorted_distinct, sorted_runs
 from reelbase.plans.rows import in_runs, union_all
 
 # Equal ceremony rows pass through the join and the sort as runs of up to this many.
@@ -49,15 +50,15 @@ def nominee_nominations(db: Database) -> DataFrame:
 def film_nomination_details(db: Database) -> DataFrame:
     """Each spelling of a film with all nominations of its id, keeping films that have none."""
     nominations = db.nominations("filmid", "category", "nomid", "winner")
-    paired = fan_out_join(db["films"].distinct(), nominations, "filmid", "left")
-    return sorted_by(paired.drop("filmid").distinct(), F.asc_nulls_last("film"))
+    paired = join_distinct(db["films"], nominations, "filmid", "left")
+    return sorted_distinct(paired.drop("filmid"), F.asc_nulls_last("film"))
 
 
 def film_nominations(db: Database) -> DataFrame:
     """The distinct categories and outcomes of each nominated film, by film and category."""
-    outcomes = db.nominations("filmid", "category", "winner").distinct()
-    paired = fan_out_join(db["films"].distinct(), outcomes, "filmid").drop("filmid")
-    return sorted_by(paired.distinct(), F.asc_nulls_last("film"), F.asc_nulls_last("category"))
+    outcomes = db.nominations("filmid", "category", "winner")
+    paired = join_distinct(db["films"], outcomes, "filmid").drop("filmid")
+    return sorted_distinct(paired, F.asc_nulls_last("film"), F.asc_nulls_last("category"))
 
 
 def nominations_per_film(db: Database) -> DataFrame:
@@ -110,27 +111,35 @@ def category_counts(db: Database) -> DataFrame:
 def top_rated_nominated(db: Database) -> DataFrame:
     """The distinct names and ratings of movies with a film row: unrated first, then best first."""
     nominated = db["films"].select(F.col("filmid").alias("movie_id")).distinct()
-    movies = db.movies("movie_name", "rating").join(nominated, "movie_id", "left_semi")
+    candidates = db.narrowed(db.movies("movie_name", "rating"), nominated)
+    movies = candidates.join(nominated, "movie_id", "left_semi")
     return sorted_by(movies.drop("movie_id").distinct(), F.desc_nulls_first("rating"))
 
 
-def named_credits(db: Database, role: str) -> DataFrame:
+def named_credits(db: Database, role: str, blocks: Blocks | None = None) -> DataFrame:
     """Each credit of a named director or star, with the names of the movie and the person."""
+    columns = "movie_id", "movie_name", f"{role}_id", role
+    if blocks:
+        # Titles come last: the credits of a movie then lie together and share it in their parcel.
+        named = blocks.lookup(db.credits(role), db.people(role), f"{role}_id")
+        return blocks.lookup(named, db.movies("movie_name"), "movie_id").select(*columns)
     titled = db.per_movie(
         lambda part, join: join(part.credits(role), part.movies("movie_name"), "movie_id", "inner")
     )
-    return db.with_names(titled, role).select("movie_id", "movie_name", f"{role}_id", role)
+    return db.with_names(titled, role).select(*columns)
 
 
-def named_tags(db: Database) -> DataFrame:
+def named_tags(db: Database, blocks: Blocks | None = None) -> DataFrame:
     """Each link between a movie and a genre, with both names."""
-    titled = lookup(db.tags("genre_id", "genre"), db.movies("movie_name"), "movie_id")
+    join = blocks.lookup if blocks else lookup
+    titled = join(db.tags("genre_id", "genre"), db.movies("movie_name"), "movie_id")
     return titled.select("movie_id", "movie_name", "genre_id", "genre")
 
 
 def movie_director_credits(db: Database) -> DataFrame:
     """Who directed what, by movie name."""
-    return sorted_by(named_credits(db, "director"), F.asc_nulls_last("movie_name"))
+    blocks = db.blocks("movie_directors")
+    return _by_movie_name(db, named_credits(db, "director", blocks), blocks)
 
 
 def director_movie_credits(db: Database) -> DataFrame:
@@ -140,7 +149,8 @@ def director_movie_credits(db: Database) -> DataFrame:
 
 def movie_star_credits(db: Database) -> DataFrame:
     """Who acted in what, by movie name."""
-    return sorted_by(named_credits(db, "star"), F.asc_nulls_last("movie_name"))
+    blocks = db.blocks("movie_stars")
+    return _by_movie_name(db, named_credits(db, "star", blocks), blocks)
 
 
 def star_movie_credits(db: Database) -> DataFrame:
@@ -150,7 +160,8 @@ def star_movie_credits(db: Database) -> DataFrame:
 
 def movie_genre_tags(db: Database) -> DataFrame:
     """Movies with their genres, by movie name."""
-    return sorted_by(named_tags(db), F.asc_nulls_last("movie_name"))
+    blocks = db.blocks("movie_genres")
+    return _by_movie_name(db, named_tags(db, blocks), blocks)
 
 
 def genre_movie_tags(db: Database) -> DataFrame:
@@ -175,7 +186,8 @@ def stars_in_winning_films(db: Database) -> DataFrame:
     credits = db.per_movie(
         lambda part, join: join(part["movie_stars"], part.winning_movies(), "movie_id", "left_semi")
     )
-    stars = db["stars"].join(credits.select("star_id").distinct(), "star_id", "left_semi")
+    credited = credits.select("star_id").distinct()
+    stars = db.narrowed(db["stars"], credited).join(credited, "star_id", "left_semi")
     return stars.select("star").distinct()
 
 
@@ -203,6 +215,13 @@ def heavy_reports(db: Database) -> DataFrame:
     return tagged.select("report", "name", "director", "total")
 
 
+def _by_movie_name(db: Database, links: DataFrame, blocks: Blocks | None) -> DataFrame:
+    if not blocks:
+        return sorted_by(links, F.asc_nulls_last("movie_name"))
+    sampled = db.movies("movie_name").join(F.broadcast(blocks.sample), "movie_id")
+    return blocks.sort(links, sampled.select("movie_name", *blocks.sample.columns))
+
+
 PUBLISHED: dict[str, Callable[[Database], DataFrame]] = {
     report.__name__: report
     for report in (
@@ -225,3 +244,15 @@ PUBLISHED: dict[str, Callable[[Database], DataFrame]] = {
     )
 }
 """The set of reports that is published together."""
+
+SORT_COLUMNS = {
+    "ceremony_nominations": "ceremony",
+    "film_nomination_details": "film",
+    "movie_director_credits": "movie_name",
+    "movie_star_credits": "movie_name",
+    "movie_genre_tags": "movie_name",
+    "film_nominations": "film",
+    "top_rated_nominated": "rating",
+    "above_average_movies": "rating",
+}
+"""The column by which each of the large sorted reports is sorted first."""
