@@ -1,5 +1,6 @@
 """Reports from one stored state of the database."""
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from reelbase.plans.parallel import for_each
 from reelbase.plans.ranges import sorted_differences
 from reelbase.plans.rows import row_counts, row_differences, same_rows, union_all
 from reelbase.schemas import TABLES
+from reelbase.storage.warehouse import Warehouse
 
 
 class LayoutMismatch(RuntimeError):
@@ -27,14 +29,12 @@ def publish_reports(
     """Write the sixteen standard reports to the tables ``reports/NAME``, and count their rows.
 
     The files of a sorted report follow its order by their names. Each report appears whole or not
-    at all, and a later run writes only those that are missing or older than the database.
+    at all, and a later run writes only those that are missing or older than one of their tables.
     """
     inputs, warehouse = open_folders(spark, data_dir, warehouse_dir)
     db = stored_database(inputs, warehouse)
-    builders = {f"reports/{name}": partial(build, db) for name, build in reports.PUBLISHED.items()}
-    warehouse.refresh(builders, source=warehouse.fingerprint(*TABLES))
-    written = {name: warehouse[f"reports/{name}"] for name in reports.PUBLISHED}
-    return row_counts(written, "report_name", "row_count")
+    _publish(warehouse, db, reports.PUBLISHED)
+    return _report_sizes(warehouse, "row_count")
 
 
 def refresh_reports(
@@ -44,26 +44,25 @@ def refresh_reports(
 
     A replaced report stays readable as ``previous_reports/NAME``. ``report_changes/NAME`` holds
     each row that came or went, with the ``copies`` that it gained or lost. Each table is committed
-    by itself, so a run that stopped goes on to the same differences.
+    by itself, so a run that stopped goes on to the same differences. A report whose tables did not
+    change is neither built nor compared again: it shares its files with its previous version.
     """
     inputs, warehouse = open_folders(spark, data_dir, warehouse_dir)
     db = stored_database(inputs, warehouse)
-    builders = {f"reports/{name}": partial(build, db) for name, build in reports.PUBLISHED.items()}
-    unpublished = {name: build for name, build in builders.items() if name not in warehouse}
-    warehouse.refresh(unpublished, source=warehouse.fingerprint(*TABLES))
+    unpublished = [name for name in reports.PUBLISHED if f"reports/{name}" not in warehouse]
+    _publish(warehouse, db, unpublished)
     apply_feeds(inputs, warehouse, ALL_STEPS)
-    maintained, source = Database(warehouse), warehouse.fingerprint(*TABLES)
+    maintained, state = Database(warehouse), warehouse.fingerprint(*TABLES)
 
     def update(name: str) -> DataFrame:
         report, previous = f"reports/{name}", f"previous_reports/{name}"
-        if warehouse.mark(f"{previous}.replaced_for") != source:
-            marks = {f"{report}.source": source, f"{previous}.replaced_for": source}
-            rows = reports.PUBLISHED[name](maintained)
-            warehouse.commit({report: rows}, marks=marks, keep_as={report: previous})
-        key = reports.SORT_COLUMNS.get(name)
-        compare = partial(sorted_differences, key=key) if key else row_differences
-        differences = partial(compare, warehouse[previous], warehouse[report])
-        warehouse.refresh({f"report_changes/{name}": differences}, source)
+        if warehouse.mark(f"{previous}.replaced_for") != state:
+            source = _source(warehouse, name)
+            is_current = warehouse.mark(f"{report}.source") == source
+            rebuilt = {} if is_current else {report: reports.PUBLISHED[name](maintained)}
+            marks = {f"{report}.source": source, f"{previous}.replaced_for": state}
+            warehouse.commit(rebuilt, marks=marks, keep_as={report: previous})
+        warehouse.refresh({f"report_changes/{name}": partial(_differences, warehouse, name)}, state)
         copies = F.col("copies")
         return warehouse[f"report_changes/{name}"].select(
             F.lit(name).alias("report_name"),
@@ -71,15 +70,12 @@ def refresh_reports(
             F.when(copies < 0, -copies).alias("rows_removed"),
         )
 
-    def sizes(folder: str, count: str) -> DataFrame:
-        stored = {name: warehouse[f"{folder}/{name}"] for name in reports.PUBLISHED}
-        return row_counts(stored, "report_name", count)
-
     changes = for_each(spark, reports.PUBLISHED, update)
-    before, after = sizes("previous_reports", "rows_before"), sizes("reports", "rows_after")
-    figures = union_all([before, *changes, after])
-    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in figures.columns[1:])
-    return figures.groupBy("report_name").agg(*totals)
+    figures = union_all([*changes, _report_sizes(warehouse, "rows_after")])
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in figures.columns[1:])
+    before = F.col("rows_after") - F.col("rows_added") + F.col("rows_removed")
+    totals = figures.groupBy("report_name").agg(*sums)
+    return totals.select("report_name", before.alias("rows_before"), *figures.columns[1:])
 
 
 def keyed_layout_reports(
@@ -103,3 +99,32 @@ def keyed_layout_reports(
     if not keep:
         keyed.drop()
     return warehouse[table]
+
+
+def _publish(warehouse: Warehouse, db: Database, names: Iterable[str]) -> None:
+    """Write those of the named reports that are missing or out of date."""
+
+    def publish(name: str) -> None:
+        build = partial(reports.PUBLISHED[name], db)
+        warehouse.refresh({f"reports/{name}": build}, _source(warehouse, name))
+
+    for_each(warehouse.spark, names, publish)
+
+
+def _source(warehouse: Warehouse, name: str) -> str:
+    return warehouse.fingerprint(*reports.SOURCE_TABLES[name])
+
+
+def _differences(warehouse: Warehouse, name: str) -> DataFrame:
+    """The rows in which a report differs from its previous version."""
+    report, previous = f"reports/{name}", f"previous_reports/{name}"
+    before, after = warehouse[previous], warehouse[report]
+    if warehouse.folders(previous) == warehouse.folders(report):
+        return row_differences(before.limit(0), after.limit(0))
+    key = reports.SORT_COLUMNS.get(name)
+    return sorted_differences(before, after, key) if key else row_differences(before, after)
+
+
+def _report_sizes(warehouse: Warehouse, count: str) -> DataFrame:
+    written = {name: warehouse[f"reports/{name}"] for name in reports.PUBLISHED}
+    return row_counts(written, "report_name", count)

@@ -245,6 +245,26 @@ PUBLISHED: dict[str, Callable[[Database], DataFrame]] = {
 }
 """The set of reports that is published together."""
 
+SOURCE_TABLES = {
+    "film_ratings": ("films", "imdb_movies"),
+    "ceremony_nominations": ("ceremonies", "nominations"),
+    "category_nominations": ("categories", "nominations"),
+    "nominee_nominations": ("nominees", "nominations"),
+    "film_nomination_details": ("films", "nominations", "categories"),
+    "movie_director_credits": ("imdb_movies", "movie_directors", "directors"),
+    "movie_star_credits": ("imdb_movies", "movie_stars", "stars"),
+    "movie_genre_tags": ("imdb_movies", "movie_genres", "genres"),
+    "film_nominations": ("films", "nominations", "categories"),
+    "nominations_per_film": ("films", "nominations"),
+    "wins_per_ceremony_year": ("ceremonies", "nominations"),
+    "top_rated_nominated": ("films", "imdb_movies"),
+    "multi_director_movies": ("imdb_movies", "movie_directors"),
+    "stars_in_winning_films": ("nominations", "movie_stars", "stars"),
+    "above_average_movies": ("imdb_movies",),
+    "category_counts": ("categories", "nominations"),
+}
+"""The tables that each published report reads. It stays current until one of them changes."""
+
 SORT_COLUMNS = {
     "ceremony_nominations": "ceremony",
     "film_nomination_details": "film",

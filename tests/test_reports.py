@@ -17,7 +17,7 @@ from tests.compare import assert_matches_sql, bag, plan_of, rows_of, sql_of, sto
 from tests.faults import Stop, stopping_at_commit
 from tests.orders import assert_stated_order
 from tests.samples import odd_tables
-from tests.tables import write_inputs
+from tests.tables import add_file, feed, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -148,6 +148,42 @@ def test_refreshed_reports_show_the_same_differences_after_a_stop(spark, odd_dir
     assert bag(current) != bag(report_jobs.film_ratings(spark, odd_dir))
 
 
+@pytest.mark.parametrize("name", reports.PUBLISHED)
+def test_a_published_report_declares_the_tables_it_reads(db, name):
+    files = reports.PUBLISHED[name](db).inputFiles()
+    assert {Path(file).parents[1].name for file in files} == set(reports.SOURCE_TABLES[name])
+
+
+def test_a_refresh_rebuilds_only_the_reports_of_changed_tables(spark, tmp_path, store):
+    def rebuilt():
+        folders = Warehouse(spark, store).folders
+        return {
+            name
+            for name in reports.PUBLISHED
+            if folders(f"reports/{name}") != folders(f"previous_reports/{name}")
+        }
+
+    tables = odd_tables(seed=1)
+    folder = write_inputs(tmp_path, tables)
+    first = publishing.refresh_reports(spark, folder, store)
+    assert_matches_sql(first, sql_of("refresh_reports"), folder)
+    assert reports.PUBLISHED.keys() - rebuilt() == {
+        "ceremony_nominations",
+        "category_nominations",
+        "wins_per_ceremony_year",
+        "category_counts",
+    }
+
+    (addition,) = feed("action nomineeids name", ("ADD_NOMINEE", "new", None))
+    addition["change_id"] += max(change["change_id"] for change in tables["award_changes"])
+    add_file(folder, "award_changes", [addition, addition])
+    second = publishing.refresh_reports(spark, folder, store)
+    assert rebuilt() == {"nominee_nominations"}
+    assert bag(second, "report_name", "rows_before") == bag(first, "report_name", "rows_after")
+    changes = rows_of(second, "report_name", "rows_added", "rows_removed")
+    assert [row for row in changes if any(row[1:])] == [("nominee_nominations", 1, 0)]
+
+
 def test_a_crowded_film_is_kept_out_of_the_buckets(spark, tmp_path, store):
     tables = odd_tables(seed=4)
     for entry in tables["award_entries"][::3]:
