publish_reports: count stored tables from Parquet footers

Symptom: publish_reports went over every written report, keyed table and link table once more only to learn its size.
Evidence: on 0.05 GB of input it read 42,276,614 rows in 121 scans and 211 stages, and each link table was counted twice.
Fix: the warehouse counts a set of folders from their footers, through Spark's aggregate pushdown; report sizes, key checks, block plans and range comparisons use these counts.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2114 -> 1525 s, shuffle 3.56 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 3.04 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 217 -> 217 MB; at 6 GB of input CPU 7429 -> 5277 s, shuffle 22.61 -> 22.35 GB, spill 0.00 -> 0.00 GB, read 19.22 -> 18.48 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -14,7 +14,7 @@ from reelbase.operators.database import Database
 from reelbase.operators.keyed import KEYS, KeyedDatabase
 from reelbase.plans.parallel import for_each
 from reelbase.plans.ranges import sorted_differences
-from reelbase.plans.rows import row_counts, row_differences, same_rows, union_all
+from reelbase.plans.rows import row_differences, same_rows, union_all
 from reelbase.schemas import TABLES
 from reelbase.storage.warehouse import Warehouse
 
@@ -121,10 +121,12 @@ def _differences(warehouse: Warehouse, name: str) -> DataFrame:
     before, after = warehouse[previous], warehouse[report]
     if warehouse.folders(previous) == warehouse.folders(report):
         return row_differences(before.limit(0), after.limit(0))
-    key = reports.SORT_COLUMNS.get(name)
-    return sorted_differences(before, after, key) if key else row_differences(before, after)
+    if name not in reports.SORT_COLUMNS:
+        return row_differences(before, after)
+    rows = warehouse.row_count(previous, report)
+    return sorted_differences(before, after, reports.SORT_COLUMNS[name], rows)
 
 
 def _report_sizes(warehouse: Warehouse, count: str) -> DataFrame:
-    written = {name: warehouse[f"reports/{name}"] for name in reports.PUBLISHED}
-    return row_counts(written, "report_name", count)
+    written = {name: f"reports/{name}" for name in reports.PUBLISHED}
+    return warehouse.row_counts(written, "report_name", count)

@@ -10,6 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelbase.operators.database import Tables, count_rows
 from reelbase.operators.normalise import is_nomination
 from reelbase.plans.joins import fits_broadcast
 from reelbase.plans.rows import has_null, union_all
@@ -89,12 +90,12 @@ def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame | None:
     Gives one row per broken constraint, or ``None`` if the tables declare no key.
     """
     broken = [
-        _bad_keys(rows, PRIMARY_KEYS[name], name, "primary_key")
-        for name, rows in tables.items()
+        _bad_keys(tables, PRIMARY_KEYS[name], name, "primary_key")
+        for name in tables
         if name in PRIMARY_KEYS
     ]
     if "genres" in tables:
-        broken.append(_bad_keys(tables["genres"], ["genre"], "genres", "genre_unique"))
+        broken.append(_bad_keys(tables, ["genre"], "genres", "genre_unique"))
     if "nominations" in tables and "categories" in tables:
         referred = tables["nominations"].groupBy("category_id").count().dropna()
         dangling = referred.join(tables["categories"], "category_id", "left_anti")
@@ -128,21 +129,22 @@ def _report(table_name: str, *counts: DataFrame) -> DataFrame:
     return union_all(counts).select(F.lit(table_name).alias("table_name"), "*")
 
 
-def _bad_keys(rows: DataFrame, key: Sequence[str], table: str, constraint: str) -> DataFrame:
+def _bad_keys(tables: Tables, key: Sequence[str], table: str, constraint: str) -> DataFrame:
     """Per offending key, the rows beyond its first; all of its rows if it holds a null."""
     surplus = F.col("count") - F.when(has_null(key), 0).otherwise(1)
-    counts = _suspects(rows.select(*key)).groupBy(*key).count()
+    counts = _suspects(tables, table, key).groupBy(*key).count()
     return _labelled(counts.where(surplus > 0), table, constraint, surplus)
 
 
-def _suspects(keys: DataFrame) -> DataFrame:
+def _suspects(tables: Tables, table: str, key: Sequence[str]) -> DataFrame:
     """At least all keys that repeat or hold a null, found by shuffling four bytes of each key.
 
     A bucket whose hashes all differ holds no key twice. The other buckets are returned whole.
     """
+    keys = tables[table].select(*key)
     if fits_broadcast(keys):
         return keys
-    buckets = min(1 + keys.count() // KEYS_PER_BUCKET, MAX_BUCKETS)
+    buckets = min(1 + count_rows(tables, table) // KEYS_PER_BUCKET, MAX_BUCKETS)
     placed = keys.withColumn("_bucket", F.pmod(F.xxhash64(*keys.columns), F.lit(buckets)))
     hashes = F.collect_set(F.when(~has_null(keys.columns), F.hash(*keys.columns)))
     screened = placed.groupBy("_bucket").agg((F.size(hashes) < F.count("*")).alias("_suspect"))

@@ -21,6 +21,11 @@ class Tables(Protocol):
     def __getitem__(self, name: str) -> DataFrame: ...
 
 
+def count_rows(tables: Tables, name: str) -> int:
+    """The number of rows of a table. Those of a warehouse are not read for it."""
+    return tables.row_count(name) if hasattr(tables, "row_count") else tables[name].count()
+
+
 class Database:
     """The twelve normalised tables by name, each as it was when it was first asked for."""
 
@@ -91,7 +96,7 @@ class Database:
 
     def blocks(self, links: str) -> Blocks | None:
         """The blocks in which to join and sort a link table, if it gains by them."""
-        return plan_blocks(self[links])
+        return plan_blocks(self[links], count_rows(self._tables, links))
 
     def patched(self, patches: Mapping[str, Patch]) -> "Database":
         """The database as it would be after the changes. Nothing is stored."""

@@ -100,9 +100,8 @@ class Blocks:
         return unpacked.sortWithinPartitions(*map(F.asc_nulls_last, order))
 
 
-def plan_blocks(table: DataFrame) -> Blocks | None:
-    """The blocks for a stored table; ``None`` if it is too small or too large to gain by them."""
-    rows = table.count()
+def plan_blocks(table: DataFrame, rows: int) -> Blocks | None:
+    """The blocks for a stored table; ``None`` if its ``rows`` are too few or too many to gain."""
     if not ROWS_PER_BLOCK < rows <= MAX_BLOCKS * ROWS_PER_BLOCK:
         return None
     spark = table.sparkSession

@@ -21,13 +21,17 @@ MAX_RANGES = 96
 MAX_ROWS_PER_RANGE = 8_000_000
 
 
-def sorted_differences(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+def sorted_differences(
+    before: DataFrame, after: DataFrame, key: str, rows: int | None = None
+) -> DataFrame:
     """The :func:`~reelbase.plans.rows.row_differences` of two tables stored in order of ``key``.
 
     The order only saves reading; the result does not depend on it. Null keys and the range of a hot
-    key are shuffled, so that many tasks share them.
+    key are shuffled, so that many tasks share them. Giving the number of ``rows`` in both tables
+    together saves a pass over them.
     """
-    bounds = _range_bounds(before.select(key).union(after.select(key)).where(F.isnotnull(key)))
+    keys = before.select(key).union(after.select(key)).where(F.isnotnull(key))
+    bounds = _range_bounds(keys, keys.count() if rows is None else rows)
     if not bounds:
         return row_differences(before, after)
 
@@ -48,9 +52,8 @@ def sorted_differences(before: DataFrame, after: DataFrame, key: str) -> DataFra
     return union_all([compare(shuffled | (value > bounds[-1]), local=False), *parts])
 
 
-def _range_bounds(keys: DataFrame) -> list:
+def _range_bounds(keys: DataFrame, rows: int) -> list:
     """Ascending keys with about equally many rows between them; none if there are too many rows."""
-    rows = keys.count()
     if not 0 < rows <= MAX_RANGES * MAX_ROWS_PER_RANGE:
         return []
     ranges = min(math.ceil(rows / ROWS_PER_RANGE), MAX_RANGES)

@@ -106,12 +106,6 @@ def same_rows(first: DataFrame, second: DataFrame) -> bool:
 
 def row_counts(tables: Mapping[str, DataFrame], name: str, count: str) -> DataFrame:
     """One row per table, with the table's name and its number of rows, zeros included."""
-    spark = next(iter(tables.values())).sparkSession
-    zeros = spark.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(tables))).alias(name), F.lit(0).alias(count)
-    )
-    ones = (
-        rows.select(F.lit(label).alias(name), F.lit(1).alias(count))
-        for label, rows in tables.items()
-    )
-    return union_all([zeros, *ones]).groupBy(name).agg(F.sum(count).alias(count))
+    # A count from Parquet footers is null for empty files, and Spark would drop a coalesce.
+    size = F.greatest(F.count("*"), F.lit(0)).alias(count)
+    return union_all(rows.select(F.lit(label).alias(name), size) for label, rows in tables.items())

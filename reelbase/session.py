@@ -53,6 +53,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session that is set up like ``spark`` but for ``settings``."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def splits_hot_partitions(spark: SparkSession) -> bool:
     """Whether adaptive execution in this session will notice and split a hot join partition."""
     setting = spark.conf.get

@@ -16,6 +16,7 @@ import threading
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -25,6 +26,8 @@ from pyspark.sql.types import StructType
 
 from reelbase.plans.parallel import for_each
 from reelbase.plans.patch import Patch
+from reelbase.plans.rows import row_counts
+from reelbase.session import session_with
 from reelbase.sources.files import Location
 from reelbase.sources.inputs import empty_table, with_schema
 from reelbase.sources.scratch import temporary_folder
@@ -38,6 +41,12 @@ COMPRESSION = "zstd"
 
 _PART = "part"
 
+# With these, Spark takes a count from the footers of Parquet files and reads none of their rows.
+_FOOTER_COUNTS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 @dataclass(frozen=True)
 class NewFolders:
@@ -47,6 +56,14 @@ class NewFolders:
     folders: list[str]
 
 
+class WrittenTables(dict[str, DataFrame]):
+    """The tables of a commit that is not yet published, with a :meth:`Warehouse.row_count`."""
+
+    def __init__(self, tables: Mapping[str, DataFrame], row_count: Callable[[str], int]):
+        super().__init__(tables)
+        self.row_count = row_count
+
+
 Change = DataFrame | Patch | NewFolders
 Watcher = Callable[["Warehouse", list[str]], None]
 
@@ -70,6 +87,7 @@ class Warehouse:
         self.root = Location(spark, root or temporary_folder(spark, "warehouse"))
         self._commits = self.root / "_commits"
         self._lock = threading.Lock()
+        self._counts: dict[tuple[str, ...], int] = {}
         numbers = (name.removesuffix(".json") for name in self._commits.names())
         self.version = max((int(number) for number in numbers if number.isdigit()), default=0)
         self._state = {"tables": {}, "marks": {}}
@@ -101,6 +119,16 @@ class Warehouse:
         table = self._state["tables"][name]
         return self._read({**table, "folders": table["folders"][-1:]})
 
+    def row_count(self, *names: str) -> int:
+        """The number of rows in the files of the tables, taken from their footers."""
+        return self._count([folder for name in names for folder in self.folders(name)])
+
+    def row_counts(self, tables: Mapping[str, str], label: str, count: str) -> DataFrame:
+        """One row per key of ``tables``, with the :meth:`row_count` of the table that it names."""
+        footers = {key: self._footers(self.folders(name)) for key, name in tables.items()}
+        counts = row_counts(footers, label, count)
+        return self.spark.createDataFrame(counts.toArrow(), counts.schema)
+
     def fingerprint(self, *names: str) -> str:
         """A text that changes whenever one of the tables does."""
         folders = json.dumps([self._state["tables"][name]["folders"] for name in names])
@@ -138,7 +166,9 @@ class Warehouse:
             )
             tables = dict(zip(changes, staged))
             if check:
-                check({name: self._read(table) for name, table in tables.items()})
+                rows = {name: self._read(table) for name, table in tables.items()}
+                folders = {name: [*map(self._url, tables[name]["folders"])] for name in tables}
+                check(WrittenTables(rows, lambda name: self._count(folders[name])))
         except Exception:
             for folder in written:
                 (self.root / folder).remove()
@@ -235,6 +265,24 @@ class Warehouse:
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*map(self._url, table["folders"]))
 
+    def _count(self, folders: list[str]) -> int:
+        # Folders never change, so neither does their count.
+        key = tuple(folders)
+        if key not in self._counts:
+            self._counts[key] = self._footers(folders).count()
+        return self._counts[key]
+
+    def _footers(self, folders: list[str]) -> DataFrame:
+        """The rows in the folders without any column, for counting only."""
+        if not folders:
+            return empty_table(self._footer_session, StructType())
+        reader = self._footer_session.read.schema(StructType()).option("recursiveFileLookup", True)
+        return reader.parquet(*folders)
+
+    @cached_property
+    def _footer_session(self) -> SparkSession:
+        return session_with(self.spark, _FOOTER_COUNTS)
+
     def _publish(self, tables: dict, marks: Mapping) -> None:
         with self._lock:
             state = {

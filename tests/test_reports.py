@@ -18,6 +18,7 @@ from tests.faults import Stop, stopping_at_commit
 from tests.orders import assert_stated_order
 from tests.samples import odd_tables
 from tests.tables import add_file, feed, write_inputs
+from tests.work import rows_read_by
 
 
 @pytest.fixture(scope="module")
@@ -113,6 +114,11 @@ def test_published_reports_are_whole_and_ordered_after_a_stop(spark, odd_dir, st
         files = map(pq.read_table, sorted(Path(folder.removeprefix("file:")).glob("part-*")))
         assert_stated_order(name, [row for file in files for row in file.to_pylist()])
 
+    # Counting the written reports takes one footer per file, however many rows it holds.
+    footers = len(list(Path(store, "reports").rglob("part-*")))
+    counted = rows_read_by(spark, lambda: bag(publishing.publish_reports(spark, odd_dir, store)))
+    assert 0 < counted <= footers
+
 
 def test_keyed_copies_join_without_a_shuffle(spark, small_dir, store, as_if_large):
     expected = bag(publishing.keyed_layout_reports(spark, small_dir, store))

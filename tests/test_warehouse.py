@@ -7,12 +7,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from reelbase.operators.constraints import require_keys
 from reelbase.plans.patch import Patch
 from reelbase.sources.files import Location
 from reelbase.sources.inputs import Inputs, SchemaMismatch
 from reelbase.sources.scratch import keep_only_result, materialise, scratch_scope, shared_folder
 from reelbase.storage import warehouse as warehouse_module
 from reelbase.storage.warehouse import ConcurrentCommit, Warehouse
+from tests.compare import bag
+from tests.work import rows_read_by
 
 
 def ids(frame):
@@ -75,6 +78,27 @@ def test_piled_up_folders_are_gathered_into_one(spark, store, monkeypatch):
     assert len(warehouse.folders("t")) == 1
 
 
+def test_counts_follow_commits_and_include_nulls_and_repeats(spark, store):
+    warehouse, rows = Warehouse(spark, store), spark.sql("VALUES 1L, 1L, 2L, NULL AS t(id)")
+    warehouse.commit({"t": rows, "no_rows": rows.limit(0), "no_folder": Patch(add=rows.limit(0))})
+    counts = warehouse.row_counts({name: name for name in warehouse.names()}, "name", "rows")
+    warehouse.commit({"t": Patch(add=rows)})
+    assert [warehouse.row_count(name) for name in ("t", "no_rows", "no_folder")] == [8, 0, 0]
+    warehouse.commit({"t": Patch(remove=spark.range(2, 3))})
+    assert warehouse.row_count(*warehouse.names()) == 6
+    assert bag(counts) == {("t", 4): 1, ("no_rows", 0): 1, ("no_folder", 0): 1}
+    assert counts.sparkSession is spark
+    assert spark.conf.get("spark.sql.parquet.aggregatePushdown") == "false"
+
+
+def test_sound_keys_are_read_once(spark, store, as_if_large):
+    def check(written):
+        assert 1000 <= rows_read_by(spark, lambda: require_keys(written)) < 1010
+
+    log = spark.range(1000, numPartitions=2).toDF("log_id")
+    Warehouse(spark, store).commit({"audit_log": log}, check=check)
+
+
 def test_a_reader_keeps_its_state_while_a_writer_goes_on(spark, store):
     Warehouse(spark, store).commit({"t": spark.range(1)})
     reader = Warehouse(spark, store)

@@ -8,13 +8,25 @@ from pyspark.sql import SparkSession
 
 def tasks_of(spark: SparkSession, action: Callable[[], object]) -> int:
     """The number of tasks in the jobs that ``action`` starts."""
+    stages = map(spark.sparkContext.statusTracker().getStageInfo, _stage_ids(spark, action))
+    return sum(stage.numTasks for stage in stages if stage)
+
+
+def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of rows that the jobs of ``action`` read from files."""
+    status = spark.sparkContext._jsc.sc().statusStore()
+    stages = map(status.lastStageAttempt, set(_stage_ids(spark, action)))
+    return sum(stage.inputRecords() for stage in stages)
+
+
+def _stage_ids(spark: SparkSession, action: Callable[[], object]) -> list[int]:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
         action()
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = (tracker.getStageInfo(number) for job in jobs for number in job.stageIds)
-    return sum(stage.numTasks for stage in stages if stage)
+    return [number for job in jobs for number in job.stageIds if tracker.getStageInfo(number)]
