@@ -11,17 +11,17 @@ it gains the entries still owed, and keeps that of an insert which a late change
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelbase.jobs.history import History, Operator
+from reelbase.jobs.history import History, Keys, Operator, named_keys
 from reelbase.jobs.stored import stored_database
 from reelbase.operators import audit
 from reelbase.operators.changes import Effect
 from reelbase.operators.constraints import ConstraintViolation, require_keys
-from reelbase.operators.database import Database, Tables
+from reelbase.operators.database import Database, Excerpt, Tables
 from reelbase.plans.joins import rows_by_key, rows_not_in
 from reelbase.plans.parallel import for_each
 from reelbase.plans.patch import Patch
@@ -40,7 +40,8 @@ class Step:
     """Hands the changes of ``feed`` with one of ``actions`` to ``operator``, which uses ``tables``.
 
     With ``other_actions``, it hands over those with none of ``actions`` instead. A step whose
-    changes give the same result in any order needs no ``history``.
+    changes give the same result in any order needs no ``history``, and may give in ``keys`` what a
+    history would say about the rows that they touch.
     """
 
     feed: str
@@ -49,12 +50,18 @@ class Step:
     tables: tuple[str, ...] = ()
     history: History | None = None
     other_actions: bool = False
+    keys: Keys = field(default_factory=dict)
 
     def changes(self, feeds: Tables) -> DataFrame:
         """The step's changes, each once: rows with the same ``change_id`` are copies."""
         listed = F.col("action").isin(*self.actions)
         return feeds[self.feed].where(~listed if self.other_actions else listed).distinct()
 
+    def excerpt(self, warehouse: Warehouse, changes: DataFrame) -> Excerpt:
+        """The stored rows that the changes can touch."""
+        keys = self.history.keys if self.history else self.keys
+        return Excerpt(warehouse, {table: named_keys(changes, keys[table]) for table in keys})
+
     def outcomes(self, warehouse: Warehouse) -> DataFrame:
         """The recorded outcomes of the step's feed."""
         recorded = warehouse.table_or_empty(OUTCOMES, CHANGE_OUTCOMES)
@@ -103,7 +110,9 @@ def apply_feeds(inputs: Inputs, warehouse: Warehouse, steps: Sequence[Step]) ->
                 if patch.add is None:
                     _require_removed(name, written[name], patch)
 
-        rewritten = {name: patch.apply(warehouse[name]) for name, patch in removing.items()}
+        rewritten = {
+            name: patch.apply(warehouse[name], patch.split) for name, patch in removing.items()
+        }
         warehouse.commit(changes | rewritten, check=check)
 
 
@@ -150,11 +159,16 @@ def _run(step: Step, feeds: Tables, warehouse: Warehouse) -> _Run | None:
     changes = materialise(changes)
     if OUTCOMES in warehouse and changes.isEmpty():
         return None
-    records = history.records(warehouse, changes) if history else {}
+    db = step.excerpt(warehouse, changes)
+    records = history.records(warehouse, changes, db) if history else {}
     again = history.overtaken(warehouse, changes) if history else None
     if again is None:
-        effect = step.operator(Database(warehouse), changes)
-        return _Run(changes, replace(effect, outcomes=of_feed(effect.outcomes)), records)
+        effect = step.operator(db, changes)
+        patches = {
+            name: replace(patch, split=db.splits.get(name))
+            for name, patch in effect.patches.items()
+        }
+        return _Run(changes, Effect(of_feed(effect.outcomes), patches, effect.log), records)
 
     db, changes = history.rewound(warehouse, again), changes.unionByName(again)
     effect = history.replay(db, changes)

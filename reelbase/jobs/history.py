@@ -13,13 +13,19 @@ from pyspark.sql import functions as F
 
 from reelbase.operators.changes import ORDER, Effect
 from reelbase.operators.constraints import PRIMARY_KEYS
-from reelbase.operators.database import Database
+from reelbase.operators.database import Database, Excerpt
 from reelbase.plans.joins import rows_by_key, rows_not_in
 from reelbase.plans.patch import Patch
 from reelbase.sources.scratch import materialise
 from reelbase.storage.warehouse import Warehouse
 
 Operator = Callable[[Database, DataFrame], Effect]
+Keys = Mapping[str, Mapping[str, str]]
+
+
+def named_keys(changes: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The distinct keys that the changes name; ``columns`` maps each key column to theirs."""
+    return changes.select(*columns.values()).toDF(*columns).distinct()
 
 
 @dataclass(frozen=True)
@@ -33,7 +39,7 @@ class History:
     name: str
     subject: str
     replay: Operator
-    keys: Mapping[str, Mapping[str, str]]
+    keys: Keys
 
     def overtaken(self, warehouse: Warehouse, changes: DataFrame) -> DataFrame | None:
         """The applied changes of the subjects for which one of ``changes`` is late, if any."""
@@ -55,15 +61,17 @@ class History:
             patches[table] = Patch(add=originals, remove=keys, repeats=repeats)
         return Database(warehouse).patched(patches)
 
-    def records(self, warehouse: Warehouse, changes: DataFrame) -> dict[str, Patch]:
-        """What must be committed along with the effect of new ``changes``."""
+    def records(self, warehouse: Warehouse, changes: DataFrame, db: Excerpt) -> dict[str, Patch]:
+        """What must be committed along with the effect of new ``changes`` on their excerpt."""
         patches = {self._table: Patch(add=changes)}
         for table in self.keys:
             keys, repeats = self._keys_in(table, changes), table not in PRIMARY_KEYS
             if self._table in warehouse:
                 known = warehouse[self._table].select(*self.keys[table].values())
                 keys = rows_not_in(keys, known.toDF(*keys.columns), keys.columns)
-            originals = rows_by_key(warehouse[table], keys, repeats=repeats, sparse=True)
+            has_other_keys = self._table in warehouse or table in db.splits
+            rows = db[table]
+            originals = rows_by_key(rows, keys, repeats=repeats) if has_other_keys else rows
             patches[f"originals/{table}"] = Patch(add=originals)
         return patches
 
@@ -72,4 +80,4 @@ class History:
         return f"history/{self.name}"
 
     def _keys_in(self, table: str, changes: DataFrame) -> DataFrame:
-        return changes.select(*self.keys[table].values()).toDF(*self.keys[table]).distinct()
+        return named_keys(changes, self.keys[table])

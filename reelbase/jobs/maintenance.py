@@ -54,7 +54,13 @@ REPLAY_MOVIES = Step(
 ADD_DIRECTORS = Step(
     "credit_changes", (ADD_DIRECTOR,), DIRECTORS.replay, tuple(DIRECTORS.keys), DIRECTORS
 )
-REMOVE_STARS = Step("credit_changes", (REMOVE_STAR,), credit_changes.remove_stars, ("movie_stars",))
+REMOVE_STARS = Step(
+    "credit_changes",
+    (REMOVE_STAR,),
+    credit_changes.remove_stars,
+    ("movie_stars",),
+    keys={"movie_stars": {"movie_id": "movie_id", "star_id": "person_id"}},
+)
 CHANGE_NOMINEES = Step(
     "award_changes", (ADD_NOMINEE, RENAME_NOMINEE), NOMINEES.replay, ("nominees",), NOMINEES
 )

@@ -7,7 +7,7 @@ from reelbase.operators import audit
 from reelbase.operators.changes import ORDER, Effect, outcomes
 from reelbase.operators.constraints import first_broken, within_width
 from reelbase.operators.database import Database
-from reelbase.plans.joins import lookup, rows_by_key, salted_lookup
+from reelbase.plans.joins import fits_broadcast, lookup, rows_by_key, salted_lookup
 from reelbase.plans.patch import Patch
 from reelbase.plans.rows import union_all
 from reelbase.sources.scratch import materialise
@@ -38,7 +38,9 @@ def change_nominees(db: Database, changes: DataFrame) -> Effect:
     )
     additions = changes.where((action == ADD_NOMINEE) & broken.isNull())
     additions = additions.select(*nominees.columns, position.alias("added"))
-    stored = salted_lookup(nominees, renames, "nomineeids")
+    # Identical nominees compress so well that Spark could take them for the smaller side.
+    new_names = F.broadcast(renames) if fits_broadcast(renames) else renames
+    stored = salted_lookup(nominees, new_names, "nomineeids")
     touched = union_all([stored, lookup(additions, renames, "nomineeids", "left")])
     reached = F.isnull("added") | (F.col("added") < F.col("renamed"))
     name = F.when(reached, F.col("new_name")).otherwise(F.col("name"))
@@ -59,11 +61,10 @@ def delete_films(db: Database, changes: DataFrame) -> Effect:
     attempts = changes.select(*ORDER, "filmid")
     asked = attempts.groupBy("filmid").agg(F.min_by("change_id", F.struct(*ORDER)).alias("first"))
 
-    def named_in(table: str) -> DataFrame:
-        return rows_by_key(db[table].select("filmid"), changes.select("filmid"), repeats=True)
-
-    sizes = named_in("films").groupBy("filmid").count()
-    nominated = named_in("nominations").distinct().withColumn("nominated", F.lit(True))
+    ids = changes.select("filmid")
+    sizes = db.rows_for("films", ids, repeats=True).groupBy("filmid").count()
+    nominations = rows_by_key(db["nominations"].select("filmid"), ids, repeats=True)
+    nominated = nominations.distinct().withColumn("nominated", F.lit(True))
     films = asked.join(sizes, "filmid").join(nominated, "filmid", "left")
 
     outcome = (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelbase.operators.constraints import PRIMARY_KEYS, Rules, first_broken
 from reelbase.operators.database import Database
-from reelbase.plans.joins import mark_found, rows_not_in, split_by_keys
+from reelbase.plans.joins import mark_found, rows_not_in
 from reelbase.plans.patch import Patch
 from reelbase.plans.rows import first_per_key, union_all
 from reelbase.sources.inputs import with_schema
@@ -74,15 +74,21 @@ def refuse_unknown_actions(db: Database, changes: DataFrame) -> Effect:
 
 
 def insert_ignore(
-    stored: DataFrame, rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()
+    stored: DataFrame,
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str] = (),
+    *,
+    narrowed: bool = False,
 ) -> DataFrame:
     """The rows to append so that stored keys keep their rows and each new key is added once.
 
-    Of several rows for a new key, the first in ``order`` is taken.
+    Of several rows for a new key, the first in ``order`` is taken. ``narrowed`` says that
+    ``stored`` was cut down to about the keys of ``rows`` already.
     """
     only_key = set(rows.columns) == set(key)
     firsts = rows.distinct() if only_key else first_per_key(rows, key, order)
-    return rows_not_in(firsts, stored, key)
+    return rows_not_in(firsts, stored, key, narrowed=narrowed)
 
 
 def insert_rows(
@@ -93,9 +99,10 @@ def insert_rows(
     A change that breaks one of ``rules`` is ``invalid`` and claims no key. One whose key is stored
     or was inserted earlier is a ``duplicate``.
     """
-    stored, key = db[table], PRIMARY_KEYS[table]
-    broken = first_broken(rules)
-    inserted = materialise(insert_ignore(stored, changes.where(broken.isNull()), key, ORDER))
+    key, broken = PRIMARY_KEYS[table], first_broken(rules)
+    valid = changes.where(broken.isNull())
+    stored = db.rows_for(table, valid.select(*key))
+    inserted = materialise(insert_ignore(stored, valid, key, ORDER, narrowed=True))
 
     judged = mark_found(changes, inserted, ["change_id"], "inserted", unique=True)
     outcome = (
@@ -112,7 +119,7 @@ def delete_rows(db: Database, table: str, changes: DataFrame) -> Effect:
     """Delete by primary key. A null or unknown key, or a second delete, is ``not_found``."""
     key = list(PRIMARY_KEYS[table])
     firsts = first_per_key(changes.select(*key, *ORDER), key, ORDER)
-    candidates, _ = split_by_keys(db[table].select(*key), changes.select(*key))
+    candidates = db.rows_for(table, changes.select(*key)).select(*key)
     deleted = materialise(firsts.join(candidates, key))
     judged = mark_found(changes, deleted, ["change_id"], "deleted", unique=True)
     outcome = F.when(F.col("deleted"), "deleted").otherwise("not_found")

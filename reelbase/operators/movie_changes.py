@@ -15,7 +15,7 @@ from reelbase.operators.constraints import (
     within_width,
 )
 from reelbase.operators.database import Database
-from reelbase.plans.joins import mark_found, rows_by_key
+from reelbase.plans.joins import mark_found
 from reelbase.plans.ordering import with_previous
 from reelbase.plans.patch import Patch
 from reelbase.plans.rows import last_per_key
@@ -113,8 +113,8 @@ def _is_usable() -> Column:
 
 
 def _movies_named_in(db: Database, changes: DataFrame) -> DataFrame:
-    """The stored movies that the changes are about; for a small feed, found without a shuffle."""
-    return rows_by_key(db[_TABLE], changes.select("movie_id"), sparse=True)
+    """At least the stored movies that the changes are about."""
+    return db.rows_for(_TABLE, changes.select("movie_id"))
 
 
 def _net_patch(movies: DataFrame, events: DataFrame) -> Patch:

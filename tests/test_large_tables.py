@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelbase.jobs import loading, publishing
+from reelbase.jobs import loading, maintenance, publishing, requests
 from reelbase.operators import constraints, reports
 from reelbase.operators.database import Database
 from reelbase.plans import blocks, joins, ranges, tiles
@@ -12,7 +12,9 @@ from reelbase.plans.patch import Patch
 from reelbase.plans.rows import row_differences
 from reelbase.storage.warehouse import Warehouse
 from tests.compare import assert_matches_sql, bag, plan_of, rows_of, sql_of
+from tests.tables import feed, write_inputs
 from tests.test_plans import hot_rows, largest_task_share
+from tests.work import rows_read_by
 
 
 @pytest.fixture
@@ -89,6 +91,35 @@ def test_rows_with_other_keys_stay_out_of_the_join(spark, as_if_large):
     assert candidates.count() + others.count() == 50_000
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_changed_movies_are_looked_up_once(spark, tmp_path, store, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    movies = [{"movie_id": f"m{number}"} for number in range(2000)]
+    changes = feed("action movie_id rating", ("DELETE", "m1", None), ("UPDATE_RATING", "m2", 3.0))
+    folder = write_inputs(tmp_path, {"movie_listings": movies, "movie_changes": changes})
+    loading.table_scan(spark, folder, store)
+    read = rows_read_by(spark, lambda: maintenance.replay_movie_changes(spark, folder, store))
+    # One pass finds the movies, one rewrites the table, and one checks its keys.
+    assert read // len(movies) == 3
+
+
+def test_excerpts_with_nulls_repeats_and_colliding_hashes_lose_no_rows(
+    spark, odd_dir, store, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BITMAP_WORDS", 1)
+    answers = requests.answer_after_maintenance(spark, odd_dir, store)
+    assert_matches_sql(answers, sql_of("answer_after_maintenance"), odd_dir)
+    jobs = {
+        "imdb_movies": "replay_movie_changes",
+        "movie_stars": "remove_star_from_movie",
+        "nominees": "apply_nominee_changes",
+        "audit_log": "audit_history",
+    }
+    for table, job in jobs.items():
+        assert_matches_sql(Warehouse(spark, store)[table], sql_of(job), odd_dir)
+
+
 def test_screened_keys_show_all_repeats_and_nulls(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(constraints, "KEYS_PER_BUCKET", 10)
     sound = spark.range(5000).toDF("log_id")
