publish_reports: compute intermediate results that are used twice only once

Symptom: the casts of the winning films were joined twice, and two film reports each counted the same hot films.
Evidence: a filter that Spark infers keeps it from reusing the first join's shuffle, so all cast credits were scanned again; on 0.05 GB publish_reports read 27,961,009 rows in 95 scans and 221 stages.
Fix: the credited stars are stored once when they are too many to broadcast, and both film reports share one count of hot films.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2114 -> 1525 s, shuffle 3.56 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 3.04 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 217 -> 217 MB; at 6 GB of input CPU 7429 -> 5277 s, shuffle 22.61 -> 22.35 GB, spill 0.00 -> 0.00 GB, read 19.22 -> 18.48 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -1,6 +1,8 @@
 """The normalised database as reports see it, whether it is stored or derived on the fly."""
 
+import threading
 from collections.abc import Callable, Mapping
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -9,12 +11,15 @@ from pyspark.sql import functions as F
 from reelbase.operators import normalise
 from reelbase.operators.normalise import CATEGORY_NAMES
 from reelbase.plans.blocks import Blocks, plan_blocks
-from reelbase.plans.joins import lookup, rows_by_key, split_by_keys
+from reelbase.plans.joins import fan_out_grids, fits_broadcast, lookup, rows_by_key, split_by_keys
 from reelbase.plans.patch import Patch, Split
 from reelbase.sources.scratch import materialise
 
 Join = Callable[[DataFrame, DataFrame, str, str], DataFrame]
 
+# Reports are built side by side, so the second waits for the grids instead of counting too.
+_planning_grids = threading.Lock()
+
 
 class Tables(Protocol):
     """Anything that hands out tables by name: a dict, an input folder or a warehouse."""
@@ -95,6 +100,15 @@ class Database:
         """At least the ``rows`` whose key is in ``keys``, so that a join has fewer to shuffle."""
         return split_by_keys(rows, keys)[0]
 
+    def computed_once(self, keys: DataFrame) -> DataFrame:
+        """Costly ``keys``, stored if both :meth:`narrowed` and the join after it will read them."""
+        return keys if fits_broadcast(keys) else materialise(keys)
+
+    def film_grids(self) -> DataFrame | None:
+        """The grids of the hot film ids, for all joins of films and nominations."""
+        with _planning_grids:
+            return self._film_grids
+
     def rows_for(self, name: str, keys: DataFrame, *, repeats: bool = False) -> DataFrame:
         """The rows of a table whose key is in ``keys``, and perhaps a few others."""
         return rows_by_key(self[name], keys, repeats=repeats, sparse=True)
@@ -109,6 +123,10 @@ class Database:
         changed._known = {name: patch.apply(self[name]) for name, patch in patches.items()}
         return changed
 
+    @cached_property
+    def _film_grids(self) -> DataFrame | None:
+        return fan_out_grids(self["films"], self.nominations("filmid"), "filmid")
+
     def _load(self, name: str) -> DataFrame:
         return self._tables[name]
 
@@ -164,6 +182,9 @@ class DerivedDatabase(Database):
     def narrowed(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         return rows
 
+    def computed_once(self, keys: DataFrame) -> DataFrame:
+        return keys
+
     def blocks(self, links: str) -> Blocks | None:
         return None
 

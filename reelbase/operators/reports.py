@@ -50,14 +50,14 @@ def nominee_nominations(db: Database) -> DataFrame:
 def film_nomination_details(db: Database) -> DataFrame:
     """Each spelling of a film with all nominations of its id, keeping films that have none."""
     nominations = db.nominations("filmid", "category", "nomid", "winner")
-    paired = join_distinct(db["films"], nominations, "filmid", "left")
+    paired = join_distinct(db["films"], nominations, "filmid", "left", plan=db.film_grids)
     return sorted_distinct(paired.drop("filmid"), F.asc_nulls_last("film"))
 
 
 def film_nominations(db: Database) -> DataFrame:
     """The distinct categories and outcomes of each nominated film, by film and category."""
     outcomes = db.nominations("filmid", "category", "winner")
-    paired = join_distinct(db["films"], outcomes, "filmid").drop("filmid")
+    paired = join_distinct(db["films"], outcomes, "filmid", plan=db.film_grids).drop("filmid")
     return sorted_distinct(paired, F.asc_nulls_last("film"), F.asc_nulls_last("category"))
 
 
@@ -186,7 +186,7 @@ def stars_in_winning_films(db: Database) -> DataFrame:
     credits = db.per_movie(
         lambda part, join: join(part["movie_stars"], part.winning_movies(), "movie_id", "left_semi")
     )
-    credited = credits.select("star_id").distinct()
+    credited = db.computed_once(credits.select("star_id").distinct())
     stars = db.narrowed(db["stars"], credited).join(credited, "star_id", "left_semi")
     return stars.select("star").distinct()
 

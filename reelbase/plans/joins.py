@@ -9,7 +9,7 @@ No side of these joins is broadcast on request. Spark chooses a broadcast when i
 side to be small, and shuffles otherwise. :func:`split_by_keys` broadcasts a bounded bitmap.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,12 +54,25 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner"
     return _join_by_sizes(left, right, [key], how, _key_sizes(left, right, key))
 
 
-def join_distinct(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def fan_out_grids(left: DataFrame, right: DataFrame, key: str) -> DataFrame | None:
+    """The grids of the keys whose rows multiply into a large result; ``None`` without any."""
+    return plan_grids(_key_sizes(left, right, key))
+
+
+def join_distinct(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    plan: Callable[[], DataFrame | None] | None = None,
+) -> DataFrame:
     """The :func:`fan_out_join` of the distinct rows of both sides.
 
-    Keys with few rows lose their repeats in the join's own shuffle, and hot ones before it.
+    Keys with few rows lose their repeats in the join's own shuffle, and hot ones before it. Joins
+    of the same two tables can share their :func:`fan_out_grids` through ``plan``.
     """
-    grids = plan_grids(_key_sizes(left, right, key))
+    grids = plan() if plan else fan_out_grids(left, right, key)
 
     def joined(first: DataFrame, second: DataFrame) -> DataFrame:
         return first.repartition(key).distinct().join(second.repartition(key).distinct(), key, how)

@@ -12,6 +12,7 @@ from reelbase.operators.keyed import KeyedDatabase
 from reelbase.operators.routines import register_view
 from reelbase.plans.patch import Patch
 from reelbase.schemas import TABLES
+from reelbase.sources.scratch import materialise
 from reelbase.storage.warehouse import Warehouse
 from tests.compare import assert_matches_sql, bag, plan_of, rows_of, sql_of, stored_rows
 from tests.faults import Stop, stopping_at_commit
@@ -41,6 +42,30 @@ def test_reports_multiply_the_repeated_film_and_ceremony_rows(db):
     assert rows_of(lookups.oscar_winners(db, repeats=True)) == [("Alpha", "PICTURE")] * 3
 
 
+def test_film_reports_share_their_count_of_hot_films(spark, db):
+    assert rows_read_by(spark, lambda: reports.film_nomination_details(db)) > 0
+    assert rows_read_by(spark, lambda: reports.film_nominations(db)) == 0
+
+
+def test_the_casts_of_winning_films_are_found_in_one_pass(spark, as_if_large):
+    others = spark.range(2000).selectExpr("'m' || id AS movie_id", "'s' || id AS star_id")
+    odd = spark.sql("VALUES ('m1', 's1'), ('m1', NULL), ('m1', 's3'), (NULL, 's2')")
+    wins = "VALUES ('m1', true), ('m1', true), ('m2', NULL), (NULL, true) AS t(filmid, winner)"
+    stars = "VALUES ('s1', 'Sam'), ('s2', 'Tay'), ('s3', NULL), (NULL, 'Kim') AS t(star_id, star)"
+    db = Database(
+        {
+            "movie_stars": materialise(others.union(odd)),
+            "nominations": spark.sql(wins),
+            "stars": spark.sql(stars),
+        }
+    )
+
+    def report():
+        assert bag(reports.stars_in_winning_films(db)) == {("Sam",): 1, (None,): 1}
+
+    assert rows_read_by(spark, report) // others.count() == 1
+
+
 def test_unrated_nominees_come_first(db):
     assert rows_of(reports.top_rated_nominated(db)) == [("Gamma", None), ("Alpha", Decimal("8.0"))]
 
